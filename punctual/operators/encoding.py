@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from punctual.operators.ordered import count_before, max_before, scan_in_pieces, sum_before
+from punctual.operators.ordered import max_before, scan_in_pieces, sum_before
 
 
 def learn_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,6 +55,13 @@ def with_indicators(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[st
     return rows.withColumns({"width": width, "positions": found["position"], "names": found["name"]}).drop(*hits)
 
 
+def with_indicator_columns(encoded: DataFrame, width: int) -> tuple[DataFrame, list[str]]:
+    """Spread ``positions`` into one 1-or-0 column per indicator. Returns the rows and the columns' names."""
+    names = [f"indicator_{position}" for position in range(width)]
+    columns = [f"int(array_contains(positions, {position})) AS {name}" for position, name in enumerate(names)]
+    return encoded.selectExpr("*", *columns), names
+
+
 def dense_flags(value: Column, categories: Sequence) -> Column:
     """An array with one 1-or-0 entry for each of the sorted ``categories`` but the first."""
     listed = F.array(*map(F.lit, sorted(categories)[1:]))

@@ -13,7 +13,7 @@ from punctual.functions.clock import is_evening, is_late_night, is_rush_hour
 from punctual.functions.delay import risk_band, risk_percent
 from punctual.functions.numbers import flag, total
 from punctual.functions.weather import is_extreme, is_freezing, is_wet
-from punctual.operators.history import with_delay_history
+from punctual.operators.history import with_delay_history, with_prior_delay_history
 from punctual.operators.network import CITY_CENTRE, with_stop_attributes, with_trip
 from punctual.operators.runs import find_runs, with_run_progress
 
@@ -32,11 +32,16 @@ def with_service_features(
     stops: DataFrame,
     transfers: DataFrame,
     trips: DataFrame,
+    prior_history: bool = False,
     centre: tuple[float, float] = CITY_CENTRE,
 ) -> DataFrame:
-    """``with_spatial_features`` plus route, direction and the delay history of all the given visits."""
+    """``with_spatial_features`` plus route, direction and delay history.
+
+    The history covers all the given visits or, with ``prior_history``, only those of earlier dates.
+    """
     spatial = with_spatial_features(visits, stops, transfers, centre)
-    return with_delay_history(with_trip(spatial, trips), history=with_trip(visits, trips))
+    with_history = with_prior_delay_history if prior_history else with_delay_history
+    return with_history(with_trip(spatial, trips), visits, trips)
 
 
 def with_condition_flags(visits: DataFrame) -> DataFrame:

@@ -6,37 +6,45 @@ are therefore aggregated first, which happens mostly before the shuffle, and the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.operators.joins import join_summary
-from punctual.operators.visits import delay_counts
+from punctual.operators.visits import delay_counts, delay_rate
+
 
-_GROUPINGS = {"stop_hour": ["stop_id", "hour"], "route": ["route_id"]}
+def _counts(history: DataFrame, trips: DataFrame, *also_by: str) -> Iterator[tuple[str, list[str], DataFrame]]:
+    """The name, keys and delay counts of both groupings. Routes are counted by way of their trips' totals."""
+    yield "stop_hour", ["stop_id", "hour"], delay_counts(history, "stop_id", "hour", *also_by)
+    per_trip = delay_counts(history, "trip_id", *also_by).join(trips, "trip_id")
+    sums = [F.sum(name).alias(name) for name in ("visits", "delayed_visits")]
+    yield "route", ["route_id"], per_trip.groupBy("route_id", *also_by).agg(*sums)
 
 
-def with_delay_history(visits: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``stop_hour_avg_delay`` and ``route_avg_delay``: the mean label in ``history``, null without one.
+def with_delay_history(visits: DataFrame, history: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add ``stop_hour_avg_delay`` and ``route_avg_delay`` to visits that carry ``route_id``.
 
-    If the history includes the visits themselves, each label is part of its own features. Pass only the
-    training rows, or use ``with_prior_delay_history``, to keep labels from leaking.
+    They are the mean label of the visits in ``history``, null without one. If the history includes the
+    visits themselves, each label is part of its own features. Pass only the training rows, or use
+    ``with_prior_delay_history``, to keep labels from leaking.
     """
-    for prefix, keys in _GROUPINGS.items():
-        rates = history.groupBy(*keys).agg(F.avg("delayed").alias(f"{prefix}_avg_delay"))
-        visits = join_summary(visits, rates, keys)
+    for prefix, keys, counts in _counts(history, trips):
+        visits = join_summary(visits, counts.select(*keys, delay_rate().alias(f"{prefix}_avg_delay")), keys)
     return visits
 
 
-def with_prior_delay_history(visits: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the same rates from strictly earlier dates, and ``stop_hour_visits`` and ``route_visits``, the
-    numbers of labels behind them. ``history`` must include the visits.
+def with_prior_delay_history(visits: DataFrame, history: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add the same rates from strictly earlier dates. ``history`` must include the visits.
 
-    The running sums are taken over daily counts, so a window holds at most one row per date.
+    ``stop_hour_visits`` and ``route_visits`` count the labels behind the rates. The running sums are taken
+    over daily counts, so a window holds at most one row per date.
     """
-    for prefix, keys in _GROUPINGS.items():
+    for prefix, keys, counts in _counts(history, trips, "service_date"):
         earlier_days = Window.partitionBy(*keys).orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.sum("visits").over(earlier_days)
-        rates = delay_counts(history, *keys, "service_date").select(
+        rates = counts.select(
             *keys,
             "service_date",
             seen.alias(f"{prefix}_visits"),

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from punctual.functions.numbers import quotient
+from punctual.session import shuffle_partitions
 from punctual.sources.files import materialize
 
 LONG_GROUP_SETTING = "spark.punctual.longGroupRows"
@@ -23,7 +26,10 @@ DEFAULT_LONG_GROUP_ROWS = 50_000
 # The search for long groups looks at about this many rows of a group that is just long.
 _PROBED_ROWS = 100
 
+_PIECES_PER_TASK = 16
+
 _PIECE = "_piece"
+_SERIAL = "_serial"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -50,7 +56,9 @@ class Measure:
 
     def of_piece(self, order: Sequence[str]) -> Column:
         """The fold as a plain aggregate, which sees its rows in no particular order."""
-        return F.max_by(self.value, F.struct(*order)) if self.keeps_last else self.fold(self.value)
+        if self.keeps_last:
+            return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return self.fold(self.value)
 
 
 def sum_before(value: Column) -> Measure:
@@ -73,9 +81,14 @@ def max_before(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def last_before(value: Column) -> Measure:
+    """The value on the latest earlier row where it is not null."""
+    return Measure(value, partial(F.last, ignorenulls=True), F.coalesce, keeps_last=True)
+
+
 def previous(*columns: str) -> Measure:
     """A struct of the previous row's columns; null on the first row."""
-    return Measure(F.struct(*columns), F.last, F.coalesce, keeps_last=True)
+    return last_before(F.struct(*columns))
 
 
 def group_min(value: Column) -> Measure:
@@ -88,6 +101,31 @@ def group_max(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest, frame=_ALL_ROWS)
 
 
+def piece_count(spark: SparkSession) -> int:
+    """How many pieces to aim for: enough per task that hashing them to tasks comes out even."""
+    return _PIECES_PER_TASK * shuffle_partitions(spark)
+
+
+def _sorted_copy(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with a serial number that ascends along ``order`` and jumps between partitions.
+
+    Spark chooses the bounds of a distributed sort from a sample, so the result is stored to make every
+    reader see the same numbers.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({_PIECE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+
+
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 along ``order``, in one shuffle: a distributed sort with its gaps closed."""
+    stored = _sorted_copy(rows, order)
+    extents = stored.groupBy(_PIECE).agg(F.count("*").alias("size"), F.min(_SERIAL).alias("start"))
+    rows_before = sum_before(F.col("size")).over(F.col("size"), Window.orderBy(_PIECE))
+    # One row per partition of the sort.
+    gaps = F.broadcast(extents.select(_PIECE, (F.col("start") - rows_before).alias("_gap")))
+    return stored.join(gaps, _PIECE).select(*rows.columns, (F.col(_SERIAL) - F.col("_gap")).alias(name))
+
+
 def scan_in_pieces(
     rows: DataFrame,
     keys: Sequence[str],
@@ -98,13 +136,12 @@ def scan_in_pieces(
     """Add measures, by name, over groups that are known to be large. Keys must not be null.
 
     Later ``passes`` may use the columns of earlier ones. ``piece`` is an expression that never decreases
-    along ``order``. Without one, Spark's range partitioning chooses even pieces; its bounds come from a
-    sample, so the cut is stored to make every reader see the same one.
+    along ``order``. Without one, the rows are sorted and cut into pieces of equal size.
     """
     if piece is None:
-        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(_PIECE, F.spark_partition_id()))
-    else:
-        rows = rows.withColumn(_PIECE, piece)
+        rows = _sorted_copy(rows, [*keys, *order])
+        piece = quotient(F.col(_SERIAL), rows.count() // piece_count(rows.sparkSession) + 1)
+    rows = rows.withColumn(_PIECE, piece).drop(_SERIAL)
     piece_keys = [*keys, _PIECE]
     across_pieces = Window.partitionBy(*keys).orderBy(_PIECE)
     within_piece = Window.partitionBy(*piece_keys).orderBy(*order)
@@ -122,13 +159,18 @@ def scan_in_pieces(
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of a table, most of them short, and the keys of those that are too long for one task."""
+    """The groups of a table, most of them short, and the keys of those that are too long for one task.
+
+    With ``in_key_order``, each task gets a range of keys rather than a scattering. That costs a sampling
+    pass, but a result that is written by its first key then needs no second shuffle.
+    """
 
     keys: Sequence[str]
     long_keys: DataFrame | None
+    in_key_order: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], in_key_order: bool = False) -> Groups:
         """Look for groups of more than about ``spark.punctual.longGroupRows`` rows.
 
         Sizes are estimated from a sample of the key columns. They only decide which way a group takes,
@@ -138,7 +180,7 @@ class Groups:
         fraction = min(1.0, _PROBED_ROWS / limit)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         long_keys = sizes.where(F.col("count") > limit * fraction).select(*keys)
-        return cls(keys, None if long_keys.isEmpty() else materialize(long_keys))
+        return cls(keys, None if long_keys.isEmpty() else materialize(long_keys), in_key_order)
 
     def scan(self, rows: DataFrame, order: Sequence[str], *passes: Mapping[str, Measure]) -> DataFrame:
         """Add measures, by name: in one shuffle for the short groups and in pieces for the long ones."""
@@ -149,6 +191,8 @@ class Groups:
         return self._scan_whole(short, order, passes).unionByName(scan_in_pieces(long, self.keys, order, *passes))
 
     def _scan_whole(self, rows: DataFrame, order: Sequence[str], passes: Sequence[Mapping[str, Measure]]) -> DataFrame:
+        if self.in_key_order:
+            rows = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys)
         window = Window.partitionBy(*self.keys).orderBy(*order)
         for measures in passes:
             rows = rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})

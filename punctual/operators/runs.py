@@ -12,7 +12,7 @@ from punctual.functions.clock import HOURS_PER_DAY, is_lenient_clock, lenient_ho
 from punctual.functions.delay import STATE_CEILING, STATE_RISE, delayed_label, state_after, state_step
 from punctual.functions.numbers import flag, total
 from punctual.operators.geodesic import with_distance_km
-from punctual.operators.ordered import Groups, count_before, group_max, group_min, max_before, previous, sum_before
+from punctual.operators.ordered import Groups, Measure, group_max, group_min, last_before, previous, sum_before
 
 RUN = ("trip_id", "service_date")
 STOP_ORDER = ("stop_sequence", "visit_id")
@@ -45,32 +45,19 @@ def with_labels(visits: DataFrame) -> DataFrame:
 def _with_delay_state(visits: DataFrame, runs: Groups) -> DataFrame:
     """Add ``state_tenths``, a running sum held between 0 and the ceiling, at constant cost per row.
 
-    Call the running sum without limits the *level*. The state was within its limits at every earlier
-    row, so if the level has since risen by ``rise``, the state is now between ``rise`` and ``rise`` plus
-    the ceiling, unless a later row says otherwise. Applying these bounds from the oldest row to the
-    newest gives the state. Of rows at one level only the last matters, and none matters once the level
-    has afterwards moved by a whole ceiling. That leaves a span of thirteen levels, so it is enough to
-    remember the last row for each remainder of the level by thirteen.
+    Call the running sum without limits the *level*. The state is at least ``j`` exactly if, looking back
+    along the run, the level is found ``j`` or more below its present value before it is found more than
+    ``ceiling - j`` above it. Mark three adjacent levels in every thirteen as a *fence*, which no step can
+    jump. Each of the ten fences that the level is not on fits one ``j``, with the ten free levels between
+    those two bounds. So the state is the number of fences that the run last touched below its level.
     """
-    span = STATE_CEILING + STATE_RISE
-    level = F.col("_level")
-    walk = {"_position": count_before(), "_level": sum_before(state_step(F.col("delayed")))}
-    marks = {
-        f"_mark{remainder}": max_before(F.expr(f"if(pmod(_level, {span}) = {remainder}, (_position, _level), NULL)"))
-        for remainder in range(span)
-    }
-
-    def bounded(state: Column, rise: Column) -> Column:
-        return F.least(F.greatest(state, rise), rise + STATE_CEILING)
-
-    state = F.aggregate(
-        F.sort_array(F.array(*marks)).getField("_level"),
-        level,
-        lambda state, earlier_level: bounded(state, level - earlier_level),
-        lambda state: bounded(state, F.lit(0)),
-    )
-    walked = runs.scan(visits, STOP_ORDER, walk, marks)
-    return walked.withColumn("state_tenths", state.cast("int")).drop(*walk, *marks)
+    spacing = STATE_CEILING + STATE_RISE
+    on_fence = {f"_touched{shift}": f"pmod(_level + {shift}, {spacing}) < {STATE_RISE}" for shift in range(spacing)}
+    level = {"_level": sum_before(state_step(F.col("delayed")))}
+    touched = {name: last_before(F.expr(f"if({on}, _level, NULL)")) for name, on in on_fence.items()}
+    state = " + ".join(f"if({name} < _level AND NOT {on}, 1, 0)" for name, on in on_fence.items())
+    walked = runs.scan(visits, STOP_ORDER, level, touched)
+    return walked.withColumn("state_tenths", F.expr(state)).drop(*level, *touched)
 
 
 def with_run_position(visits: DataFrame, runs: Groups | None = None) -> DataFrame:
@@ -95,7 +82,7 @@ def with_run_progress(visits: DataFrame, runs: Groups | None = None) -> DataFram
     return measured.withColumn("segment_length", F.coalesce("segment_length", F.lit(0.0))).drop("_previous")
 
 
-def _position_measures() -> dict:
+def _position_measures() -> dict[str, Measure]:
     sequence = F.col("stop_sequence")
     return {
         "upstream_delay": sum_before(F.col("delay_minutes")),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import SEED, random_bits
-from punctual.operators.ordered import count_before, scan_in_pieces
+from punctual.operators.ordered import with_position
 
 SCHEDULE_ORDER = ("trip_id", "stop_sequence", "arrival_time", "stop_id")
 
@@ -42,7 +42,7 @@ def with_row_position(stop_times: DataFrame, tie_break: Column | None = None) ->
     apart, lets even a huge group of copies be spread out.
     """
     told_apart = stop_times.withColumn("_copy", F.lit(0) if tie_break is None else tie_break)
-    return scan_in_pieces(told_apart, [], [*SCHEDULE_ORDER, "_copy"], {"row_pos": count_before()}).drop("_copy")
+    return with_position(told_apart, [*SCHEDULE_ORDER, "_copy"], "row_pos").drop("_copy")
 
 
 def date_by_row(numbered: DataFrame, cycle: DateCycle) -> DataFrame:

@@ -40,9 +40,9 @@ def basic_features(data: Tables) -> DataFrame:
     return with_nearest_weather(spatial, data.weather, dates=data.visits)
 
 
-def full_features(data: Tables) -> DataFrame:
+def full_features(data: Tables, prior_history: bool = False) -> DataFrame:
     """The visits with city weather and all of ``FULL_FEATURES``, as one lazy plan."""
-    service = with_service_features(clocked(data.visits), data.stops, data.transfers, data.trips)
+    service = with_service_features(clocked(data.visits), data.stops, data.transfers, data.trips, prior_history)
     return with_condition_flags(with_city_weather(service, data.weather))
 
 
@@ -111,8 +111,8 @@ def run_progress_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-hour and route delay rates from earlier days only, so that no label leaks into its own features."""
     data = Tables(spark, data_dir)
-    visits = with_trip(labelled(data.visits), data.trips)
-    return with_prior_delay_history(visits, history=visits).select(
+    visits = labelled(data.visits)
+    return with_prior_delay_history(with_trip(visits, data.trips), visits, data.trips).select(
         "visit_id", "service_date", "stop_id", "hour", "route_id",
         "stop_hour_visits", "stop_hour_avg_delay", "route_visits", "route_avg_delay",
     )

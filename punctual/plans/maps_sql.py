@@ -1,7 +1,31 @@
-"""What the map jobs that need no model return, as DuckDB SQL."""
+"""What the map jobs return, as DuckDB SQL. A model's probability is left out."""
 
+from punctual.plans.features_sql import BUILD_SPATIAL_FEATURES
+from punctual.plans.grid_sql import SCORING_GRID
 from punctual.plans.risk_sql import RISK_SCORED_VISITS
-from punctual.plans.shared_sql import LABELLED_VISITS, MAPPABLE_STOPS
+from punctual.plans.shared_sql import LABELLED_VISITS, MAPPABLE_STOPS, SEASON
+
+STOP_HOUR_POINTS = f"""
+    WITH features AS MATERIALIZED ({BUILD_SPATIAL_FEATURES}),
+    busiest AS (SELECT stop_id FROM features GROUP BY stop_id ORDER BY count(*) DESC, stop_id LIMIT 50),
+    cells AS (
+        SELECT stop_id, hour, distance_from_loop, is_transfer_hub,
+               avg(temp) AS temp, avg(precip) AS precip, avg(wind_speed) AS wind_speed,
+               coalesce(first(conditions ORDER BY alike DESC, conditions), 'Unknown') AS conditions,
+               first(service_date ORDER BY trip_id, service_date) AS service_date
+        FROM (SELECT *, count(conditions) OVER (PARTITION BY stop_id, hour, conditions) AS alike FROM features)
+        SEMI JOIN busiest USING (stop_id) GROUP BY stop_id, hour, distance_from_loop, is_transfer_hub
+    )
+    SELECT stop_id, hour, stop_name, stop_lon, stop_lat, temp, precip, wind_speed, conditions, distance_from_loop,
+           is_transfer_hub = 1 AS is_transfer_hub, service_date AS date, {SEASON} AS season
+    FROM cells JOIN ({MAPPABLE_STOPS}) USING (stop_id)
+"""
+
+MONTHLY_POINTS = f"""
+    SELECT month, stop_id, hour, monthname(service_date) AS date, {SEASON} AS season, stop_name, stop_lon, stop_lat,
+           temp, precip, wind_speed, distance_from_loop, is_transfer_hub = 1 AS is_transfer_hub
+    FROM ({SCORING_GRID}) JOIN ({MAPPABLE_STOPS}) USING (stop_id)
+"""
 
 _MONTHLY_CELLS = f"""
     SELECT month(service_date)::INTEGER AS month, monthname(service_date) AS date, stop_id, hour,

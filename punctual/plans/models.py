@@ -41,8 +41,10 @@ from punctual.learning.models import (
 )
 from punctual.learning.oversampling import balance
 from punctual.learning.split import hold_out
-from punctual.learning.tuning import FULL_GRID, cross_validate
-from punctual.plans.datasets import top_stop_matrix
+from punctual.learning.tuning import FULL_GRID, SHORT_GRID, cross_validate
+from punctual.operators.encoding import with_indicator_columns, with_indicators
+from punctual.operators.network import with_route
+from punctual.plans.datasets import CATEGORIES, categorised_visits, store_indicators, top_stop_matrix
 from punctual.plans.features import basic_features, full_features
 from punctual.sources import files
 from punctual.sources.importance import read_importance, write_importance
@@ -128,6 +130,11 @@ def train_delay_model(
     return spark.createDataFrame(rows, schema).withColumnRenamed("auc", "test_auc")
 
 
+def train_delay_model_short_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``train_delay_model`` over the learning rate alone, at the full grid's smallest model."""
+    return train_delay_model(spark, data_dir, out_dir, SHORT_GRID)
+
+
 def boosted_delay_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = BEST_BOOSTING
 ) -> DataFrame:
@@ -153,6 +160,23 @@ def forest_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weighted_scores(Tables(spark, data_dir), random_forest())
 
 
+def categorical_delay_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = QUICK_BOOSTING
+) -> DataFrame:
+    """Score the held-out visits with boosted trees that also see conditions, route name and direction.
+
+    The indicator list is stored beside the model, so that scoring can encode new rows the same way.
+    """
+    data, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
+    vocabulary = store_indicators(workspace, categorised_visits(data))
+    encoded = with_indicators(with_route(full_features(data), data.routes), vocabulary, CATEGORIES)
+    table, indicators = with_indicator_columns(encoded, vocabulary.count())
+    training, held_out = hold_out(table, [*FULL_FEATURES, *indicators])
+    model = Trainer(training).fit(boosting.classifier())
+    model.save(spark, workspace.path(MODEL))
+    return _held_out_scores(model, held_out)
+
+
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = QUICK_BOOSTING
 ) -> DataFrame:
@@ -237,3 +261,14 @@ def forward_backtest(
 ) -> DataFrame:
     """An honest test of the basic model: train on the past and score the last 90 days."""
     return backtest(basic_features(Tables(spark, data_dir)), BASIC_FEATURES, days, boosting)
+
+
+def prior_history_backtest(
+    spark: SparkSession, data_dir: str, days: int = BACKTEST_DAYS, boosting: Boosting = QUICK_BOOSTING
+) -> DataFrame:
+    """The same test of the full model, with delay rates as they were known on the eve of each visit.
+
+    The other full models see rates that include the very labels they are judged on. This one shows how
+    much of their lead is real.
+    """
+    return backtest(full_features(Tables(spark, data_dir), prior_history=True), FULL_FEATURES, days, boosting)

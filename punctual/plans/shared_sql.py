@@ -41,7 +41,10 @@ _VINCENTY_ITERATIONS = 6
 
 
 def with_kilometres(source: str, lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """A query's rows with ``km``, by Vincenty's iteration: a different method from the one that the jobs use."""
+    """A query's rows with ``km``, by Vincenty's iteration.
+
+    That is a different method from the jobs' own, and unlike it fails for nearly opposite points.
+    """
     query = f"""
         SELECT *, atan((1 - {_FLATTENING}) * tan(radians({lat1}))) AS u1,
                atan((1 - {_FLATTENING}) * tan(radians({lat2}))) AS u2,

@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Boosting checkpoints its running predictions every few trees; only the newest is needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A flow has more than the default 100 generated classes, and reusing one keeps its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a class loader per session, generated code is compiled and looked up much faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -29,11 +29,11 @@ class Workspace:
         """Whether a table was written to the end. A write that broke off leaves no marker."""
         return files.exists(self.spark, self.path(name, files.SUCCESS_MARKER))
 
-    def read(self, name: str) -> DataFrame:
-        """A finished table."""
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A finished table. A partitioned one that may be empty has no files, and so needs its ``schema``."""
         if not self.is_finished(name):
             raise files.MissingInputError(f"Table '{name}' is missing or unfinished: expected {self.path(name)}")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.load(self.path(name), "parquet", schema)
 
     def replace(
         self,

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import total
+from punctual.operators.ordered import Groups
 from punctual.operators.runs import RUN, with_run_position
 from punctual.operators.visits import labelled
 from punctual.operators.weather import READING
 from punctual.sources.batches import BATCH, UpsertTable
 from punctual.sources.files import materialize
+from punctual.sources.tables import COLUMNS, schema_text
 from punctual.sources.workspace import Workspace
 
 
@@ -105,10 +107,11 @@ class RunFeatures:
 
     def read(self) -> DataFrame:
         """The table as stored; ``rewritten`` marks the rows of repaired dates."""
-        return self.workspace.read(self.name)
+        inputs = schema_text({name: COLUMNS["stop_visits"][name] for name in self._inputs})
+        return self.workspace.read(self.name, f"{inputs}, upstream_delay bigint, is_last_stop int, rewritten boolean")
 
     def _compute(self, visits: DataFrame, rewritten: bool) -> DataFrame:
-        features = with_run_position(visits.select(*self._inputs))
-        marked = features.select(*self._inputs, "upstream_delay", "is_last_stop", F.lit(rewritten).alias("rewritten"))
-        # Few files per date, while a very busy date is still written by several tasks.
-        return marked.hint("rebalance", "service_date")
+        # Tasks that hold whole ranges of dates write few files, and a very busy date is still shared.
+        runs = Groups.of(visits, ["service_date", "trip_id"], in_key_order=True)
+        features = with_run_position(visits.select(*self._inputs), runs)
+        return features.select(*self._inputs, "upstream_delay", "is_last_stop", F.lit(rewritten).alias("rewritten"))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,12 +17,19 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.plans.catalog import JOBS
 from punctual.sources.tables import COLUMNS
 
 # The two distance methods agree to this share; all other numbers agree far more closely.
 TOLERANCE = 1e-7
 
 
+def statement_of(name: str) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -68,10 +79,25 @@ def rank_auc(labels: pd.Series, scores: pd.Series) -> float:
     return float((ranks[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum()))
 
 
+def geojson_files(folder: Path) -> list[dict]:
+    """The parsed files of a collection."""
+    return [json.loads(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("part-*.json"))]
+
+
+@contextmanager
+def in_parallel(spark: SparkSession, jobs: dict[object, Callable[[], DataFrame]]) -> Iterator[dict[object, Future]]:
+    """Start collecting the jobs' results as Arrow tables. On few rows a job mostly waits, so several run at once."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(lambda job: job().toArrow(), job) for name, job in jobs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().rsplit("+- == Initial Plan ==", 1)[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

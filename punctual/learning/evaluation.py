@@ -41,40 +41,26 @@ def confusion_rates() -> dict[str, Column]:
 
 
 def class_report(counts: DataFrame) -> DataFrame:
-    """Confusion counts as four rows: each class, their plain average and their average by support."""
-    tp, fp, fn, tn = map(F.col, CONFUSION)
+    """Confusion counts as four rows: each class, their plain average and their average by support.
 
-    def of_class(correct: Column, missed: Column, mistaken: Column) -> dict[str, Column]:
-        support, predicted = correct + missed, correct + mistaken
-        return {
-            "support": support,
-            "predicted": predicted,
-            "correct": correct,
-            "precision": ratio_or_zero(correct, predicted),
-            "recall": ratio_or_zero(correct, support),
-            "f1": ratio_or_zero(2 * correct, predicted + support),
-        }
-
-    on_time, delayed = of_class(tn, fp, fn), of_class(tp, fn, fp)
-
-    def average(on_time_weight: Column, delayed_weight: Column) -> dict[str, Column]:
-        sums = {name: on_time[name] + delayed[name] for name in ("support", "predicted", "correct")}
-        for name in ("precision", "recall", "f1"):
-            weighted = on_time[name] * on_time_weight + delayed[name] * delayed_weight
-            sums[name] = ratio_or_zero(weighted, on_time_weight + delayed_weight)
-        return sums
-
-    lines = {
-        "0": on_time,
-        "1": delayed,
-        "macro avg": average(F.lit(1), F.lit(1)),
-        "weighted avg": average(on_time["support"], delayed["support"]),
+    Every row is a weighted mean over classes; a class's own row has just that one.
+    """
+    classes = counts.select(
+        F.expr("stack(2, '0', tn + fp, tn + fn, tn, '1', tp + fn, tp + fp, tp) AS (name, support, predicted, correct)"),
+        confusion_rates()["accuracy"].alias("accuracy"),
+    )
+    shares = classes.selectExpr("*", "stack(3, name, 1L, 'macro avg', 1L, 'weighted avg', support) AS (label, weight)")
+    support, predicted, correct, weight = map(F.col, ("support", "predicted", "correct", "weight"))
+    scores = {
+        "precision": ratio_or_zero(correct, predicted),
+        "recall": ratio_or_zero(correct, support),
+        "f1": ratio_or_zero(2 * correct, predicted + support),
     }
-    rows = [
-        F.struct(F.lit(label).alias("label"), *[value.alias(name) for name, value in line.items()])
-        for label, line in lines.items()
-    ]
-    return counts.select(F.inline(F.array(*rows)), confusion_rates()["accuracy"].alias("accuracy"))
+    return shares.groupBy("label").agg(
+        *[F.sum(name).alias(name) for name in ("support", "predicted", "correct")],
+        *[ratio_or_zero(F.sum(score * weight), F.sum(weight)).alias(name) for name, score in scores.items()],
+        F.max("accuracy").alias("accuracy"),
+    )
 
 
 def model_auc(scored: DataFrame) -> float:

@@ -115,6 +115,10 @@ class TrainingSet:
         """Whether there are delayed and on-time rows."""
         return all(self.class_sizes.values())
 
+    def filled(self, name: str) -> str:
+        """SQL for a feature as a double, with its mean in place of null."""
+        return f"coalesce(double(`{name}`), {self.means[name]!r}D)"
+
     def balanced_weight(self) -> Column:
         """A row weight under which both classes count equally: all rows over twice those of its class."""
         own_class = F.when(F.col(LABEL) == 1, self.class_sizes[1]).otherwise(self.class_sizes[0])

@@ -96,7 +96,7 @@ def _on_own_columns(classifier: Estimator) -> Estimator:
 
 def _preparation(training: TrainingSet) -> list[Transformer]:
     """The stages that turn named feature columns into a vector, with the training means for nulls."""
-    fills = [f"coalesce(double(`{name}`), {training.means[name]!r}D) AS `{_FILLED}{name}`" for name in training.features]
+    fills = [f"{training.filled(name)} AS `{_FILLED}{name}`" for name in training.features]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
         VectorAssembler(inputCols=[_FILLED + name for name in training.features], outputCol=_VECTOR),
@@ -161,7 +161,8 @@ class Trainer:
         fold = [name for name in training.rows.columns if name == "fold"]
         dealt = training.rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
         prepared = PipelineModel(self._stages).transform(dealt)
-        self.vectors = files.checkpoint(prepared.select(_VECTOR, LABEL, training.balanced_weight().alias(_WEIGHT), *fold))
+        weight = training.balanced_weight().alias(_WEIGHT)
+        self.vectors = files.checkpoint(prepared.select(_VECTOR, LABEL, weight, *fold))
 
     def fit(self, classifier: Estimator) -> DelayModel:
         """Fit on all rows."""

@@ -41,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     joined = join_summary(links, _lowest_neighbours(links, "high"), "high", "inner")
     surplus = F.col("low") != F.col("lowest")
     high = F.when(surplus, F.col("low")).otherwise(F.col("high"))
-    relinked = joined.select(high.alias("high"), F.col("lowest").alias("low"), (surplus | F.col("moved")).alias("moved"))
+    relinked = joined.withColumns({"high": high, "low": F.col("lowest"), "moved": surplus | F.col("moved")})
     return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 

@@ -157,6 +157,31 @@ def scan_in_pieces(
     return rows.drop(_PIECE)
 
 
+def rows_at(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, positions: Callable[[Column], Column]
+) -> DataFrame:
+    """The rows at a few positions, from 0, of each large group. Only the pieces that hold them are sorted.
+
+    ``positions`` turns a group's size into an array of positions, and ``index`` says which of them a row
+    is at. ``piece`` is an expression that never decreases along ``order``.
+    """
+    piece_keys = [*keys, _PIECE]
+    cut, size = rows.withColumn(_PIECE, piece), F.col("count")
+    group = Window.partitionBy(*keys)
+    extents = cut.groupBy(*piece_keys).count().withColumns(
+        {"_start": F.sum(size).over(group.orderBy(_PIECE)) - size, "_total": F.sum(size).over(group)}
+    )
+    place = F.col("_position") - F.col("_start") + 1
+    wanted = materialize(
+        extents.select("*", F.posexplode(positions(F.col("_total"))).alias("index", "_position"))
+        .where(place.between(1, size))
+        .select(*piece_keys, "index", place.alias("_place"))
+    )
+    number = F.row_number().over(Window.partitionBy(*piece_keys, "index").orderBy(*order))
+    numbered = cut.join(wanted, piece_keys).withColumn("_number", number)
+    return numbered.where(F.col("_number") == F.col("_place")).select(*rows.columns, "index")
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups of a table, most of them short, and the keys of those that are too long for one task.

@@ -70,7 +70,8 @@ def lookup_gaps(visits: DataFrame, stops: DataFrame, trips: DataFrame, routes: D
     stop_problem = F.when(F.isnull("stop_known"), "unknown_stop").when(unplaced, "stop_without_position")
     stop_gaps = by_stop.withColumns({"problem": stop_problem, "key_value": F.col("stop_id").cast("string")})
 
-    by_trip = tally(single, "trip_id").join(trips, "trip_id", "left").join(listed(routes, "route_known"), "route_id", "left")
+    routed = tally(single, "trip_id").join(trips, "trip_id", "left")
+    by_trip = routed.join(listed(routes, "route_known"), "route_id", "left")
     trip_problem = F.when(F.isnull("route_id"), "unknown_trip").when(F.isnull("route_known"), "unknown_route")
     trip_key = F.coalesce("route_id", F.col("trip_id").cast("string"))
     trip_gaps = tally(by_trip, trip_problem.alias("problem"), trip_key.alias("key_value"))

@@ -68,7 +68,8 @@ def with_nearest_weather(visits: DataFrame, weather: DataFrame, dates: DataFrame
     times = hours.select(visit_time().alias("visit_time"))
     nearest = nearest_in_time(times, "visit_time", weather.select("obs_time", *READING), "obs_time")
     readings = nearest.select("visit_time", F.inline(F.array_compact(F.array("nearest"))))
-    return visits.withColumn("visit_time", visit_time()).join(readings, "visit_time").withColumnRenamed("temp_c", "temp")
+    timed = visits.withColumn("visit_time", visit_time())
+    return timed.join(readings.withColumnRenamed("temp_c", "temp"), "visit_time")
 
 
 def with_city_weather(visits: DataFrame, weather: DataFrame, first_day_fallback: bool = True) -> DataFrame:

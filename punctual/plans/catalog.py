@@ -24,7 +24,9 @@ from punctual.plans import (
     weather,
 )
 
-_MODULES = (feeds, weather, features, network, audits, risk, grid, datasets, models, maps, reports, flows, streams, refresh)
+_MODULES = (
+    feeds, weather, features, network, audits, risk, grid, datasets, models, maps, reports, flows, streams, refresh,
+)
 
 
 def _is_job(member: object) -> bool:

@@ -31,7 +31,8 @@ FEATURE_GROUP_PROFILE = f"""
 ONE_HOT_CATEGORIES = f"""
     WITH held AS MATERIALIZED (
         SELECT visit_id, unnest([1, 2, 3]) AS family, unnest([0, 0, direction_id]) AS number,
-               unnest(['conditions_' || conditions, 'route_name_' || route_short_name, 'direction_' || direction_id]) AS name
+               unnest(['conditions_' || conditions, 'route_name_' || route_short_name, 'direction_' || direction_id])
+                   AS name
         FROM ({ENRICH_WEATHER_CITYWIDE}) LEFT JOIN trips USING (trip_id) LEFT JOIN routes USING (route_id)
         WHERE delayed IS NOT NULL
     ),
@@ -59,7 +60,8 @@ TOP_STOP_MATRIX = f"""
 """
 
 CLASS_BALANCE = f"""
-    SELECT delayed, visits, visits / sum(visits) OVER () AS share, sum(visits) OVER () / (2 * visits) AS balanced_weight,
+    SELECT delayed, visits, visits / sum(visits) OVER () AS share,
+           sum(visits) OVER () / (2 * visits) AS balanced_weight,
            max(visits) OVER () - visits AS rows_to_parity
     FROM (SELECT delayed, count(*) AS visits FROM ({LABELLED_VISITS}) GROUP BY delayed)
 """

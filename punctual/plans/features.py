@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import total
 from punctual.learning.matrix import FULL_FEATURES, SPATIAL_FEATURES
 from punctual.operators.features import (
+    CONDITION_FLAGS,
     summarise_features,
     with_condition_flags,
     with_service_features,
@@ -54,23 +55,27 @@ def store_labels(workspace: Workspace, visits: DataFrame) -> DataFrame:
 
 def store_basic_features(workspace: Workspace, features: DataFrame) -> DataFrame:
     """Replace ``labeled_with_spatial`` with the basic feature table."""
-    figures = {
-        "hub_visits": total("is_transfer_hub"),
-        **{f"mean_{name}": F.avg(name) for name in ("distance_from_loop", "segment_length", "upstream_delay")},
-    }
-    return workspace.replace(FEATURES, features.select(*_BASIC_TABLE), figures=figures)
+    return workspace.replace(FEATURES, features.select(*_BASIC_TABLE), figures=_spatial_figures())
 
 
 def store_full_features(workspace: Workspace, features: DataFrame) -> DataFrame:
-    """Replace ``labeled_with_spatial`` with the full feature table, and report its summary."""
-    stored = workspace.replace(FEATURES, features.select(*_FULL_TABLE))
-    workspace.report("feature_summary", summarise_features(stored).first().asDict())
+    """Replace ``labeled_with_spatial`` with the full feature table."""
+    figures = {**_spatial_figures(), **{f"{name}_visits": total(name) for name in CONDITION_FLAGS}}
+    stored = workspace.replace(FEATURES, features.select(*_FULL_TABLE), figures=figures)
+    served = stored.select("route_id", "stop_id").distinct()
+    coverage = served.agg(F.count_distinct("route_id").alias("routes"), F.count_distinct("stop_id").alias("stops"))
+    workspace.report(f"{FEATURES}_coverage", coverage.first().asDict())
     return stored
 
 
+def _spatial_figures() -> dict[str, Column]:
+    means = {f"mean_{name}": F.avg(name) for name in ("distance_from_loop", "segment_length", "upstream_delay")}
+    return {"hub_visits": total("is_transfer_hub"), **means}
+
+
 def label_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every visit as delayed or not, with the delay state that its run brought to it."""
-    return store_labels(Workspace(spark, out_dir), Tables(spark, data_dir).visits).select(
+    return store_labels(Workspace(spark, out_dir), Tables(spark, data_dir).visit_log).select(
         *_VISIT, "stop_sequence", "scheduled_minute", "hour", "delay_minutes", "delayed", "upstream_factor"
     )
 

@@ -86,7 +86,8 @@ BUILD_ADVANCED_FEATURES = f"""
 
 FEATURE_SUMMARY = f"""
     SELECT count(*) AS records, count(DISTINCT route_id) AS unique_routes, count(DISTINCT stop_id) AS unique_stops,
-           min(service_date) AS first_date, max(service_date) AS last_date, min(temp) AS min_temp, max(temp) AS max_temp,
+           min(service_date) AS first_date, max(service_date) AS last_date,
+           min(temp) AS min_temp, max(temp) AS max_temp,
            avg(distance_from_loop) AS mean_distance, avg(segment_length) AS mean_segment_length,
            avg(upstream_delay) AS mean_upstream_delay,
            count(*) FILTER (is_transfer_hub = 1) AS hub_visits,

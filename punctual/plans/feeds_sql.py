@@ -50,7 +50,8 @@ _CHECKED_LINES = r"""
                cell['stop_sequence']::INTEGER AS stop_sequence, cell['arrival_time'] AS arrival_time,
                cell['departure_time'] AS departure_time, cell['stop_headsign'] AS stop_headsign,
                cell['pickup_type']::INTEGER AS pickup_type, cell['shape_dist_traveled']::DOUBLE AS shape_dist_traveled,
-               cell['stop_name'] AS stop_name, cell['stop_lat']::DOUBLE AS stop_lat, cell['stop_lon']::DOUBLE AS stop_lon,
+               cell['stop_name'] AS stop_name,
+               cell['stop_lat']::DOUBLE AS stop_lat, cell['stop_lon']::DOUBLE AS stop_lon,
                cell['route_id'] AS route_id, cell['direction_id']::INTEGER AS direction_id,
                cell['route_type']::INTEGER AS route_type
         FROM checked WHERE outcome = 'accepted'
@@ -80,7 +81,8 @@ LOAD_RAIL_FEED = f"""
     ),
     rail_routes AS (SELECT feed_id, route_id FROM accepted WHERE file_name = 'routes.txt' AND route_type IN (0, 1, 2)),
     rail_trips AS (
-        SELECT feed_id, trip_id FROM accepted SEMI JOIN rail_routes USING (feed_id, route_id) WHERE file_name = 'trips.txt'
+        SELECT feed_id, trip_id FROM accepted SEMI JOIN rail_routes USING (feed_id, route_id)
+        WHERE file_name = 'trips.txt'
     )
     SELECT feed_id, {_CALL_COLUMNS} FROM accepted SEMI JOIN rail_trips USING (feed_id, trip_id)
     WHERE file_name = 'stop_times.txt' AND feed_id IN (FROM complete)

@@ -8,7 +8,8 @@ RUN_BASIC_END_TO_END = f"""
     WITH weathered AS MATERIALIZED ({ENRICH_WEATHER_NEAREST}),
     busiest AS (SELECT stop_id FROM weathered GROUP BY stop_id ORDER BY count(*) DESC, stop_id LIMIT 50),
     points AS (
-        SELECT DISTINCT stop_id, hour FROM weathered JOIN busiest USING (stop_id) JOIN ({MAPPABLE_STOPS}) USING (stop_id)
+        SELECT DISTINCT stop_id, hour
+        FROM weathered JOIN busiest USING (stop_id) JOIN ({MAPPABLE_STOPS}) USING (stop_id)
     )
     SELECT 1 AS stage_no, 'load' AS stage, count(*) AS row_count, count(DISTINCT stop_id) AS stop_count FROM stop_times
     UNION ALL SELECT 2, 'label', count(*), count(DISTINCT stop_id) FROM stop_visits

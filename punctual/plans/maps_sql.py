@@ -54,7 +54,8 @@ STOP_HOUR_RISK_POINTS = f"""
     SELECT stop_id, hour, stop_name, stop_lon, stop_lat, count(*) AS visits,
            (20 * sum(hundredths) + count(*)) // (2 * count(*)) / 1000 AS delay_probability,
            coalesce(first(conditions ORDER BY alike DESC, conditions), 'Unknown') AS conditions
-    FROM (SELECT *, count(conditions) OVER (PARTITION BY stop_id, hour, conditions) AS alike FROM ({RISK_SCORED_VISITS}))
+    FROM (
+        SELECT *, count(conditions) OVER (PARTITION BY stop_id, hour, conditions) AS alike FROM ({RISK_SCORED_VISITS}))
     JOIN ({MAPPABLE_STOPS}) USING (stop_id)
     GROUP BY stop_id, hour, stop_name, stop_lon, stop_lat
 """

@@ -81,7 +81,7 @@ def release(workspace: Workspace, trainer: Trainer, boosting: Boosting, held_out
     """
     spark = workspace.spark
     model = trainer.fit(boosting.classifier())
-    result = _judge(model, held_out)
+    result = _evaluate(model, held_out)
     model.save(spark, workspace.path(MODEL))
     write_importance(spark, workspace.path(IMPORTANCE), model.importances, result["auc"], boosting.as_published())
     counts = spark.range(1).select(*[F.lit(result[name]).cast("bigint").alias(name) for name in CONFUSION])
@@ -96,7 +96,7 @@ def republish_importance(workspace: Workspace) -> None:
         files.write_text(spark, workspace.path(PUBLISHED, IMPORTANCE), files.read_text(spark, source))
 
 
-def _judge(model: DelayModel, held_out: DataFrame) -> dict[str, float]:
+def _evaluate(model: DelayModel, held_out: DataFrame) -> dict[str, float]:
     scored = model.score(held_out)
     return {**confusion_counts(scored, F.col(PROBABILITY)).first().asDict(), "auc": model_auc(scored)}
 
@@ -123,7 +123,7 @@ def train_delay_model(
     best = max(cv_auc, key=cv_auc.get)
     result = release(Workspace(spark, out_dir), trainer, best, held_out)
     rows = [
-        {**dataclasses.asdict(setting), "cv_auc": auc, "is_best": setting == best, **(result if setting == best else {})}
+        dict(dataclasses.asdict(setting), cv_auc=auc, is_best=setting == best, **(result if setting == best else {}))
         for setting, auc in cv_auc.items()
     ]
     schema = f"{_SETTING_SCHEMA}, cv_auc double, is_best boolean, auc double, {_COUNTS_SCHEMA}"
@@ -221,7 +221,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str, boosting: Boosting =
         "random_forest": random_forest(),
         "boosted_trees": boosting.classifier(),
     }
-    results = side_by_side(spark, lambda classifier: _judge(trainer.fit(classifier), held_out), classifiers.values())
+    results = side_by_side(spark, lambda classifier: _evaluate(trainer.fit(classifier), held_out), classifiers.values())
     comparison = _comparison(spark, "model", dict(zip(classifiers, results)))
     return comparison.select("model", *CONFUSION, "precision", "recall", "f1", "accuracy", "auc")
 
@@ -233,12 +233,13 @@ def spatial_feature_ablation(spark: SparkSession, data_dir: str, boosting: Boost
     rows = files.materialize(balanced.rows)
     feature_sets = {"baseline": SCHEDULE_WEATHER_FEATURES, "spatial": BASIC_FEATURES}
 
-    def judge(features: Sequence[str]) -> dict[str, float]:
+    def trial(features: Sequence[str]) -> dict[str, float]:
         trainer = Trainer(dataclasses.replace(balanced, rows=rows, features=features))
-        return _judge(trainer.fit(boosting.classifier()), held_out)
+        return _evaluate(trainer.fit(boosting.classifier()), held_out)
 
-    results = dict(zip(feature_sets, side_by_side(spark, judge, feature_sets.values())))
-    return _comparison(spark, "feature_set", results).select("feature_set", *CONFUSION, "recall", "f1", "accuracy", "auc")
+    results = dict(zip(feature_sets, side_by_side(spark, trial, feature_sets.values())))
+    comparison = _comparison(spark, "feature_set", results)
+    return comparison.select("feature_set", *CONFUSION, "recall", "f1", "accuracy", "auc")
 
 
 def backtest(table: DataFrame, features: Sequence[str], days: int, boosting: Boosting) -> DataFrame:
@@ -268,7 +269,7 @@ def prior_history_backtest(
 ) -> DataFrame:
     """The same test of the full model, with delay rates as they were known on the eve of each visit.
 
-    The other full models see rates that include the very labels they are judged on. This one shows how
+    The other full models see rates that include the very labels they are tested on. This one shows how
     much of their lead is real.
     """
     return backtest(full_features(Tables(spark, data_dir), prior_history=True), FULL_FEATURES, days, boosting)

@@ -26,7 +26,8 @@ TRANSFER_COMPLEXES = f"""
         SELECT complex_id, count(delayed) AS complex_visits, avg(delayed) AS complex_delay_rate
         FROM members LEFT JOIN ({LABELLED_VISITS}) USING (stop_id) GROUP BY complex_id
     )
-    SELECT stop_id, complex_id, count(*) OVER (PARTITION BY complex_id) AS complex_size, complex_visits, complex_delay_rate
+    SELECT stop_id, complex_id, count(*) OVER (PARTITION BY complex_id) AS complex_size,
+           complex_visits, complex_delay_rate
     FROM members JOIN rates USING (complex_id)
 """
 

@@ -41,7 +41,8 @@ def busiest_stops(spark: SparkSession, data_dir: str, count: int = 50) -> DataFr
     data = Tables(spark, data_dir)
     per_stop = delay_counts(labelled(data.visits), "stop_id")
     busiest_first = F.desc("visits"), F.asc("stop_id")
-    ranked = per_stop.orderBy(*busiest_first).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*busiest_first)))
+    top = per_stop.orderBy(*busiest_first).limit(count)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*busiest_first)))
     share = F.col("visits") / per_stop.agg(F.sum("visits")).scalar()
     return with_stop_name(ranked, data.stops).select(
         "stop_id", "rank", "stop_name", "visits", share.alias("visit_share"), delay_rate().alias("delay_rate")
@@ -110,8 +111,8 @@ def weather_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_propagation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and delay state, the chance of the next delay. ``lift`` compares with a state of 0."""
     data = Tables(spark, data_dir)
-    judged = with_trip(with_labels(data.visits).where(F.isnotnull("delayed")), data.trips, "inner")
-    states = judged.groupBy("route_id", "state_tenths").agg(*_delay_figures())
+    routed = with_trip(with_labels(data.visits).where(F.isnotnull("delayed")), data.trips, "inner")
+    states = routed.groupBy("route_id", "state_tenths").agg(*_delay_figures())
     calm_rate = F.max(F.when(F.col("state_tenths") == 0, F.col("delay_rate"))).over(Window.partitionBy("route_id"))
     return states.withColumn("lift", F.try_divide("delay_rate", calm_rate))
 
@@ -164,7 +165,10 @@ def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("route_id", F.trunc("service_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("visits"),
-            *[F.theta_sketch_estimate(F.theta_sketch_agg(key, SKETCH_BITS)).alias(name) for name, key in counted.items()],
+            *[
+                F.theta_sketch_estimate(F.theta_sketch_agg(key, SKETCH_BITS)).alias(name)
+                for name, key in counted.items()
+            ],
         )
     )
 

@@ -67,7 +67,8 @@ _SEGMENTS = f"""
     SELECT from_stop_id, to_stop_id, count(*) AS traversals, avg(to_delay::BIGINT - from_delay) AS mean_gain,
            count(*) FILTER (from_delay <= 5 AND to_delay > 5) AS onsets,
            count(*) FILTER (from_delay > 5 AND to_delay <= 5) AS recoveries,
-           origin.stop_lat AS from_lat, origin.stop_lon AS from_lon, target.stop_lat AS to_lat, target.stop_lon AS to_lon
+           origin.stop_lat AS from_lat, origin.stop_lon AS from_lon,
+           target.stop_lat AS to_lat, target.stop_lon AS to_lon
     FROM (
         SELECT lag(stop_id) OVER ({ALONG_RUN}) AS from_stop_id, stop_id AS to_stop_id,
                lag(delay_minutes) OVER ({ALONG_RUN}) AS from_delay, delay_minutes AS to_delay

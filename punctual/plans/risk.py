@@ -59,9 +59,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether the map's risk bands match the delays that happened."""
-    judged = risk_scored(Tables(spark, data_dir)).where(F.isnotnull("delayed"))
+    labelled = risk_scored(Tables(spark, data_dir)).where(F.isnotnull("delayed"))
     error_percent = F.col("risk_percent") - 100 * F.col("delayed")
-    bands = judged.groupBy(F.trunc("service_date", "month").alias("month_start"), "band").agg(
+    bands = labelled.groupBy(F.trunc("service_date", "month").alias("month_start"), "band").agg(
         F.count("*").alias("visits"),
         (F.avg("risk_percent") / 100).alias("mean_risk"),
         F.avg("delayed").alias("delay_rate"),

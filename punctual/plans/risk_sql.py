@@ -13,19 +13,20 @@ RISK_SCORED_VISITS = f"""
     FROM ({ENRICH_WEATHER_CITYWIDE}) JOIN (SELECT visit_id, state_tenths FROM ({VISIT_STATES})) USING (visit_id)
 """
 
-_JUDGED = f"SELECT * FROM ({RISK_SCORED_VISITS}) WHERE delayed IS NOT NULL"
+_LABELLED = f"SELECT * FROM ({RISK_SCORED_VISITS}) WHERE delayed IS NOT NULL"
 
 RULE_DELAY_RISK = f"""
-    SELECT visit_id, stop_id, hour, delayed, state_tenths / 10 AS upstream_factor, risk, band FROM ({RISK_SCORED_VISITS})
+    SELECT visit_id, stop_id, hour, delayed, state_tenths / 10 AS upstream_factor, risk, band
+    FROM ({RISK_SCORED_VISITS})
 """
 
 CLASSIFICATION_REPORT = f"""
-    WITH judged AS MATERIALIZED (SELECT delayed, (hundredths > 50)::INTEGER AS guess FROM ({_JUDGED})),
+    WITH guesses AS MATERIALIZED (SELECT delayed, (hundredths > 50)::INTEGER AS guess FROM ({_LABELLED})),
     classes AS (
         SELECT class::VARCHAR AS label,
-               (SELECT count(*) FROM judged WHERE delayed = class) AS support,
-               (SELECT count(*) FROM judged WHERE guess = class) AS predicted,
-               (SELECT count(*) FROM judged WHERE delayed = class AND guess = class) AS correct
+               (SELECT count(*) FROM guesses WHERE delayed = class) AS support,
+               (SELECT count(*) FROM guesses WHERE guess = class) AS predicted,
+               (SELECT count(*) FROM guesses WHERE delayed = class AND guess = class) AS correct
         FROM (VALUES (0), (1)) AS labels(class)
     ),
     scores AS (
@@ -34,7 +35,7 @@ CLASSIFICATION_REPORT = f"""
                coalesce(2 * correct / nullif(predicted + support, 0), 0) AS f1
         FROM classes
     )
-    SELECT *, (SELECT coalesce(avg((delayed = guess)::INTEGER), 0) FROM judged) AS accuracy FROM (
+    SELECT *, (SELECT coalesce(avg((delayed = guess)::INTEGER), 0) FROM guesses) AS accuracy FROM (
         FROM scores
         UNION ALL
         SELECT 'macro avg', sum(support)::BIGINT, sum(predicted)::BIGINT, sum(correct)::BIGINT,
@@ -50,11 +51,13 @@ CLASSIFICATION_REPORT = f"""
 # The rank-sum form of the AUC, with tied scores sharing their mean rank.
 ROC_AUC_BY_ROUTE = f"""
     WITH scoped AS (
-        SELECT unnest(['all', 'route:' || route_id]) AS scope, delayed, risk FROM ({_JUDGED}) LEFT JOIN trips USING (trip_id)
+        SELECT unnest(['all', 'route:' || route_id]) AS scope, delayed, risk
+        FROM ({_LABELLED}) LEFT JOIN trips USING (trip_id)
     ),
     ranked AS (
         SELECT scope, delayed,
-               rank() OVER (PARTITION BY scope ORDER BY risk) + (count(*) OVER (PARTITION BY scope, risk) - 1) / 2 AS place
+               rank() OVER (PARTITION BY scope ORDER BY risk)
+               + (count(*) OVER (PARTITION BY scope, risk) - 1) / 2 AS place
         FROM scoped WHERE scope IS NOT NULL
         UNION ALL SELECT 'all', NULL, NULL
     )
@@ -72,12 +75,13 @@ THRESHOLD_SWEEP = f"""
             SELECT DISTINCT hundredths AS threshold_percent,
                    sum(delayed) OVER flagged::BIGINT AS tp, sum(1 - delayed) OVER flagged::BIGINT AS fp,
                    (sum(delayed) OVER () - tp)::BIGINT AS fn, (sum(1 - delayed) OVER () - fp)::BIGINT AS tn
-            FROM ({_JUDGED}) WINDOW flagged AS (ORDER BY hundredths DESC)))
+            FROM ({_LABELLED}) WINDOW flagged AS (ORDER BY hundredths DESC)))
 """
 
 RISK_BAND_CALIBRATION = f"""
-    SELECT month_start, band, count(*) AS visits, count(*) / sum(count(*)) OVER (PARTITION BY month_start) AS visit_share,
+    SELECT month_start, band, count(*) AS visits,
+           count(*) / sum(count(*)) OVER (PARTITION BY month_start) AS visit_share,
            avg(risk) AS mean_risk, avg(delayed) AS delay_rate, avg((risk - delayed) ^ 2) AS brier
-    FROM (SELECT *, date_trunc('month', service_date)::DATE AS month_start FROM ({_JUDGED}))
+    FROM (SELECT *, date_trunc('month', service_date)::DATE AS month_start FROM ({_LABELLED}))
     GROUP BY month_start, band
 """

@@ -27,7 +27,7 @@ from punctual.streaming.live_tables import (
 
 
 def _replay_into(table: LiveTable) -> DataFrame:
-    return table.catch_up(replay(table.data.visits, table.workspace))
+    return table.catch_up(replay(table.data, table.workspace))
 
 
 def stream_enrich_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -118,6 +118,7 @@ SCHEDULE_WEATHER_SAMPLED_DATES = f"""
 _NEEDED_HOURS = f"SELECT visit_time, count(*) AS visits FROM ({CLOCKED_VISITS}) GROUP BY ALL"
 
 WEATHER_COVERAGE_GAPS = f"""
-    SELECT visit_time, visits, obs_time AS nearest_obs_time, abs(epoch(obs_time) - epoch(visit_time)) / 3600 AS gap_hours
+    SELECT visit_time, visits, obs_time AS nearest_obs_time,
+           abs(epoch(obs_time) - epoch(visit_time)) / 3600 AS gap_hours
     FROM ({_with_nearest_time(_NEEDED_HOURS)}) WHERE visit_time NOT IN (SELECT obs_time FROM weather_hours)
 """

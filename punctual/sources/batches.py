@@ -22,10 +22,11 @@ BATCH = "batch_id"
 def touched_by(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs among the arrived rows.
 
-    If ``service_date`` is part of the key, files older than everything that arrived are skipped.
+    If a date or time is part of the key, files older than everything that arrived are skipped.
     """
-    if "service_date" in keys:
-        stored = stored.where(F.col("service_date") >= arrived.agg(F.min("service_date")).scalar())
+    for name, kind in arrived.select(*keys).dtypes:
+        if kind in ("date", "timestamp_ntz"):
+            stored = stored.where(F.col(name) >= arrived.agg(F.min(name)).scalar())
     return join_summary(stored, arrived.select(*keys).distinct(), list(keys), "left_semi")
 
 
@@ -105,7 +106,9 @@ class UpsertTable(AppendTable):
             raise ValueError(f"Batch {batch_id} cannot follow batch {finished[-1]} in {self.path}")
         rows = arrived.withColumn(BATCH, F.lit(None).cast("bigint"))
         if finished:
-            rows = rows.unionByName(self._latest(touched_by(self.versions(), arrived, self.keys)).select(*rows.columns))
+            rows = files.materialize(rows)
+            stored = touched_by(self.versions().select(*rows.columns), rows, self.keys)
+            rows = rows.unionByName(self._latest(stored))
         self.put(batch_id, combine(rows))
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # Writer options that ask for the marker even where a cluster turns it off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+
 
 class MissingInputError(FileNotFoundError):
     """A table, feed or model that a job needs is not there, or was never finished."""
@@ -88,16 +93,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the copy
     can be read column by column, and Spark knows its true size when it chooses how to join it. The
-    scratch table is removed when the application ends.
+    scratch table is removed when the enclosing ``scratch_scope``, or else the application, ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
+    _scratch_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block made as soon as it ends, so that a long run does not pile them up."""
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for path in made:
+            system, location = _locate(spark, path)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which keeps the partitions and their order as they are."""
     context = rows.sparkSession.sparkContext

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctual.session import use_all_cores
 from punctual.sources.files import MissingInputError, exists, join_path
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,11 @@ COLUMNS = {
     "feed_lines": {"feed_id": "bigint", "file_name": "string", "line_no": "bigint", "line": "string"},
 }
 
+# The columns of the log that analyses use. The others can be long and are only ever copied.
+VISIT_COLUMNS = (
+    "visit_id", "trip_id", "service_date", "stop_id", "stop_sequence", "arrival_time", "delay_minutes", "logged_at",
+)
+
 
 def schema_text(columns: Mapping[str, str]) -> str:
     """Column names and types in the form that Spark's readers take."""
@@ -97,10 +103,15 @@ class Tables:
         return empty_table(self.spark, COLUMNS[name])
 
     @cached_property
-    def visits(self) -> DataFrame:
-        """The log: one row per call of a vehicle at a stop, with its date and delay."""
+    def visit_log(self) -> DataFrame:
+        """One row per logged call of a vehicle at a stop, with its date and delay."""
         return self.required("stop_visits")
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """The log's ``VISIT_COLUMNS``."""
+        return self.visit_log.select(*VISIT_COLUMNS)
+
     @cached_property
     def stop_times(self) -> DataFrame:
         """The undated schedule: one row per call of a trip."""
@@ -134,4 +145,4 @@ class Tables:
     @cached_property
     def weather_responses(self) -> DataFrame:
         """Answers of the weather service as they landed."""
-        return self.required("weather_responses")
+        return use_all_cores(self.required("weather_responses"))

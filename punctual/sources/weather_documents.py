@@ -10,6 +10,7 @@ from punctual.functions.weather import fahrenheit, guarded_fahrenheit
 from punctual.operators.joins import first_per_key
 
 HTTP_OK = 200
+STATUSES = ("readable", "unreadable", "failed")
 
 DOCUMENT_SCHEMA = """
     struct<days: array<struct<
@@ -25,7 +26,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``days`` and add ``status``: ``failed``, ``unreadable`` or ``readable``.
+    """Replace ``body`` by ``days`` and add ``status``, one of ``STATUSES``.
 
     ``days`` is null unless the response succeeded and its whole body is well-formed JSON.
     """

@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from punctual.functions.numbers import SEED, random_bits
-from punctual.sources import files
-from punctual.sources.tables import COLUMNS, schema_text
+from punctual.sources.files import matching
+from punctual.sources.tables import COLUMNS, VISIT_COLUMNS, Tables, schema_text
 from punctual.sources.workspace import Workspace
 
 LANDING = "deliveries"
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 1000
 
 
-def read_visit_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The visits in the Parquet files that land in or below a folder."""
-    reader = spark.readStream.schema(schema_text(COLUMNS["stop_visits"]))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+def read_visit_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The visits in the Parquet files that land in a folder or in its partition folders."""
+    schema = schema_text({name: COLUMNS["stop_visits"][name] for name in VISIT_COLUMNS})
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(visits: DataFrame, workspace: Workspace, batches: int = REPLAY_BATCHES, seed: int = SEED) -> DataFrame:
-    """A stored log as a stream of about ``batches`` batches, to build a live table from history.
+def replay(data: Tables, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The stored log as a stream of at least ``batches`` batches, to build a live table from history.
 
-    Visits are dealt to the deliveries by a hash, which needs no shuffle and keeps them even, so runs
-    arrive scattered and out of order. A replay that broke off goes on with the files it had landed.
+    A log of many files is streamed where it lies. One of too few is first dealt over more files in the
+    workspace; a replay that broke off goes on with the files it had.
     """
-    spark, folder = workspace.spark, workspace.path(LANDING)
-    if not workspace.is_finished(LANDING):
-        delivery = F.pmod(random_bits("delivery", seed, "visit_id"), F.lit(batches))
-        workspace.replace(LANDING, visits.withColumn("delivery", delivery), partition_by=["delivery"])
-    landed = len(files.matching(spark, files.join_path(folder, "*", "part-*")))
-    if not landed:
-        # An empty log still makes one batch, so that the live table comes to exist.
-        visits.write.parquet(files.join_path(folder, "delivery=0"))
-    return read_visit_stream(spark, folder, files_per_batch=max(1, math.ceil(landed / batches)))
+    folder, count = data.path("stop_visits"), len(data.visits.inputFiles())
+    if count < batches or workspace.is_finished(LANDING):
+        if not workspace.is_finished(LANDING):
+            parts = batches * max(1, data.visits.rdd.getNumPartitions())
+            workspace.replace(LANDING, data.visits.select(*VISIT_COLUMNS).repartition(parts, "visit_id"))
+        folder = workspace.path(LANDING)
+        count = len(matching(data.spark, workspace.path(LANDING, "part-*")))
+    return read_visit_stream(data.spark, folder, files_per_batch=min(max(1, count // batches), FILES_PER_BATCH))

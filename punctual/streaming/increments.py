@@ -102,7 +102,7 @@ class RunFeatures:
             return
         stored = self.read().where(F.col("service_date").isin(dates)).select(*self._inputs)
         visits = stored.join(arrived, "visit_id", "left_anti").unionByName(arrived)
-        writer = self._compute(visits, rewritten=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._compute(visits, rewritten=True).write.mode("overwrite").options(partitionOverwriteMode="dynamic")
         writer.partitionBy("service_date").parquet(self.workspace.path(self.name))
 
     def read(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Tables that follow a stream of visits.
 
-Visits can be weeks late and all of them must count, so there is no watermark. Only the hourly counts, whose
-size is bounded by routes and hours, live in Spark's state store. State that grows with the log stays in
-Parquet, and a batch reads back just the runs or calls that it touches, through the same operators that the
-batch jobs use. Each table keeps its checkpoint beside it in the workspace; the two belong together.
+Visits can be weeks late and all of them must count, so no watermark could ever release state. The state
+therefore stays in Parquet rather than in Spark's state store, and a batch reads back just the hours, runs or
+calls that it touches, through the same operators that the batch jobs use. Each table keeps its checkpoint
+beside it in the workspace; the two belong together.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from punctual.operators.runs import RUN, run_states
 from punctual.operators.visits import before_midnight, clocked, labelled
 from punctual.operators.weather import with_city_weather, with_nearest_weather
 from punctual.sources.batches import AppendTable, UpsertTable, touched_by
-from punctual.sources.files import materialize
+from punctual.sources.files import materialize, scratch_scope
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 
@@ -46,7 +46,12 @@ class LiveTable(ABC):
         With ``every``, such as ``"1 minute"``, the query keeps running; without, it stops once it has
         caught up.
         """
-        writer = self.prepare(visits).writeStream.outputMode("update").foreachBatch(self.apply)
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.workspace.spark):
+                self.apply(batch, batch_id)
+
+        writer = self.prepare(visits).writeStream.foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=self.workspace.path("checkpoints", self.name))
 
@@ -85,23 +90,26 @@ class RouteHourDelays(LiveTable):
 
     def prepare(self, visits: DataFrame) -> DataFrame:
         hour_start = at_hour(F.col("service_date"), service_hour(F.col("arrival_time")))
-        return (
-            with_trip(labelled(visits), self.data.trips, "inner")
-            .groupBy("route_id", hour_start.alias("hour_start"))
-            .agg(
-                F.count("*").alias("visits"),
-                F.sum("delayed").alias("delayed_visits"),
-                F.avg("delayed").alias("delay_rate"),
-                F.max("delay_minutes").alias("max_delay"),
-            )
+        return labelled(visits).select(
+            "trip_id",
+            hour_start.alias("hour_start"),
+            F.lit(1).alias("visits"),
+            F.col("delayed").alias("delayed_visits"),
+            F.col("delay_minutes").alias("max_delay"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.table.batch_ids():
-            # The state store moves on only if the batch is computed, also when its rows are already stored.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            self.table.put(batch_id, batch)
+        by_trip = with_trip(self._totals(batch, "trip_id"), self.data.trips, "inner")
+        self.table.merge(batch_id, self._totals(by_trip), self._totals)
+
+    @staticmethod
+    def _totals(counts: DataFrame, key: str = "route_id") -> DataFrame:
+        return counts.groupBy(key, "hour_start").agg(
+            F.sum("visits").alias("visits"),
+            F.sum("delayed_visits").alias("delayed_visits"),
+            (F.sum("delayed_visits") / F.sum("visits")).alias("delay_rate"),
+            F.max("max_delay").alias("max_delay"),
+        )
 
 
 class LatestVisits(LiveTable):

@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Test inputs are too small to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any wall time that is taken for an instant.
@@ -38,7 +40,7 @@ def tiny_dir() -> str:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    """Enough visits to judge a model on."""
+    """Enough visits to evaluate a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

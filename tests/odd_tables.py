@@ -28,6 +28,7 @@ BAD_CLOCKS = (
     "０８:05:00", "-8:05:00", "0008:0005:0000", "00008:05:00", "08:05:00:00",
 )
 NAMES = ("Plain", "", " padded ", None, 'Quote "Q", comma', "back\\slash\\", "Ünïcödé 🚋", "two\nlines", "x" * 9000)
+HOUR_TEXTS = ("02:00:00", "09:00:00", "09:30:15", "23:00:00", "24:00:00", "9:00:00", "09:60:00", None)
 CONDITIONS = ("Clear", "Clear ", "clear", "Rain, Gusts", "", "Unknown", "Ⅷ", "😀", None)
 
 # Around the turn of a year, both changes of daylight saving time, and equally far from the 15th.
@@ -60,7 +61,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {
         "stops": _stops(rng),
         "routes": rows_of(
-            "routes", ("7", "Red", 1), ("007", "red", 3), ("T", None, 0), ("R", "Red", 2), ("N", "", None), ("idle", "Idle", 1)
+            "routes",
+            ("7", "Red", 1), ("007", "red", 3), ("T", None, 0), ("R", "Red", 2), ("N", "", None), ("idle", "Idle", 1),
         ),
         "trips": rows_of(
             "trips",
@@ -68,7 +70,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "transfers": rows_of(
             "transfers",
-            (1, 2), (2, 1), (1, 2), (3, 3), (4, None), (None, None), (None, 5), (64, 900), (9, 8), (7, 8), (7, 10), (-1, 10),
+            (1, 2), (2, 1), (1, 2), (3, 3), (4, None), (None, None), (None, 5), (64, 900),
+            (9, 8), (7, 8), (7, 10), (-1, 10),
         ),
         "stop_times": _stop_times(rng),
         "stop_visits": _visits(rng),
@@ -79,7 +82,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _stops(rng: random.Random) -> list[dict]:
-    special = [(41.8781, -87.6298), (0.0, 0.0), (None, -87.6), (41.9, None), (None, None), (90.0, 180.0), (1e-5, -120.0)]
+    special = [(41.8781, -87.6298), (0, 0), (None, -87.6), (41.9, None), (None, None), (90, 180), (1e-5, -120)]
     positions = special + [(41.9, -87.7)] * 2 + [(rng.uniform(41.6, 42.1), rng.uniform(-88, -87.5)) for _ in range(53)]
     return rows_of("stops", *[(stop, NAMES[stop % len(NAMES)], *position) for stop, position in enumerate(positions)])
 
@@ -105,7 +108,8 @@ def _stop_times(rng: random.Random) -> list[dict]:
 
 
 def _visits(rng: random.Random) -> list[dict]:
-    runs = [(rng.randrange(16), rng.choice(DATES), rng.choice([1, 2, 12, 30])) for _ in range(60)] + [(6, DATES[4], 400)]
+    runs = [(rng.randrange(16), rng.choice(DATES), rng.choice([1, 2, 12, 30])) for _ in range(60)]
+    runs.append((6, DATES[4], 400))
     visits = []
     for trip, date, length in runs:
         trouble = rng.choice([0.1, 0.25, 0.6])
@@ -113,14 +117,15 @@ def _visits(rng: random.Random) -> list[dict]:
             sequence = rng.choice([-(2**31), 2**31 - 1]) if rng.random() < 0.01 else rng.randrange(length)
             delay = rng.choice([6, 7, 700]) if rng.random() < trouble else rng.choice([5, 0, 1, -4, None])
             logged = dt.datetime.combine(date, dt.time()) + dt.timedelta(hours=rng.choices([9, 71, 72], [90, 9, 1])[0])
-            visits.append({**_call(rng, trip, sequence), "service_date": date, "delay_minutes": delay, "logged_at": logged})
+            visits.append(dict(_call(rng, trip, sequence), service_date=date, delay_minutes=delay, logged_at=logged))
     visits += [{**visit, "delay_minutes": rng.choice([None, 9])} for visit in rng.sample(visits, 60)]
     rng.shuffle(visits)
     return [{**visit, "visit_id": (number - 100) * 2**33} for number, visit in enumerate(visits)]
 
 
 def _weather(rng: random.Random) -> list[dict]:
-    hours = [dt.datetime.combine(date, dt.time(hour)) for date in DATES[1:-2] for hour in range(24) if rng.random() < 0.6]
+    all_hours = [dt.datetime.combine(date, dt.time(hour)) for date in DATES[1:-2] for hour in range(24)]
+    hours = [hour for hour in all_hours if rng.random() < 0.6]
     return [
         {
             "obs_time": hour,
@@ -137,7 +142,7 @@ def _weather(rng: random.Random) -> list[dict]:
 def _responses(rng: random.Random) -> list[dict]:
     def hour() -> dict | None:
         reading = {
-            "datetime": rng.choice(["02:00:00", "09:00:00", "09:30:15", "23:00:00", "24:00:00", "9:00:00", "09:60:00", None]),
+            "datetime": rng.choice(HOUR_TEXTS),
             "temp": rng.choice([49.9, 50, -3, None]),
             "precip": rng.choice([0, 1.5, None]),
             "windspeed": rng.uniform(0, 30),
@@ -149,12 +154,13 @@ def _responses(rng: random.Random) -> list[dict]:
 
     def day() -> dict | None:
         date = rng.choice(["2025-03-09", "2025-01-01", "2024-01-01", "2025-02-30", "2025-1-1", None])
-        return rng.choices([{"datetime": date, "hours": [hour() for _ in range(rng.randrange(6))]}, {}, None], [8, 1, 1])[0]
+        whole = {"datetime": date, "hours": [hour() for _ in range(rng.randrange(6))]}
+        return rng.choices([whole, {}, None], [8, 1, 1])[0]
 
     responses = []
     for number in range(120):
         text = json.dumps({"days": [day() for _ in range(rng.randrange(4))]}, indent=rng.choice([None, 1]))
-        broken = [None, "", "null", "[]", "{}", "Try later", text[:-1], text[:-40], text + "}", text + " x", f"[{text}]"]
+        broken = [None, "", "null", "[]", "{}", "Later", text[:-1], text[:-40], text + "}", text + " x", f"[{text}]"]
         responses.append(
             {
                 "response_id": number,

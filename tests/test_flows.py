@@ -53,7 +53,8 @@ def test_stale_unfinished_and_foreign_outputs_are_not_reused(toy_flow, tmp_path)
 def test_resumed_feature_build_equals_an_uninterrupted_one(spark, odd_dir, tmp_path):
     report = flows.resume_feature_build(spark, odd_dir, str(tmp_path))
     assert_same_rows(report, sql_rows(flows_sql.RESUME_FEATURE_BUILD, odd_dir))
-    assert_same_rows(Workspace(spark, tmp_path).read(features.FEATURES), features.build_advanced_features(spark, odd_dir))
+    stored = Workspace(spark, tmp_path).read(features.FEATURES)
+    assert_same_rows(stored, features.build_advanced_features(spark, odd_dir))
 
 
 def test_basic_flow_and_rerunning_one_stage(spark, odd_dir, tmp_path):
@@ -81,7 +82,8 @@ def test_rail_flow_sees_only_rail_visits(spark, odd_dir, tmp_path):
     points = flows.run_rail_end_to_end(spark, odd_dir, workspace.folder)
     expected = sql_rows(maps_sql.MONTHLY_POINTS, write_tables(tmp_path / "rail", **tables))
     assert_same_rows(points.drop("delay_probability"), expected)
-    assert_same_rows(workspace.read("stop_times"), sql_rows(f"FROM stop_times WHERE trip_id IN {tuple(on_rails)}", odd_dir))
+    rail_calls = sql_rows(f"FROM stop_times WHERE trip_id IN {tuple(on_rails)}", odd_dir)
+    assert_same_rows(workspace.read("stop_times"), rail_calls)
     assert (tmp_path / "out" / models.PUBLISHED / models.IMPORTANCE).exists()
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctual.functions import clock, dates, delay, display, numbers, weather
+from tests.odd_tables import BAD_CLOCKS
 
 
 @pytest.fixture
@@ -20,7 +21,7 @@ def evaluate(spark):
 
 def test_strict_clock_takes_only_padded_ascii_digits(evaluate):
     assert evaluate(clock.is_strict_clock, "string", "08:05:00", "25:60:99") == [True, True]
-    assert not any(evaluate(clock.is_strict_clock, "string", "8:05:00", " 08:05:00", "08:05:00\n", "０８:05:00", "", None))
+    assert not any(evaluate(clock.is_strict_clock, "string", *BAD_CLOCKS))
 
 
 def test_hours_wrap_after_midnight(evaluate):

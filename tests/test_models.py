@@ -25,7 +25,8 @@ def toy(spark):
     rng = np.random.default_rng(0)
     x, y, noise = rng.normal(size=(3, 900))
     rows = [
-        (n, n % 3, int(x[n] + y[n] + noise[n] > 1), float(x[n]), None if n % 11 == 0 else float(y[n])) for n in range(900)
+        (n, n % 3, int(x[n] + y[n] + noise[n] > 1), float(x[n]), None if n % 11 == 0 else float(y[n]))
+        for n in range(900)
     ]
     return spark.createDataFrame(rows, "visit_id long, fold int, delayed int, x double, y double").checkpoint()
 
@@ -52,7 +53,8 @@ def test_a_saved_model_scores_the_same_and_finds_features_by_name(spark, toy, tr
     shuffled = toy.select("y", F.lit("other").alias("probability"), "x", "visit_id")
 
     assert loaded.features == ["x", "y"]
-    assert_same_rows(*(scored.select("visit_id", "delay_probability") for scored in (loaded.score(shuffled), model.score(toy))))
+    shown = ["visit_id", "delay_probability"]
+    assert_same_rows(loaded.score(shuffled).select(shown), model.score(toy).select(shown))
     with pytest.raises(ValueError, match="lack the model's features: y"):
         loaded.score(toy.drop("y"))
 
@@ -181,7 +183,7 @@ def test_both_feature_sets_of_the_ablation_learn(results, small_dir):
     ids=["basic", "prior history"],
 )
 def test_backtests_score_the_last_ninety_days(results, small_dir, name, features):
-    recent = f"SELECT visit_id FROM ({features}) WHERE delayed IS NOT NULL QUALIFY max(service_date) OVER () - service_date < 90"
+    recent = f"FROM ({features}) WHERE delayed IS NOT NULL QUALIFY max(service_date) OVER () - service_date < 90"
     scores = results(name)
     assert sorted(scores.visit_id) == sorted(sql_rows(recent, small_dir)["visit_id"].to_pylist())
     assert rank_auc(scores.delayed, scores.delay_probability) > 0.62

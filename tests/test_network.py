@@ -11,7 +11,8 @@ def test_a_long_chain_and_a_star_each_become_one_complex(spark):
     rng = random.Random(4)
     chain, star = rng.sample(range(300), 300), range(1000, 1500)
     links = [*zip(chain, chain[1:]), *[(1499, stop) for stop in star], (2000, 2000), (2001, None)]
-    found = by_key(connected_stops(spark.createDataFrame(links, "from_stop_id long, to_stop_id long")), "stop_id", "complex_id")
+    transfers = spark.createDataFrame(links, "from_stop_id long, to_stop_id long")
+    found = by_key(connected_stops(transfers), "stop_id", "complex_id")
     assert found == {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys(star[1:], 1000)}
 
 

@@ -13,7 +13,8 @@ from tests.support import by_key, settings
 def rows():
     rng = random.Random(3)
     sizes = {"hot": 900, "warm": 70, "lone": 1, **{f"short{n}": 9 for n in range(20)}}
-    made = [(key, rng.randrange(4), rng.choice([None, None, rng.randrange(-50, 50)])) for key in sizes for _ in range(sizes[key])]
+    keys = [key for key, size in sizes.items() for _ in range(size)]
+    made = [(key, rng.randrange(4), rng.choice([None, None, rng.randrange(-50, 50)])) for key in keys]
     return [(number, *row) for number, row in enumerate(rng.sample(made, len(made)))]
 
 
@@ -61,3 +62,15 @@ def test_positions_run_on_across_partitions(spark, rows):
     in_order = sorted(rows, key=lambda row: (row[3] is not None, row[3], row[0]))
     assert len(numbered.inputFiles()) > 1
     assert by_key(numbered, "id", "position") == {row[0]: position for position, row in enumerate(in_order)}
+
+
+def test_rows_at_finds_positions_in_any_piece(spark):
+    rows = spark.range(1000).select((F.col("id") < 997).alias("large"), (F.col("id") * 3).alias("value"))
+
+    def positions(size):
+        return F.array(F.lit(0), size - 1, F.lit(500), F.lit(500))
+
+    found = ordered.rows_at(rows, ["large"], ["value"], F.floor(F.col("value") / 100), positions)
+    assert sorted(found.collect()) == [
+        (False, 2991, 0), (False, 2997, 1), (True, 0, 0), (True, 1500, 2), (True, 1500, 3), (True, 2988, 1),
+    ]

@@ -25,7 +25,8 @@ def run(spark):
 
 
 def test_labels_and_state(run):
-    assert by_key(with_labels(run), "visit_id", "scheduled_minute", "hour", "delay_minutes", "delayed", "upstream_factor") == {
+    columns = ("scheduled_minute", "hour", "delay_minutes", "delayed", "upstream_factor")
+    assert by_key(with_labels(run), "visit_id", *columns) == {
         1: (480, 8, 7, 1, 0.0),
         2: (485, 8, 6, 1, 0.3),
         3: (491, 8, 0, 0, 0.6),

@@ -13,7 +13,7 @@ from punctual.plans.models import saved_model
 from punctual.sources.batches import UpsertTable
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
-from punctual.streaming.deliveries import read_visit_stream
+from punctual.streaming.deliveries import LANDING, read_visit_stream
 from punctual.streaming.increments import RunFeatures
 from punctual.streaming.live_tables import EnrichedVisits, LatestVisits, RouteHourDelays, RunStates
 from tests.support import assert_same_rows, by_key, sql_rows
@@ -51,6 +51,13 @@ def test_a_crash_between_storing_and_checkpointing_does_no_harm(spark, odd_dir,
     assert restarted.table.batch_ids() == [0, 1, 2]
 
 
+def test_a_partitioned_log_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    Tables(spark, odd_dir).visits.write.partitionBy("service_date").parquet(str(tmp_path / "stop_visits.parquet"))
+    latest = streams.stream_upsert_latest_visits(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(latest, sql_rows(streams_sql.STREAM_UPSERT_LATEST_VISITS, odd_dir))
+    assert not (tmp_path / "out" / LANDING).exists()
+
+
 def test_streamed_scores_equal_the_saved_model_s_batch_scores(spark, odd_dir, tmp_path):
     streamed = streams.stream_score_visits(spark, odd_dir, str(tmp_path)).toArrow()
     scored = saved_model(Workspace(spark, tmp_path)).score(basic_features(Tables(spark, odd_dir)))

@@ -79,31 +79,23 @@ def profile_features(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
 class TrainingSet:
     """Labelled rows with the few figures about them that fitting and balancing need.
 
-    ``means`` stand in for null features, in training and later in scoring. ``ranges`` holds the least and
-    greatest value of each feature. The rows are read several times, so they should be stored ones.
+    ``means`` stand in for null features, in training and later in scoring. The rows are read several
+    times, so they should be stored ones.
     """
 
     rows: DataFrame
     features: Sequence[str]
     class_sizes: Mapping[int, int]
     means: Mapping[str, float]
-    ranges: Mapping[str, tuple[float, float]]
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
-        """Gather the figures in one pass. A feature without any value counts as 0 throughout."""
+        """Gather the figures in one pass. A feature without any value has a mean of 0."""
         sizes = [f"count_if({LABEL} = {label})" for label in (0, 1)]
-        spreads = [f"array(avg(`{name}`), min(`{name}`), max(`{name}`))" for name in features]
-        on_time, delayed, *found = rows.selectExpr(*sizes, *spreads).first()
-        figures = {name: [value or 0.0 for value in values] for name, values in zip(features, found)}
-        return cls(
-            rows,
-            features,
-            class_sizes={0: on_time, 1: delayed},
-            # The last digits of a sum depend on the order of the rows; without them a rerun is the same.
-            means={name: float(f"{mean:.12g}") for name, (mean, _, _) in figures.items()},
-            ranges={name: (low, high) for name, (_, low, high) in figures.items()},
-        )
+        on_time, delayed, *found = rows.selectExpr(*sizes, *[f"avg(`{name}`)" for name in features]).first()
+        # The last digits of a sum depend on the order of the rows; without them a rerun is the same.
+        means = {name: float(f"{mean or 0:.12g}") for name, mean in zip(features, found)}
+        return cls(rows, features, {0: on_time, 1: delayed}, means)
 
     @property
     def size(self) -> int:

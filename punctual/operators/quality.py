@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def key_violations(accepted: DataFrame) -> DataFrame:
+def key_violations(parsed: DataFrame) -> DataFrame:
     """Repeated keys and broken links among the accepted lines of stops, routes, trips and stop_times.
 
     Columns: ``feed_id``, ``rule``, ``key_value`` and ``line_count``. Each id on a line either lists a
@@ -22,7 +22,7 @@ def key_violations(accepted: DataFrame) -> DataFrame:
     own_file = F.col("file_name") == F.concat("kind", F.lit("s.txt"))
     listed, used, repeated = F.col("listed"), F.col("used"), F.col("repeated")
     per_id = (
-        accepted.select("feed_id", "file_name", F.inline(mentions))
+        parsed.select("feed_id", "file_name", F.inline(F.when(F.isnull("rejection"), mentions)))
         .dropna(subset="key_value")
         .groupBy("feed_id", "kind", "key_value", "sequence")
         .agg(F.count_if(own_file).alias("listed"), F.count_if(~own_file).alias("used"))

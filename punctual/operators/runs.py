@@ -52,7 +52,8 @@ def _with_delay_state(visits: DataFrame, runs: Groups) -> DataFrame:
     those two bounds. So the state is the number of fences that the run last touched below its level.
     """
     spacing = STATE_CEILING + STATE_RISE
-    on_fence = {f"_touched{shift}": f"pmod(_level + {shift}, {spacing}) < {STATE_RISE}" for shift in range(spacing)}
+    fences = [tuple((first + step) % spacing for step in range(STATE_RISE)) for first in range(spacing)]
+    on_fence = {f"_touched{fence[0]}": f"pmod(_level, {spacing}) IN {fence}" for fence in fences}
     level = {"_level": sum_before(state_step(F.col("delayed")))}
     touched = {name: last_before(F.expr(f"if({on}, _level, NULL)")) for name, on in on_fence.items()}
     state = " + ".join(f"if({name} < _level AND NOT {on}, 1, 0)" for name, on in on_fence.items())

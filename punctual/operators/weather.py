@@ -1,7 +1,7 @@
 """Attaching hourly weather to visits.
 
 All searching happens on tables with at most one row per hour. The visits themselves only meet an
-equi-join with such a table, which Spark broadcasts once it has seen that it is small.
+equi-join with a stored table of that kind, which Spark broadcasts because it sees that it is small.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from punctual.functions.clock import HOURS_PER_DAY
 from punctual.functions.dates import at_hour, calendar_fields
 from punctual.functions.weather import fahrenheit
+from punctual.sources.files import materialize
 
 READING = ("temp_c", "precip", "wind_speed", "conditions")
 
@@ -67,7 +68,7 @@ def with_nearest_weather(visits: DataFrame, weather: DataFrame, dates: DataFrame
     hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
     times = hours.select(visit_time().alias("visit_time"))
     nearest = nearest_in_time(times, "visit_time", weather.select("obs_time", *READING), "obs_time")
-    readings = nearest.select("visit_time", F.inline(F.array_compact(F.array("nearest"))))
+    readings = materialize(nearest).where(F.isnotnull("nearest")).select("visit_time", "nearest.*")
     timed = visits.withColumn("visit_time", visit_time())
     return timed.join(readings.withColumnRenamed("temp_c", "temp"), "visit_time")
 

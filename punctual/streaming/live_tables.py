@@ -23,7 +23,7 @@ from punctual.operators.runs import RUN, run_states
 from punctual.operators.visits import before_midnight, clocked, labelled
 from punctual.operators.weather import with_city_weather, with_nearest_weather
 from punctual.sources.batches import AppendTable, UpsertTable, touched_by
-from punctual.sources.files import materialize, scratch_scope
+from punctual.sources.files import MissingInputError, exists, materialize, scratch_scope
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 
@@ -46,6 +46,10 @@ class LiveTable(ABC):
         With ``every``, such as ``"1 minute"``, the query keeps running; without, it stops once it has
         caught up.
         """
+        checkpoint = self.workspace.path("checkpoints", self.name)
+        if self.table.batch_ids() and not exists(self.workspace.spark, checkpoint):
+            # Batch numbers would start over, and new batches would be taken for ones already stored.
+            raise MissingInputError(f"Table '{self.name}' cannot go on without its checkpoint {checkpoint}")
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.workspace.spark):
@@ -53,7 +57,7 @@ class LiveTable(ABC):
 
         writer = self.prepare(visits).writeStream.foreachBatch(apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=self.workspace.path("checkpoints", self.name))
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, visits: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the table."""

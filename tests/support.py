@@ -5,7 +5,6 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import json
-import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,15 +40,11 @@ def sql_rows(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return repr(exact), [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
-
-
-def _same(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=TOLERANCE, abs_tol=1e-9)
-    return one == other
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows in an order that small differences in floats do not disturb."""
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _type_names(table: pa.Table) -> list[tuple[str, str]]:
@@ -60,10 +55,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Both tables have the same column names and types and the same rows, in any order."""
     tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)]
     assert _type_names(tables[0]) == _type_names(tables[1]), f"{_type_names(tables[0])} != {_type_names(tables[1])}"
-    got, wanted = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in tables)
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
-    for one, other in zip(got, wanted):
-        assert all(map(_same, one, other)), f"{one} != {other}"
+    got, wanted = map(_sorted, tables)
+    assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
+    for name, one, other in zip(got.column_names, got.columns, wanted.columns):
+        np.testing.assert_array_equal(one.is_null(), other.is_null(), err_msg=f"nulls in {name}")
+        if pa.types.is_floating(one.type):
+            np.testing.assert_allclose(one, other, rtol=TOLERANCE, atol=1e-9, err_msg=name)
+        else:
+            assert one.to_pylist() == other.to_pylist(), name
 
 
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
@@ -81,7 +80,7 @@ def rank_auc(labels: pd.Series, scores: pd.Series) -> float:
 
 def geojson_files(folder: Path) -> list[dict]:
     """The parsed files of a collection."""
-    return [json.loads(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("part-*.json"))]
+    return [json.loads(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("*json"))]
 
 
 @contextmanager

@@ -1,16 +1,20 @@
 """Whole flows, restarts and the command line."""
 
+import json
+from functools import partial
+
 import pytest
 
 from punctual.cli import main
-from punctual.plans import features, flows, flows_sql, maps, maps_sql, models, reports_sql
+from punctual.learning.models import Boosting
+from punctual.plans import features, features_sql, flows, flows_sql, maps, maps_sql, models, reports_sql
 from punctual.plans.catalog import JOBS
 from punctual.plans.stages import Flow, Stage
 from punctual.sources.files import MissingInputError
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, geojson_files, settings, sql_rows
+from tests.support import assert_same_rows, geojson_files, in_parallel, settings, sql_rows
 
 
 @pytest.fixture
@@ -50,41 +54,51 @@ def test_stale_unfinished_and_foreign_outputs_are_not_reused(toy_flow, tmp_path)
         toy_flow().run(first="d")
 
 
-def test_resumed_feature_build_equals_an_uninterrupted_one(spark, odd_dir, tmp_path):
-    report = flows.resume_feature_build(spark, odd_dir, str(tmp_path))
+@pytest.fixture(scope="module")
+def finished(spark, odd_dir, tmp_path_factory):
+    """Gives a flow job's rows and its output folder."""
+    out = tmp_path_factory.mktemp("flows")
+    names = ("run_basic_end_to_end", "run_rail_end_to_end", "resume_feature_build")
+    with in_parallel(spark, {name: partial(JOBS[name], spark, odd_dir, str(out / name)) for name in names}) as tables:
+        yield lambda name: (tables[name].result(), out / name)
+
+
+def test_resumed_feature_build_equals_an_uninterrupted_one(spark, odd_dir, finished):
+    report, folder = finished("resume_feature_build")
     assert_same_rows(report, sql_rows(flows_sql.RESUME_FEATURE_BUILD, odd_dir))
-    stored = Workspace(spark, tmp_path).read(features.FEATURES)
-    assert_same_rows(stored, features.build_advanced_features(spark, odd_dir))
+    stored = Workspace(spark, folder).read(features.FEATURES)
+    assert_same_rows(stored, sql_rows(features_sql.BUILD_ADVANCED_FEATURES, odd_dir))
 
 
-def test_basic_flow_and_rerunning_one_stage(spark, odd_dir, tmp_path):
-    workspace = Workspace(spark, tmp_path)
-    report = flows.run_basic_end_to_end(spark, odd_dir, workspace.folder)
+def test_basic_flow_and_rerunning_single_stages(spark, odd_dir, finished):
+    report, folder = finished("run_basic_end_to_end")
+    workspace = Workspace(spark, folder)
     assert_same_rows(report, sql_rows(flows_sql.RUN_BASIC_END_TO_END, odd_dir))
-    assert_same_rows(workspace.read(features.FEATURES), features.build_spatial_features(spark, odd_dir))
-    assert (tmp_path / models.IMPORTANCE).exists()
+    assert_same_rows(workspace.read(features.FEATURES), sql_rows(features_sql.BUILD_SPATIAL_FEATURES, odd_dir))
 
     def published():
-        (collection,) = geojson_files(tmp_path / models.PUBLISHED / maps.STOP_HOUR_MAP)
+        (collection,) = geojson_files(folder / models.PUBLISHED / maps.STOP_HOUR_MAP)
         return sorted(map(str, collection["features"]))
 
-    before = published()
-    flows.basic_flow(Tables(spark, str(tmp_path / "nowhere")), workspace).run(first="publish")
+    before, stump = published(), Boosting(trees=1, max_depth=1, learning_rate=0.1)
+    without_inputs = flows.basic_flow(Tables(spark, str(folder / "nowhere")), workspace, grid=[stump])
+    without_inputs.run(first="publish")
     assert published() == before
+    without_inputs.run(first="train", last="train")
+    assert json.loads((folder / models.IMPORTANCE).read_text())["best_params"] == stump.as_published()
 
 
-def test_rail_flow_sees_only_rail_visits(spark, odd_dir, tmp_path):
+def test_rail_flow_sees_only_rail_visits(spark, odd_dir, finished, tmp_path):
     tables = odd_tables()
     on_rails = {trip["trip_id"] for trip in tables["trips"] if trip["route_id"] in ("7", "T", "R")}
     tables["stop_visits"] = [visit for visit in tables["stop_visits"] if visit["trip_id"] in on_rails]
-    workspace = Workspace(spark, tmp_path / "out")
 
-    points = flows.run_rail_end_to_end(spark, odd_dir, workspace.folder)
-    expected = sql_rows(maps_sql.MONTHLY_POINTS, write_tables(tmp_path / "rail", **tables))
+    points, folder = finished("run_rail_end_to_end")
+    expected = sql_rows(maps_sql.MONTHLY_POINTS, write_tables(tmp_path, **tables))
     assert_same_rows(points.drop("delay_probability"), expected)
     rail_calls = sql_rows(f"FROM stop_times WHERE trip_id IN {tuple(on_rails)}", odd_dir)
-    assert_same_rows(workspace.read("stop_times"), rail_calls)
-    assert (tmp_path / "out" / models.PUBLISHED / models.IMPORTANCE).exists()
+    assert_same_rows(Workspace(spark, folder).read("stop_times"), rail_calls)
+    assert (folder / models.PUBLISHED / models.IMPORTANCE).exists()
 
 
 def test_missing_inputs_stop_a_flow_with_their_name(spark, odd_dir, tmp_path):

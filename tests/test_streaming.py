@@ -11,6 +11,7 @@ from punctual.plans import refresh, refresh_sql, streams, streams_sql
 from punctual.plans.features import basic_features
 from punctual.plans.models import saved_model
 from punctual.sources.batches import UpsertTable
+from punctual.sources.files import MissingInputError
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 from punctual.streaming.deliveries import LANDING, read_visit_stream
@@ -51,6 +52,13 @@ def test_a_crash_between_storing_and_checkpointing_does_no_harm(spark, odd_dir,
     assert restarted.table.batch_ids() == [0, 1, 2]
 
 
+def test_a_table_does_not_go_on_without_its_checkpoint(spark, odd_dir, tmp_path):
+    live = LatestVisits(Tables(spark, odd_dir), Workspace(spark, tmp_path))
+    live.table.put(0, spark.range(1))
+    with pytest.raises(MissingInputError, match="without its checkpoint"):
+        live.start(read_visit_stream(spark, odd_dir))
+
+
 def test_a_partitioned_log_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
     Tables(spark, odd_dir).visits.write.partitionBy("service_date").parquet(str(tmp_path / "stop_visits.parquet"))
     latest = streams.stream_upsert_latest_visits(spark, str(tmp_path), str(tmp_path / "out"))

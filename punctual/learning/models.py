@@ -80,7 +80,7 @@ def logistic_regression() -> LogisticRegression:
 
 def random_forest() -> RandomForestClassifier:
     """A forest of 100 trees with balanced class weights."""
-    return _on_own_columns(RandomForestClassifier(numTrees=100, maxDepth=7, seed=SEED, weightCol=_WEIGHT))
+    return _on_own_columns(RandomForestClassifier(numTrees=100, maxDepth=6, seed=SEED, weightCol=_WEIGHT))
 
 
 def _on_own_columns(classifier: Estimator) -> Estimator:

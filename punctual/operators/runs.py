@@ -47,9 +47,11 @@ def _with_delay_state(visits: DataFrame, runs: Groups) -> DataFrame:
 
     Call the running sum without limits the *level*. The state is at least ``j`` exactly if, looking back
     along the run, the level is found ``j`` or more below its present value before it is found more than
-    ``ceiling - j`` above it. Mark three adjacent levels in every thirteen as a *fence*, which no step can
-    jump. Each of the ten fences that the level is not on fits one ``j``, with the ten free levels between
-    those two bounds. So the state is the number of fences that the run last touched below its level.
+    ``ceiling - j`` above it. Ten levels lie between these two bounds.
+
+    A *fence* repeats ten free levels and three marked ones, which no step can jump, and it can be placed in
+    thirteen ways. Each of the ten fences that leave the present level free has its nearest marks at the
+    bounds of one ``j``. So the state is the number of them whose last touched mark is below the level.
     """
     spacing = STATE_CEILING + STATE_RISE
     fences = [tuple((first + step) % spacing for step in range(STATE_RISE)) for first in range(spacing)]

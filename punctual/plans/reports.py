@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import is_late_night, is_rush_hour
@@ -15,6 +15,7 @@ from punctual.operators.network import with_centre_distance, with_hub_flag, with
 from punctual.operators.runs import RUN, traversals, with_labels, with_run_position
 from punctual.operators.visits import delay_counts, delay_rate, labelled
 from punctual.operators.weather import with_city_weather
+from punctual.sources.files import materialize
 from punctual.sources.tables import Tables
 
 # Distinct-count sketches keep 2^14 hashes: exact up to that many values, within about 1% beyond.
@@ -23,7 +24,7 @@ SKETCH_BITS = 14
 PERCENTILE_ACCURACY = 1000
 
 
-def _delay_figures() -> list:
+def _delay_figures() -> list[Column]:
     return [
         F.count("*").alias("visits"),
         F.avg("delayed").alias("delay_rate"),
@@ -39,7 +40,7 @@ def delay_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_stops(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The stops with most labelled visits, ranked, with their share of all visits and their delay rates."""
     data = Tables(spark, data_dir)
-    per_stop = delay_counts(labelled(data.visits), "stop_id")
+    per_stop = materialize(delay_counts(labelled(data.visits), "stop_id"))
     busiest_first = F.desc("visits"), F.asc("stop_id")
     top = per_stop.orderBy(*busiest_first).limit(count)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*busiest_first)))

@@ -19,14 +19,17 @@ from punctual.sources import files
 BATCH = "batch_id"
 
 
+def _time_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
+
+
 def touched_by(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs among the arrived rows.
 
     If a date or time is part of the key, files older than everything that arrived are skipped.
     """
-    for name, kind in arrived.select(*keys).dtypes:
-        if kind in ("date", "timestamp_ntz"):
-            stored = stored.where(F.col(name) >= arrived.agg(F.min(name)).scalar())
+    for name in _time_columns(arrived.select(*keys)):
+        stored = stored.where(F.col(name) >= arrived.agg(F.min(name)).scalar())
     return join_summary(stored, arrived.select(*keys).distinct(), list(keys), "left_semi")
 
 
@@ -64,9 +67,13 @@ class AppendTable:
         return self.current().drop(BATCH)
 
     def compact(self) -> None:
-        """Write a snapshot, after which readers no longer open the batches so far. Safe beside a writer."""
+        """Write a snapshot, after which readers no longer open the batches so far. Safe beside a writer.
+
+        The snapshot is laid out by time, so that ``touched_by`` can skip its older files.
+        """
         latest = self.batch_ids()[-1]
-        self._write("snapshot", latest, self.current().where(F.col(BATCH) <= latest))
+        rows = self.current().where(F.col(BATCH) <= latest)
+        self._write("snapshot", latest, rows.repartitionByRange(*_time_columns(rows), F.hash(*rows.columns)))
 
     def _folder(self, kind: str, number: int) -> str:
         return files.join_path(self.path, f"{kind}-{number:08d}")

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from punctual.functions.clock import service_hour
 from punctual.functions.dates import at_hour
@@ -32,13 +32,11 @@ class LiveTable(ABC):
     """A table in a workspace that a stream of visits keeps current. ``data`` holds the static tables."""
 
     name: str
-    keys: tuple[str, ...] = ()
 
     def __init__(self, data: Tables, workspace: Workspace) -> None:
         self.data = data
         self.workspace = workspace
-        spark, path = workspace.spark, workspace.path(self.name)
-        self.table = UpsertTable(spark, path, self.keys) if self.keys else AppendTable(spark, path)
+        self.path = workspace.path(self.name)
 
     def start(self, visits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream from where the last run stopped.
@@ -46,53 +44,88 @@ class LiveTable(ABC):
         With ``every``, such as ``"1 minute"``, the query keeps running; without, it stops once it has
         caught up.
         """
-        checkpoint = self.workspace.path("checkpoints", self.name)
-        if self.table.batch_ids() and not exists(self.workspace.spark, checkpoint):
+        spark, checkpoint = self.workspace.spark, self.workspace.path("checkpoints", self.name)
+        if exists(spark, self.path) and not exists(spark, checkpoint):
             # Batch numbers would start over, and new batches would be taken for ones already stored.
             raise MissingInputError(f"Table '{self.name}' cannot go on without its checkpoint {checkpoint}")
-
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.workspace.spark):
-                self.apply(batch, batch_id)
-
-        writer = self.prepare(visits).writeStream.foreachBatch(apply_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=checkpoint)
+        writer = self._sink(self._prepare(visits).writeStream).option("checkpointLocation", checkpoint)
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, visits: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the table."""
         self.start(visits).awaitTermination()
-        return self.table.read()
+        return self.read()
 
     @abstractmethod
-    def prepare(self, visits: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+    @abstractmethod
+    def _prepare(self, visits: DataFrame) -> DataFrame:
         """The streaming part of the work."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of prepared rows. Applying a finished batch again changes nothing."""
-        self.table.put(batch_id, batch)
+    @abstractmethod
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Direct the prepared rows to the table, such that a replayed batch changes nothing."""
 
 
 class EnrichedVisits(LiveTable):
-    """Every visit with a strict clock, once, with its label, city weather, route and hub flag."""
+    """Every visit with a strict clock, once, with its label, city weather, route and hub flag.
+
+    This is Spark's own file sink, so any Spark job can read the folder as a Parquet table.
+    """
 
     name = "enriched_visits"
 
-    def prepare(self, visits: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self.workspace.spark.read.parquet(self.path)
+
+    def _prepare(self, visits: DataFrame) -> DataFrame:
         weathered = with_city_weather(clocked(visits), self.data.weather)
         return with_hub_flag(with_trip(weathered, self.data.trips), self.data.transfers).select(
             "visit_id", "service_date", "stop_id", "route_id", "is_transfer_hub", "hour", "delayed",
             "weather_source", "temp", "precip", "wind_speed", "conditions",
         )
 
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.path)
+
 
-class RouteHourDelays(LiveTable):
+class UpsertedTable(LiveTable):
+    """A live table with one row per key, which later batches replace."""
+
+    keys: tuple[str, ...]
+
+    def __init__(self, data: Tables, workspace: Workspace) -> None:
+        super().__init__(data, workspace)
+        self.table = UpsertTable(workspace.spark, self.path, self.keys)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def compact(self) -> None:
+        """Merge the batches so far, so that readers and later batches open fewer files."""
+        self.table.compact()
+
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.workspace.spark):
+                self._upsert(batch, batch_id)
+
+        return writer.foreachBatch(upsert)
+
+    @abstractmethod
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows that one batch changes."""
+
+
+class RouteHourDelays(UpsertedTable):
     """Delay counts per route and wall-clock hour. A late visit corrects the hour that it belongs to."""
 
     name = "route_hour_delays"
     keys = ("route_id", "hour_start")
 
-    def prepare(self, visits: DataFrame) -> DataFrame:
+    def _prepare(self, visits: DataFrame) -> DataFrame:
         hour_start = at_hour(F.col("service_date"), service_hour(F.col("arrival_time")))
         return labelled(visits).select(
             "trip_id",
@@ -102,7 +135,7 @@ class RouteHourDelays(LiveTable):
             F.col("delay_minutes").alias("max_delay"),
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         by_trip = with_trip(self._totals(batch, "trip_id"), self.data.trips, "inner")
         self.table.merge(batch_id, self._totals(by_trip), self._totals)
 
@@ -116,17 +149,17 @@ class RouteHourDelays(LiveTable):
         )
 
 
-class LatestVisits(LiveTable):
+class LatestVisits(UpsertedTable):
     """The latest logged version of each call, and how many versions of it were logged."""
 
     name = "latest_visits"
     keys = (*RUN, "stop_sequence", "stop_id")
     _version = ("visit_id", "arrival_time", "delay_minutes", "logged_at")
 
-    def prepare(self, visits: DataFrame) -> DataFrame:
+    def _prepare(self, visits: DataFrame) -> DataFrame:
         return visits.select(*self.keys, *self._version, F.lit(1).cast("bigint").alias("versions"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(batch_id, batch, self._combine)
 
     def _combine(self, versions: DataFrame) -> DataFrame:
@@ -135,22 +168,26 @@ class LatestVisits(LiveTable):
         return calls.select(*self.keys, "latest.*", "versions")
 
 
-class _RunTable(LiveTable):
+class _RunTable(UpsertedTable):
     """A table computed from whole runs. It logs the visits and recomputes the runs that a batch touches."""
 
     def __init__(self, data: Tables, workspace: Workspace) -> None:
         super().__init__(data, workspace)
         self.log = AppendTable(workspace.spark, workspace.path(f"{self.name}_visits"))
 
-    def prepare(self, visits: DataFrame) -> DataFrame:
+    def compact(self) -> None:
+        super().compact()
+        self.log.compact()
+
+    def _prepare(self, visits: DataFrame) -> DataFrame:
         return visits.select("visit_id", *RUN, "stop_id", "stop_sequence", "arrival_time", "delay_minutes")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.log.put(batch_id, batch)
-        self.table.put(batch_id, self.compute(touched_by(self.log.read(), arrived, RUN)))
+        self.table.put(batch_id, self._compute(touched_by(self.log.read(), arrived, RUN)))
 
     @abstractmethod
-    def compute(self, visits: DataFrame) -> DataFrame:
+    def _compute(self, visits: DataFrame) -> DataFrame:
         """The table's rows for these complete runs."""
 
 
@@ -160,7 +197,7 @@ class RunStates(_RunTable):
     name = "run_states"
     keys = RUN
 
-    def compute(self, visits: DataFrame) -> DataFrame:
+    def _compute(self, visits: DataFrame) -> DataFrame:
         return run_states(visits)
 
 
@@ -174,10 +211,10 @@ class VisitScores(_RunTable):
         super().__init__(data, workspace)
         self.model = model
 
-    def prepare(self, visits: DataFrame) -> DataFrame:
-        return before_midnight(clocked(super().prepare(visits))).drop("arrival_time")
+    def _prepare(self, visits: DataFrame) -> DataFrame:
+        return before_midnight(clocked(super()._prepare(visits))).drop("arrival_time")
 
-    def compute(self, visits: DataFrame) -> DataFrame:
+    def _compute(self, visits: DataFrame) -> DataFrame:
         runs = materialize(visits)
         spatial = with_spatial_features(runs, self.data.stops, self.data.transfers)
         scored = self.model.score(with_nearest_weather(spatial, self.data.weather, dates=runs))

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from punctual.plans import refresh, refresh_sql, streams, streams_sql
@@ -28,28 +27,26 @@ from tests.support import assert_same_rows, by_key, sql_rows
         (LatestVisits, streams_sql.STREAM_UPSERT_LATEST_VISITS),
         (RunStates, streams_sql.STREAM_RUN_STATE),
     ],
-    ids=lambda value: getattr(value, "name", ""),
+    ids=["enriched", "route hours", "latest", "run states"],
 )
 def test_a_crash_between_storing_and_checkpointing_does_no_harm(spark, odd_dir, tmp_path, kind, sql):
-    class Crashing(kind):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            if batch_id == 1:
-                raise RuntimeError("made-up crash")
-
     data, workspace, landing = Tables(spark, odd_dir), Workspace(spark, tmp_path / "out"), tmp_path / "landing"
     visits = pq.read_table(data.path("stop_visits"))
     landing.mkdir()
     pq.write_table(visits[:400], landing / "a.parquet")
     pq.write_table(visits[400:800], landing / "b.parquet")
     stream = read_visit_stream(spark, str(landing), files_per_batch=1)
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        Crashing(data, workspace).catch_up(stream)
+    kind(data, workspace).catch_up(stream)
 
+    # What such a crash leaves behind: the second batch is stored, but the checkpoint does not say so.
+    for name in ("1", ".1.crc"):
+        (tmp_path / "out" / "checkpoints" / kind.name / "commits" / name).unlink()
     pq.write_table(visits[800:], landing / "c.parquet")
     restarted = kind(data, workspace)
-    assert_same_rows(restarted.catch_up(stream), sql_rows(sql, odd_dir))
-    assert restarted.table.batch_ids() == [0, 1, 2]
+    query = restarted.start(stream)
+    query.awaitTermination()
+    assert [progress.batchId for progress in query.recentProgress] == [1, 2]
+    assert_same_rows(restarted.read(), sql_rows(sql, odd_dir))
 
 
 def test_a_table_does_not_go_on_without_its_checkpoint(spark, odd_dir, tmp_path):

@@ -106,42 +106,46 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_TASK * shuffle_partitions(spark)
 
 
-def _sorted_copy(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows with a serial number that ascends along ``order`` and jumps between partitions.
+def _with_serial(rows: DataFrame) -> DataFrame:
+    """The rows with a number that ascends by one within a partition and jumps between partitions.
 
-    Spark chooses the bounds of a distributed sort from a sample, so the result is stored to make every
-    reader see the same numbers.
+    Partitions can differ from one evaluation to the next, so the result is stored to fix the numbers.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({_PIECE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+    return materialize(rows.withColumn(_SERIAL, F.monotonically_increasing_id()))
+
+
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def number_in_place(rows: DataFrame, keys: Sequence[str], piece: Column, name: str) -> DataFrame:
+    """Number each group's rows from 0 without a shuffle, given that they already lie in order.
+
+    ``piece`` ascends along a group, and the rows of one piece are adjacent in one partition.
+    """
+    piece_keys = [*keys, _PIECE]
+    stored, size = _with_serial(rows.withColumn(_PIECE, piece)), F.col("_size")
+    extents = stored.groupBy(*piece_keys).agg(F.count("*").alias("_size"), F.min(_SERIAL).alias("_start"))
+    rows_before = F.sum(size).over(Window.partitionBy(*keys).orderBy(_PIECE)) - size
+    gaps = materialize(extents.select(*piece_keys, (F.col("_start") - rows_before).alias("_gap")))
+    return stored.join(gaps, piece_keys).select(*rows.columns, (F.col(_SERIAL) - F.col("_gap")).alias(name))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 along ``order``, in one shuffle: a distributed sort with its gaps closed."""
-    stored = _sorted_copy(rows, order)
-    extents = stored.groupBy(_PIECE).agg(F.count("*").alias("size"), F.min(_SERIAL).alias("start"))
-    rows_before = sum_before(F.col("size")).over(F.col("size"), Window.orderBy(_PIECE))
-    # One row per partition of the sort.
-    gaps = F.broadcast(extents.select(_PIECE, (F.col("start") - rows_before).alias("_gap")))
-    return stored.join(gaps, _PIECE).select(*rows.columns, (F.col(_SERIAL) - F.col("_gap")).alias(name))
+    """Number all rows from 0 along ``order``, by a distributed sort."""
+    return number_in_place(_sorted(rows, order), [], F.spark_partition_id(), name)
 
 
 def scan_in_pieces(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *passes: Mapping[str, Measure],
-    piece: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Mapping[str, Measure]
 ) -> DataFrame:
     """Add measures, by name, over groups that are known to be large. Keys must not be null.
 
-    Later ``passes`` may use the columns of earlier ones. ``piece`` is an expression that never decreases
-    along ``order``. Without one, the rows are sorted and cut into pieces of equal size.
+    The rows are sorted and cut into pieces of equal size. Later ``passes`` may use the columns of earlier ones.
     """
-    if piece is None:
-        rows = _sorted_copy(rows, [*keys, *order])
-        piece = quotient(F.col(_SERIAL), rows.count() // piece_count(rows.sparkSession) + 1)
-    rows = rows.withColumn(_PIECE, piece).drop(_SERIAL)
+    rows = _with_serial(_sorted(rows, [*keys, *order]))
+    piece_rows = rows.count() // piece_count(rows.sparkSession) + 1
+    rows = rows.withColumn(_PIECE, quotient(F.col(_SERIAL), piece_rows)).drop(_SERIAL)
     piece_keys = [*keys, _PIECE]
     across_pieces = Window.partitionBy(*keys).orderBy(_PIECE)
     within_piece = Window.partitionBy(*piece_keys).orderBy(*order)

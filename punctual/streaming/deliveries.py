@@ -26,10 +26,10 @@ def replay(data: Tables, workspace: Workspace, batches: int = REPLAY_BATCHES) ->
     workspace; a replay that broke off goes on with the files it had.
     """
     folder, count = data.path("stop_visits"), len(data.visits.inputFiles())
-    if count < batches or workspace.is_finished(LANDING):
-        if not workspace.is_finished(LANDING):
-            parts = batches * max(1, data.visits.rdd.getNumPartitions())
-            workspace.replace(LANDING, data.visits.select(*VISIT_COLUMNS).repartition(parts, "visit_id"))
+    if count < batches and not workspace.is_finished(LANDING):
+        parts = batches * max(1, data.visits.rdd.getNumPartitions())
+        workspace.replace(LANDING, data.visits.repartition(parts, "visit_id"))
+    if workspace.is_finished(LANDING):
         folder = workspace.path(LANDING)
         count = len(matching(data.spark, workspace.path(LANDING, "part-*")))
     return read_visit_stream(data.spark, folder, files_per_batch=min(max(1, count // batches), FILES_PER_BATCH))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TYPE_CHECKING
@@ -36,6 +37,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, so that it means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -78,15 +85,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session in a single process may do without the setting; it gets a temporary folder that goes
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="punctual-"))
+    temporary = tempfile.mkdtemp(prefix="punctual-")
+    system, location = _locate(spark, temporary)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -95,6 +106,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"punctual-{label}-{uuid.uuid4().hex}")
 
 
+def _write_scratch(rows: DataFrame, scope: list[str]) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+    scope.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_scratch(spark: SparkSession, made: list[str]) -> None:
+    while made:
+        system, location = _locate(spark, made.pop())
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a new scratch table in the shared folder and return the stored copy.
 
@@ -102,28 +130,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     can be read column by column, and Spark knows its true size when it chooses how to join it. The
     scratch table is removed when the enclosing ``scratch_scope``, or else the application, ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-    _scratch_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_scratch(rows, _scratch_in_scope.get([]))
+
+
+def rolling_scratch() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the passes of a loop: once a table is written, the one before it is removed."""
+    scope, previous = _scratch_in_scope.get([]), []
+
+    def replace(rows: DataFrame) -> DataFrame:
+        made: list[str] = []
+        stored = _write_scratch(rows, made)
+        _remove_scratch(rows.sparkSession, previous)
+        previous.extend(made)
+        scope.extend(made)
+        return stored
+
+    return replace
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that a block made as soon as it ends, so that a long run does not pile them up."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that a block made as soon as it ends, so that a long run does not pile them up.
+
+    The block is handed a ``materialize`` for its result, whose tables belong to the enclosing scope.
+    """
+    enclosing, made = _scratch_in_scope.get([]), []
     token = _scratch_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: _write_scratch(rows, enclosing)
     finally:
         _scratch_in_scope.reset(token)
-        for path in made:
-            system, location = _locate(spark, path)
-            system.cancelDeleteOnExit(location)
-            system.delete(location, True)
+        _remove_scratch(spark, made)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.corpus import key_of, packed, working_tables
+from punctual.llm.corpus import join_by_key, key_of, packed, working_tables
 from punctual.sources.files import materialize
 
 MIN_SITES = 10
@@ -52,7 +52,8 @@ def _cleared(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
         removals = keep(found.groupBy("key").agg(F.collect_set("line_no").alias("removed")))
 
     touched = F.isnotnull("removed")
-    rows = packed(docs).join(removals, "key", "left").withColumn("lines", F.when(touched, F.split("row.text", "\n")))
+    rows = join_by_key(packed(docs), removals, "left")
+    rows = rows.withColumn("lines", F.when(touched, F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     text = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
     row = F.col("row").withField("text", F.when(touched, text).otherwise(F.col("row.text")))

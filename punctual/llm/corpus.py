@@ -13,6 +13,10 @@ from punctual.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The Bloom filter of ``join_by_key`` has this many words of 64 bits, and is of little use beyond this many keys.
+_SIEVE_WORDS = 1 << 20
+_SIEVE_KEYS = 16 * _SIEVE_WORDS
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text, lang, source and n_chars."""
@@ -45,15 +49,40 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(key_of(docs).alias("key"), F.struct("*").alias("row"))
 
 
-def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is in the ``key`` column of ``keys``."""
-    return docs.join(keys, key_of(docs) == keys["key"], "left_semi")
-
+def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "inner", on: Sequence[str] = ("key",)) -> DataFrame:
+    """Join rows that carry text to a stored table about some of them, shuffling as little text as possible.
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Like ``rows_with_keys``, but of rows that repeat both id and text only one stays."""
-    distinct = packed(docs).groupBy("key").agg(F.first("row").alias("row"))
-    return distinct.join(keys, "key", "left_semi").select("row.*")
+    The findings grow with the corpus and are never broadcast, but a Bloom filter of their keys has a fixed
+    size. Rows that it rules out go around the shuffle. With too many keys for it, all rows are shuffled.
+    """
+    hashed = findings.hint("shuffle_hash")
+    if findings.count() > _SIEVE_KEYS:
+        return rows.join(hashed, list(on), how)
+    word = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {at}) & 63))" for at in (40, 48, 56)))
+    sieve = F.broadcast(findings.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits")))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+
+    joined = rows.join(sieve, passes, "left_semi").join(hashed, list(on), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not in the stored table ``keys``."""
+    return join_by_key(packed(docs), keys.select("key"), "left_anti").select("row.*")
+
+
+def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that are ``kept`` by a table with each row's ``key``. Of repeated rows only one stays."""
+    counted = verdicts.groupBy("key", "kept").count()
+    affected = files.materialize(counted.where(~F.col("kept") | (F.col("count") > 1)))
+    repeated = affected.where("kept")
+    if not repeated.count():
+        return without_keys(docs, affected)
+    one_each = join_by_key(packed(docs), repeated, "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return without_keys(docs, affected).union(one_each.select("row.*"))
 
 
 @contextmanager

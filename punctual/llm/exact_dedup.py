@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.corpus import key_of, one_row_per_key, rows_with_keys, text_of, working_tables
+from punctual.llm.corpus import join_by_key, kept_once, key_of, text_of, working_tables
 from punctual.llm.quotient_filter import QuotientFilter
 from punctual.operators.joins import join_summary
 from punctual.session import shuffle_partitions
@@ -74,19 +74,17 @@ def find_copies(
     there is no other. Repeated rows each count towards the group and share one verdict. Fewer ``bits``
     make smaller filters and more comparisons, but never a different result.
     """
-
-    def normalised(rows: DataFrame) -> DataFrame:
-        return rows.select(key_of(rows).alias("key"), normalise(text_of(rows)).cast("binary").alias("bytes"))
-
+    rows = docs.select(key_of(docs).alias("key"), text_of(docs).alias("text"))
+    normalised = normalise(F.col("text")).cast("binary").alias("bytes")
     digest = F.sha2("bytes", 256).alias("text_sha256")
     fingerprint = F.shiftrightunsigned(F.xxhash64("bytes"), 64 - bits).alias("fingerprint")
     doc_id = F.col("key.doc_id")
     with working_tables(docs.sparkSession) as keep:
-        prints = keep(normalised(docs).select("key", digest, fingerprint))
+        prints = keep(rows.select("key", normalised).select("key", digest, fingerprint))
         repeated = materialize(repeated_fingerprints(prints, bits))
         suspects = keep(prints.join(repeated, "fingerprint", "left_semi").select("key"))
 
-        texts = materialize(normalised(rows_with_keys(docs, suspects)))
+        texts = materialize(join_by_key(rows, suspects, "left_semi").select("key", normalised))
         groups = texts.groupBy("bytes").agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
         verified = keep(join_summary(texts, groups.select("*", digest), "bytes", "inner").drop("bytes"))
 
@@ -98,4 +96,4 @@ def find_copies(
 
 def drop_copies(docs: DataFrame, normalise: Callable[[Column], Column] = lower_ascii) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``find_copies``."""
-    return one_row_per_key(docs, find_copies(docs, normalise).where("kept").select("key"))
+    return kept_once(docs, find_copies(docs, normalise))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from punctual.functions.numbers import SEED, random_bits, random_fraction
 from punctual.llm.arrays import GOLDEN, Words
 from punctual.llm.batches import map_rows, slices
-from punctual.llm.corpus import key_of, rows_with_keys, working_tables
+from punctual.llm.corpus import key_of, without_keys, working_tables
 from punctual.operators.ordered import with_position
 from punctual.sources.files import materialize
 
@@ -149,4 +149,4 @@ def resample_by_importance(
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``resample_by_importance`` selects."""
-    return rows_with_keys(docs, resample_by_importance(docs, labels, **options).where("selected").select("key"))
+    return without_keys(docs, resample_by_importance(docs, labels, **options).where("NOT selected"))

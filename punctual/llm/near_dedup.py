@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from punctual.llm import prefix_filter
 from punctual.llm.batches import map_rows
 from punctual.llm.components import stars, with_component
-from punctual.llm.corpus import key_of, one_row_per_key, working_tables
+from punctual.llm.corpus import kept_once, key_of, working_tables
 from punctual.llm.lsh_forest import LABELS, Forest, candidates, plant
 from punctual.llm.shingles import ShingleSets, overlaps
 from punctual.operators.joins import join_summary
@@ -122,4 +122,4 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns. Of repeated rows one stays."""
-    return one_row_per_key(docs, find_near_duplicates(docs, shingle_words, percent).where("kept").select("key"))
+    return kept_once(docs, find_near_duplicates(docs, shingle_words, percent))

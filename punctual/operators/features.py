@@ -39,9 +39,11 @@ def with_service_features(
 
     The history covers all the given visits or, with ``prior_history``, only those of earlier dates.
     """
-    spatial = with_spatial_features(visits, stops, transfers, centre)
+    spatial = with_spatial_features(visits, stops, transfers, centre).drop("stop_name")
+    # As an aggregate, the names cost no join at all in a plan that does not use them.
+    names = stops.groupBy("stop_id").agg(F.max("stop_name").alias("stop_name"))
     with_history = with_prior_delay_history if prior_history else with_delay_history
-    return with_history(with_trip(spatial, trips), visits, trips)
+    return with_history(with_trip(spatial, trips), visits, trips, names)
 
 
 def with_condition_flags(visits: DataFrame) -> DataFrame:

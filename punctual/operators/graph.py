@@ -1,4 +1,7 @@
-"""Searches over the stop network. Each pass is stored, so plans stay short and lost executors cost one pass."""
+"""Searches over the stop network.
+
+Each pass is stored in place of the one before, so plans stay short and lost executors cost one pass.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from punctual.functions.numbers import flag
 from punctual.operators.joins import join_summary
 from punctual.operators.ordered import Groups, max_before, min_before, sum_before
-from punctual.sources.files import materialize
+from punctual.sources.files import materialize, rolling_scratch, scratch_scope
 
 
 def connected_stops(transfers: DataFrame) -> DataFrame:
@@ -20,8 +23,9 @@ def connected_stops(transfers: DataFrame) -> DataFrame:
     """
     ends = F.col("from_stop_id"), F.col("to_stop_id")
     links = transfers.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    store = rolling_scratch()
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("stop_id"), F.col("low").alias("complex_id"))
 
@@ -48,19 +52,20 @@ def _small_star(links: DataFrame) -> DataFrame:
 def hops_to_hubs(stop_times: DataFrame, hubs: DataFrame) -> DataFrame:
     """``stop_id``, the least number of ``hops`` along trips to a hub, and the lowest such ``hub_stop_id``.
 
-    Stops that reach no hub are left out. A pass rides every trip to its end, offering each call the best
-    that any later call knows. Passes therefore count changes of trip, not hops, and no pairs of stops are
-    ever listed.
+    Stops that reach no hub are left out. A pass rides the trips that call at a stop with a better way to a
+    hub, offering each call the best that any later call knows. Passes therefore count changes of trip, not
+    hops, and no pairs of stops are ever listed.
     """
     trips = Groups.of(stop_times, ["trip_id"])
     calls = materialize(_with_hop_number(stop_times, trips))
     best = hubs.select("stop_id", F.lit(0).cast("bigint").alias("hops"), F.col("stop_id").alias("hub_stop_id"))
-    news = best
+    news, store = best, rolling_scratch()
     while True:
         known = best.select("stop_id", "hops", "hub_stop_id", F.lit(False).alias("improved"))
-        offers = _ride_trips(calls, trips, news).withColumn("improved", F.lit(True))
         choice = F.min(F.struct("hops", "hub_stop_id", "improved")).alias("choice")
-        best = materialize(known.unionByName(offers).groupBy("stop_id").agg(choice).select("stop_id", "choice.*"))
+        with scratch_scope(stop_times.sparkSession):
+            offers = _ride_trips(calls, trips, news).withColumn("improved", F.lit(True))
+            best = store(known.unionByName(offers).groupBy("stop_id").agg(choice).select("stop_id", "choice.*"))
         news = best.where("improved")
         if news.isEmpty():
             return best.drop("improved")
@@ -78,6 +83,8 @@ def _with_hop_number(stop_times: DataFrame, trips: Groups) -> DataFrame:
 
 def _ride_trips(calls: DataFrame, trips: Groups, news: DataFrame) -> DataFrame:
     """For every call, the best way to a hub through a later stop of its trip that is in ``news``."""
+    frontier = calls.join(news.select("stop_id"), "stop_id", "left_semi").select("trip_id").distinct()
+    calls = join_summary(calls, frontier, "trip_id", "left_semi")
     from_start = F.col("hops") + F.col("hop_no")
     # Trips are read backwards. Calls that share a hop number do not lead to each other, so among them
     # the worst comes first: what it offers the others is no better than what they have.

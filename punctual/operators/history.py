@@ -6,49 +6,69 @@ are therefore aggregated first, which happens mostly before the shuffle, and the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import join_summary
-from punctual.operators.visits import delay_counts, delay_rate
+from punctual.operators.visits import delay_rate
+from punctual.sources.files import materialize
+
+_STOP_HOUR = ["stop_id", "hour"]
 
 
-def _counts(history: DataFrame, trips: DataFrame, *also_by: str) -> Iterator[tuple[str, list[str], DataFrame]]:
-    """The name, keys and delay counts of both groupings. Routes are counted by way of their trips' totals."""
-    yield "stop_hour", ["stop_id", "hour"], delay_counts(history, "stop_id", "hour", *also_by)
-    per_trip = delay_counts(history, "trip_id", *also_by).join(trips, "trip_id")
+def _counts(
+    history: DataFrame, trips: DataFrame, per_stop: DataFrame | None, *also_by: str
+) -> list[tuple[str, list[str], DataFrame]]:
+    """The name, keys and delay counts of both groupings, from one pass over the history.
+
+    Routes are counted by way of their trips' totals. Stops come last and bring ``per_stop`` along, so
+    that long texts in it take part in no shuffle of the visits.
+    """
+    sets = [[*_STOP_HOUR, *also_by], ["trip_id", *also_by]]
+    counts = materialize(
+        history.groupingSets(sets, *_STOP_HOUR, "trip_id", *also_by).agg(
+            F.count("delayed").alias("visits"),
+            F.count_if(F.col("delayed") == 1).alias("delayed_visits"),
+            (F.grouping("trip_id") == 0).alias("of_trip"),
+        )
+    )
     sums = [F.sum(name).alias(name) for name in ("visits", "delayed_visits")]
-    yield "route", ["route_id"], per_trip.groupBy("route_id", *also_by).agg(*sums)
+    routes = counts.where("of_trip").join(trips, "trip_id").groupBy("route_id", *also_by).agg(*sums)
+    stop_hours = counts.where("NOT of_trip").drop("trip_id", "of_trip")
+    if per_stop is not None:
+        stop_hours = stop_hours.join(per_stop, "stop_id", "left")
+    return [("route", ["route_id"], routes.hint("rebalance")), ("stop_hour", _STOP_HOUR, stop_hours)]
 
 
-def with_delay_history(visits: DataFrame, history: DataFrame, trips: DataFrame) -> DataFrame:
+def with_delay_history(
+    visits: DataFrame, history: DataFrame, trips: DataFrame, per_stop: DataFrame | None = None
+) -> DataFrame:
     """Add ``stop_hour_avg_delay`` and ``route_avg_delay`` to visits that carry ``route_id``.
 
     They are the mean label of the visits in ``history``, null without one. If the history includes the
     visits themselves, each label is part of its own features. Pass only the training rows, or use
     ``with_prior_delay_history``, to keep labels from leaking.
+
+    The columns of ``per_stop``, a table by ``stop_id``, are added as well; the history must then include the visits.
     """
-    for prefix, keys, counts in _counts(history, trips):
-        visits = join_summary(visits, counts.select(*keys, delay_rate().alias(f"{prefix}_avg_delay")), keys)
+    for prefix, keys, counts in _counts(history, trips, per_stop):
+        rates = counts.withColumn(f"{prefix}_avg_delay", delay_rate()).drop("visits", "delayed_visits")
+        visits = visits.join(rates, keys, "left")
     return visits
 
 
-def with_prior_delay_history(visits: DataFrame, history: DataFrame, trips: DataFrame) -> DataFrame:
+def with_prior_delay_history(
+    visits: DataFrame, history: DataFrame, trips: DataFrame, per_stop: DataFrame | None = None
+) -> DataFrame:
     """Add the same rates from strictly earlier dates. ``history`` must include the visits.
 
     ``stop_hour_visits`` and ``route_visits`` count the labels behind the rates. The running sums are taken
     over daily counts, so a window holds at most one row per date.
     """
-    for prefix, keys, counts in _counts(history, trips, "service_date"):
+    for prefix, keys, counts in _counts(history, trips, per_stop, "service_date"):
         earlier_days = Window.partitionBy(*keys).orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.sum("visits").over(earlier_days)
-        rates = counts.select(
-            *keys,
-            "service_date",
-            seen.alias(f"{prefix}_visits"),
-            F.try_divide(F.sum("delayed_visits").over(earlier_days), seen).alias(f"{prefix}_avg_delay"),
-        )
-        visits = visits.join(rates, [*keys, "service_date"], "left").fillna({f"{prefix}_visits": 0})
+        rate = F.try_divide(F.sum("delayed_visits").over(earlier_days), seen)
+        rates = counts.withColumns({f"{prefix}_visits": seen, f"{prefix}_avg_delay": rate})
+        visits = visits.join(rates.drop("visits", "delayed_visits"), [*keys, "service_date"], "left")
+        visits = visits.fillna({f"{prefix}_visits": 0})
     return visits

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import total
 from punctual.learning.matrix import FULL_FEATURES, SPATIAL_FEATURES
-from punctual.operators.features import (
-    CONDITION_FLAGS,
-    summarise_features,
-    with_condition_flags,
-    with_service_features,
-    with_spatial_features,
-)
+from punctual.operators.features import CONDITION_FLAGS, summarise_features, with_condition_flags, with_service_features
 from punctual.operators.history import with_prior_delay_history
-from punctual.operators.network import with_route, with_trip
-from punctual.operators.runs import find_runs, with_labels, with_run_progress
+from punctual.operators.joins import join_summary
+from punctual.operators.network import with_route, with_stop_attributes, with_trip
+from punctual.operators.runs import RUN, find_runs, with_labels, with_run_progress
 from punctual.operators.visits import before_midnight, clocked, labelled
 from punctual.operators.weather import with_city_weather, with_nearest_weather
 from punctual.sources.tables import Tables
@@ -35,10 +32,18 @@ _FULL_TABLE = (
 )
 
 
-def basic_features(data: Tables) -> DataFrame:
-    """The visits before midnight with their nearest weather and spatial features, as one lazy plan."""
-    spatial = with_spatial_features(before_midnight(clocked(data.visits)), data.stops, data.transfers)
-    return with_nearest_weather(spatial, data.weather, dates=data.visits)
+def basic_features(data: Tables, at_stops: Sequence[int] | None = None) -> DataFrame:
+    """The visits before midnight with their nearest weather and spatial features, as one lazy plan.
+
+    With ``at_stops``, just the visits at those, for which only the runs that call there are shuffled.
+    """
+    visits = before_midnight(clocked(data.visits))
+    runs, wanted = find_runs(visits), F.lit(True)
+    if at_stops is not None:
+        wanted = F.col("stop_id").isin(list(at_stops))
+        visits = join_summary(visits, visits.where(wanted).select(*RUN).distinct(), list(RUN), "left_semi")
+    spatial = with_run_progress(with_stop_attributes(visits, data.stops, data.transfers), runs)
+    return with_nearest_weather(spatial.where(wanted), data.weather, dates=data.visits)
 
 
 def full_features(data: Tables, prior_history: bool = False) -> DataFrame:

@@ -24,6 +24,10 @@ FULL_FEATURES = (
     "stop_hour_avg_delay", "route_avg_delay",
 )
 
+# What is known a day ahead, and what a schedule feed tells without any log of visits.
+FORECAST_FEATURES = tuple(name for name in FULL_FEATURES if name != "upstream_delay")
+FEED_FEATURES = tuple(name for name in FORECAST_FEATURES if not name.endswith("_avg_delay"))
+
 # Numeric columns that a model must not see: ids and codes, the label and its source, raw positions.
 NOT_FEATURES = frozenset({
     "visit_id", "trip_id", "stop_id", "route_id", "direction", "direction_id", "route_type", "pickup_type",
@@ -52,10 +56,10 @@ def families_of(feature: str) -> list[str]:
     return [family for family, words in FEATURE_FAMILIES.items() if any(word in feature.lower() for word in words)]
 
 
-def to_matrix(table: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
-    """The labelled rows: ``visit_id``, ``delayed`` and the features as doubles, nulls kept."""
+def to_matrix(table: DataFrame, features: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """The labelled rows: ``visit_id``, ``delayed``, the features as doubles with nulls kept, and ``carry``."""
     values = [F.col(name).cast("double") for name in features or feature_columns(table)]
-    return table.where(F.col(LABEL).isin(0, 1)).select(KEY, LABEL, *values)
+    return table.where(F.col(LABEL).isin(0, 1)).select(KEY, LABEL, *values, *carry)
 
 
 def profile_features(matrix: DataFrame, features: Sequence[str]) -> DataFrame:

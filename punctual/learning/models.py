@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import SEED
 from punctual.learning.matrix import KEY, LABEL, TrainingSet
+from punctual.operators.encoding import list_categories
 from punctual.sources import files
 
+log = logging.getLogger(__name__)
+
 PROBABILITY = "delay_probability"
+FITS_AT_ONCE = 12
+
+_CATEGORIES = "categories.json"
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 _FILLED = "_filled_"
 _VECTOR = "_vector"
@@ -54,6 +63,8 @@ class Boosting:
             minInstancesPerNode=self.min_child_weight,
             subsamplingRate=self.subsample,
             seed=SEED,
+            # Every task carries the trees since the last checkpoint, and unpacking them can outweigh its work.
+            checkpointInterval=4,
         )
         return _on_own_columns(classifier)
 
@@ -94,12 +105,26 @@ def _on_own_columns(classifier: Estimator) -> Estimator:
     )
 
 
-def _preparation(training: TrainingSet) -> list[Transformer]:
-    """The stages that turn named feature columns into a vector, with the training means for nulls."""
+def _preparation(training: TrainingSet, categories: Mapping[str, Sequence]) -> list[Transformer]:
+    """The stages that turn named columns into a vector: features with means for nulls, then sparse indicators."""
     fills = [f"{training.filled(name)} AS `{_FILLED}{name}`" for name in training.features]
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__")]
+    inputs = [_FILLED + name for name in training.features]
+    for name, values in categories.items():
+        if len(values) > 1:
+            inputs.append(f"_indicators_{name}")
+            stages += _one_hot(training.rows.sparkSession, name, values, inputs[-1])
+    return [*stages, VectorAssembler(inputCols=inputs, outputCol=_VECTOR)]
+
+
+def _one_hot(spark: SparkSession, name: str, values: Sequence, output: str) -> list[Transformer]:
+    """The encoder drops its last code, which the first value shares with nulls and unseen values."""
+    index, code, last = f"_index_{name}", f"_code_{name}", len(values) - 1
+    labels = [str(value) for value in (*values[1:], values[0])]
     return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
-        VectorAssembler(inputCols=[_FILLED + name for name in training.features], outputCol=_VECTOR),
+        StringIndexerModel.from_labels(labels, inputCol=name, outputCol=index, handleInvalid="keep"),
+        SQLTransformer(statement=f"SELECT *, least(`{index}`, {last}) AS `{code}` FROM __THIS__"),
+        OneHotEncoder(inputCol=code, outputCol=output).fit(spark.range(last, last + 1).toDF(code)),
     ]
 
 
@@ -110,35 +135,45 @@ def delay_probability() -> Column:
 
 @dataclass(frozen=True)
 class DelayModel:
-    """A fitted classifier with its ordered features and their fill values: a plain Spark ML model."""
+    """A fitted classifier with its ordered features, fill values and categories: a plain Spark ML model."""
 
     stages: PipelineModel
+    categories: Mapping[str, Sequence] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
         """Read a saved model."""
         if not files.exists(spark, files.join_path(path, files.SUCCESS_MARKER)):
             raise files.MissingInputError(f"The model is missing or unfinished: expected {path}")
-        return cls(PipelineModel.load(path))
+        categories = files.join_path(path, _CATEGORIES)
+        listed = json.loads(files.read_text(spark, categories)) if files.exists(spark, categories) else {}
+        return cls(PipelineModel.load(path), listed)
+
+    def save(self, spark: SparkSession, path: str, documents: Mapping[str, object] | None = None) -> None:
+        """Replace the model at ``path``, and mark it finished once all of it is there.
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``, and mark it finished once all its stages are there."""
+        ``documents`` that describe it are stored as JSON in its folder, so they can never outlive it.
+        """
         self.stages.write().overwrite().save(path)
-        files.write_text(spark, files.join_path(path, files.SUCCESS_MARKER), "")
+        for name, content in {_CATEGORIES: self.categories, **(documents or {})}.items():
+            files.write_text(spark, files.join_path(path, name), json.dumps(content, indent=2, default=str) + "\n")
+        files.mark_finished(spark, path)
 
     @property
     def features(self) -> list[str]:
-        """The feature names in the order of training."""
-        return [name.removeprefix(_FILLED) for name in self.stages.stages[-2].getInputCols()]
+        """The names of the numeric features in the order of training."""
+        inputs = self.stages.stages[-2].getInputCols()
+        return [name.removeprefix(_FILLED) for name in inputs if name.startswith(_FILLED)]
 
     @property
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the split gain, for tree models."""
-        return dict(zip(self.features, self.stages.stages[-1].featureImportances.toArray().tolist()))
+        """Each feature's and indicator's share of the split gain, for tree models."""
+        indicators = [f"{name}_{value}" for name, values in self.categories.items() for value in values[1:]]
+        return dict(zip(self.features + indicators, self.stages.stages[-1].featureImportances.toArray().tolist()))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``delay_probability``. Features are found by name, and all of them must be there."""
-        missing = [name for name in self.features if name not in rows.columns]
+        missing = [name for name in (*self.features, *self.categories) if name not in rows.columns]
         if missing:
             raise ValueError(f"Cannot score rows that lack the model's features: {', '.join(missing)}")
         return self.stages.transform(rows).select(*rows.columns, delay_probability())
@@ -149,13 +184,20 @@ class Trainer:
 
     The feature vectors are computed once and checkpointed, in an order that depends only on the rows'
     keys. So a fit is repeatable, and a lost executor only has to read its vectors again.
+
+    ``categories`` names columns to encode, by the values in the training rows alone. Rows of one class give
+    a model that always predicts it, and no rows one that favours neither class. Where several
+    ``fits_at_once`` will share the cores, each gets fewer and larger tasks.
     """
 
-    def __init__(self, training: TrainingSet) -> None:
+    def __init__(self, training: TrainingSet, categories: Sequence[str] = (), fits_at_once: int = 1) -> None:
+        self.size = training.size
+        self._categories = {name: list_categories(training.rows, name) for name in categories}
         if not training.size:
-            raise ValueError("There are no labelled rows to train on.")
-        self._stages = _preparation(training)
-        cores = training.rows.sparkSession.sparkContext.defaultParallelism
+            log.warning("There are no labelled rows to train on; the model will favour neither class.")
+            training = _undecided(training)
+        self._stages = _preparation(training, self._categories)
+        cores = training.rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
         tasks = max(min(cores, training.size // _MIN_TASK_ROWS), math.ceil(training.size / _MAX_TASK_ROWS))
         identity = [name for name in (KEY, "sample_no") if name in training.rows.columns]
         fold = [name for name in training.rows.columns if name == "fold"]
@@ -166,17 +208,29 @@ class Trainer:
 
     def fit(self, classifier: Estimator) -> DelayModel:
         """Fit on all rows."""
-        fitted = classifier.fit(self.vectors)
+        # A forest must be told that there are two classes. A regression that is told so gets one-class rows wrong.
+        told = isinstance(classifier, RandomForestClassifier)
+        fitted = classifier.fit(self.vectors.withMetadata(LABEL, _TWO_CLASSES) if told else self.vectors)
         if getattr(fitted, "hasSummary", False):
             # A training summary holds the session, which would travel with the model to every scoring task.
             fitted._java_obj.setSummary(self.vectors.sparkSession._jvm.scala.Option.empty())
-        return DelayModel(PipelineModel([*self._stages, fitted]))
+        return DelayModel(PipelineModel([*self._stages, fitted]), self._categories)
+
+
+def _undecided(training: TrainingSet) -> TrainingSet:
+    """Two rows that differ in nothing but their label, since Spark ML cannot fit on none."""
+    blanks = [F.lit(None).cast(one.dataType).alias(one.name) for one in training.rows.schema if one.name != LABEL]
+    rows = training.rows.sparkSession.range(2).select(F.col("id").cast("int").alias(LABEL), *blanks)
+    return TrainingSet(rows, training.features, {0: 1, 1: 1}, training.means)
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = FITS_AT_ONCE
 ) -> Sequence[Result]:
     """Run independent fits at the same time, so that one's Spark jobs fill the pauses of another's."""
-    with ThreadPoolExecutor(at_once) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.display import feature_label
@@ -30,6 +31,7 @@ from punctual.learning.matrix import (
 )
 from punctual.learning.models import (
     BEST_BOOSTING,
+    FITS_AT_ONCE,
     PROBABILITY,
     QUICK_BOOSTING,
     Boosting,
@@ -41,18 +43,21 @@ from punctual.learning.models import (
 )
 from punctual.learning.oversampling import balance
 from punctual.learning.split import hold_out
-from punctual.learning.tuning import FULL_GRID, SHORT_GRID, cross_validate
-from punctual.operators.encoding import with_indicator_columns, with_indicators
+from punctual.learning.tuning import FULL_GRID, cross_validate
+from punctual.operators.encoding import with_listed_indicators
 from punctual.operators.network import with_route
-from punctual.plans.datasets import CATEGORIES, categorised_visits, store_indicators, top_stop_matrix
+from punctual.plans.datasets import CATEGORIES, top_stop_matrix
 from punctual.plans.features import basic_features, full_features
 from punctual.sources import files
-from punctual.sources.importance import read_importance, write_importance
+from punctual.sources.importance import importance_document, read_importance
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 
 MODEL = "model"
+CATEGORICAL_MODEL = "categorical_model"
 IMPORTANCE = "feature_importance.json"
+TRAINING = "training.json"
+SEARCH = "search"
 PUBLISHED = "predictions"
 
 REPORTED_FEATURES = 20
@@ -63,35 +68,86 @@ _COUNTS_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 _SETTING_SCHEMA = "trees int, max_depth int, learning_rate double, min_child_weight int, subsample double"
 
 
-def train_and_save(workspace: Workspace, table: DataFrame, features: Sequence[str], boosting: Boosting) -> None:
-    """Fit boosted trees on all labelled rows of a stored feature table and save them in the workspace."""
-    model = Trainer(TrainingSet.of(to_matrix(table, features), features)).fit(boosting.classifier())
-    model.save(workspace.spark, workspace.path(MODEL))
+def fit_and_save(training: TrainingSet, boosting: Boosting, model_dir: str, categories: Sequence[str] = ()) -> str:
+    """Fit boosted trees on all the rows, save them with their importance document, and return ``model_dir``."""
+    model = Trainer(training, categories).fit(boosting.classifier())
+    document = importance_document(model.importances, None, boosting.as_published())
+    model.save(training.rows.sparkSession, model_dir, {IMPORTANCE: document})
+    return model_dir
 
 
-def saved_model(workspace: Workspace) -> DelayModel:
-    """The model in a workspace."""
-    return DelayModel.load(workspace.spark, workspace.path(MODEL))
+def chosen_model(workspace: Workspace, model_dir: str | None, features: Sequence[str]) -> str | None:
+    """Where the model to score with is: in ``model_dir``, or else the workspace's if it has these features."""
+    if model_dir or not workspace.is_finished(MODEL):
+        return model_dir
+    own = workspace.path(MODEL)
+    return own if DelayModel.load(workspace.spark, own).features == list(features) else None
 
 
-def release(workspace: Workspace, trainer: Trainer, boosting: Boosting, held_out: DataFrame) -> dict[str, float]:
-    """Fit boosted trees and save them with their importance document and their scores on held-out rows.
+def stand_in_model(workspace: Workspace, table: DataFrame, features: Sequence[str], boosting: Boosting) -> str:
+    """Train on a stored feature table for a job that was given no model. The workspace's own is left alone."""
+    training = TrainingSet.of(to_matrix(table, features), features)
+    return fit_and_save(training, boosting, workspace.path(f"stand_in_model_{len(features)}_features"))
 
-    Returns the held-out confusion counts and ``auc``.
+
+def release(
+    workspace: Workspace,
+    trainer: Trainer,
+    boosting: Boosting,
+    held_out: DataFrame,
+    facts: Mapping[str, object] | None = None,
+) -> dict[str, float]:
+    """Fit boosted trees, judge them on held-out rows, and make them the workspace's model.
+
+    The model's folder also holds its importance document and the ``facts`` of its training. Returns the
+    held-out confusion counts and ``auc``.
     """
     spark = workspace.spark
     model = trainer.fit(boosting.classifier())
     result = _evaluate(model, held_out)
-    model.save(spark, workspace.path(MODEL))
-    write_importance(spark, workspace.path(IMPORTANCE), model.importances, result["auc"], boosting.as_published())
+    documents = {
+        IMPORTANCE: importance_document(model.importances, result["auc"], boosting.as_published()),
+        TRAINING: {"fitted_rows": trainer.size, **(facts or {})},
+    }
+    model.save(spark, workspace.path(MODEL), documents)
     counts = spark.range(1).select(*[F.lit(result[name]).cast("bigint").alias(name) for name in CONFUSION])
     workspace.report(MODEL, {**result, "classes": [row.asDict() for row in class_report(counts).collect()]})
     return result
 
 
-def republish_importance(workspace: Workspace) -> None:
-    """Copy the importance document, if there is one, to the folder that the map is served from."""
-    spark, source = workspace.spark, workspace.path(IMPORTANCE)
+def training_facts(spark: SparkSession, model_dir: str) -> dict[str, object]:
+    """What ``release`` recorded about a model's training."""
+    return json.loads(files.read_text(spark, files.join_path(model_dir, TRAINING)))
+
+
+def tune(
+    workspace: Workspace,
+    table: DataFrame,
+    features: Sequence[str],
+    grid: Sequence[Boosting],
+    fits_at_once: int = FITS_AT_ONCE,
+) -> DataFrame:
+    """Search a grid on the balanced training rows of a feature table, and ``release`` the best setting.
+
+    Returns one row per setting with its ``cv_auc``; the best one also has its held-out results. A search that
+    was interrupted goes on from the scores that it left in the workspace.
+    """
+    training, held_out = hold_out(table, features)
+    trainer = Trainer(balance(training), fits_at_once=fits_at_once)
+    cv_auc = cross_validate(trainer, grid, workspace.path(SEARCH), fits_at_once)
+    best = max(cv_auc, key=cv_auc.get)
+    result = release(workspace, trainer, best, held_out, {"settings_tried": len(cv_auc)})
+    rows = [
+        dict(dataclasses.asdict(setting), cv_auc=auc, is_best=setting == best, **(result if setting == best else {}))
+        for setting, auc in cv_auc.items()
+    ]
+    schema = f"{_SETTING_SCHEMA}, cv_auc double, is_best boolean, auc double, {_COUNTS_SCHEMA}"
+    return workspace.spark.createDataFrame(rows, schema).withColumnRenamed("auc", "test_auc")
+
+
+def republish_importance(workspace: Workspace, model_dir: str) -> None:
+    """Copy a model's importance document, if it has one, to the folder that the map is served from."""
+    spark, source = workspace.spark, files.join_path(model_dir, IMPORTANCE)
     if files.exists(spark, source):
         files.write_text(spark, workspace.path(PUBLISHED, IMPORTANCE), files.read_text(spark, source))
 
@@ -111,28 +167,17 @@ def _held_out_scores(model: DelayModel, held_out: DataFrame) -> DataFrame:
 
 
 def train_delay_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Sequence[Boosting] = FULL_GRID
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[Boosting] = FULL_GRID,
+    fits_at_once: int = FITS_AT_ONCE,
 ) -> DataFrame:
-    """Tune boosted trees on the balanced training rows, then refit, evaluate and save the best setting.
+    """Tune boosted trees on the full features, then refit, evaluate and save the best setting.
 
-    Returns one row per setting with its ``cv_auc``; the best one also has its held-out results.
+    Run again with the same ``out_dir``, an interrupted search fits only what it had not finished.
     """
-    training, held_out = hold_out(full_features(Tables(spark, data_dir)), FULL_FEATURES)
-    trainer = Trainer(balance(training))
-    cv_auc = cross_validate(trainer, grid)
-    best = max(cv_auc, key=cv_auc.get)
-    result = release(Workspace(spark, out_dir), trainer, best, held_out)
-    rows = [
-        dict(dataclasses.asdict(setting), cv_auc=auc, is_best=setting == best, **(result if setting == best else {}))
-        for setting, auc in cv_auc.items()
-    ]
-    schema = f"{_SETTING_SCHEMA}, cv_auc double, is_best boolean, auc double, {_COUNTS_SCHEMA}"
-    return spark.createDataFrame(rows, schema).withColumnRenamed("auc", "test_auc")
-
-
-def train_delay_model_short_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``train_delay_model`` over the learning rate alone, at the full grid's smallest model."""
-    return train_delay_model(spark, data_dir, out_dir, SHORT_GRID)
+    return tune(Workspace(spark, out_dir), full_features(Tables(spark, data_dir)), FULL_FEATURES, grid, fits_at_once)
 
 
 def boosted_delay_scores(
@@ -141,7 +186,8 @@ def boosted_delay_scores(
     """Retrain and save boosted trees with the best known setting, and score the held-out visits."""
     training, held_out = hold_out(full_features(Tables(spark, data_dir)), FULL_FEATURES)
     model = Trainer(balance(training)).fit(boosting.classifier())
-    model.save(spark, Workspace(spark, out_dir).path(MODEL))
+    document = importance_document(model.importances, model_auc(model.score(held_out)), boosting.as_published())
+    model.save(spark, Workspace(spark, out_dir).path(MODEL), {IMPORTANCE: document})
     return _held_out_scores(model, held_out)
 
 
@@ -165,26 +211,57 @@ def categorical_delay_scores(
 ) -> DataFrame:
     """Score the held-out visits with boosted trees that also see conditions, route name and direction.
 
-    The indicator list is stored beside the model, so that scoring can encode new rows the same way.
+    The saved model holds its encoder, so it scores a feature table by itself.
     """
-    data, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
-    vocabulary = store_indicators(workspace, categorised_visits(data))
-    encoded = with_indicators(with_route(full_features(data), data.routes), vocabulary, CATEGORIES)
-    table, indicators = with_indicator_columns(encoded, vocabulary.count())
-    training, held_out = hold_out(table, [*FULL_FEATURES, *indicators])
-    model = Trainer(training).fit(boosting.classifier())
-    model.save(spark, workspace.path(MODEL))
-    return _held_out_scores(model, held_out)
+    data, path = Tables(spark, data_dir), Workspace(spark, out_dir).path(CATEGORICAL_MODEL)
+    training, held_out = hold_out(with_route(full_features(data), data.routes), FULL_FEATURES, carry=CATEGORIES)
+    return _held_out_scores(DelayModel.load(spark, fit_and_save(training, boosting, path, CATEGORIES)), held_out)
+
+
+def score_with_categories(features: DataFrame, model_dir: str) -> DataFrame:
+    """Add a saved model's score, the indicators that it sees, and the columns whose value it never saw."""
+    model = DelayModel.load(features.sparkSession, model_dir)
+    return with_listed_indicators(model.score(features), model.categories)
+
+
+def score_with_saved_categories(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    days: int = BACKTEST_DAYS,
+    boosting: Boosting = QUICK_BOOSTING,
+) -> DataFrame:
+    """Score the last 90 days' visits with a saved model and the categories that it was trained on.
+
+    Without a ``model_dir``, one is first trained on the earlier visits; the result is empty unless they
+    hold both classes.
+    """
+    data, shown = Tables(spark, data_dir), (KEY, "service_date", LABEL)
+    table = files.materialize(with_route(full_features(data), data.routes).select(*shown, *FULL_FEATURES, *CATEGORIES))
+    recent, learned = _in_last_days(table, days), True
+    if not model_dir:
+        past = TrainingSet.of(to_matrix(table.where(~recent), FULL_FEATURES, CATEGORIES), FULL_FEATURES)
+        model_dir = fit_and_save(past, boosting, Workspace(spark, out_dir).path(CATEGORICAL_MODEL), CATEGORIES)
+        learned = past.has_both_classes
+    scored = score_with_categories(table.where(recent & F.lit(learned)), model_dir)
+    return scored.select(*shown, "width", "positions", "names", "unseen", PROBABILITY)
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    boosting: Boosting = QUICK_BOOSTING,
 ) -> DataFrame:
-    """Train and save a model, then score the whole feature table, labelled or not, from what was saved."""
+    """Score the whole feature table, labelled or not, with a saved model. Without one, a small one is trained."""
     workspace = Workspace(spark, out_dir)
-    features = files.materialize(full_features(Tables(spark, data_dir)).select(KEY, "stop_id", LABEL, *FULL_FEATURES))
-    train_and_save(workspace, features, FULL_FEATURES, boosting)
-    return saved_model(workspace).score(features).select(KEY, "stop_id", "hour", LABEL, PROBABILITY)
+    features = full_features(Tables(spark, data_dir)).select(KEY, "stop_id", LABEL, *FULL_FEATURES)
+    if not (location := chosen_model(workspace, model_dir, FULL_FEATURES)):
+        features = files.materialize(features)
+        location = stand_in_model(workspace, features, FULL_FEATURES, boosting)
+    return DelayModel.load(spark, location).score(features).select(KEY, "stop_id", "hour", LABEL, PROBABILITY)
 
 
 def publish_feature_importance(
@@ -194,7 +271,7 @@ def publish_feature_importance(
     workspace = Workspace(spark, out_dir)
     training, held_out = hold_out(full_features(Tables(spark, data_dir)), FULL_FEATURES)
     release(workspace, Trainer(training), boosting, held_out)
-    republish_importance(workspace)
+    republish_importance(workspace, workspace.path(MODEL))
     return read_importance(spark, workspace.path(PUBLISHED, IMPORTANCE)).select(
         "feature",
         feature_label(F.col("feature")).alias("label"),
@@ -242,6 +319,11 @@ def spatial_feature_ablation(spark: SparkSession, data_dir: str, boosting: Boost
     return comparison.select("feature_set", *CONFUSION, "recall", "f1", "accuracy", "auc")
 
 
+def _in_last_days(rows: DataFrame, days: int) -> Column:
+    last_date = rows.agg(F.max("service_date")).first()[0]
+    return F.col("service_date") > F.date_sub(F.lit(last_date).cast("date"), days)
+
+
 def backtest(table: DataFrame, features: Sequence[str], days: int, boosting: Boosting) -> DataFrame:
     """Score the labelled rows of the last ``days`` with a model of the earlier ones.
 
@@ -249,8 +331,7 @@ def backtest(table: DataFrame, features: Sequence[str], days: int, boosting: Boo
     """
     shown = (KEY, "service_date", LABEL)
     rows = files.materialize(table.where(F.isnotnull(LABEL)).select(*shown, *features))
-    last_date = rows.agg(F.max("service_date")).first()[0]
-    recent = F.col("service_date") > F.date_sub(F.lit(last_date).cast("date"), days)
+    recent = _in_last_days(rows, days)
     past = TrainingSet.of(rows.where(~recent), features)
     if not past.has_both_classes:
         return rows.select(*shown, F.lit(None).cast("double").alias(PROBABILITY)).where(F.lit(False))

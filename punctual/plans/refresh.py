@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from punctual.sources.tables import Tables
 from punctual.sources.weather_documents import hourly_readings, parse_responses
 from punctual.sources.workspace import Workspace
+from punctual.streaming.deliveries import Deliveries
 from punctual.streaming.increments import RunFeatures, StopHourHistory, WeatherArchive
 
 HOME_CITY = "metro"
@@ -25,12 +26,21 @@ def backfill_weather_archive(
 
 
 def refresh_stop_hour_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the stop-hour history as it was before the latest month, then merge in what was logged since."""
-    visits, history = Tables(spark, data_dir).visits, StopHourHistory(Workspace(spark, out_dir))
-    month_start = visits.agg(F.trunc(F.max("service_date"), "month")).first()[0]
-    known = F.col("logged_at") < F.lit(month_start).cast("timestamp_ntz")
-    history.apply(0, visits.where(known))
-    history.apply(1, visits.where(~known))
+    """Keep the stop-hour history current by merging in only the visits that it has not seen.
+
+    The first run stores the history as it was before the latest month, and merges in what was logged since.
+    """
+    workspace = Workspace(spark, out_dir)
+    deliveries, history = Deliveries(Tables(spark, data_dir), workspace), StopHourHistory(workspace)
+    count = deliveries.take_new()
+    if history.last_delivery() < 1:
+        visits = deliveries.read(0)
+        month_start = visits.agg(F.trunc(F.max("service_date"), "month")).first()[0]
+        known = F.col("logged_at") < F.lit(month_start).cast("timestamp_ntz")
+        history.apply(0, visits.where(known))
+        history.apply(1, visits.where(~known))
+    for number in range(history.last_delivery(), count):
+        history.apply(number + 1, deliveries.read(number))
     return history.read()
 
 

@@ -1,17 +1,17 @@
 """Building each live table by replaying the stored visit log through its stream.
 
-Run again with the same ``out_dir``, a job goes on where it stopped. To follow a folder in which new logs
-keep landing, start the same tables on ``read_visit_stream`` instead.
+Run again with the same ``out_dir``, a job goes on where it stopped and takes in what the log has gained. To
+follow a folder in which new logs keep landing, start the same tables on ``read_visit_stream`` instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.learning.matrix import BASIC_FEATURES, to_matrix
-from punctual.learning.models import QUICK_BOOSTING, Boosting
+from punctual.learning.matrix import BASIC_FEATURES, TrainingSet, to_matrix
+from punctual.learning.models import QUICK_BOOSTING, Boosting, DelayModel
 from punctual.plans.features import basic_features
-from punctual.plans.models import MODEL, saved_model, train_and_save
+from punctual.plans.models import chosen_model, fit_and_save
 from punctual.sources.files import materialize
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
@@ -25,6 +25,8 @@ from punctual.streaming.live_tables import (
     VisitScores,
 )
 
+STREAM_MODEL = "visit_scores_model"
+
 
 def _replay_into(table: LiveTable) -> DataFrame:
     return table.catch_up(replay(table.data, table.workspace))
@@ -51,11 +53,16 @@ def stream_upsert_latest_visits(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def stream_score_visits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    boosting: Boosting = QUICK_BOOSTING,
 ) -> DataFrame:
-    """Score arriving visits with the saved basic model, which is trained first if there is none."""
+    """Score arriving visits with a saved basic model. Without one, the first run trains one for all later runs."""
     data, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
-    if not workspace.is_finished(MODEL):
+    location = chosen_model(workspace, model_dir, BASIC_FEATURES)
+    if not location and not workspace.is_finished(STREAM_MODEL):
         matrix = materialize(to_matrix(basic_features(data), BASIC_FEATURES))
-        train_and_save(workspace, matrix, BASIC_FEATURES, boosting)
-    return _replay_into(VisitScores(data, workspace, saved_model(workspace)))
+        fit_and_save(TrainingSet.of(matrix, BASIC_FEATURES), boosting, workspace.path(STREAM_MODEL))
+    return _replay_into(VisitScores(data, workspace, DelayModel.load(spark, location or workspace.path(STREAM_MODEL))))

@@ -1,122 +1,148 @@
 """Parquet tables that grow by numbered batches, for streams and incremental jobs.
 
 Each batch goes to a folder of its own and counts only once that folder is finished. Writing a finished
-batch again does nothing and an unfinished one is replaced, so replays and restarts are harmless. Nothing
-already stored is ever rewritten, so a batch costs what it touches, not the size of the table.
+batch again does nothing and an unfinished one is replaced, so replays and restarts are harmless.
+
+A batch also records which folders hold each date, so the next one opens only those of the dates that it
+touches. A date that has spread over too many folders is gathered into the next batch's. What a batch reads
+and writes therefore depends on its own dates, and not on how many batches came before.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.operators.joins import first_per_key, join_summary
 from punctual.sources import files
 
 BATCH = "batch_id"
+FOLDERS_PER_DATE = 8
 
+_DAY = "stored_day"
+_FOLDER = "stored_in"
+_INDEX = "_folders_by_day.json"
 
-def _time_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")]
+Index = dict[int, list[int]]
 
 
-def touched_by(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs among the arrived rows.
+class AppendTable:
+    """A table that is the union of its batches. It has one writer at a time.
 
-    If a date or time is part of the key, files older than everything that arrived are skipped.
+    ``dated_by`` names a date or time column that is never null. Without one, all rows count as of one date.
     """
-    for name in _time_columns(arrived.select(*keys)):
-        stored = stored.where(F.col(name) >= arrived.agg(F.min(name)).scalar())
-    return join_summary(stored, arrived.select(*keys).distinct(), list(keys), "left_semi")
 
-
-class AppendTable:
-    """A table that is the union of its batches."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.dated_by = dated_by
+        self._written: int | None = None
+
+    def last_batch(self) -> int | None:
+        """The latest finished batch. The writer knows it, so only its first batch lists the folders."""
+        if self._written is not None:
+            return self._written
+        markers = files.matching(self.spark, files.join_path(self.path, "batch-*", files.SUCCESS_MARKER))
+        return max((int(re.findall(r"/batch-(\d+)/", marker)[-1]) for marker in markers), default=None)
 
-    def batch_ids(self) -> list[int]:
-        """The finished batches, ascending."""
-        return self._finished("batch")
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is finished."""
+        return files.exists(self.spark, files.join_path(self._folder(batch_id), files.SUCCESS_MARKER))
 
     def put(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is there already, and return it as stored."""
-        folder = self._write("batch", batch_id, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def versions(self) -> DataFrame:
-        """The stored rows with their ``batch_id``: the latest snapshot, if any, and the batches after it."""
-        snapshot = self._finished("snapshot")[-1:]
-        later = [number for number in self.batch_ids() if not snapshot or number > snapshot[0]]
-        folders = [self._folder("snapshot", n) for n in snapshot] + [self._folder("batch", n) for n in later]
-        if not folders:
-            raise files.MissingInputError(f"No finished batch in {self.path}")
-        return self.spark.read.parquet(*folders)
+        """Store a batch unless it is there already, and return it as stored. New batch ids must ascend."""
+        tags = {BATCH: F.lit(batch_id).cast("bigint"), _DAY: self._day(), _FOLDER: F.lit(batch_id).cast("bigint")}
+        tagged = rows.withColumns(tags)
+        if not self.has(batch_id):
+            self._write(batch_id, tagged)
+        stored = self.spark.read.schema(tagged.schema).parquet(self._folder(batch_id))
+        return stored.where(F.col(BATCH) == batch_id).select(*rows.columns)
 
     def current(self) -> DataFrame:
         """The table's rows, each with the ``batch_id`` that it came with."""
-        return self.versions()
+        return self._resolve(self._versions(self._index()))
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.current().drop(BATCH)
+        return self.current().drop(BATCH, _DAY, _FOLDER)
 
-    def compact(self) -> None:
-        """Write a snapshot, after which readers no longer open the batches so far. Safe beside a writer.
+    def touched_by(self, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows, with their ``batch_id``, whose key occurs among the arrived rows. The key must fix the date."""
+        versions = self._versions(self._days(arrived)).drop(_DAY, _FOLDER)
+        return self._resolve(join_summary(versions, arrived.select(*keys).distinct(), list(keys), "left_semi"))
 
-        The snapshot is laid out by time, so that ``touched_by`` can skip its older files.
-        """
-        latest = self.batch_ids()[-1]
-        rows = self.current().where(F.col(BATCH) <= latest)
-        self._write("snapshot", latest, rows.repartitionByRange(*_time_columns(rows), F.hash(*rows.columns)))
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        """The stored rows that still count."""
+        return versions
+
+    def _day(self) -> Column:
+        return F.unix_date(F.col(self.dated_by).cast("date")) if self.dated_by else F.lit(0)
+
+    def _days(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self._day())).first()[0]
 
-    def _folder(self, kind: str, number: int) -> str:
-        return files.join_path(self.path, f"{kind}-{number:08d}")
+    def _folder(self, batch_id: int) -> str:
+        return files.join_path(self.path, f"batch-{batch_id:08d}")
 
-    def _finished(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, files.join_path(self.path, f"{kind}-*", files.SUCCESS_MARKER))
-        return sorted(int(re.findall(rf"/{kind}-(\d+)/", marker)[-1]) for marker in markers)
+    def _index(self) -> Index:
+        if (last := self.last_batch()) is None:
+            return {}
+        return dict(json.loads(files.read_text(self.spark, files.join_path(self._folder(last), _INDEX))))
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> str:
-        folder = self._folder(kind, number)
-        if not files.exists(self.spark, files.join_path(folder, files.SUCCESS_MARKER)):
-            rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(folder)
-        return folder
+    def _versions(self, days: Iterable[int]) -> DataFrame:
+        """All that is stored for these days, leaving out the folders that a day was since gathered from."""
+        if (last := self.last_batch()) is None:
+            raise files.MissingInputError(f"No finished batch in {self.path}")
+        index = self._index()
+        places = [(day, folder) for day in days for folder in index.get(day, ())]
+        if not places:
+            return self.spark.read.parquet(self._folder(last)).limit(0)
+        stored = self.spark.read.parquet(*map(self._folder, sorted({folder for _, folder in places})))
+        wanted_days = ", ".join({str(day) for day, _ in places})
+        wanted_places = ", ".join(f"{(day << 40) + folder}L" for day, folder in places)
+        return stored.where(f"{_DAY} IN ({wanted_days}) AND (bigint({_DAY}) << 40) + {_FOLDER} IN ({wanted_places})")
+
+    def _write(self, batch_id: int, rows: DataFrame) -> None:
+        last, index, folder = self.last_batch(), self._index(), self._folder(batch_id)
+        if last is not None and batch_id < last:
+            raise ValueError(f"Batch {batch_id} cannot follow batch {last} in {self.path}")
+        if scattered := [day for day, folders in index.items() if len(folders) >= FOLDERS_PER_DATE]:
+            rows = self._resolve(rows.unionByName(self._versions(scattered))).select(*rows.columns)
+            rows = rows.withColumn(_FOLDER, F.lit(batch_id).cast("bigint"))
+            index |= {day: [] for day in scattered}
+        rows.sortWithinPartitions(_DAY).write.mode("overwrite").options(**files.UNMARKED).parquet(folder)
+
+        for day in self._days(self.spark.read.schema(rows.schema).parquet(folder)):
+            index.setdefault(day, []).append(batch_id)
+        files.write_text(self.spark, files.join_path(folder, _INDEX), json.dumps(sorted(index.items())))
+        files.mark_finished(self.spark, folder)
+        self._written = batch_id
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a later batch replaces the rows of earlier ones."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], dated_by: str | None = None) -> None:
+        super().__init__(spark, path, dated_by)
         self.keys = keys
 
-    def current(self) -> DataFrame:
-        """The latest row of each key, with the ``batch_id`` that it came with."""
-        return self._latest(self.versions())
-
     def merge(self, batch_id: int, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert a batch whose rows add to the stored ones. Batch ids must ascend.
+        """Upsert a batch whose rows add to the stored ones.
 
         ``combine`` reduces rows to one per key. It gets the arrived rows and the current rows of their
         keys; only the latter have a ``batch_id``.
         """
-        finished = self.batch_ids()
-        if batch_id in finished:
+        if self.has(batch_id):
             return
-        if finished and batch_id < finished[-1]:
-            raise ValueError(f"Batch {batch_id} cannot follow batch {finished[-1]} in {self.path}")
         rows = arrived.withColumn(BATCH, F.lit(None).cast("bigint"))
-        if finished:
+        if self.last_batch() is not None:
             rows = files.materialize(rows)
-            stored = touched_by(self.versions().select(*rows.columns), rows, self.keys)
-            rows = rows.unionByName(self._latest(stored))
+            rows = rows.unionByName(self.touched_by(rows, self.keys).select(*rows.columns))
         self.put(batch_id, combine(rows))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _resolve(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [-F.col(BATCH)])

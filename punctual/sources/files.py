@@ -19,6 +19,8 @@ SUCCESS_MARKER = "_SUCCESS"
 
 # Writer options that ask for the marker even where a cluster turns it off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# And those for a folder that is only finished once more has been added to it.
+UNMARKED = dict.fromkeys(MARK_SUCCESS, "false")
 
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
@@ -49,17 +51,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path that exists is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is still free."""
-    system, location = _locate(spark, path)
-    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Cannot rename {path} to {new_path}")
+def file_count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def partition_path(spark: SparkSession, path: str, column: str, value: object) -> str:
+    """The folder in which a partitioned write puts the rows with one value."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return join_path(path, naming.getPartitionPathString(column, None if value is None else str(value)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -82,6 +95,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that says a folder is complete."""
+    write_text(spark, join_path(folder, SUCCESS_MARKER), "")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
 

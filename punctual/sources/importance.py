@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.sources import files
-
 SCHEMA = """
     features array<struct<feature: string, importance: double>>,
     auc_score double,
@@ -19,17 +16,14 @@ SCHEMA = """
 """
 
 
-def write_importance(
-    spark: SparkSession, path: str, importances: Mapping[str, float], auc: float | None, settings: Mapping[str, float]
-) -> None:
-    """Write the document with the features by descending importance, then by name."""
+def importance_document(importances: Mapping[str, float], auc: float | None, settings: Mapping[str, float]) -> dict:
+    """The document, with the features by descending importance, then by name."""
     ranked = sorted(importances.items(), key=lambda item: (-item[1], item[0]))
-    document = {
+    return {
         "features": [{"feature": name, "importance": share} for name, share in ranked],
         "auc_score": auc,
         "best_params": dict(settings),
     }
-    files.write_text(spark, path, json.dumps(document, indent=2) + "\n")
 
 
 def read_importance(spark: SparkSession, path: str) -> DataFrame:

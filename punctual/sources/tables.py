@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -76,10 +77,14 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The inputs in one folder, each a Parquet file or folder named ``<table>.parquet``."""
+    """The inputs in one folder, each a Parquet file or folder named ``<table>.parquet``.
+
+    With ``through``, the visit log ends on that service date.
+    """
 
     spark: SparkSession
     folder: str
+    through: dt.date | None = None
 
     def path(self, name: str) -> str:
         """Where a table is expected."""
@@ -89,11 +94,15 @@ class Tables:
         """Whether the folder holds a table."""
         return exists(self.spark, self.path(name))
 
-    def required(self, name: str) -> DataFrame:
-        """A table that the job cannot do without."""
+    def required_path(self, name: str) -> str:
+        """Where a table is that the job cannot do without."""
         if not self.has(name):
             raise MissingInputError(f"Input table '{name}' is missing: expected {self.path(name)}")
-        return self.spark.read.schema(schema_text(COLUMNS[name])).parquet(self.path(name))
+        return self.path(name)
+
+    def required(self, name: str) -> DataFrame:
+        """A table that the job cannot do without."""
+        return self.spark.read.schema(schema_text(COLUMNS[name])).parquet(self.required_path(name))
 
     def optional(self, name: str) -> DataFrame:
         """A table that reads as empty, with a warning, if it is missing."""
@@ -105,7 +114,8 @@ class Tables:
     @cached_property
     def visit_log(self) -> DataFrame:
         """One row per logged call of a vehicle at a stop, with its date and delay."""
-        return self.required("stop_visits")
+        visits = self.required("stop_visits")
+        return visits.where(F.col("service_date") <= self.through) if self.through else visits
 
     @cached_property
     def visits(self) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Reading visit logs as a stream, and replaying a stored log as one."""
+"""Reading visit logs as a stream, and handing over a growing stored log in numbered deliveries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.sources.files import matching
+from punctual.sources import files
 from punctual.sources.tables import COLUMNS, VISIT_COLUMNS, Tables, schema_text
 from punctual.sources.workspace import Workspace
 
@@ -12,24 +12,73 @@ LANDING = "deliveries"
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 1000
 
+_SCHEMA = schema_text({name: COLUMNS["stop_visits"][name] for name in VISIT_COLUMNS})
+
 
 def read_visit_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The visits in the Parquet files that land in a folder or in its partition folders."""
-    schema = schema_text({name: COLUMNS["stop_visits"][name] for name in VISIT_COLUMNS})
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(data: Tables, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The stored log as a stream of at least ``batches`` batches, to build a live table from history.
+class Deliveries:
+    """The stored log's visits as deliveries in the workspace, numbered from 0. Each visit is in exactly one.
 
-    A log of many files is streamed where it lies. One of too few is first dealt over more files in the
-    workspace; a replay that broke off goes on with the files it had.
+    A delivery is laid out by service date, however the log is. A few of its files then cover a few dates,
+    which is what keeps the batches of a live table cheap.
     """
-    folder, count = data.path("stop_visits"), len(data.visits.inputFiles())
-    if count < batches and not workspace.is_finished(LANDING):
-        parts = batches * max(1, data.visits.rdd.getNumPartitions())
-        workspace.replace(LANDING, data.visits.repartition(parts, "visit_id"))
-    if workspace.is_finished(LANDING):
-        folder = workspace.path(LANDING)
-        count = len(matching(data.spark, workspace.path(LANDING, "part-*")))
-    return read_visit_stream(data.spark, folder, files_per_batch=min(max(1, count // batches), FILES_PER_BATCH))
+
+    def __init__(self, data: Tables, workspace: Workspace) -> None:
+        self.data, self.workspace, self.spark = data, workspace, workspace.spark
+
+    def take_new(self) -> int:
+        """Make a delivery of the log's new files, if there are any, and return the number of deliveries.
+
+        Files that were delivered before are not read. If some of them were since rewritten or merged,
+        the visits that are known already are told apart by their ``visit_id``.
+        """
+        count = len(files.matching(self.spark, self.workspace.path(LANDING, "visits-*", files.SUCCESS_MARKER)))
+        with files.scratch_scope(self.spark):
+            listing = files.materialize(self._log_files())
+            known = self.spark.read.parquet(self._folder("files", count - 1)) if count else listing.limit(0)
+            paths = listing.subtract(known).select("path").toArrow()["path"].to_pylist()
+            if count and not paths:
+                return count
+            visits = self._read_files(paths)
+            parts = REPLAY_BATCHES * max(1, visits.rdd.getNumPartitions() // REPLAY_BATCHES)
+            if not known.subtract(listing).isEmpty():
+                visits = visits.join(self.read(*range(count)), "visit_id", "left_anti")
+            listing.write.mode("overwrite").parquet(self._folder("files", count))
+            dated = visits.repartitionByRange(parts, "service_date", "visit_id")
+            dated.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(self._folder("visits", count))
+        return count + 1
+
+    def read(self, *numbers: int) -> DataFrame:
+        """The visits of some deliveries."""
+        return self.spark.read.schema(_SCHEMA).parquet(*(self._folder("visits", number) for number in numbers))
+
+    def stream(self) -> DataFrame:
+        """All deliveries as a stream, in which the first takes at least ``REPLAY_BATCHES`` batches."""
+        parts = files.file_count(self.spark, files.join_path(self._folder("visits", 0), "part-*"))
+        files_per_batch = min(max(1, parts // REPLAY_BATCHES), FILES_PER_BATCH)
+        return read_visit_stream(self.spark, self.workspace.path(LANDING, "visits-*"), files_per_batch)
+
+    def _folder(self, kind: str, number: int) -> str:
+        return self.workspace.path(LANDING, f"{kind}-{number:08d}")
+
+    def _log_files(self) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").load(self.data.required_path("stop_visits"))
+        return listing.select("path", "length", "modificationTime")
+
+    def _read_files(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.data.visits.limit(0)
+        log = self.data.path("stop_visits")
+        root = log if files.is_folder(self.spark, log) else self.data.folder
+        return self.spark.read.schema(_SCHEMA).option("basePath", root).parquet(*paths).select(*VISIT_COLUMNS)
+
+
+def replay(data: Tables, workspace: Workspace) -> DataFrame:
+    """The stored log as a stream of several batches. A later replay adds what has been logged since."""
+    deliveries = Deliveries(data, workspace)
+    deliveries.take_new()
+    return deliveries.stream()

@@ -59,6 +59,11 @@ class StopHourHistory:
         )
         self.table.merge(delivery, counts, self._combine)
 
+    def last_delivery(self) -> int:
+        """The number of the latest delivery that was merged in; -1 before the first."""
+        last = self.table.last_batch()
+        return -1 if last is None else last
+
     def _combine(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self.keys).agg(
             F.sum("visits").alias("visits"),
@@ -69,7 +74,7 @@ class StopHourHistory:
 
     def read(self) -> DataFrame:
         """The history, with ``new_visits`` counting the visits that came with the latest delivery."""
-        is_new = (F.col(BATCH) == self.table.batch_ids()[-1]) & (F.col(BATCH) > 0)
+        is_new = (F.col(BATCH) == self.table.last_batch()) & (F.col(BATCH) > 0)
         return self.table.current().select(
             *self.keys,
             "visits",

@@ -22,7 +22,7 @@ from punctual.operators.network import with_hub_flag, with_trip
 from punctual.operators.runs import RUN, run_states
 from punctual.operators.visits import before_midnight, clocked, labelled
 from punctual.operators.weather import with_city_weather, with_nearest_weather
-from punctual.sources.batches import AppendTable, UpsertTable, touched_by
+from punctual.sources.batches import AppendTable, UpsertTable
 from punctual.sources.files import MissingInputError, exists, materialize, scratch_scope
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
@@ -95,18 +95,15 @@ class UpsertedTable(LiveTable):
     """A live table with one row per key, which later batches replace."""
 
     keys: tuple[str, ...]
+    dated_by = "service_date"
 
     def __init__(self, data: Tables, workspace: Workspace) -> None:
         super().__init__(data, workspace)
-        self.table = UpsertTable(workspace.spark, self.path, self.keys)
+        self.table = UpsertTable(workspace.spark, self.path, self.keys, self.dated_by)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def compact(self) -> None:
-        """Merge the batches so far, so that readers and later batches open fewer files."""
-        self.table.compact()
-
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         def upsert(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.workspace.spark):
@@ -124,6 +121,7 @@ class RouteHourDelays(UpsertedTable):
 
     name = "route_hour_delays"
     keys = ("route_id", "hour_start")
+    dated_by = "hour_start"
 
     def _prepare(self, visits: DataFrame) -> DataFrame:
         hour_start = at_hour(F.col("service_date"), service_hour(F.col("arrival_time")))
@@ -173,18 +171,14 @@ class _RunTable(UpsertedTable):
 
     def __init__(self, data: Tables, workspace: Workspace) -> None:
         super().__init__(data, workspace)
-        self.log = AppendTable(workspace.spark, workspace.path(f"{self.name}_visits"))
-
-    def compact(self) -> None:
-        super().compact()
-        self.log.compact()
+        self.log = AppendTable(workspace.spark, workspace.path(f"{self.name}_visits"), self.dated_by)
 
     def _prepare(self, visits: DataFrame) -> DataFrame:
         return visits.select("visit_id", *RUN, "stop_id", "stop_sequence", "arrival_time", "delay_minutes")
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.log.put(batch_id, batch)
-        self.table.put(batch_id, self._compute(touched_by(self.log.read(), arrived, RUN)))
+        self.table.put(batch_id, self._compute(self.log.touched_by(arrived, RUN)))
 
     @abstractmethod
     def _compute(self, visits: DataFrame) -> DataFrame:
@@ -211,6 +205,9 @@ class VisitScores(_RunTable):
         super().__init__(data, workspace)
         self.model = model
 
+    def read(self) -> DataFrame:
+        return super().read().drop("service_date")
+
     def _prepare(self, visits: DataFrame) -> DataFrame:
         return before_midnight(clocked(super()._prepare(visits))).drop("arrival_time")
 
@@ -218,4 +215,6 @@ class VisitScores(_RunTable):
         runs = materialize(visits)
         spatial = with_spatial_features(runs, self.data.stops, self.data.transfers)
         scored = self.model.score(with_nearest_weather(spatial, self.data.weather, dates=runs))
-        return scored.select("visit_id", "stop_id", "hour", "delayed", "upstream_delay", "segment_length", PROBABILITY)
+        return scored.select(
+            "visit_id", "service_date", "stop_id", "hour", "delayed", "upstream_delay", "segment_length", PROBABILITY
+        )

@@ -78,9 +78,11 @@ def rank_auc(labels: pd.Series, scores: pd.Series) -> float:
     return float((ranks[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum()))
 
 
-def geojson_files(folder: Path) -> list[dict]:
-    """The parsed files of a collection."""
-    return [json.loads(path.read_text(encoding="utf-8")) for path in sorted(folder.rglob("*json"))]
+def geojson_collection(folder: Path) -> dict:
+    """A collection's visible files, joined in name order and parsed. Its list of parts must name just those."""
+    parts = sorted(str(path.relative_to(folder)) for path in folder.rglob("[!._]*") if path.is_file())
+    assert json.loads((folder / "_parts.json").read_text()) == parts
+    return json.loads("".join((folder / part).read_text(encoding="utf-8") for part in parts))
 
 
 @contextmanager

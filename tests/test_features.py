@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from punctual.operators.encoding import learn_indicators, with_indicator_columns, with_indicators
+from punctual.operators.encoding import learn_indicators, with_indicators
 from punctual.operators.history import with_delay_history, with_prior_delay_history
 from punctual.operators.network import with_trip
 from tests.support import by_key
@@ -47,5 +47,5 @@ def test_a_vocabulary_encodes_new_rows_the_same_way(spark):
     assert by_key(vocabulary, "position", "name") == {0: "sky_Rain", 1: "sky_rain", 2: "lane_9", 3: "lane_10"}
 
     new = spark.createDataFrame([(0, "rain", "new", 10), (1, "hail", None, -1)], schema)
-    table, names = with_indicator_columns(with_indicators(new, vocabulary, columns), 4)
-    assert by_key(table, "id", "width", *names) == {0: (4, 0, 1, 0, 1), 1: (4, 0, 0, 0, 0)}
+    encoded = by_key(with_indicators(new, vocabulary, columns), "id", "width", "positions")
+    assert encoded == {0: (4, [1, 3]), 1: (4, [])}

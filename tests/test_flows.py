@@ -14,7 +14,7 @@ from punctual.sources.files import MissingInputError
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, geojson_files, in_parallel, settings, sql_rows
+from tests.support import assert_same_rows, geojson_collection, in_parallel, settings, sql_rows
 
 
 @pytest.fixture
@@ -77,7 +77,7 @@ def test_basic_flow_and_rerunning_single_stages(spark, odd_dir, finished):
     assert_same_rows(workspace.read(features.FEATURES), sql_rows(features_sql.BUILD_SPATIAL_FEATURES, odd_dir))
 
     def published():
-        (collection,) = geojson_files(folder / models.PUBLISHED / maps.STOP_HOUR_MAP)
+        collection = geojson_collection(folder / maps.address(maps.STOP_HOUR_MAP))
         return sorted(map(str, collection["features"]))
 
     before, stump = published(), Boosting(trees=1, max_depth=1, learning_rate=0.1)
@@ -85,7 +85,7 @@ def test_basic_flow_and_rerunning_single_stages(spark, odd_dir, finished):
     without_inputs.run(first="publish")
     assert published() == before
     without_inputs.run(first="train", last="train")
-    assert json.loads((folder / models.IMPORTANCE).read_text())["best_params"] == stump.as_published()
+    assert json.loads((folder / models.MODEL / models.IMPORTANCE).read_text())["best_params"] == stump.as_published()
 
 
 def test_rail_flow_sees_only_rail_visits(spark, odd_dir, finished, tmp_path):
@@ -101,6 +101,25 @@ def test_rail_flow_sees_only_rail_visits(spark, odd_dir, finished, tmp_path):
     assert (folder / models.PUBLISHED / models.IMPORTANCE).exists()
 
 
+def test_a_visit_only_gets_the_stop_whose_id_reads_exactly_like_its_own(spark, tmp_path):
+    feed = {
+        "stops": "stop_id,stop_lat,stop_lon\n007,10,10\n7,20,20\nA,30,30\n01,40,40\n",
+        "transfers": "from_stop_id,to_stop_id\n007,A\n",
+        "trips": "trip_id,route_id\n",
+        "stop_times": "trip_id,stop_id,stop_sequence\n",
+    }
+    data, workspace = Tables(spark, write_tables(tmp_path, **odd_tables())), Workspace(spark, tmp_path / "out")
+    (tmp_path / flows.FEED_FOLDER).mkdir()
+    for table, text in feed.items():
+        (tmp_path / flows.FEED_FOLDER / f"{table}.txt").write_text(text)
+    flows.basic_flow(data, workspace).run(last="features")
+
+    assert {row.stop_id for row in workspace.read("feed").where("table = 'stops'").collect()} == {"007", "7", "A", "01"}
+    assert {row.id for row in workspace.read(flows.FOREIGN_IDS).collect()} == {"007", "A", "01"}
+    described = workspace.read(features.FEATURES).where("stop_lat IS NOT NULL OR is_transfer_hub = 1")
+    assert described.select("stop_id", "stop_lat", "is_transfer_hub").distinct().collect() == [(7, 20, 0)]
+
+
 def test_missing_inputs_stop_a_flow_with_their_name(spark, odd_dir, tmp_path):
     workspace = Workspace(spark, tmp_path / "out")
     with pytest.raises(MissingInputError, match="labeled_stop_times"):

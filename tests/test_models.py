@@ -12,7 +12,7 @@ from punctual.learning.matrix import FULL_FEATURES, TrainingSet, feature_columns
 from punctual.learning.models import BEST_BOOSTING, Boosting, DelayModel, Trainer
 from punctual.learning.tuning import FULL_GRID, SHORT_GRID, boosting_grid, cross_validate
 from punctual.plans import datasets_sql, features_sql, models
-from tests.odd_tables import DATES
+from tests.odd_tables import DATES, odd_tables, write_tables
 from tests.support import assert_same_rows, in_parallel, rank_auc, sql_rows
 
 SMALL = Boosting(trees=3, max_depth=2, learning_rate=0.3)
@@ -70,6 +70,44 @@ def test_sharing_a_fit_does_not_change_a_setting_s_score(trainer):
     assert shared[long] > shared[short]
 
 
+def test_an_interrupted_search_fits_only_what_it_had_not_finished(toy, trainer, tmp_path, monkeypatch):
+    grid = boosting_grid(trees=[1], max_depth=[2, 1], learning_rate=[0.3], min_child_weight=[1], subsample=[1.0])
+    fitted, failing, classifier = [], {grid[1]}, Boosting.classifier
+
+    def watched(setting):
+        if setting in failing:
+            raise RuntimeError("made-up failure")
+        fitted.append(setting)
+        return classifier(setting)
+
+    monkeypatch.setattr(Boosting, "classifier", watched)
+    with pytest.raises(RuntimeError, match="made-up"):
+        cross_validate(trainer, grid, str(tmp_path))
+    failing.clear()
+    resumed = cross_validate(trainer, grid, str(tmp_path))
+    assert fitted == [grid[0]] * 3 + [grid[1]] * 3
+    assert resumed == pytest.approx(cross_validate(trainer, grid))
+    assert cross_validate(Trainer(TrainingSet.of(toy, ["y"])), grid[:1], str(tmp_path))[grid[0]] < resumed[grid[0]]
+
+
+def test_no_label_reaches_a_prior_history_score_of_its_own_day_or_before(spark, tmp_path):
+    tables, last_day = odd_tables(), DATES[-3]
+    visits = [visit for visit in tables.pop("stop_visits") if visit["service_date"] <= last_day]
+
+    def scores(delay):
+        changed = [visit | {"delay_minutes": delay} if visit["service_date"] == last_day else visit for visit in visits]
+        folder = write_tables(tmp_path / str(delay), stop_visits=changed, **tables)
+        return lambda: models.prior_history_backtest(spark, folder, days=200).drop("delayed")
+
+    ordered = pd.DataFrame(visits).sort_values(["stop_sequence", "visit_id"])
+    first_stops = ordered.drop_duplicates(["trip_id", "service_date"]).visit_id
+    with in_parallel(spark, {delay: scores(delay) for delay in (0, 60)}) as found:
+        one, other = (table.result().sort_by("visit_id").to_pandas() for table in found.values())
+    unaffected = (one.service_date < last_day) | one.visit_id.isin(first_stops)
+    assert set(one[unaffected].service_date) == {DATES[-4], last_day}
+    pd.testing.assert_frame_equal(one[unaffected], other[unaffected])
+
+
 def test_backtest_learns_nothing_from_the_test_days(toy):
     recent = F.col("visit_id") >= 600
     dated = toy.withColumn("service_date", F.date_add(F.lit(DATES[3]), F.when(recent, 90).otherwise(0)))
@@ -101,6 +139,7 @@ def results(spark, small_dir, out):
         "logistic": lambda: models.logistic_delay_scores(spark, small_dir),
         "forest": lambda: models.forest_delay_scores(spark, small_dir),
         "categorical": lambda: models.categorical_delay_scores(spark, small_dir),
+        "categories": lambda: models.score_with_saved_categories(spark, small_dir),
         "saved": lambda: models.score_with_saved_model(spark, small_dir),
         "importance": lambda: models.publish_feature_importance(spark, small_dir, str(out / "importance")),
         "forward": lambda: models.forward_backtest(spark, small_dir),
@@ -136,9 +175,10 @@ def test_logistic_log_odds_are_linear(results, matrix):
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, log_odds, rcond=None)[0], log_odds, atol=1e-6)
 
 
-def test_the_saved_model_scores_unlabelled_visits_too(results, matrix):
-    assert results("saved").delayed.isna().any()
-    assert_beats_history(results("saved"), matrix)
+@pytest.mark.parametrize("name", ["saved", "categories"])
+def test_the_saved_model_scores_unlabelled_visits_too(results, matrix, name):
+    assert results(name).delayed.isna().any()
+    assert_beats_history(results(name), matrix)
 
 
 def test_tuning_refits_and_saves_the_best_setting(spark, results, matrix, out):
@@ -149,7 +189,7 @@ def test_tuning_refits_and_saves_the_best_setting(spark, results, matrix, out):
     assert best.test_auc.item() >= rank_auc(matrix.delayed, matrix.stop_hour_avg_delay) - 0.02
     assert_holds_out(best, matrix.delayed, 1 / 5)
 
-    document = json.loads((out / "tuned" / models.IMPORTANCE).read_text())
+    document = json.loads((out / "tuned" / models.MODEL / models.IMPORTANCE).read_text())
     assert (document["auc_score"], document["best_params"]["n_estimators"]) == (best.test_auc.item(), best.trees.item())
     assert DelayModel.load(spark, str(out / "tuned" / models.MODEL)).features == list(FULL_FEATURES)
 
@@ -160,7 +200,8 @@ def test_importance_is_ranked_and_published(results, out):
     assert ranking.importance.sum() == pytest.approx(1) and "stop hour avg delay" in list(ranking.label[:5])
     assert (ranking.in_report.sum(), ranking.in_chart.sum()) == (20, 10)
     folder = out / "importance"
-    assert (folder / models.PUBLISHED / models.IMPORTANCE).read_bytes() == (folder / models.IMPORTANCE).read_bytes()
+    published, saved = (folder / name / models.IMPORTANCE for name in (models.PUBLISHED, models.MODEL))
+    assert published.read_bytes() == saved.read_bytes()
 
 
 def test_classifiers_are_compared_on_the_same_half(results, small_dir):

@@ -1,22 +1,25 @@
 """Live and incremental tables end up the same however their input is cut, stopped and replayed."""
 
 import datetime as dt
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from punctual.learning.models import DelayModel
 from punctual.plans import refresh, refresh_sql, streams, streams_sql
+from punctual.plans.catalog import JOBS
 from punctual.plans.features import basic_features
-from punctual.plans.models import saved_model
-from punctual.sources.batches import UpsertTable
+from punctual.sources.batches import FOLDERS_PER_DATE, AppendTable, UpsertTable
 from punctual.sources.files import MissingInputError
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
-from punctual.streaming.deliveries import LANDING, read_visit_stream
+from punctual.streaming.deliveries import Deliveries, read_visit_stream
 from punctual.streaming.increments import RunFeatures
 from punctual.streaming.live_tables import EnrichedVisits, LatestVisits, RouteHourDelays, RunStates
-from tests.support import assert_same_rows, by_key, sql_rows
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import assert_same_rows, by_key, in_parallel, sql_rows, statement_of
 
 
 @pytest.mark.parametrize(
@@ -51,26 +54,77 @@ def test_a_crash_between_storing_and_checkpointing_does_no_harm(spark, odd_dir,
 
 def test_a_table_does_not_go_on_without_its_checkpoint(spark, odd_dir, tmp_path):
     live = LatestVisits(Tables(spark, odd_dir), Workspace(spark, tmp_path))
-    live.table.put(0, spark.range(1))
+    live.table.put(0, live.data.visits)
     with pytest.raises(MissingInputError, match="without its checkpoint"):
         live.start(read_visit_stream(spark, odd_dir))
 
 
-def test_a_partitioned_log_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+def test_a_partitioned_log_is_replayed_in_several_batches(spark, odd_dir, tmp_path):
     Tables(spark, odd_dir).visits.write.partitionBy("service_date").parquet(str(tmp_path / "stop_visits.parquet"))
     latest = streams.stream_upsert_latest_visits(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(latest, sql_rows(streams_sql.STREAM_UPSERT_LATEST_VISITS, odd_dir))
-    assert not (tmp_path / "out" / LANDING).exists()
-
-
-def test_streamed_scores_equal_the_saved_model_s_batch_scores(spark, odd_dir, tmp_path):
-    streamed = streams.stream_score_visits(spark, odd_dir, str(tmp_path)).toArrow()
-    scored = saved_model(Workspace(spark, tmp_path)).score(basic_features(Tables(spark, odd_dir)))
-    assert_same_rows(streamed, scored.select(*streamed.column_names))
-    assert_same_rows(streams.stream_score_visits(spark, odd_dir, str(tmp_path)), streamed)
-
-
-def test_upserts_ignore_unfinished_and_repeated_batches_and_survive_compaction(spark, tmp_path):
+    assert len(list((tmp_path / "out" / LatestVisits.name).glob("batch-*"))) >= 3
+
+
+INCREMENTAL_JOBS = [name for name in JOBS if name.startswith("stream_")] + ["refresh_stop_hour_history"]
+GROWTH = [(name, files) for name in INCREMENTAL_JOBS for files in (1, 2, 3)]
+
+
+@pytest.fixture(scope="module")
+def regrown(spark, odd_dir, tmp_path_factory):
+    """Gives the rows and folder of a job that ran on a log of some files, and again after one more arrived."""
+    root, visits = tmp_path_factory.mktemp("growing"), pq.read_table(f"{odd_dir}/stop_visits.parquet")
+    others = {name: rows for name, rows in odd_tables().items() if name != "stop_visits"}
+
+    def run_twice(name, files):
+        folder = root / f"{name}-{files}"
+        run = partial(JOBS[name], spark, write_tables(folder, **others), str(folder / "out"))
+        (folder / "stop_visits.parquet").mkdir()
+        for number in range(files):
+            pq.write_table(visits[200 * number :][:200], folder / "stop_visits.parquet" / f"{number}.parquet")
+        run()
+        pq.write_table(visits[200 * files :], folder / "stop_visits.parquet" / "new.parquet")
+        return run()
+
+    with in_parallel(spark, {case: partial(run_twice, *case) for case in GROWTH}) as tables:
+        yield lambda name, files: (tables[name, files].result(), root / f"{name}-{files}" / "out")
+
+
+@pytest.mark.parametrize(("name", "files"), GROWTH)
+def test_a_rerun_takes_in_what_the_log_has_gained(spark, odd_dir, regrown, name, files):
+    rows, out = regrown(name, files)
+    shown = [column for column in rows.column_names if column != "new_visits"]
+    if sql := statement_of(name):
+        expected = sql_rows(sql, odd_dir)
+    else:
+        model = DelayModel.load(spark, str(out / streams.STREAM_MODEL))
+        expected = model.score(basic_features(Tables(spark, odd_dir)))
+    assert_same_rows(rows.select(shown), expected.select(shown))
+
+
+def test_a_rewritten_log_delivers_each_visit_once(spark, odd_dir, tmp_path):
+    visits = pq.read_table(f"{odd_dir}/stop_visits.parquet")
+    deliveries = Deliveries(Tables(spark, str(tmp_path)), Workspace(spark, tmp_path / "out"))
+    for count, rows in enumerate((visits[:300], visits), start=1):
+        pq.write_table(rows, tmp_path / "stop_visits.parquet")
+        assert deliveries.take_new() == deliveries.take_new() == count
+    assert_same_rows(deliveries.read(1).select("visit_id"), visits[300:].select(["visit_id"]))
+
+
+def test_a_batch_with_a_late_row_reads_no_more_after_thirty_batches_than_after_three(spark, tmp_path):
+    table, opened = AppendTable(spark, str(tmp_path), "day"), []
+    for number in range(31):
+        day = F.date_add(F.lit(dt.date(2025, 1, 1)), F.when(F.col("id") == 0, 0).otherwise(number))
+        arrived = table.put(number, spark.range(0, 1000, numPartitions=1).withColumn("day", day))
+        if number in (3, 30):
+            opened.append([path.removeprefix("file:") for path in table.touched_by(arrived, ["day"]).inputFiles()])
+    early, late = (sum(pq.read_metadata(path).num_rows for path in paths) for paths in opened)
+    assert len({path.split("/")[-2] for path in opened[1]}) <= FOLDERS_PER_DATE and late < 1.1 * early
+    assert sorted(by_key(table.read().groupBy("day").count(), "day", "count").values()) == [999] * 30 + [1030]
+
+
+def test_upserts_ignore_unfinished_and_repeated_batches_and_survive_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("punctual.sources.batches.FOLDERS_PER_DATE", 2)
     table = UpsertTable(spark, str(tmp_path), ["key"])
 
     def add(batch_id, *rows):
@@ -86,10 +140,9 @@ def test_upserts_ignore_unfinished_and_repeated_batches_and_survive_compaction(s
     add(2, ("a", 10), ("c", 10))
     with pytest.raises(ValueError, match="cannot follow"):
         add(1, ("a", 5))
-    table.compact()
     add(3, ("b", 100))
     assert by_key(table.read(), "key", "total") == {"a": 11, "b": 101, "c": 10}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-00000002", "batch-00000003"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-00000003"}
 
 
 @pytest.mark.parametrize("name", ["backfill_weather_archive", "refresh_stop_hour_history"])

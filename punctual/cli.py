@@ -10,10 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from punctual.learning.models import DelayModel
 from punctual.learning.tuning import FULL_GRID, SHORT_GRID
 from punctual.plans.catalog import JOBS
 from punctual.plans.flows import basic_flow, feature_flow, rail_flow
-from punctual.plans.models import saved_model
+from punctual.plans.forecasts import feed_flow
+from punctual.plans.models import MODEL
 from punctual.session import build_session
 from punctual.sources.files import MissingInputError
 from punctual.sources.tables import Tables
@@ -28,9 +30,13 @@ _LIVE_TABLES = {table.name: table for table in (EnrichedVisits, RouteHourDelays,
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **options)
-    if args.out and not options:
+    parameters = inspect.signature(job).parameters
+    options = {name: value for name, value in (("model_dir", args.model), ("grid", _GRIDS.get(args.tune))) if value}
+    if unknown := options.keys() - parameters.keys():
+        raise SystemExit(f"error: {args.job} takes no {' or '.join(sorted(unknown))}")
+    stores = "out_dir" in parameters
+    result = job(spark, args.data, **options, **({"out_dir": args.out} if stores else {}))
+    if args.out and not stores:
         result = Workspace(spark, args.out).replace(args.job, result)
     result.show(args.rows)
 
@@ -39,6 +45,8 @@ def _run_flow(spark: SparkSession, args: argparse.Namespace) -> None:
     data, workspace = Tables(spark, args.data), Workspace(spark, args.out)
     if args.flow in _TRAINING_FLOWS:
         flow = _TRAINING_FLOWS[args.flow](data, workspace, _GRIDS.get(args.tune))
+    elif args.flow == "feeds":
+        flow = feed_flow(data, workspace, args.model)
     else:
         flow = feature_flow(data, workspace)
     built = flow.run(args.first, args.last, args.resume)
@@ -47,7 +55,7 @@ def _run_flow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     data, workspace = Tables(spark, args.data), Workspace(spark, args.out)
-    model = [saved_model(workspace)] if args.table == VisitScores.name else []
+    model = [DelayModel.load(spark, args.model or workspace.path(MODEL))] if args.table == VisitScores.name else []
     table = _LIVE_TABLES[args.table](data, workspace, *model)
     table.start(read_visit_stream(spark, args.landing), args.every).awaitTermination()
 
@@ -61,16 +69,18 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary)
         options.add_argument("--data", required=True, help="folder of input tables")
         options.add_argument("--out", required=needs_out, help="folder for everything that is stored")
+        options.add_argument("--model", help="folder of a model trained earlier, to score with")
         options.add_argument("--master", help="Spark master; leave it out under spark-submit")
         return options
 
     run = command("run", "run one job and show its first rows", needs_out=False)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see 'list'")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
+    run.add_argument("--tune", choices=_GRIDS, help="the grid of settings to search")
     run.set_defaults(action=_run_job)
 
     flow = command("flow", "run the stages of a flow", needs_out=True)
-    flow.add_argument("flow", choices=[*_TRAINING_FLOWS, "features"])
+    flow.add_argument("flow", choices=[*_TRAINING_FLOWS, "feeds", "features"])
     flow.add_argument("--from", dest="first", metavar="STAGE", help="first stage to build")
     flow.add_argument("--to", dest="last", metavar="STAGE", help="last stage to build")
     flow.add_argument("--resume", action="store_true", help="skip the stages that are up to date")

@@ -13,6 +13,7 @@ from punctual.plans import (
     features,
     feeds,
     flows,
+    forecasts,
     grid,
     maps,
     models,
@@ -25,7 +26,8 @@ from punctual.plans import (
 )
 
 _MODULES = (
-    feeds, weather, features, network, audits, risk, grid, datasets, models, maps, reports, flows, streams, refresh,
+    feeds, weather, features, network, audits, risk, grid, datasets, models, maps, reports, flows, forecasts,
+    streams, refresh,
 )
 
 

@@ -28,6 +28,9 @@ PASSAGE_WORDS = 128
 # Added to every bucket of both models, so that rare n-grams count as little evidence.
 _SMOOTHING = 10.0
 
+# The target model has seen the good examples, so other good texts may weigh this much less per word.
+_FLATTERY = 0.25
+
 # What a byte says about the shape of a word: letters and digits only their class, punctuation itself.
 _BYTE_SHAPES = np.arange(256, dtype=np.uint64)
 _BYTE_SHAPES[ord("a") : ord("z") + 1] = _BYTE_SHAPES[128:] = ord("a")
@@ -94,9 +97,10 @@ def log_weights(texts: pa.Array, ratios: np.ndarray, passage_words: int = PASSAG
     return sums * passage_words / np.maximum(lengths, passage_words)
 
 
-def _separating_weight(weighted: DataFrame) -> float:
+def _separating_weight(weighted: DataFrame, allowance: float) -> float:
     """The log weight in the middle of the stretch that misjudges the fewest labelled rows."""
-    labelled = weighted.dropna(subset="good").groupBy(F.floor("log_weight").alias("step"))
+    as_if_unseen = F.col("log_weight") - F.col("good").cast("int") * allowance
+    labelled = weighted.dropna(subset="good").groupBy(F.floor(as_if_unseen).alias("step"))
     # Weights are bounded by the passage length, so there are at most some thousands of whole steps.
     steps = sorted(labelled.agg(F.count_if("good"), F.count_if(~F.col("good"))).collect())
     step, good, bad = np.array(steps, np.int64).reshape(-1, 3).T
@@ -143,7 +147,7 @@ def resample_by_importance(
         gumbel = -F.log(-F.log(F.greatest(random_fraction("gumbel", seed, "key"), F.lit(2.0**-54))))
         drawn = keep(rows.withColumn("draw", F.col("log_weight") + gumbel))
         if k is None:
-            k = drawn.where(F.col("log_weight") >= _separating_weight(drawn)).count()
+            k = drawn.where(F.col("log_weight") >= _separating_weight(drawn, _FLATTERY * passage_words)).count()
         return drawn.select("doc_id", "log_weight", "draw", _among_top(drawn, "draw", k).alias("selected"), "key")
 
 

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.numbers import SEED, random_bits, random_fraction
+from punctual.functions.numbers import SEED, random_fraction
 from punctual.llm.arrays import GOLDEN, Words
 from punctual.llm.batches import map_rows, slices
 from punctual.llm.corpus import key_of, without_keys, working_tables
 from punctual.operators.ordered import with_position
+from punctual.operators.sampling import sample_exactly
 from punctual.sources.files import materialize
 
 BUCKET_BITS = 16
@@ -139,7 +140,7 @@ def resample_by_importance(
     """
     with working_tables(docs.sparkSession) as keep:
         known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-        sample = materialize(known.orderBy(random_bits("labels", seed, "doc_id"), "doc_id").limit(max_labels))
+        sample = materialize(sample_exactly(known, "doc_id", max_labels, seed))
         rows = docs.select("doc_id", key_of(docs).alias("key"), "text").join(F.broadcast(sample), "doc_id", "left")
         ratios = fit_log_ratios(rows.withColumn("is_target", F.col("good").eqNullSafe(True)), bits)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from punctual.llm import prefix_filter
 from punctual.llm.batches import map_rows
 from punctual.llm.components import stars, with_component
-from punctual.llm.corpus import kept_once, key_of, working_tables
+from punctual.llm.corpus import join_by_key, kept_once, key_of, working_tables
 from punctual.llm.lsh_forest import LABELS, Forest, candidates, plant
 from punctual.llm.shingles import ShingleSets, overlaps
 from punctual.operators.joins import join_summary
@@ -64,7 +64,7 @@ def _link(docs: DataFrame, nodes: DataFrame, length: int, percent: int, forest:
     """The components of the nodes, as ``stars``."""
     entries = materialize(plant(nodes, forest.leaf_size))
     involved = nodes.select("node", "key").join(entries.select("node").distinct(), "node")
-    rows = docs.select(key_of(docs).alias("key"), "text").join(materialize(involved), "key")
+    rows = join_by_key(docs.select(key_of(docs).alias("key"), "text"), materialize(involved))
     texts = materialize(rows.groupBy("node").agg(F.first("text").alias("text")))
 
     def extended(components: DataFrame, pairs: DataFrame, among: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -161,14 +162,22 @@ def load_vocabulary(
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Callable[[], ByteBpe], carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame, vocabulary: Callable[[], ByteBpe], carry: Sequence[str] = ("doc_id",), verify: bool = False
 ) -> DataFrame:
     """The ``carry`` columns and the ``token_ids`` of every row's whole text, without a shuffle.
 
+    With ``verify``, the ids are decoded again, and ``round_trip`` says whether that gave the text back.
     A null or empty text has no ids. Rows are independent, so repeated rows stay repeated.
     """
-    rows = docs.select(*carry, "text")
-    return map_rows(rows, ["text"], lambda texts: [vocabulary().encode(texts)], "token_ids array<int>", _SLICE_BYTES)
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary().encode(texts)
+        if not verify:
+            return [ids]
+        return [ids, pc.equal(vocabulary().decode(ids), texts.fill_null("").cast(pa.large_binary()))]
+
+    schema = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
+    return map_rows(docs.select(*carry, "text"), ["text"], encode, schema, _SLICE_BYTES)
 
 
 def decode_documents(rows: DataFrame, vocabulary: Callable[[], ByteBpe]) -> DataFrame:

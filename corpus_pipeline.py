@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.llm.boilerplate import drop_boilerplate
-from punctual.llm.bpe import decode_documents, encode_documents, load_vocabulary
-from punctual.llm.corpus import read_documents, read_labels, text_of, working_tables
+from punctual.llm.bpe import encode_documents, load_vocabulary
+from punctual.llm.corpus import read_documents, read_labels, working_tables
 from punctual.llm.importance import keep_resampled
 from punctual.llm.jobs import BYTE_VOCABULARY, RECIPE
 from punctual.llm.mixing import mix_documents
@@ -62,15 +62,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``round_trip`` says that decoding the ids gave the text back. A null text has no tokens.
     """
     vocabulary = load_vocabulary(spark, BYTE_VOCABULARY)
-    described = ["doc_id", "lang", "source"]
-    rows = docs.select(*described, "text", F.xxhash64(text_of(docs).cast("binary")).alias("text_hash"))
-    decoded = decode_documents(encode_documents(rows, vocabulary, [*described, "text_hash"]), vocabulary)
-    return decoded.select(
-        *described,
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
-    )
+    encoded = encode_documents(docs, vocabulary, ["doc_id", "lang", "source"], verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

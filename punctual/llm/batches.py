@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * SLICE_BYTES
+
 Kernel = Callable[..., Sequence]
 Built = TypeVar("Built")
 
@@ -38,6 +41,23 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def map_slices(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    size: int = SLICE_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` over ``slices``.
+
+    Spark's own batches are copied several times on both sides, so unless the session has a limit of its
+    own for them, it is given a small one.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(lambda batches: work(slices(batches, size)), schema)
+
+
 def expand_rows(
     rows: DataFrame, inputs: Sequence[str], kernel: Kernel, schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
@@ -52,13 +72,13 @@ def expand_rows(
     result = StructType([*carried, *added])
     types = to_arrow_schema(added).types
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, size):
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
             owners, *values = kernel(*(part[name] for name in inputs))
             old = [part[field.name] if owners is None else part[field.name].take(owners) for field in carried]
             yield pa.record_batch([*old, *map(pa.array, values, types)], names=result.names)
 
-    return rows.mapInArrow(run, result)
+    return map_slices(rows, run, result, size)
 
 
 def map_rows(rows: DataFrame, inputs: Sequence[str], kernel: Kernel, schema: str, size: int = SLICE_BYTES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.numbers import SEED, random_fraction
 from punctual.llm.arrays import GOLDEN, Words
-from punctual.llm.batches import map_rows, slices
+from punctual.llm.batches import map_rows, map_slices
 from punctual.llm.corpus import key_of, without_keys, working_tables
 from punctual.operators.ordered import with_position
 from punctual.operators.sampling import sample_exactly
@@ -67,9 +67,9 @@ def fit_log_ratios(marked: DataFrame, bits: int = BUCKET_BITS) -> np.ndarray:
     """For each bucket, its log probability in the texts that are ``is_target`` minus that in all texts."""
     size = 1 << bits
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * size, np.int64)
-        for part in slices(batches):
+        for part in parts:
             buckets, offsets = ngram_buckets(part["text"], bits)
             half = np.repeat(part["is_target"].to_numpy(zero_copy_only=False) * size, np.diff(offsets))
             counts += np.bincount((buckets + half).ravel(), minlength=2 * size)
@@ -77,7 +77,7 @@ def fit_log_ratios(marked: DataFrame, bits: int = BUCKET_BITS) -> np.ndarray:
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    partial = marked.select("text", "is_target").mapInArrow(count, "bucket bigint, raw bigint, target bigint")
+    partial = map_slices(marked.select("text", "is_target"), count, "bucket bigint, raw bigint, target bigint")
     totals = partial.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     bucket, raw, target = (column.to_numpy() for column in totals.columns)
     expected = raw * (target.sum() / max(raw.sum(), 1))

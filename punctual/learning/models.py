@@ -133,6 +133,13 @@ def delay_probability() -> Column:
     return vector_to_array(F.col(_PROBABILITIES))[1].alias(PROBABILITY)
 
 
+def require_model(spark: SparkSession, path: str) -> str:
+    """The path, if a finished model is there."""
+    if not files.exists(spark, files.join_path(path, files.SUCCESS_MARKER)):
+        raise files.MissingInputError(f"The model is missing or unfinished: expected {path}")
+    return path
+
+
 @dataclass(frozen=True)
 class DelayModel:
     """A fitted classifier with its ordered features, fill values and categories: a plain Spark ML model."""
@@ -143,8 +150,7 @@ class DelayModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
         """Read a saved model."""
-        if not files.exists(spark, files.join_path(path, files.SUCCESS_MARKER)):
-            raise files.MissingInputError(f"The model is missing or unfinished: expected {path}")
+        require_model(spark, path)
         categories = files.join_path(path, _CATEGORIES)
         listed = json.loads(files.read_text(spark, categories)) if files.exists(spark, categories) else {}
         return cls(PipelineModel.load(path), listed)

@@ -5,7 +5,7 @@ _CALL_COLUMNS = """
 """
 
 # One row per line and known column, which is then checked and turned back into one row per line.
-_CHECKED_LINES = r"""
+CHECKED_LINES = r"""
     layout(file_name, names) AS (VALUES
         ('stops.txt', ['stop_id', 'stop_name', 'stop_lat', 'stop_lon']),
         ('routes.txt', ['route_id', 'route_short_name', 'route_type']),
@@ -46,7 +46,7 @@ _CHECKED_LINES = r"""
         FROM cells GROUP BY ALL
     ),
     accepted AS MATERIALIZED (
-        SELECT feed_id, file_name, line_no, cell['trip_id'] AS trip_id, cell['stop_id'] AS stop_id,
+        SELECT feed_id, file_name, line_no, cell, cell['trip_id'] AS trip_id, cell['stop_id'] AS stop_id,
                cell['stop_sequence']::INTEGER AS stop_sequence, cell['arrival_time'] AS arrival_time,
                cell['departure_time'] AS departure_time, cell['stop_headsign'] AS stop_headsign,
                cell['pickup_type']::INTEGER AS pickup_type, cell['shape_dist_traveled']::DOUBLE AS shape_dist_traveled,
@@ -59,12 +59,13 @@ _CHECKED_LINES = r"""
 """
 
 LOAD_FEED = f"""
-    WITH {_CHECKED_LINES}
-    SELECT * EXCLUDE (line_no, route_type) FROM accepted WHERE file_name IN ('stops.txt', 'trips.txt', 'stop_times.txt')
+    WITH {CHECKED_LINES}
+    SELECT * EXCLUDE (line_no, cell, route_type) FROM accepted
+    WHERE file_name IN ('stops.txt', 'trips.txt', 'stop_times.txt')
 """
 
 LOAD_FEED_SAMPLE = f"""
-    WITH {_CHECKED_LINES},
+    WITH {CHECKED_LINES},
     taken AS (
         SELECT feed_id, file_name, line_no FROM checked WHERE file_name = 'stop_times.txt'
         QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY line_no) <= 50000
@@ -73,7 +74,7 @@ LOAD_FEED_SAMPLE = f"""
 """
 
 LOAD_RAIL_FEED = f"""
-    WITH {_CHECKED_LINES},
+    WITH {CHECKED_LINES},
     complete AS (
         SELECT feed_id FROM feed_lines
         WHERE line_no = 1 AND file_name IN ('stops.txt', 'routes.txt', 'trips.txt', 'stop_times.txt')
@@ -89,7 +90,7 @@ LOAD_RAIL_FEED = f"""
 """
 
 FEED_FILE_REPORT = f"""
-    WITH {_CHECKED_LINES}
+    WITH {CHECKED_LINES}
     SELECT feed_id, file_name, header IS NOT NULL AS present, count(outcome) AS data_lines,
            count(*) FILTER (outcome = 'wrong_field_count') AS wrong_field_count,
            count(*) FILTER (outcome = 'bad_number') AS bad_number,
@@ -102,7 +103,7 @@ FEED_FILE_REPORT = f"""
 """
 
 FEED_KEY_VIOLATIONS = f"""
-    WITH {_CHECKED_LINES},
+    WITH {CHECKED_LINES},
     listed AS (
         SELECT feed_id, 'stop' AS kind, stop_id AS id FROM accepted WHERE file_name = 'stops.txt'
         UNION ALL SELECT feed_id, 'route', route_id FROM accepted WHERE file_name = 'routes.txt'

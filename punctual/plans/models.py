@@ -39,6 +39,7 @@ from punctual.learning.models import (
     Trainer,
     logistic_regression,
     random_forest,
+    require_model,
     side_by_side,
 )
 from punctual.learning.oversampling import balance
@@ -78,8 +79,10 @@ def fit_and_save(training: TrainingSet, boosting: Boosting, model_dir: str, cate
 
 def chosen_model(workspace: Workspace, model_dir: str | None, features: Sequence[str]) -> str | None:
     """Where the model to score with is: in ``model_dir``, or else the workspace's if it has these features."""
-    if model_dir or not workspace.is_finished(MODEL):
-        return model_dir
+    if model_dir:
+        return require_model(workspace.spark, model_dir)
+    if not workspace.is_finished(MODEL):
+        return None
     own = workspace.path(MODEL)
     return own if DelayModel.load(workspace.spark, own).features == list(features) else None
 

@@ -4,8 +4,8 @@ Each batch goes to a folder of its own and counts only once that folder is finis
 batch again does nothing and an unfinished one is replaced, so replays and restarts are harmless.
 
 A batch also records which folders hold each date, so the next one opens only those of the dates that it
-touches. A date that has spread over too many folders is gathered into the next batch's. What a batch reads
-and writes therefore depends on its own dates, and not on how many batches came before.
+touches, and in them only those dates' weeks. A date that has spread over too many folders is gathered into the
+next batch's. What a batch reads and writes thus depends on its own dates, not on how many batches came before.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from punctual.operators.joins import first_per_key, join_summary
 from punctual.sources import files
@@ -24,7 +25,9 @@ BATCH = "batch_id"
 FOLDERS_PER_DATE = 8
 
 _DAY = "stored_day"
+_WEEK = "stored_week"
 _FOLDER = "stored_in"
+_SCHEMA = "_schema.json"
 _INDEX = "_folders_by_day.json"
 
 Index = dict[int, list[int]]
@@ -99,9 +102,12 @@ class AppendTable:
             raise files.MissingInputError(f"No finished batch in {self.path}")
         index = self._index()
         places = [(day, folder) for day in days for folder in index.get(day, ())]
+        described = files.read_text(self.spark, files.join_path(self._folder(last), _SCHEMA))
+        schema = StructType.fromJson(json.loads(described))
         if not places:
-            return self.spark.read.parquet(self._folder(last)).limit(0)
-        stored = self.spark.read.parquet(*map(self._folder, sorted({folder for _, folder in places})))
+            return self.spark.createDataFrame([], schema).limit(0)
+        weeks = {files.join_path(self._folder(folder), f"{_WEEK}={day // 7}") for day, folder in places}
+        stored = self.spark.read.schema(schema).parquet(*weeks)
         wanted_days = ", ".join({str(day) for day, _ in places})
         wanted_places = ", ".join(f"{(day << 40) + folder}L" for day, folder in places)
         return stored.where(f"{_DAY} IN ({wanted_days}) AND (bigint({_DAY}) << 40) + {_FOLDER} IN ({wanted_places})")
@@ -114,7 +120,10 @@ class AppendTable:
             rows = self._resolve(rows.unionByName(self._versions(scattered))).select(*rows.columns)
             rows = rows.withColumn(_FOLDER, F.lit(batch_id).cast("bigint"))
             index |= {day: [] for day in scattered}
-        rows.sortWithinPartitions(_DAY).write.mode("overwrite").options(**files.UNMARKED).parquet(folder)
+        options = {"partitionOverwriteMode": "static", **files.UNMARKED}
+        weekly = rows.withColumn(_WEEK, F.floor(F.col(_DAY) / 7)).sortWithinPartitions(_WEEK, _DAY)
+        weekly.write.mode("overwrite").options(**options).partitionBy(_WEEK).parquet(folder)
+        files.write_text(self.spark, files.join_path(folder, _SCHEMA), rows.schema.json())
 
         for day in self._days(self.spark.read.schema(rows.schema).parquet(folder)):
             index.setdefault(day, []).append(batch_id)

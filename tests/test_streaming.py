@@ -119,7 +119,7 @@ def test_a_batch_with_a_late_row_reads_no_more_after_thirty_batches_than_after_t
         if number in (3, 30):
             opened.append([path.removeprefix("file:") for path in table.touched_by(arrived, ["day"]).inputFiles()])
     early, late = (sum(pq.read_metadata(path).num_rows for path in paths) for paths in opened)
-    assert len({path.split("/")[-2] for path in opened[1]}) <= FOLDERS_PER_DATE and late < 1.1 * early
+    assert len({path.split("/")[-3] for path in opened[1]}) <= FOLDERS_PER_DATE and late < 1.1 * early
     assert sorted(by_key(table.read().groupBy("day").count(), "day", "count").values()) == [999] * 30 + [1030]
 
 
@@ -142,7 +142,7 @@ def test_upserts_ignore_unfinished_and_repeated_batches_and_survive_compaction(s
         add(1, ("a", 5))
     add(3, ("b", 100))
     assert by_key(table.read(), "key", "total") == {"a": 11, "b": 101, "c": 10}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-00000003"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch-00000003"}
 
 
 @pytest.mark.parametrize("name", ["backfill_weather_archive", "refresh_stop_hour_history"])

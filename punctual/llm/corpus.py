@@ -74,9 +74,9 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return join_by_key(packed(docs), keys.select("key"), "left_anti").select("row.*")
 
 
-def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows that are ``kept`` by a table with each row's ``key``. Of repeated rows only one stays."""
-    counted = verdicts.groupBy("key", "kept").count()
+    counted = decisions.groupBy("key", "kept").count()
     affected = files.materialize(counted.where(~F.col("kept") | (F.col("count") > 1)))
     repeated = affected.where("kept")
     if not repeated.count():

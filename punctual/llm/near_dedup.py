@@ -94,7 +94,7 @@ def find_near_duplicates(
     ``component_id`` is the smallest doc_id that links lead to, and that document is kept.
 
     A text without words, or null, has no shingles and no links. A null id is kept only if its component
-    has no other. Repeated rows share one verdict; rows that only share an id are separate documents.
+    has no other. Repeated rows share one decision; rows that only share an id are separate documents.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from punctual.llm.arrays import flat_bytes, offsets_of, ranges, true_runs
 from punctual.llm.batches import expand_rows, map_rows, per_worker, slices
-from punctual.llm.corpus import key_of, text_of, working_tables
+from punctual.llm.corpus import join_by_key, key_of, text_of, working_tables
 from punctual.llm.suffix_sort import Anchoring, tied_suffixes
 from punctual.operators.joins import join_summary
 from punctual.sources.files import materialize
@@ -57,8 +57,8 @@ def _deal(pieces: DataFrame, width: int, anchor: int, bucket_bytes: int) -> Data
     buckets = runs.groupBy("bucket").agg(F.sum(anchors).alias("anchors"), F.sum(length).alias("load"))
     buckets = buckets.where(F.col("anchors") > 1).select("bucket", (F.col("load") > bucket_bytes).alias("crowded"))
     shared = join_summary(runs, buckets, "bucket", "inner").groupBy("key", "start")
-    wanted = shared.agg(F.collect_set(F.struct("first", "last", "bucket", "crowded")).alias("runs"))
-    located = join_summary(pieces, wanted, ["key", "start"], "inner").select("*", F.inline(F.sort_array("runs")))
+    wanted = materialize(shared.agg(F.collect_set(F.struct("first", "last", "bucket", "crowded")).alias("runs")))
+    located = join_by_key(pieces, wanted, on=["key", "start"]).select("*", F.inline(F.sort_array("runs")))
     return located.select(
         "key",
         (F.col("start") + F.col("first")).alias("start"),
@@ -129,7 +129,7 @@ def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFram
 
     dealt = reduce(DataFrame.unionByName, sortable).repartition("bucket").sortWithinPartitions("bucket")
     schema = dealt.select("key", "start", F.col("start").alias("end")).schema
-    return reduce(DataFrame.unionByName, settled, dealt.mapInArrow(sort, schema))
+    return reduce(DataFrame.unionByName, settled, materialize(dealt.mapInArrow(sort, schema)))
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> tuple[list, list]:
@@ -165,6 +165,6 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, bucket_bytes: int = BUCK
     with working_tables(docs.sparkSession) as keep:
         spans = _repeated_spans(texts, width, bucket_bytes).groupBy("key")
         spans = keep(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    rows = texts.join(spans, "key", "left")
+    rows = join_by_key(texts, spans, "left")
     rows = rows.select("key.doc_id", F.length("bytes").cast("bigint").alias("n_bytes"), "bytes", "spans")
     return map_rows(rows, ["bytes", "spans"], _cut, f"removed {_SPANS}, kept binary")

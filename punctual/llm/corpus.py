@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctual.session import shuffle_partitions
 from punctual.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -17,6 +19,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIEVE_WORDS = 1 << 20
 _SIEVE_KEYS = 16 * _SIEVE_WORDS
 
+# A hash join saves sorting the texts, but cannot spill. It is asked for up to this many findings per task.
+_HASHED_KEYS = 500_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text, lang, source and n_chars."""
@@ -55,15 +60,17 @@ def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "inner", on: Se
     The findings grow with the corpus and are never broadcast, but a Bloom filter of their keys has a fixed
     size. Rows that it rules out go around the shuffle. With too many keys for it, all rows are shuffled.
     """
-    hashed = findings.hint("shuffle_hash")
-    if findings.count() > _SIEVE_KEYS:
-        return rows.join(hashed, list(on), how)
+    keys = findings.count()
+    fits_in_memory = keys <= _HASHED_KEYS * shuffle_partitions(rows.sparkSession)
+    shuffled = findings.hint("shuffle_hash" if fits_in_memory else "merge")
+    if keys > _SIEVE_KEYS:
+        return rows.join(shuffled, list(on), how)
     word = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {at}) & 63))" for at in (40, 48, 56)))
     sieve = F.broadcast(findings.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits")))
     passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
 
-    joined = rows.join(sieve, passes, "left_semi").join(hashed, list(on), how)
+    joined = rows.join(sieve, passes, "left_semi").join(shuffled, list(on), how)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
@@ -101,6 +108,11 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def part_count(rows: DataFrame, part_rows: int) -> int:
+    """Into how many parts to cut a table, so that every task has one and none holds much over ``part_rows``."""
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / part_rows))
+
+
 def _long_array(numbers: Iterable[float], kind: str) -> Column:
     """An array literal that takes one call to the JVM rather than one per element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from punctual.llm import corpus
 from tests.llm.corpora import bag
+from tests.support import final_plan
 
 
 @pytest.mark.parametrize("limits", [{}, {"_SIEVE_WORDS": 1}, {"_SIEVE_KEYS": 0}], ids=["sparse", "crowded", "unused"])
@@ -16,3 +17,12 @@ def test_the_bloom_filter_changes_no_join(spark, monkeypatch, limits):
     findings = rows.where("coalesce(key.doc_id, 0) % 10 = 0").select("key", F.lit("found").alias("finding"))
     for how in ("left", "left_anti"):
         assert bag(corpus.join_by_key(rows, findings, how)) == bag(rows.join(findings, "key", how))
+
+
+@pytest.mark.parametrize(("hashed_keys", "join"), [(100, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_findings_too_many_for_memory_take_a_join_that_spills(spark, monkeypatch, hashed_keys, join):
+    monkeypatch.setattr(corpus, "_HASHED_KEYS", hashed_keys)
+    rows = corpus.packed(spark.range(300).selectExpr("id AS doc_id", "string(id) AS text"))
+    joined = corpus.join_by_key(rows, rows.where("key.doc_id < 200").select("key"))
+    assert join in final_plan(joined)
+    assert bag(joined, "key.doc_id") == {(doc_id,): 1 for doc_id in range(200)}

@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.corpus import join_by_key, kept_once, key_of, text_of, working_tables
+from punctual.llm.corpus import join_by_key, kept_once, key_of, part_count, text_of, working_tables
 from punctual.llm.quotient_filter import QuotientFilter
 from punctual.operators.joins import join_summary
-from punctual.session import shuffle_partitions
 from punctual.sources.files import materialize
 
 # Among 30 billion texts, one in ten thousand then has its bytes compared in vain.
@@ -26,6 +25,9 @@ FINGERPRINT_BITS = 48
 # A task sends its filters off when they hold this many rows, however large its partition is.
 _FLUSH_ROWS = 4_000_000
 
+# A shard's filters are merged in memory, so a larger corpus gets more shards rather than larger ones.
+SHARD_ROWS = 2_000_000
+
 
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z, and no other letters, in lower case."""
@@ -33,9 +35,12 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
-def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
-    """The values of ``fingerprint`` that occur more than once. Any number of copies fills a few slots per task."""
-    shards = shuffle_partitions(rows.sparkSession)
+def partition_filters(rows: DataFrame, bits: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Each partition's ``filter`` of the values of ``fingerprint`` in each ``shard``, from a stored table.
+
+    A shard has about ``shard_rows`` distinct values at most. Any number of copies fills a few slots per task.
+    """
+    shards = part_count(rows, shard_rows)
 
     def filters_of(parts: list[np.ndarray]) -> pa.RecordBatch:
         fingerprints = np.concatenate(parts)
@@ -55,12 +60,17 @@ def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
         if held:
             yield filters_of(parts)
 
+    return rows.select("fingerprint").mapInArrow(build, "shard bigint, filter binary")
+
+
+def repeated_fingerprints(filters: DataFrame, bits: int) -> DataFrame:
+    """The values of ``fingerprint`` that the merged ``partition_filters`` count more than once."""
+
     def merge(shard: pa.Table) -> pa.Table:
         merged = QuotientFilter.merge(map(QuotientFilter.from_bytes, shard["filter"].to_pylist()), bits)
         fingerprints, counts = merged.items()
         return pa.table({"fingerprint": fingerprints[counts > 1]})
 
-    filters = rows.select("fingerprint").mapInArrow(build, "shard bigint, filter binary")
     return filters.groupBy("shard").applyInArrow(merge, "fingerprint bigint")
 
 
@@ -81,7 +91,7 @@ def find_copies(
     doc_id = F.col("key.doc_id")
     with working_tables(docs.sparkSession) as keep:
         prints = keep(rows.select("key", normalised).select("key", digest, fingerprint))
-        repeated = materialize(repeated_fingerprints(prints, bits))
+        repeated = materialize(repeated_fingerprints(partition_filters(prints, bits), bits))
         suspects = keep(prints.join(repeated, "fingerprint", "left_semi").select("key"))
 
         texts = materialize(join_by_key(rows, suspects, "left_semi").select("key", normalised))

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from punctual.llm.arrays import ranges
 from punctual.llm.batches import SLICE_BYTES, map_rows
-from punctual.llm.corpus import range_number, range_starts
+from punctual.llm.corpus import part_count, range_number, range_starts
 from punctual.llm.seekable import NULL_ID, Frame, ShardReader, ShardWriter
 from punctual.llm.tokenizing import Encoder
-from punctual.session import shuffle_partitions
 from punctual.sources import files
 
+# Writers and readers hold a file's seek table, so a larger corpus gets more files rather than larger ones.
+SHARD_DOCUMENTS = 500_000
+
 _MANIFEST = "manifest"
 _SHARD_COLUMNS = "shard bigint, file string, first_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
@@ -58,15 +60,17 @@ def write_token_shards(
     id_bytes: int = 4,
     shards: int | None = None,
     level: int = 3,
+    shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
     """Write the ids of every row's whole text, followed by ``end_id``, to a new folder. Returns the manifest.
 
-    There are at most ``shards`` files, by default one per shuffle partition. Only compressed frames are
-    shuffled. A null or empty text is just the end id. Rows that share an id are all written, in a fixed
-    order. Rows without an id come first; the least bigint stands for null in the files.
+    There are at most ``shards`` files: by default one per shuffle partition, or more where a file would
+    hold over ``shard_documents``. Only compressed frames are shuffled. A null or empty text is just the
+    end id. Rows that share an id are all written to one file, in a fixed order. Rows without an id come
+    first; the least bigint stands for null in the files.
     """
-    spark = docs.sparkSession
-    uri, starts = files.as_uri(spark, folder), range_starts(docs, shards or shuffle_partitions(spark)) or [NULL_ID]
+    spark, shards = docs.sparkSession, shards or part_count(docs, shard_documents)
+    uri, starts = files.as_uri(spark, folder), range_starts(docs, shards) or [NULL_ID]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:

@@ -1,3 +1,10 @@
 """Transit punctuality analytics on Spark: schedule feeds, stop visits and weather in, delay maps out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Array kernels travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

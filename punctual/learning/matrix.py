@@ -83,7 +83,7 @@ def profile_features(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
 class TrainingSet:
     """Labelled rows with the few figures about them that fitting and balancing need.
 
-    ``means`` stand in for null features, in training and later in scoring. The rows are read several
+    ``means`` stand in for null features wherever a method cannot do with nulls. The rows are read several
     times, so they should be stored ones.
     """
 
@@ -111,6 +111,11 @@ class TrainingSet:
         """Whether there are delayed and on-time rows."""
         return all(self.class_sizes.values())
 
+    @property
+    def feature_means(self) -> dict[str, float]:
+        """The means of just the features, in their order."""
+        return {name: self.means[name] for name in self.features}
+
     def filled(self, name: str) -> str:
         """SQL for a feature as a double, with its mean in place of null."""
         return f"coalesce(double(`{name}`), {self.means[name]!r}D)"

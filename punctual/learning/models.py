@@ -1,242 +1,135 @@
-"""Fitting, saving and applying delay classifiers."""
+"""Fitting, saving and applying the boosted delay model."""
 
 from __future__ import annotations
 
 import json
 import logging
-import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.functions.numbers import SEED
-from punctual.learning.matrix import KEY, LABEL, TrainingSet
-from punctual.operators.encoding import list_categories
+from punctual.learning.bins import MAX_BINS, MAX_INDICATORS, Bins, indicator_splits, split_inputs, threshold_splits
+from punctual.learning.blocks import as_blocks
+from punctual.learning.boosting import Boosting, Fit, boost, with_visits
+from punctual.learning.matrix import TrainingSet
+from punctual.learning.trees import LEAF, Trees, logistic
+from punctual.operators.encoding import first_categories
 from punctual.sources import files
+from punctual.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
 
 PROBABILITY = "delay_probability"
-FITS_AT_ONCE = 12
-
-_CATEGORIES = "categories.json"
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-_FILLED = "_filled_"
-_VECTOR = "_vector"
-_WEIGHT = "_weight"
-_PROBABILITIES = "_probabilities"
+TREES = "trees.parquet"
 
-# Fitting takes hundreds of short Spark jobs, so a task should be neither trivial nor too large to cache.
-_MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 1_000_000
+_INPUTS = "inputs.json"
+_SCORED_ROWS = 8192
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings for log-loss gradient-boosted trees. ``min_child_weight`` is the least rows in a leaf."""
-
-    trees: int
-    max_depth: int
-    learning_rate: float
-    min_child_weight: int = 1
-    subsample: float = 1.0
-
-    def classifier(self) -> GBTClassifier:
-        """The Spark ML estimator with these settings."""
-        classifier = GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_child_weight,
-            subsamplingRate=self.subsample,
-            seed=SEED,
-            # Every task carries the trees since the last checkpoint, and unpacking them can outweigh its work.
-            checkpointInterval=4,
-        )
-        return _on_own_columns(classifier)
-
-    def as_published(self) -> dict[str, float]:
-        """The settings under the names that the importance document uses."""
-        return {
-            "learning_rate": self.learning_rate,
-            "max_depth": self.max_depth,
-            "min_child_weight": self.min_child_weight,
-            "n_estimators": self.trees,
-            "subsample": self.subsample,
-        }
-
-
-# The best known setting, and a small one for jobs that need a good model rather than the best.
-BEST_BOOSTING = Boosting(trees=200, max_depth=7, learning_rate=0.3)
-QUICK_BOOSTING = Boosting(trees=10, max_depth=5, learning_rate=0.3, min_child_weight=10)
-
-
-def logistic_regression() -> LogisticRegression:
-    """Logistic regression with an intercept and balanced class weights."""
-    return _on_own_columns(LogisticRegression(maxIter=1000, regParam=1e-4, weightCol=_WEIGHT))
-
-
-def random_forest() -> RandomForestClassifier:
-    """A forest of 100 trees with balanced class weights."""
-    return _on_own_columns(RandomForestClassifier(numTrees=100, maxDepth=6, seed=SEED, weightCol=_WEIGHT))
-
-
-def _on_own_columns(classifier: Estimator) -> Estimator:
-    """Point a classifier at the label, and at working columns that cannot clash with a caller's."""
-    return (
-        classifier.setLabelCol(LABEL)
-        .setFeaturesCol(_VECTOR)
-        .setProbabilityCol(_PROBABILITIES)
-        .setRawPredictionCol("_margins")
-        .setPredictionCol("_prediction")
-    )
-
-
-def _preparation(training: TrainingSet, categories: Mapping[str, Sequence]) -> list[Transformer]:
-    """The stages that turn named columns into a vector: features with means for nulls, then sparse indicators."""
-    fills = [f"{training.filled(name)} AS `{_FILLED}{name}`" for name in training.features]
-    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__")]
-    inputs = [_FILLED + name for name in training.features]
-    for name, values in categories.items():
-        if len(values) > 1:
-            inputs.append(f"_indicators_{name}")
-            stages += _one_hot(training.rows.sparkSession, name, values, inputs[-1])
-    return [*stages, VectorAssembler(inputCols=inputs, outputCol=_VECTOR)]
-
-
-def _one_hot(spark: SparkSession, name: str, values: Sequence, output: str) -> list[Transformer]:
-    """The encoder drops its last code, which the first value shares with nulls and unseen values."""
-    index, code, last = f"_index_{name}", f"_code_{name}", len(values) - 1
-    labels = [str(value) for value in (*values[1:], values[0])]
-    return [
-        StringIndexerModel.from_labels(labels, inputCol=name, outputCol=index, handleInvalid="keep"),
-        SQLTransformer(statement=f"SELECT *, least(`{index}`, {last}) AS `{code}` FROM __THIS__"),
-        OneHotEncoder(inputCol=code, outputCol=output).fit(spark.range(last, last + 1).toDF(code)),
-    ]
-
-
-def delay_probability() -> Column:
-    """The probability of a delay in the output of a fitted classifier."""
-    return vector_to_array(F.col(_PROBABILITIES))[1].alias(PROBABILITY)
-
-
-def require_model(spark: SparkSession, path: str) -> str:
-    """The path, if a finished model is there."""
-    if not files.exists(spark, files.join_path(path, files.SUCCESS_MARKER)):
-        raise files.MissingInputError(f"The model is missing or unfinished: expected {path}")
-    return path
+def require_model(spark: SparkSession, address: str) -> str:
+    """The folder of the model that is live at an address."""
+    if folder := current_version(spark, address):
+        return folder
+    raise files.MissingInputError(f"The model is missing or unfinished: expected {address}")
 
 
 @dataclass(frozen=True)
 class DelayModel:
-    """A fitted classifier with its ordered features, fill values and categories: a plain Spark ML model."""
-
-    stages: PipelineModel
-    categories: Mapping[str, Sequence] = field(default_factory=dict)
+    """Boosted trees with the names of their inputs.
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> DelayModel:
-        """Read a saved model."""
-        require_model(spark, path)
-        categories = files.join_path(path, _CATEGORIES)
-        listed = json.loads(files.read_text(spark, categories)) if files.exists(spark, categories) else {}
-        return cls(PipelineModel.load(path), listed)
+    ``categories`` maps each column that is seen as indicators to its first value, which has none. A model
+    that was loaded knows its ``folder``, so its documents are its own even if it is replaced meanwhile.
+    """
 
-    def save(self, spark: SparkSession, path: str, documents: Mapping[str, object] | None = None) -> None:
-        """Replace the model at ``path``, and mark it finished once all of it is there.
+    trees: Trees
+    features: list[str]
+    categories: Mapping[str, str | None] = field(default_factory=dict)
+    folder: str | None = None
 
-        ``documents`` that describe it are stored as JSON in its folder, so they can never outlive it.
+    @classmethod
+    def fit(
+        cls,
+        training: TrainingSet,
+        boosting: Boosting,
+        categories: Sequence[str] = (),
+        max_bins: int = MAX_BINS,
+        max_indicators: int = MAX_INDICATORS,
+    ) -> DelayModel:
+        """Fit on stored rows, learning at each split where nulls go. No rows give a model that favours neither class.
+
+        The trees choose among ``max_bins`` quantiles of each feature, and among the indicators of the
+        ``max_indicators`` most frequent values of each column in ``categories``.
         """
-        self.stages.write().overwrite().save(path)
-        for name, content in {_CATEGORIES: self.categories, **(documents or {})}.items():
-            files.write_text(spark, files.join_path(path, name), json.dumps(content, indent=2, default=str) + "\n")
-        files.mark_finished(spark, path)
+        if not training.size:
+            log.warning("There are no labelled rows to train on; the model will favour neither class.")
+        firsts = first_categories(training.rows, categories)
+        splits = threshold_splits(training.rows, training.feature_means, max_bins)
+        for column, first in firsts.items():
+            splits += indicator_splits(training.rows, column, first, max_indicators)
+        with as_blocks(training, Bins(splits), categories) as blocks:
+            return cls(with_visits(blocks, boost(blocks, [Fit(boosting)])[0]), list(training.features), firsts)
 
-    @property
-    def features(self) -> list[str]:
-        """The names of the numeric features in the order of training."""
-        inputs = self.stages.stages[-2].getInputCols()
-        return [name.removeprefix(_FILLED) for name in inputs if name.startswith(_FILLED)]
+    @classmethod
+    def load(cls, spark: SparkSession, address: str) -> DelayModel:
+        """Read the model that is live at an address, or the one in a folder of its versions."""
+        return cls.read(spark, require_model(spark, address))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> DelayModel:
+        """Read the model in a folder, live or not."""
+        nodes = pq.ParquetFile(pa.BufferReader(files.read_bytes(spark, files.join_path(folder, TREES)))).read()
+        inputs = json.loads(files.read_text(spark, files.join_path(folder, _INPUTS)))
+        return cls(Trees.from_table(nodes), **inputs, folder=folder)
+
+    def save(
+        self,
+        spark: SparkSession,
+        address: str,
+        documents: Mapping[str, object] | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Make this the live model at an address, in one step with the JSON ``documents`` and ``tables`` it needs."""
+        nodes = pa.BufferOutputStream()
+        pq.write_table(self.trees.to_table(), nodes)
+        inputs = {"features": self.features, "categories": self.categories}
+        with new_version(spark, address) as folder:
+            files.write_bytes(spark, files.join_path(folder, TREES), nodes.getvalue().to_pybytes())
+            for name, content in {_INPUTS: inputs, **(documents or {})}.items():
+                files.write_text(spark, files.join_path(folder, name), json.dumps(content, indent=2, default=str) + "\n")
+            for name, rows in (tables or {}).items():
+                rows.write.parquet(files.join_path(folder, name))
+
+    def path(self, name: str) -> str:
+        """Where a loaded model keeps one of its documents or tables."""
+        return files.join_path(self.folder, name)
 
     @property
     def importances(self) -> dict[str, float]:
-        """Each feature's and indicator's share of the split gain, for tree models."""
-        indicators = [f"{name}_{value}" for name, values in self.categories.items() for value in values[1:]]
-        return dict(zip(self.features + indicators, self.stages.stages[-1].featureImportances.toArray().tolist()))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``delay_probability``. Features are found by name, and all of them must be there."""
-        missing = [name for name in (*self.features, *self.categories) if name not in rows.columns]
+        """The share of the split gain of each feature, and of each indicator that is used."""
+        nodes, gains = np.concatenate(self.trees.levels), Counter(dict.fromkeys(self.features, 0.0))
+        for number, gain in nodes[nodes["split"] != LEAF][["split", "gain"]].tolist():
+            split = self.trees.bins.splits[number]
+            gains[split.feature if split.category is None else f"{split.feature}_{split.category}"] += gain
+        total = gains.total() or 1
+        return {name: gain / total for name, gain in gains.items()}
+
+    def score(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
+        """Add the probability of a delay. Features are found by name, and all of them must be there."""
+        missing = [column for column in (*self.features, *self.categories) if column not in rows.columns]
         if missing:
             raise ValueError(f"Cannot score rows that lack the model's features: {', '.join(missing)}")
-        return self.stages.transform(rows).select(*rows.columns, delay_probability())
-
+        trees, names = self.trees, [*self.features, *self.categories]
 
-class Trainer:
-    """Fits any number of classifiers on one training set.
+        @F.arrow_udf("double")
+        def probability(*columns: pa.Array) -> pa.Array:
+            codes = trees.bins.encode(pa.record_batch(list(columns), names=names))
+            parts = np.split(codes, range(_SCORED_ROWS, codes.shape[1], _SCORED_ROWS), axis=1)
+            return pa.array(logistic(np.concatenate([trees.margins(part) for part in parts])))
 
-    The feature vectors are computed once and checkpointed, in an order that depends only on the rows'
-    keys. So a fit is repeatable, and a lost executor only has to read its vectors again.
-
-    ``categories`` names columns to encode, by the values in the training rows alone. Rows of one class give
-    a model that always predicts it, and no rows one that favours neither class. Where several
-    ``fits_at_once`` will share the cores, each gets fewer and larger tasks.
-    """
-
-    def __init__(self, training: TrainingSet, categories: Sequence[str] = (), fits_at_once: int = 1) -> None:
-        self.size = training.size
-        self._categories = {name: list_categories(training.rows, name) for name in categories}
-        if not training.size:
-            log.warning("There are no labelled rows to train on; the model will favour neither class.")
-            training = _undecided(training)
-        self._stages = _preparation(training, self._categories)
-        cores = training.rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
-        tasks = max(min(cores, training.size // _MIN_TASK_ROWS), math.ceil(training.size / _MAX_TASK_ROWS))
-        identity = [name for name in (KEY, "sample_no") if name in training.rows.columns]
-        fold = [name for name in training.rows.columns if name == "fold"]
-        dealt = training.rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-        prepared = PipelineModel(self._stages).transform(dealt)
-        weight = training.balanced_weight().alias(_WEIGHT)
-        self.vectors = files.checkpoint(prepared.select(_VECTOR, LABEL, weight, *fold))
-
-    def fit(self, classifier: Estimator) -> DelayModel:
-        """Fit on all rows."""
-        # A forest must be told that there are two classes. A regression that is told so gets one-class rows wrong.
-        told = isinstance(classifier, RandomForestClassifier)
-        fitted = classifier.fit(self.vectors.withMetadata(LABEL, _TWO_CLASSES) if told else self.vectors)
-        if getattr(fitted, "hasSummary", False):
-            # A training summary holds the session, which would travel with the model to every scoring task.
-            fitted._java_obj.setSummary(self.vectors.sparkSession._jvm.scala.Option.empty())
-        return DelayModel(PipelineModel([*self._stages, fitted]), self._categories)
-
-
-def _undecided(training: TrainingSet) -> TrainingSet:
-    """Two rows that differ in nothing but their label, since Spark ML cannot fit on none."""
-    blanks = [F.lit(None).cast(one.dataType).alias(one.name) for one in training.rows.schema if one.name != LABEL]
-    rows = training.rows.sparkSession.range(2).select(F.col("id").cast("int").alias(LABEL), *blanks)
-    return TrainingSet(rows, training.features, {0: 1, 1: 1}, training.means)
-
-
-def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = FITS_AT_ONCE
-) -> Sequence[Result]:
-    """Run independent fits at the same time, so that one's Spark jobs fill the pauses of another's."""
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+        return rows.withColumn(name, probability(*split_inputs(self.features, list(self.categories))))

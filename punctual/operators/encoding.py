@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from punctual.operators.ordered import max_before, scan_in_pieces, sum_before
 
-MAX_LISTED_CATEGORIES = 100_000
-
 
 def learn_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The vocabulary of text or integer columns: ``column``, ``value`` (as text), ``position`` and ``name``.
@@ -58,30 +55,28 @@ def with_indicators(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[st
     return rows.withColumns({"width": width, "positions": found["position"], "names": found["name"]}).drop(*hits)
 
 
-def list_categories(rows: DataFrame, column: str, limit: int = MAX_LISTED_CATEGORIES) -> list:
-    """A column's distinct non-null values in ascending order, for a model or a plan that has to hold them all."""
-    values = rows.select(column).dropna().distinct().limit(limit + 1).toArrow()[column].to_pylist()
-    if len(values) > limit:
-        raise ValueError(f"Column '{column}' has more than {limit} categories.")
-    return sorted(values)
+def first_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
+    """Each column's first value as text: the one that ``learn_indicators`` gives no indicator."""
+    return rows.agg(*[F.min(name).cast("string").alias(name) for name in columns]).first().asDict() if columns else {}
 
 
-def with_listed_indicators(rows: DataFrame, categories: Mapping[str, Sequence]) -> DataFrame:
-    """``with_indicators`` under lists of categories, plus ``unseen``: the columns whose value is in no list."""
-    later = [(column, str(value)) for column, values in categories.items() for value in values[1:]]
-    entries = [
-        {"column": column, "value": value, "position": position, "name": f"{column}_{value}"}
-        for position, (column, value) in enumerate(later)
-    ]
-    schema = pa.schema({"column": pa.string(), "value": pa.string(), "position": pa.int32(), "name": pa.string()})
-    vocabulary = rows.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema))
+def with_saved_indicators(rows: DataFrame, vocabulary: DataFrame, firsts: Mapping[str, str | None]) -> DataFrame:
+    """``with_indicators`` for new rows, plus ``unseen``: the columns whose value the vocabulary never met."""
 
-    def if_unseen(column: str, values: Sequence) -> Column:
+    def if_unseen(column: str, first: str | None) -> Column:
         indicated = F.exists("names", lambda name: name.startswith(f"{column}_"))
-        return F.when(F.isnotnull(column) & ~F.col(column).isin(list(values[:1])) & ~indicated, column)
+        return F.when(F.isnotnull(column) & ~F.col(column).cast("string").eqNullSafe(first) & ~indicated, column)
+
+    unseen = F.array_compact(F.array(*(if_unseen(column, first) for column, first in firsts.items())))
+    return with_indicators(rows, vocabulary, list(firsts)).withColumn("unseen", unseen)
 
-    unseen = F.array_compact(F.array(*(if_unseen(column, values) for column, values in categories.items())))
-    return with_indicators(rows, vocabulary, list(categories)).withColumn("unseen", unseen)
+
+def list_categories(rows: DataFrame, column: str, limit: int) -> list:
+    """A column's distinct non-null values in ascending order, for a plan that has to hold them all."""
+    values = rows.select(column).dropna().distinct().limit(limit + 1).toArrow()[column].to_pylist()
+    if len(values) > limit:
+        raise ValueError(f"Column '{column}' has more than {limit} categories; raise the limit or use sparse ones.")
+    return sorted(values)
 
 
 def dense_flags(value: Column, categories: Sequence) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.display import or_unknown
+from punctual.learning.boosting import QUICK_BOOSTING, Boosting
 from punctual.learning.matrix import FEED_FEATURES, FORECAST_FEATURES, TrainingSet, to_matrix
-from punctual.learning.models import PROBABILITY, QUICK_BOOSTING, Boosting, DelayModel
+from punctual.learning.models import PROBABILITY, DelayModel
 from punctual.operators import maps
 from punctual.operators.features import CONDITION_FLAGS, with_condition_flags
 from punctual.operators.history import with_delay_history

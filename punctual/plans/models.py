@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.display import feature_label
+from punctual.learning.baselines import Baseline, BaselineTrainer, logistic_regression, random_forest
+from punctual.learning.boosting import BEST_BOOSTING, QUICK_BOOSTING, Boosting
 from punctual.learning.evaluation import (
     CONFUSION,
     class_report,
@@ -29,28 +31,18 @@ from punctual.learning.matrix import (
     feature_columns,
     to_matrix,
 )
-from punctual.learning.models import (
-    BEST_BOOSTING,
-    FITS_AT_ONCE,
-    PROBABILITY,
-    QUICK_BOOSTING,
-    Boosting,
-    DelayModel,
-    Trainer,
-    logistic_regression,
-    random_forest,
-    require_model,
-    side_by_side,
-)
+from punctual.learning.models import PROBABILITY, TREES, DelayModel, require_model
 from punctual.learning.oversampling import balance
 from punctual.learning.split import hold_out
-from punctual.learning.tuning import FULL_GRID, cross_validate
-from punctual.operators.encoding import with_listed_indicators
+from punctual.learning.tuning import FULL_GRID, search
+from punctual.operators.encoding import learn_indicators, with_saved_indicators
 from punctual.operators.network import with_route
-from punctual.plans.datasets import CATEGORIES, top_stop_matrix
+from punctual.plans.datasets import CATEGORIES, MAX_DENSE_CONDITIONS, top_stop_matrix
 from punctual.plans.features import basic_features, full_features
+from punctual.session import side_by_side
 from punctual.sources import files
 from punctual.sources.importance import importance_document, read_importance
+from punctual.sources.staging import replace_text
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 
@@ -58,6 +50,7 @@ MODEL = "model"
 CATEGORICAL_MODEL = "categorical_model"
 IMPORTANCE = "feature_importance.json"
 TRAINING = "training.json"
+INDICATORS = "indicators"
 SEARCH = "search"
 PUBLISHED = "predictions"
 
@@ -70,10 +63,14 @@ _SETTING_SCHEMA = "trees int, max_depth int, learning_rate double, min_child_wei
 
 
 def fit_and_save(training: TrainingSet, boosting: Boosting, model_dir: str, categories: Sequence[str] = ()) -> str:
-    """Fit boosted trees on all the rows, save them with their importance document, and return ``model_dir``."""
-    model = Trainer(training, categories).fit(boosting.classifier())
+    """Fit boosted trees on all the rows, save them with their importance document, and return ``model_dir``.
+
+    The vocabulary of any ``categories`` is saved with them as a table, so it may be of any size.
+    """
+    model = DelayModel.fit(training, boosting, categories)
     document = importance_document(model.importances, None, boosting.as_published())
-    model.save(training.rows.sparkSession, model_dir, {IMPORTANCE: document})
+    tables = {INDICATORS: learn_indicators(training.rows, categories)} if categories else {}
+    model.save(training.rows.sparkSession, model_dir, {IMPORTANCE: document}, tables)
     return model_dir
 
 
@@ -83,63 +80,73 @@ def chosen_model(workspace: Workspace, model_dir: str | None, features: Sequence
         return require_model(workspace.spark, model_dir)
     if not workspace.is_finished(MODEL):
         return None
-    own = workspace.path(MODEL)
-    return own if DelayModel.load(workspace.spark, own).features == list(features) else None
+    own = DelayModel.load(workspace.spark, workspace.path(MODEL))
+    return own.folder if own.features == list(features) else None
+
+
+def _stand_in_name(features: Sequence[str]) -> str:
+    return f"stand_in_model_{len(features)}_features"
 
 
 def stand_in_model(workspace: Workspace, table: DataFrame, features: Sequence[str], boosting: Boosting) -> str:
     """Train on a stored feature table for a job that was given no model. The workspace's own is left alone."""
     training = TrainingSet.of(to_matrix(table, features), features)
-    return fit_and_save(training, boosting, workspace.path(f"stand_in_model_{len(features)}_features"))
+    return fit_and_save(training, boosting, workspace.path(_stand_in_name(features)))
+
+
+def report_results(workspace: Workspace, name: str, result: Mapping[str, float]) -> None:
+    """Report a model's held-out confusion counts and AUC, with the scores of each class."""
+    counts = workspace.spark.range(1).select(*[F.lit(result[key]).cast("bigint").alias(key) for key in CONFUSION])
+    workspace.report(name, {**result, "classes": [row.asDict() for row in class_report(counts).collect()]})
 
 
-def release(
+def _release(
     workspace: Workspace,
-    trainer: Trainer,
+    name: str,
+    model: DelayModel,
     boosting: Boosting,
     held_out: DataFrame,
-    facts: Mapping[str, object] | None = None,
+    facts: Mapping[str, object],
 ) -> dict[str, float]:
-    """Fit boosted trees, judge them on held-out rows, and make them the workspace's model.
-
-    The model's folder also holds its importance document and the ``facts`` of its training. Returns the
-    held-out confusion counts and ``auc``.
-    """
-    spark = workspace.spark
-    model = trainer.fit(boosting.classifier())
+    """Judge a model on held-out rows, and save it with its importance document and the ``facts`` of its training."""
     result = _evaluate(model, held_out)
-    documents = {
-        IMPORTANCE: importance_document(model.importances, result["auc"], boosting.as_published()),
-        TRAINING: {"fitted_rows": trainer.size, **(facts or {})},
-    }
-    model.save(spark, workspace.path(MODEL), documents)
-    counts = spark.range(1).select(*[F.lit(result[name]).cast("bigint").alias(name) for name in CONFUSION])
-    workspace.report(MODEL, {**result, "classes": [row.asDict() for row in class_report(counts).collect()]})
+    document = importance_document(model.importances, result["auc"], boosting.as_published())
+    model.save(workspace.spark, workspace.path(name), {IMPORTANCE: document, TRAINING: facts})
+    report_results(workspace, name, result)
     return result
 
 
-def training_facts(spark: SparkSession, model_dir: str) -> dict[str, object]:
-    """What ``release`` recorded about a model's training."""
-    return json.loads(files.read_text(spark, files.join_path(model_dir, TRAINING)))
-
-
-def tune(
+def train(
     workspace: Workspace,
     table: DataFrame,
     features: Sequence[str],
-    grid: Sequence[Boosting],
-    fits_at_once: int = FITS_AT_ONCE,
-) -> DataFrame:
-    """Search a grid on the balanced training rows of a feature table, and ``release`` the best setting.
+    boosting: Boosting,
+    facts: Mapping[str, object] | None = None,
+    name: str = MODEL,
+) -> str:
+    """Fit one setting on four fifths of a feature table, judge it on the rest, and return where it is saved."""
+    training, held_out = hold_out(table, features)
+    facts = {"fitted_rows": training.size, **(facts or {})}
+    _release(workspace, name, DelayModel.fit(training, boosting), boosting, held_out, facts)
+    return workspace.path(name)
+
+
+def training_facts(spark: SparkSession, model_dir: str) -> dict[str, object]:
+    """What ``train`` or ``tune`` recorded about a model's training."""
+    return json.loads(files.read_text(spark, files.join_path(require_model(spark, model_dir), TRAINING)))
+
+
+def tune(workspace: Workspace, table: DataFrame, features: Sequence[str], grid: Sequence[Boosting]) -> DataFrame:
+    """Search a grid on the balanced training rows of a feature table, and make the winner the workspace's model.
 
     Returns one row per setting with its ``cv_auc``; the best one also has its held-out results. A search that
     was interrupted goes on from the scores that it left in the workspace.
     """
     training, held_out = hold_out(table, features)
-    trainer = Trainer(balance(training), fits_at_once=fits_at_once)
-    cv_auc = cross_validate(trainer, grid, workspace.path(SEARCH), fits_at_once)
-    best = max(cv_auc, key=cv_auc.get)
-    result = release(workspace, trainer, best, held_out, {"settings_tried": len(cv_auc)})
+    balanced = balance(training)
+    cv_auc, best, model = search(balanced, grid, workspace.path(SEARCH))
+    facts = {"fitted_rows": balanced.size, "settings_tried": len(cv_auc)}
+    result = _release(workspace, MODEL, model, best, held_out, facts)
     rows = [
         dict(dataclasses.asdict(setting), cv_auc=auc, is_best=setting == best, **(result if setting == best else {}))
         for setting, auc in cv_auc.items()
@@ -150,16 +157,21 @@ def tune(
 
 def republish_importance(workspace: Workspace, model_dir: str) -> None:
     """Copy a model's importance document, if it has one, to the folder that the map is served from."""
-    spark, source = workspace.spark, files.join_path(model_dir, IMPORTANCE)
+    spark = workspace.spark
+    source = files.join_path(require_model(spark, model_dir), IMPORTANCE)
     if files.exists(spark, source):
-        files.write_text(spark, workspace.path(PUBLISHED, IMPORTANCE), files.read_text(spark, source))
+        replace_text(spark, workspace.path(PUBLISHED, IMPORTANCE), files.read_text(spark, source))
 
 
-def _evaluate(model: DelayModel, held_out: DataFrame) -> dict[str, float]:
-    scored = model.score(held_out)
+def judge(scored: DataFrame) -> dict[str, float]:
+    """The confusion counts and the ``auc`` of scored, labelled rows."""
     return {**confusion_counts(scored, F.col(PROBABILITY)).first().asDict(), "auc": model_auc(scored)}
 
 
+def _evaluate(model: DelayModel | Baseline, held_out: DataFrame) -> dict[str, float]:
+    return judge(files.materialize(model.score(held_out).select(LABEL, PROBABILITY)))
+
+
 def _comparison(spark: SparkSession, key: str, results: Mapping[str, Mapping[str, float]]) -> DataFrame:
     rows = [{key: name, **result} for name, result in results.items()]
     return spark.createDataFrame(rows, f"{key} string, {_COUNTS_SCHEMA}, auc double").withColumns(confusion_rates())
@@ -170,17 +182,29 @@ def _held_out_scores(model: DelayModel, held_out: DataFrame) -> DataFrame:
 
 
 def train_delay_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    grid: Sequence[Boosting] = FULL_GRID,
-    fits_at_once: int = FITS_AT_ONCE,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Sequence[Boosting] = FULL_GRID
 ) -> DataFrame:
     """Tune boosted trees on the full features, then refit, evaluate and save the best setting.
 
     Run again with the same ``out_dir``, an interrupted search fits only what it had not finished.
     """
-    return tune(Workspace(spark, out_dir), full_features(Tables(spark, data_dir)), FULL_FEATURES, grid, fits_at_once)
+    return tune(Workspace(spark, out_dir), full_features(Tables(spark, data_dir)), FULL_FEATURES, grid)
+
+
+def train_null_aware_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = BEST_BOOSTING
+) -> DataFrame:
+    """Fit and save boosted trees on all labelled visits with their nulls unfilled, and return the stored trees.
+
+    There is one row per node, and the children of ``node_no`` n are 2n and 2n + 1. A visit goes left if its
+    ``feature`` is below the ``threshold``, or is null and ``null_left``. ``gradient`` and ``weight`` sum
+    p - delayed and p * (1 - p) over a node's ``visits``, where p is what the earlier trees give.
+    """
+    matrix = files.materialize(to_matrix(full_features(Tables(spark, data_dir)), FULL_FEATURES))
+    address = fit_and_save(TrainingSet.of(matrix, FULL_FEATURES), boosting, Workspace(spark, out_dir).path(MODEL))
+    return spark.read.parquet(files.join_path(require_model(spark, address), TREES)).select(
+        "tree_no", "node_no", "feature", "threshold", "null_left", "gain", "leaf_value", "visits", "gradient", "weight"
+    )
 
 
 def boosted_delay_scores(
@@ -188,7 +212,7 @@ def boosted_delay_scores(
 ) -> DataFrame:
     """Retrain and save boosted trees with the best known setting, and score the held-out visits."""
     training, held_out = hold_out(full_features(Tables(spark, data_dir)), FULL_FEATURES)
-    model = Trainer(balance(training)).fit(boosting.classifier())
+    model = DelayModel.fit(balance(training), boosting)
     document = importance_document(model.importances, model_auc(model.score(held_out)), boosting.as_published())
     model.save(spark, Workspace(spark, out_dir).path(MODEL), {IMPORTANCE: document})
     return _held_out_scores(model, held_out)
@@ -196,7 +220,7 @@ def boosted_delay_scores(
 
 def _weighted_scores(data: Tables, classifier: Estimator) -> DataFrame:
     training, held_out = hold_out(full_features(data), FULL_FEATURES)
-    return _held_out_scores(Trainer(training).fit(classifier), held_out)
+    return _held_out_scores(BaselineTrainer(training).fit(classifier), held_out)
 
 
 def logistic_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +238,7 @@ def categorical_delay_scores(
 ) -> DataFrame:
     """Score the held-out visits with boosted trees that also see conditions, route name and direction.
 
-    The saved model holds its encoder, so it scores a feature table by itself.
+    The saved model holds its categories, so it scores a feature table by itself.
     """
     data, path = Tables(spark, data_dir), Workspace(spark, out_dir).path(CATEGORICAL_MODEL)
     training, held_out = hold_out(with_route(full_features(data), data.routes), FULL_FEATURES, carry=CATEGORIES)
@@ -223,8 +247,9 @@ def categorical_delay_scores(
 
 def score_with_categories(features: DataFrame, model_dir: str) -> DataFrame:
     """Add a saved model's score, the indicators that it sees, and the columns whose value it never saw."""
-    model = DelayModel.load(features.sparkSession, model_dir)
-    return with_listed_indicators(model.score(features), model.categories)
+    spark = features.sparkSession
+    model = DelayModel.load(spark, model_dir)
+    return with_saved_indicators(model.score(features), spark.read.parquet(model.path(INDICATORS)), model.categories)
 
 
 def score_with_saved_categories(
@@ -268,13 +293,21 @@ def score_with_saved_model(
 
 
 def publish_feature_importance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    boosting: Boosting = QUICK_BOOSTING,
 ) -> DataFrame:
-    """Train a model and publish its importance document. Returns the ranking as the map page reads it."""
+    """Publish a saved full model's importance document, and return the ranking as the map page reads it.
+
+    The model is the one in ``model_dir``, or else the workspace's. Without either, a small one is trained.
+    """
     workspace = Workspace(spark, out_dir)
-    training, held_out = hold_out(full_features(Tables(spark, data_dir)), FULL_FEATURES)
-    release(workspace, Trainer(training), boosting, held_out)
-    republish_importance(workspace, workspace.path(MODEL))
+    if not (location := chosen_model(workspace, model_dir, FULL_FEATURES)):
+        features = full_features(Tables(spark, data_dir))
+        location = train(workspace, features, FULL_FEATURES, boosting, name=_stand_in_name(FULL_FEATURES))
+    republish_importance(workspace, location)
     return read_importance(spark, workspace.path(PUBLISHED, IMPORTANCE)).select(
         "feature",
         feature_label(F.col("feature")).alias("label"),
@@ -286,23 +319,26 @@ def publish_feature_importance(
     )
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, boosting: Boosting = QUICK_BOOSTING, max_conditions: int = MAX_DENSE_CONDITIONS
+) -> DataFrame:
     """Logistic regression, a random forest and boosted trees on one half of the busiest stops' visits."""
-    matrix = files.materialize(top_stop_matrix(spark, data_dir))
+    matrix = files.materialize(top_stop_matrix(spark, data_dir, max_conditions=max_conditions))
     arrays = ("condition_flags", "stop_flags")
     widths = matrix.select(*map(F.size, arrays)).first() or (0, 0)
     flags = [f"{name}[{index}] AS {name}_{index}" for name, width in zip(arrays, widths) for index in range(width)]
     table = matrix.selectExpr("*", *flags)
 
     training, held_out = hold_out(table, feature_columns(table), test_one_in=2)
-    trainer = Trainer(balance(training))
-    classifiers = {
-        "logistic_regression": logistic_regression(),
-        "random_forest": random_forest(),
-        "boosted_trees": boosting.classifier(),
+    balanced = balance(training)
+    trainer = BaselineTrainer(balanced)
+    fits = {
+        "logistic_regression": lambda: trainer.fit(logistic_regression()),
+        "random_forest": lambda: trainer.fit(random_forest()),
+        "boosted_trees": lambda: DelayModel.fit(balanced, boosting),
     }
-    results = side_by_side(spark, lambda classifier: _evaluate(trainer.fit(classifier), held_out), classifiers.values())
-    comparison = _comparison(spark, "model", dict(zip(classifiers, results)))
+    results = side_by_side(spark, lambda fit: _evaluate(fit(), held_out), fits.values())
+    comparison = _comparison(spark, "model", dict(zip(fits, results)))
     return comparison.select("model", *CONFUSION, "precision", "recall", "f1", "accuracy", "auc")
 
 
@@ -310,12 +346,10 @@ def spatial_feature_ablation(spark: SparkSession, data_dir: str, boosting: Boost
     """What the spatial features add to schedule and weather: two models on the same rows and settings."""
     training, held_out = hold_out(basic_features(Tables(spark, data_dir)), BASIC_FEATURES)
     balanced = balance(training)
-    rows = files.materialize(balanced.rows)
     feature_sets = {"baseline": SCHEDULE_WEATHER_FEATURES, "spatial": BASIC_FEATURES}
 
     def trial(features: Sequence[str]) -> dict[str, float]:
-        trainer = Trainer(dataclasses.replace(balanced, rows=rows, features=features))
-        return _evaluate(trainer.fit(boosting.classifier()), held_out)
+        return _evaluate(DelayModel.fit(dataclasses.replace(balanced, features=features), boosting), held_out)
 
     results = dict(zip(feature_sets, side_by_side(spark, trial, feature_sets.values())))
     comparison = _comparison(spark, "feature_set", results)
@@ -338,7 +372,7 @@ def backtest(table: DataFrame, features: Sequence[str], days: int, boosting: Boo
     past = TrainingSet.of(rows.where(~recent), features)
     if not past.has_both_classes:
         return rows.select(*shown, F.lit(None).cast("double").alias(PROBABILITY)).where(F.lit(False))
-    return Trainer(past).fit(boosting.classifier()).score(rows.where(recent)).select(*shown, PROBABILITY)
+    return DelayModel.fit(past, boosting).score(rows.where(recent)).select(*shown, PROBABILITY)
 
 
 def forward_backtest(

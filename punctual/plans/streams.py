@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.learning.boosting import QUICK_BOOSTING, Boosting
 from punctual.learning.matrix import BASIC_FEATURES, TrainingSet, to_matrix
-from punctual.learning.models import QUICK_BOOSTING, Boosting, DelayModel
+from punctual.learning.models import DelayModel
 from punctual.plans.features import basic_features
 from punctual.plans.models import chosen_model, fit_and_save
 from punctual.sources.files import materialize

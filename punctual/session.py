@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -12,7 +15,7 @@ SETTINGS = {
     # A terminal stop or a trunk route can hold a third of all visits; splitting it is worth a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Boosting checkpoints its running predictions every few trees; only the newest is needed.
+    # A checkpoint of training rows is of no use once its fit is done.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +26,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Leave ``master`` unset under ``spark-submit``."""
@@ -42,3 +48,10 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do a few independent things at the same time, so that one's Spark jobs fill the pauses of another's."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

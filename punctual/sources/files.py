@@ -6,10 +6,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import TYPE_CHECKING
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 if TYPE_CHECKING:
@@ -34,38 +35,50 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop file system, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """A path with its file system and from its root, so that it means the same in every process."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path that exists is a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).isDirectory()
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written to the end. A write that broke off leaves no marker."""
+    return exists(spark, join_path(folder, SUCCESS_MARKER))
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it is not there."""
+    system, location = locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def file_count(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return len(system.globStatus(location) or ())
 
 
@@ -75,24 +88,47 @@ def partition_path(spark: SparkSession, path: str, column: str, value: object) -
     return join_path(path, naming.getPartitionPathString(column, None if value is None else str(value)))
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(content))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 document."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+    return read_bytes(spark, path).decode("utf-8")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small UTF-8 document."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    """Create or overwrite a small UTF-8 document."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder, also between file systems, to a path that is not there yet."""
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)
+
+
+@contextmanager
+def new_entry(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Hand a block a path that is not there yet. If the block fails, what it made there is removed."""
+    path = join_path(folder, name)
+    if exists(spark, path):
+        raise FileExistsError(path)
     try:
-        stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()
+        yield path
+    except BaseException:
+        _remove_scratch(spark, [path])
+        raise
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
@@ -113,7 +149,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     temporary = tempfile.mkdtemp(prefix="punctual-")
-    system, location = _locate(spark, temporary)
+    system, location = locate(spark, temporary)
     system.deleteOnExit(location)
     context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
@@ -128,7 +164,7 @@ def _write_scratch(rows: DataFrame, scope: list[str]) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.deleteOnExit(location)
     scope.append(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -136,7 +172,7 @@ def _write_scratch(rows: DataFrame, scope: list[str]) -> DataFrame:
 
 def _remove_scratch(spark: SparkSession, made: list[str]) -> None:
     while made:
-        system, location = _locate(spark, made.pop())
+        system, location = locate(spark, made.pop())
         system.cancelDeleteOnExit(location)
         system.delete(location, True)
 
@@ -181,9 +217,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         _remove_scratch(spark, made)
 
 
+def _set_checkpoint_folder(spark: SparkSession) -> None:
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which keeps the partitions and their order as they are."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    _set_checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def mark_for_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Have the first job that computes an RDD also write it to the shared folder."""
+    _set_checkpoint_folder(spark)
+    rdd.checkpoint()
+
+
+def release_rdd(spark: SparkSession, rdd: RDD) -> None:
+    """Free the cache of an RDD that nothing depends on any more, and remove the checkpoint that it wrote."""
+    rdd.unpersist()
+    if written := rdd.getCheckpointFile():
+        _remove_scratch(spark, [written])

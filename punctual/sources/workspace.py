@@ -27,7 +27,7 @@ class Workspace:
 
     def is_finished(self, name: str) -> bool:
         """Whether a table was written to the end. A write that broke off leaves no marker."""
-        return files.exists(self.spark, self.path(name, files.SUCCESS_MARKER))
+        return files.is_finished(self.spark, self.path(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A finished table. A partitioned one that may be empty has no files, and so needs its ``schema``."""

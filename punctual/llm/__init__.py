@@ -4,10 +4,3 @@ They take a DataFrame with an integer ``doc_id`` and a string ``text``. Unless a
 a null text counts as empty, ids may be null or repeated, a table without rows gives a result without rows,
 and further columns never get in the way, whatever their names.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Kernels travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

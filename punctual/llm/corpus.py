@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from punctual.session import shuffle_partitions
 from punctual.sources import files
 
+# The code for a language that is not known.
+UNDETERMINED = "und"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The Bloom filter of ``join_by_key`` has this many words of 64 bits, and is of little use beyond this many keys.
@@ -33,6 +36,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(files.join_path(data_dir, "labels.parquet"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``embeddings``: vec_id, embedding and label."""
+    return spark.read.parquet(files.join_path(data_dir, "embeddings.parquet"))
+
+
 def read_tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> str:
     """The text of a vocabulary file in ``folder``, by default the local one that ``TOKENIZER_DIR`` names."""
     folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"

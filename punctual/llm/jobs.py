@@ -1,4 +1,4 @@
-"""Each operator over a folder's whole ``documents`` table, with one row of results or digests per document."""
+"""Each operator as a job over a folder's whole tables, with the settings to use on a real corpus."""
 
 from __future__ import annotations
 
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from punctual.llm.batches import map_rows
 from punctual.llm.boilerplate import remove_boilerplate
 from punctual.llm.bpe import encode_documents, load_vocabulary
-from punctual.llm.corpus import read_documents, read_labels
+from punctual.llm.collocations import find_collocations
+from punctual.llm.corpus import read_documents, read_embeddings, read_labels
 from punctual.llm.exact_dedup import find_copies
+from punctual.llm.hard_negatives import mine_hard_negatives
 from punctual.llm.importance import resample_by_importance
+from punctual.llm.language_id import identify_languages, learn_languages
 from punctual.llm.mixing import Recipe, count_copies, repeating_weights
 from punctual.llm.near_dedup import find_near_duplicates
 from punctual.llm.repeats import remove_repeats
@@ -25,6 +28,7 @@ from punctual.sources.workspace import Workspace
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+ANCHOR_EVERY = 50
 RECIPE = Recipe(repeating_weights([3, 1, 2]), scale=1.5, max_epochs=2)
 
 
@@ -110,3 +114,25 @@ def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> D
     counted = count_copies(read_documents(spark, data_dir), recipe)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return find_collocations(read_documents(spark, data_dir))
+
+
+def triples_of(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of five positives, with every fiftieth id as an anchor."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors, positives and hard negatives from the whole ``embeddings`` table."""
+    return triples_of(read_embeddings(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. The quarter that is ``held_out`` of the learning shows how well it works."""
+    docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
+    docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
+    return identify_languages(docs, learn_languages(docs.where(~F.col("held_out"))), ["doc_id", "held_out"])

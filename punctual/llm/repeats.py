@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctual.kernels import per_worker
 from punctual.llm.arrays import flat_bytes, offsets_of, ranges, true_runs
-from punctual.llm.batches import expand_rows, map_rows, per_worker, slices
+from punctual.llm.batches import expand_rows, map_rows, slices
 from punctual.llm.corpus import join_by_key, key_of, text_of, working_tables
 from punctual.llm.suffix_sort import Anchoring, tied_suffixes
 from punctual.operators.joins import join_summary

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -105,3 +106,79 @@ def near_duplicates(docs: Docs, length: int, percent: int = 80) -> list[tuple]:
         ids[root] += [] if doc_id is None else [doc_id]
     names = {root: min(members, default=None) for root, members in ids.items()}
     return [(doc_id, len(own), names[root], doc_id == names[root]) for (doc_id, _), own, root in zip(docs, sets, roots)]
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> Counter:
+    """How often each (lang, words) occurs in rows of (lang, text). No words occur once per word."""
+    counts = Counter()
+    for lang, text in rows:
+        for words in map(words_of, re.split(r"[.,;:!?\x0A-\x0D]", text or "")):
+            spans = [(at, at + length) for at in range(len(words)) for length in range(max_words + 1)]
+            counts.update(("und" if lang is None else lang, tuple(words[a:b])) for a, b in spans if b <= len(words))
+    return counts
+
+
+def collocations(rows: list[tuple], max_words: int = 3, min_count: int = 10, top: int = 2000) -> list[tuple]:
+    counts, listed = phrase_counts(rows, max_words), defaultdict(list)
+    candidates = {(lang, words): a for (lang, words), a in counts.items() if len(words) > 1 and a >= min_count}
+    absorbed = {
+        (lang, words[at : at + length])
+        for (lang, words), a in candidates.items()
+        for length in range(2, len(words))
+        for at in range(len(words) - length + 1)
+        if 2 * a >= counts[lang, words[at : at + length]]
+    }
+    for lang, words in candidates.keys() - absorbed:
+        a = counts[lang, words]
+        parts = [(counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        scores = [10**6 * a * a // (left * right) for left, right in parts]
+        listed[lang].append((" ".join(words), a, *parts[scores.index(min(scores))], counts[lang, ()], min(scores)))
+    return [
+        (lang, rank, *row)
+        for lang, own in listed.items()
+        for rank, row in enumerate(sorted(own, key=lambda row: (-row[-1], -row[1], row[0].encode()))[:top], 1)
+    ]
+
+
+def hard_negatives(rows: list[tuple], anchor_every: int) -> list[tuple]:
+    """From rows of (vec_id, embedding, label), by scoring every pair."""
+    usable = {
+        vec_id: ([math.floor(256 * value) for value in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(value is not None and math.isfinite(value) for value in vector)
+    }
+    triples = []
+    for anchor, (weights, own) in usable.items():
+        if anchor % anchor_every == 0:
+            scores = {row: sum(map(math.prod, zip(weights, vector))) for row, (vector, _) in usable.items()}
+            ranked = sorted(usable.keys() - {anchor}, key=lambda row: (-scores[row], row))
+            for match in [row for row in ranked if usable[row][1] == own][:5]:
+                near = [row for row in ranked if 50 * scores[match] <= 100 * scores[row] <= 95 * scores[match]]
+                hard = [row for row in near if usable[row][1] != own][:3]
+                triples += [(anchor, match, rank, row, scores[match], scores[row]) for rank, row in enumerate(hard, 1)]
+    return triples
+
+
+def byte_contexts(texts: list[str], order: int) -> dict[bytes, Counter]:
+    followers = defaultdict(Counter)
+    for data in (b"\xff" * order + text.encode() for text in texts):
+        for at in range(order, len(data)):
+            for length in range(order + 1):
+                followers[data[at - length : at]][data[at]] += 1
+    return dict(followers)
+
+
+def ppm_bits(followers: dict[bytes, Counter], text: str, order: int) -> float:
+    """The code length of a text by method C with exclusion, a byte and an escape at a time."""
+    data, bits = b"\xff" * order + text.encode(), 0.0
+    for at in range(order, len(data)):
+        excluded = set()
+        for seen in filter(None, (followers.get(data[at - length : at]) for length in range(order, -1, -1))):
+            mass = len(seen) + sum(count for byte, count in seen.items() if byte not in excluded)
+            bits += math.log2(mass / seen.get(data[at], len(seen)))
+            if data[at] in seen:
+                break
+            excluded |= seen.keys()
+        else:
+            bits += math.log2(256 - len(excluded))
+    return bits

@@ -15,6 +15,7 @@ SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.stri
 CLASHING = (
     "key", "row", "size", "bytes", "start", "draw", "origin", "node", "digest", "labels", "bucket", "lines", "removed",
     "kept", "target", "copies", "good", "token_ids", "secrets", "shard", "site", "lost", "col", "count",
+    "phrase", "words", "mass", "rank", "score", "a", "n", "gram", "tier", "lang_pred", "held_out", "id", "vector",
 )
 
 

@@ -79,10 +79,20 @@ def rank_auc(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def geojson_collection(folder: Path) -> dict:
-    """A collection's visible files, joined in name order and parsed. Its list of parts must name just those."""
-    parts = sorted(str(path.relative_to(folder)) for path in folder.rglob("[!._]*") if path.is_file())
-    assert json.loads((folder / "_parts.json").read_text()) == parts
-    return json.loads("".join((folder / part).read_text(encoding="utf-8") for part in parts))
+    """A collection's listed parts, joined and parsed. They must be all the visible files on their side, in order."""
+    parts = [folder / part for part in json.loads((folder / "_parts.json").read_text())]
+    assert parts == sorted((path for path in parts[0].parent.rglob("[!._]*") if path.is_file()), key=str)
+    return json.loads("".join(part.read_text(encoding="utf-8") for part in parts))
+
+
+def contents(folder: Path) -> dict[Path, bytes]:
+    """Every file below a folder, hidden or not."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def splits_of(size: int) -> dict[str, int]:
+    """Settings under which files are read in splits of so many bytes, several to a task."""
+    return {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.maxPartitionNum": 8}
 
 
 @contextmanager

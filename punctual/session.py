@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of the session's settings for the jobs that a block runs."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    during = spark.conf.get(setting)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        elif before != during:
+            spark.conf.set(setting, before)
+
+
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Spread a freshly read table that is costly to parse but would leave most cores idle.
 

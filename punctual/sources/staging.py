@@ -7,7 +7,7 @@ one step on HDFS and on mounted disks. An object store that renames by copying l
 from __future__ import annotations
 
 import shutil
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from itertools import accumulate
 
@@ -34,26 +34,19 @@ class StagedFile:
         with closing(self._system.create(self._location, True)) as stream:
             stream.write(bytearray(content))
 
-    def join(self, parts: Sequence[str]) -> None:
-        """Fill the file with other files, one after the other. No process holds more than a buffer of them.
-
-        On a mounted disk, tasks write the parts to their places side by side. Other file systems allow a
-        file only one writer, so there the parts are streamed through it.
-        """
+    def lay_out(self, parts: Sequence[str]) -> list[tuple[str, int, str]]:
+        """Start to fill the file with other files. Returns what is left for tasks to do, as ``_copy_into`` takes it."""
         sources = [files.locate(self.spark, part) for part in parts]
         if self._mounted and all(system.getUri().getScheme() == "file" for system, _ in sources):
-            self.write(b"")
             found = [system.getFileStatus(location) for system, location in sources]
             starts = accumulate((status.getLen() for status in found), initial=0)
-            places = [(status.getPath().toUri().getPath(), start) for status, start in zip(found, starts)]
             joined = self._system.makeQualified(self._location).toUri().getPath()
-            tasks = self.spark.createDataFrame(places, "part string, start bigint")
-            tasks.foreach(lambda task: _copy_into(joined, task.start, task.part))
-            return
+            return [(joined, start, status.getPath().toUri().getPath()) for status, start in zip(found, starts)]
         with closing(self._system.create(self._location, True)) as stream:
             for system, location in sources:
                 with closing(system.open(location)) as source:
                     self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, _BUFFER_BYTES)
+        return []
 
     def go_live(self) -> None:
         """Put the file in the place of the old one."""
@@ -79,6 +72,16 @@ def _copy_into(joined: str, start: int, part: str) -> None:
         shutil.copyfileobj(source, target, _BUFFER_BYTES)
 
 
+def join_parts(spark: SparkSession, parts_of: Mapping[StagedFile, Sequence[str]]) -> None:
+    """Fill empty files with their parts, one after the other. No process holds more than a buffer of them.
+
+    On a mounted disk, tasks write the parts to their places side by side. Other file systems allow a file only
+    one writer, so there the parts are streamed through it.
+    """
+    if copies := [copy for file, parts in parts_of.items() for copy in file.lay_out(parts)]:
+        spark.createDataFrame(copies, "joined string, start bigint, part string").foreach(lambda row: _copy_into(*row))
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[StagedFile]:
     """Hand a block an empty ``StagedFile`` for ``target``, and remove it unless the block lets it go live.

@@ -111,6 +111,11 @@ class TrainingSet:
         """Whether there are delayed and on-time rows."""
         return all(self.class_sizes.values())
 
+    @property
+    def minority(self) -> int:
+        """The label of the class with fewer rows; on a tie, the delayed one."""
+        return int(self.class_sizes[1] <= self.class_sizes[0])
+
     @property
     def feature_means(self) -> dict[str, float]:
         """The means of just the features, in their order."""

@@ -199,13 +199,13 @@ class Groups:
     in_key_order: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], in_key_order: bool = False) -> Groups:
-        """Look for groups of more than about ``spark.punctual.longGroupRows`` rows.
+    def of(cls, rows: DataFrame, keys: Sequence[str], in_key_order: bool = False, limit: int | None = None) -> Groups:
+        """Look for groups of more than about ``limit`` rows, by default ``spark.punctual.longGroupRows``.
 
         Sizes are estimated from a sample of the key columns. They only decide which way a group takes,
         and both ways give the same result for all of its rows.
         """
-        limit = int(rows.sparkSession.conf.get(LONG_GROUP_SETTING, str(DEFAULT_LONG_GROUP_ROWS)))
+        limit = limit or int(rows.sparkSession.conf.get(LONG_GROUP_SETTING, str(DEFAULT_LONG_GROUP_ROWS)))
         fraction = min(1.0, _PROBED_ROWS / limit)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         long_keys = sizes.where(F.col("count") > limit * fraction).select(*keys)

@@ -104,6 +104,32 @@ def _with_position(scanned: DataFrame) -> DataFrame:
     return scanned.withColumns(position).drop("_first", "_last")
 
 
+def summarise_runs(visits: DataFrame, runs: Groups) -> DataFrame:
+    """One row per run of visits that carry ``stop_lat`` and ``stop_lon``: how far it went and where its delay began.
+
+    ``start_delay`` and ``end_delay`` are the mean delays at its first and last sequence number. The *onset* is its
+    first delayed visit, and ``onset_km`` the way to there. A run without one has nulls for it.
+    """
+    length, delay, place = F.col("segment_length"), F.col("delay_minutes"), F.struct(*STOP_ORDER)
+    walked = runs.scan(with_run_progress(visits, runs), STOP_ORDER, {"_km_before": sum_before(length)})
+
+    def at_onset(value: Column | str) -> Column:
+        return F.min_by(value, F.when(delayed_label(delay) == 1, place))
+
+    return walked.groupBy(*RUN).agg(
+        F.count("*").alias("visits"),
+        F.min_by("stop_id", place).alias("first_stop_id"),
+        F.max_by("stop_id", place).alias("last_stop_id"),
+        F.sum(length).alias("run_km"),
+        F.max("upstream_delay").alias("peak_upstream_delay"),
+        F.avg(F.when(F.col("is_first_stop") == 1, delay)).alias("start_delay"),
+        F.avg(F.when(F.col("is_last_stop") == 1, delay)).alias("end_delay"),
+        at_onset("stop_id").alias("onset_stop_id"),
+        at_onset("stop_sequence_norm").alias("onset_position"),
+        at_onset(F.col("_km_before") + length).alias("onset_km"),
+    )
+
+
 def traversals(visits: DataFrame) -> DataFrame:
     """One row per move between two different stops of a run with the delay known at both.
 

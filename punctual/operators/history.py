@@ -6,6 +6,9 @@ are therefore aggregated first, which happens mostly before the shuffle, and the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from punctual.sources.files import materialize
 
 _STOP_HOUR = ["stop_id", "hour"]
 
+# Each rate, and the columns that its visits have in common.
+RATE_KEYS = {"stop_hour_avg_delay": _STOP_HOUR, "route_avg_delay": ["route_id"]}
+
 
 def _counts(
     history: DataFrame, trips: DataFrame, per_stop: DataFrame | None, *also_by: str
@@ -45,8 +51,8 @@ def with_delay_history(
     """Add ``stop_hour_avg_delay`` and ``route_avg_delay`` to visits that carry ``route_id``.
 
     They are the mean label of the visits in ``history``, null without one. If the history includes the
-    visits themselves, each label is part of its own features. Pass only the training rows, or use
-    ``with_prior_delay_history``, to keep labels from leaking.
+    visits themselves, each label is part of its own features. Use ``FittedRates`` or
+    ``with_prior_delay_history`` to keep labels from leaking.
 
     The columns of ``per_stop``, a table by ``stop_id``, are added as well; the history must then include the visits.
     """
@@ -72,3 +78,40 @@ def with_prior_delay_history(
         visits = visits.join(rates.drop("visits", "delayed_visits"), [*keys, "service_date"], "left")
         visits = visits.fillna({f"{prefix}_visits": 0})
     return visits
+
+
+@dataclass(frozen=True)
+class FittedRates:
+    """The delay rates of training rows, as a table for each of ``RATE_KEYS``.
+
+    A table has its keys, the ``rate`` of all the rows, and ``without_fold``: for each fold, the rate of the others.
+    """
+
+    tables: Mapping[str, DataFrame]
+
+    @classmethod
+    def fit(cls, training: DataFrame, folds: int) -> FittedRates:
+        """Count each ``fold`` of labelled rows in one pass. The other folds are then the total minus that one."""
+        in_fold = [F.col("fold") == fold for fold in range(folds)]
+        visits = [F.count_if(own) for own in in_fold]
+        delayed = [F.count_if(own & (F.col("delayed") == 1)) for own in in_fold]
+        others = [F.try_divide(sum(delayed) - late, sum(visits) - seen) for late, seen in zip(delayed, visits)]
+        columns = [key for keys in RATE_KEYS.values() for key in keys]
+        rates = materialize(
+            training.groupingSets(list(RATE_KEYS.values()), *columns).agg(
+                F.try_divide(sum(delayed), sum(visits)).alias("rate"), F.array(*others).alias("without_fold")
+            )
+        )
+        # The keys of the other grouping are null, as is an unknown route.
+        return cls({name: rates.select(*keys, "rate", "without_fold").dropna() for name, keys in RATE_KEYS.items()})
+
+    def attach(self, visits: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add or replace both rates; null where no training row has the same keys.
+
+        The training rows themselves should get them ``out_of_fold``, so that no label of a fold reaches it.
+        """
+        rate = F.get("_rates.without_fold", "fold") if out_of_fold else F.col("_rates.rate")
+        for name, keys in RATE_KEYS.items():
+            rates = self.tables[name].select(*keys, F.struct("rate", "without_fold").alias("_rates"))
+            visits = visits.drop(name).join(rates, keys, "left").withColumn(name, rate).drop("_rates")
+        return visits

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from punctual.functions.numbers import total
 from punctual.learning.matrix import FULL_FEATURES, SPATIAL_FEATURES
-from punctual.operators.features import CONDITION_FLAGS, summarise_features, with_condition_flags, with_service_features
+from punctual.operators.features import (
+    CONDITION_FLAGS,
+    summarise_features,
+    with_condition_flags,
+    with_service_features,
+    with_spatial_features,
+)
 from punctual.operators.history import with_prior_delay_history
 from punctual.operators.joins import join_summary
 from punctual.operators.network import with_route, with_stop_attributes, with_trip
@@ -52,6 +58,12 @@ def full_features(data: Tables, prior_history: bool = False) -> DataFrame:
     return with_condition_flags(with_city_weather(service, data.weather))
 
 
+def features_without_rates(data: Tables) -> DataFrame:
+    """``full_features`` but for the two delay rates, for a model that brings its own."""
+    spatial = with_spatial_features(clocked(data.visits), data.stops, data.transfers)
+    return with_condition_flags(with_city_weather(with_trip(spatial, data.trips), data.weather))
+
+
 def store_labels(workspace: Workspace, visits: DataFrame) -> DataFrame:
     """Replace ``labeled_stop_times`` with all the visits' columns and their labels."""
     labels = with_labels(visits).drop("state_tenths")

@@ -33,12 +33,13 @@ from punctual.learning.matrix import (
 )
 from punctual.learning.models import PROBABILITY, TREES, DelayModel, require_model
 from punctual.learning.oversampling import balance
-from punctual.learning.split import hold_out
+from punctual.learning.split import FOLDS, hold_out, with_split
 from punctual.learning.tuning import FULL_GRID, search
 from punctual.operators.encoding import learn_indicators, with_saved_indicators
+from punctual.operators.history import RATE_KEYS, FittedRates
 from punctual.operators.network import with_route
 from punctual.plans.datasets import CATEGORIES, MAX_DENSE_CONDITIONS, top_stop_matrix
-from punctual.plans.features import basic_features, full_features
+from punctual.plans.features import basic_features, features_without_rates, full_features
 from punctual.session import side_by_side
 from punctual.sources import files
 from punctual.sources.importance import importance_document, read_importance
@@ -84,6 +85,25 @@ def chosen_model(workspace: Workspace, model_dir: str | None, features: Sequence
     return own.folder if own.features == list(features) else None
 
 
+def saved_rates(spark: SparkSession, model: DelayModel) -> FittedRates | None:
+    """The delay rates that a loaded model was saved with, if any."""
+    if not all(files.exists(spark, model.path(name)) for name in RATE_KEYS):
+        return None
+    return FittedRates({name: spark.read.parquet(model.path(name)) for name in RATE_KEYS})
+
+
+def with_saved_rates(features: DataFrame, model: DelayModel) -> DataFrame:
+    """A feature table as a loaded model has to see it: with the model's own delay rates, if it has any."""
+    rates = saved_rates(features.sparkSession, model)
+    return rates.attach(features) if rates else features
+
+
+def features_for(data: Tables, model: DelayModel) -> DataFrame:
+    """The full features for a loaded model. The log's delay rates are counted only if it has none of its own."""
+    rates = saved_rates(data.spark, model)
+    return rates.attach(features_without_rates(data)) if rates else full_features(data)
+
+
 def _stand_in_name(features: Sequence[str]) -> str:
     return f"stand_in_model_{len(features)}_features"
 
@@ -107,11 +127,12 @@ def _release(
     boosting: Boosting,
     held_out: DataFrame,
     facts: Mapping[str, object],
+    tables: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, float]:
     """Judge a model on held-out rows, and save it with its importance document and the ``facts`` of its training."""
     result = _evaluate(model, held_out)
     document = importance_document(model.importances, result["auc"], boosting.as_published())
-    model.save(workspace.spark, workspace.path(name), {IMPORTANCE: document, TRAINING: facts})
+    model.save(workspace.spark, workspace.path(name), {IMPORTANCE: document, TRAINING: facts}, tables)
     report_results(workspace, name, result)
     return result
 
@@ -191,6 +212,33 @@ def train_delay_model(
     return tune(Workspace(spark, out_dir), full_features(Tables(spark, data_dir)), FULL_FEATURES, grid)
 
 
+def train_leak_free_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = QUICK_BOOSTING
+) -> DataFrame:
+    """Train and judge the full model on delay rates of its training rows alone, and save those rates with it.
+
+    The usual rates include the label that they help to predict, which flatters a model. Here a training row
+    sees the rates of the other folds, and a held-out row those of all training rows. Returns every labelled
+    visit with its ``split``, ``fold`` and rates, and the held-out ones with the saved model's probability.
+    Unless the training rows hold both classes, nothing is saved and the result is empty.
+    """
+    workspace, others = Workspace(spark, out_dir), [name for name in FULL_FEATURES if name not in RATE_KEYS]
+    visits = features_without_rates(Tables(spark, data_dir)).where(F.isnotnull(LABEL))
+    dealt = with_split(files.materialize(visits.select(KEY, "stop_id", "route_id", LABEL, *others)))
+    train_rows, test_rows = (dealt.where(F.col("split") == part) for part in ("train", "test"))
+    rates = FittedRates.fit(train_rows, FOLDS)
+    training = TrainingSet.of(files.materialize(rates.attach(train_rows, out_of_fold=True)), FULL_FEATURES)
+    shown = (KEY, "stop_id", "hour", "route_id", LABEL, "split", "fold", *RATE_KEYS, PROBABILITY)
+    unscored = training.rows.withColumn(PROBABILITY, F.lit(None).cast("double")).select(*shown)
+    if not training.has_both_classes:
+        return unscored.limit(0)
+
+    model, facts = DelayModel.fit(training, boosting), {"fitted_rows": training.size}
+    _release(workspace, MODEL, model, boosting, rates.attach(test_rows), facts, rates.tables)
+    saved = DelayModel.load(spark, workspace.path(MODEL))
+    return unscored.unionByName(saved.score(with_saved_rates(test_rows, saved)).select(*shown))
+
+
 def train_null_aware_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = BEST_BOOSTING
 ) -> DataFrame:
@@ -284,12 +332,14 @@ def score_with_saved_model(
     boosting: Boosting = QUICK_BOOSTING,
 ) -> DataFrame:
     """Score the whole feature table, labelled or not, with a saved model. Without one, a small one is trained."""
-    workspace = Workspace(spark, out_dir)
-    features = full_features(Tables(spark, data_dir)).select(KEY, "stop_id", LABEL, *FULL_FEATURES)
-    if not (location := chosen_model(workspace, model_dir, FULL_FEATURES)):
-        features = files.materialize(features)
-        location = stand_in_model(workspace, features, FULL_FEATURES, boosting)
-    return DelayModel.load(spark, location).score(features).select(KEY, "stop_id", "hour", LABEL, PROBABILITY)
+    data, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
+    if location := chosen_model(workspace, model_dir, FULL_FEATURES):
+        model = DelayModel.load(spark, location)
+        features = features_for(data, model)
+    else:
+        features = files.materialize(full_features(data).select(KEY, "stop_id", LABEL, *FULL_FEATURES))
+        model = DelayModel.load(spark, stand_in_model(workspace, features, FULL_FEATURES, boosting))
+    return model.score(features).select(KEY, "stop_id", "hour", LABEL, PROBABILITY)
 
 
 def publish_feature_importance(

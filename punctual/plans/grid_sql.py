@@ -1,6 +1,8 @@
 """What the grid jobs return, as DuckDB SQL."""
 
 from punctual.functions.weather import HOME_CLIMATE
+from punctual.learning.matrix import FULL_FEATURES
+from punctual.plans.datasets_sql import FEATURE_GROUP_PROFILE
 from punctual.plans.features_sql import BUILD_ADVANCED_FEATURES
 from punctual.plans.shared_sql import CLOCKED_VISITS, IS_HUB, MAPPABLE_STOPS, SEASON, STOP_DISTANCES
 
@@ -66,6 +68,21 @@ SCORING_GRID = f"""
     FROM ({CLIMATE_GRID}) grid LEFT JOIN cells USING (service_date, stop_id, hour) LEFT JOIN days USING (service_date)
 """
 
+SCORING_GRID_DRIFT = f"""
+    WITH cells AS (
+        FROM (SELECT month AS grid_month, COLUMNS({list(FULL_FEATURES)})::DOUBLE FROM ({SCORING_GRID}))
+        UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FULL_FEATURES)}))
+    )
+    SELECT grid_month AS month, feature, min_value AS train_min, mean_value AS train_mean, max_value AS train_max,
+           count(*) AS cells, count(*) - count(value) AS null_cells,
+           min(value) AS grid_min, avg(value) AS grid_mean, max(value) AS grid_max,
+           count(*) FILTER (value < min_value - 0.001) AS cells_below,
+           count(*) FILTER (value > max_value + 0.001) AS cells_above,
+           (cells_below + cells_above) / count(*) AS outside_share
+    FROM cells JOIN ({FEATURE_GROUP_PROFILE}) USING (feature)
+    GROUP BY grid_month, feature, min_value, mean_value, max_value
+"""
+
 GRID_COMPLETENESS = f"""
     SELECT month, service_date, count(DISTINCT stop_id) AS stop_count, 24 * stop_count AS expected_rows,
            count(*) AS grid_rows, grid_rows = expected_rows AS is_complete,

@@ -1,4 +1,4 @@
-"""The command line: run one job, run a flow, or follow a folder of arriving visit logs."""
+"""The command line: run a job or a flow, follow arriving visit logs, or put a map or a model in service."""
 
 from __future__ import annotations
 
@@ -16,8 +16,11 @@ from punctual.plans.catalog import JOBS
 from punctual.plans.flows import basic_flow, feature_flow, rail_flow
 from punctual.plans.forecasts import feed_flow
 from punctual.plans.models import MODEL
+from punctual.plans.promotions import install_model, promote_model
+from punctual.plans.sites import VISIT_PROPERTIES, import_collection, release_map
 from punctual.session import build_session
 from punctual.sources.files import MissingInputError
+from punctual.sources.json_documents import MalformedDocumentError
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
 from punctual.streaming.deliveries import read_visit_stream
@@ -60,17 +63,36 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     table.start(read_visit_stream(spark, args.landing), args.every).awaitTermination()
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"Released {release_map(spark, args.collection, args.site)}")
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.features:
+        print(promote_model(spark.read.parquet(args.features), args.candidate, args.live))
+    else:
+        install_model(spark, args.candidate, args.live)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_collection(spark, args.file, args.out, dict(args.property or VISIT_PROPERTIES)).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="punctual", description="Transit punctuality analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    def command(name: str, summary: str, needs_out: bool) -> argparse.ArgumentParser:
+    def on_spark(name: str, summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary)
+        options.add_argument("--master", help="Spark master; leave it out under spark-submit")
+        return options
+
+    def command(name: str, summary: str, needs_out: bool) -> argparse.ArgumentParser:
+        options = on_spark(name, summary)
         options.add_argument("--data", required=True, help="folder of input tables")
         options.add_argument("--out", required=needs_out, help="folder for everything that is stored")
         options.add_argument("--model", help="folder of a model trained earlier, to score with")
-        options.add_argument("--master", help="Spark master; leave it out under spark-submit")
         return options
 
     run = command("run", "run one job and show its first rows", needs_out=False)
@@ -92,6 +114,25 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder in which Parquet files of visits arrive")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     follow.set_defaults(action=_follow)
+
+    release = on_spark("release", "put a published map on a site as one ordinary file")
+    release.add_argument("collection", help="a published map, such as OUT/predictions/predictions_multidate.geojson")
+    release.add_argument("site", help="folder that is served; the map goes into its folder predictions")
+    release.set_defaults(action=_release)
+
+    promote = on_spark("promote", "replace the live model with a better one")
+    promote.add_argument("candidate", help="folder of a saved model, or of one of its versions")
+    promote.add_argument("live", help="folder of the model in service")
+    evidence = promote.add_mutually_exclusive_group(required=True)
+    evidence.add_argument("--features", help="feature table that neither model was trained on, to compare them on")
+    evidence.add_argument("--force", action="store_true", help="replace it without comparing, as for going back")
+    promote.set_defaults(action=_promote)
+
+    load = on_spark("import", "load a GeoJSON file of any size into a table")
+    load.add_argument("file", help="a FeatureCollection of Points")
+    load.add_argument("--out", required=True, help="folder for the table")
+    load.add_argument("--property", nargs=2, action="append", metavar=("NAME", "TYPE"), help="a property to load")
+    load.set_defaults(action=_import)
     return parser
 
 
@@ -106,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("punctual").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except MissingInputError as error:
+    except (MissingInputError, MalformedDocumentError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -63,9 +63,9 @@ def class_report(counts: DataFrame) -> DataFrame:
     )
 
 
-def model_auc(scored: DataFrame) -> float:
-    """The exact ROC AUC of ``delay_probability``, by a distributed sort of the scores."""
-    return BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol=PROBABILITY, numBins=0).evaluate(scored)
+def model_auc(scored: DataFrame, score: str = PROBABILITY) -> float:
+    """The exact ROC AUC of a column of scores, by a distributed sort of them. Ties count half."""
+    return BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol=score, numBins=0).evaluate(scored)
 
 
 def score_histogram(scored: DataFrame, percent: Column, *keys: Column | str) -> DataFrame:

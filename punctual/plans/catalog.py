@@ -18,16 +18,19 @@ from punctual.plans import (
     maps,
     models,
     network,
+    promotions,
     refresh,
     reports,
     risk,
+    sites,
+    stored_runs,
     streams,
     weather,
 )
 
 _MODULES = (
-    feeds, weather, features, network, audits, risk, grid, datasets, models, maps, reports, flows, forecasts,
-    streams, refresh,
+    feeds, weather, features, network, audits, risk, grid, datasets, models, promotions, maps, sites, reports,
+    stored_runs, flows, forecasts, streams, refresh,
 )
 
 

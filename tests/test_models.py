@@ -1,16 +1,19 @@
 """Fitting, tuning, saving and judging the delay models."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from punctual.learning import tuning
+from punctual.learning.boosting import BEST_BOOSTING, Boosting
 from punctual.learning.evaluation import model_auc
 from punctual.learning.matrix import FULL_FEATURES, TrainingSet, feature_columns
-from punctual.learning.models import BEST_BOOSTING, Boosting, DelayModel, Trainer
-from punctual.learning.tuning import FULL_GRID, SHORT_GRID, boosting_grid, cross_validate
+from punctual.learning.models import DelayModel
+from punctual.learning.tuning import FULL_GRID, SHORT_GRID, boosting_grid, search
 from punctual.plans import datasets_sql, features_sql, models
 from tests.odd_tables import DATES, odd_tables, write_tables
 from tests.support import assert_same_rows, in_parallel, rank_auc, sql_rows
@@ -32,8 +35,8 @@ def toy(spark):
 
 
 @pytest.fixture(scope="module")
-def trainer(toy):
-    return Trainer(TrainingSet.of(toy, ["x", "y"]))
+def training(toy):
+    return TrainingSet.of(toy, ["x", "y"])
 
 
 def test_the_default_grid_has_all_combinations():
@@ -46,8 +49,8 @@ def test_feature_columns_leave_out_ids_labels_and_text(spark, odd_dir):
     assert feature_columns(table.withColumn("delay_minutes", F.lit(1))) == list(FULL_FEATURES)
 
 
-def test_a_saved_model_scores_the_same_and_finds_features_by_name(spark, toy, trainer, tmp_path):
-    model = trainer.fit(SMALL.classifier())
+def test_a_saved_model_scores_the_same_and_finds_features_by_name(spark, toy, training, tmp_path):
+    model = DelayModel.fit(training, SMALL)
     model.save(spark, str(tmp_path / "model"))
     loaded = DelayModel.load(spark, str(tmp_path / "model"))
     shuffled = toy.select("y", F.lit("other").alias("probability"), "x", "visit_id")
@@ -63,31 +66,31 @@ def test_a_saved_model_scores_the_same_and_finds_features_by_name(spark, toy, tr
     assert model_auc(loaded.score(toy)) == pytest.approx(rank_auc(scores.delayed, scores.delay_probability))
 
 
-def test_sharing_a_fit_does_not_change_a_setting_s_score(trainer):
+def test_sharing_a_fit_does_not_change_a_setting_s_score(training):
     short, long = boosting_grid(trees=[2, 5], max_depth=[2], learning_rate=[0.3], min_child_weight=[3], subsample=[0.8])
-    shared = cross_validate(trainer, [short, long])
-    assert shared[short] == pytest.approx(cross_validate(trainer, [short])[short], abs=1e-12)
+    shared = search(training, [short, long]).cv_auc
+    assert shared[short] == pytest.approx(search(training, [short]).cv_auc[short], abs=1e-12)
     assert shared[long] > shared[short]
 
 
-def test_an_interrupted_search_fits_only_what_it_had_not_finished(toy, trainer, tmp_path, monkeypatch):
+def test_an_interrupted_search_fits_only_what_it_had_not_finished(toy, training, tmp_path, monkeypatch):
     grid = boosting_grid(trees=[1], max_depth=[2, 1], learning_rate=[0.3], min_child_weight=[1], subsample=[1.0])
-    fitted, failing, classifier = [], {grid[1]}, Boosting.classifier
+    fitted, failing, boost = [], {grid[1]}, tuning.boost
 
-    def watched(setting):
-        if setting in failing:
+    def watched(blocks, fits):
+        if fits[0].setting in failing:
             raise RuntimeError("made-up failure")
-        fitted.append(setting)
-        return classifier(setting)
+        fitted.extend(fit.setting for fit in fits if fit.held_out >= 0)
+        return boost(blocks, fits)
 
-    monkeypatch.setattr(Boosting, "classifier", watched)
+    monkeypatch.setattr(tuning, "boost", watched)
     with pytest.raises(RuntimeError, match="made-up"):
-        cross_validate(trainer, grid, str(tmp_path))
+        search(training, grid, str(tmp_path))
     failing.clear()
-    resumed = cross_validate(trainer, grid, str(tmp_path))
+    resumed = search(training, grid, str(tmp_path)).cv_auc
     assert fitted == [grid[0]] * 3 + [grid[1]] * 3
-    assert resumed == pytest.approx(cross_validate(trainer, grid))
-    assert cross_validate(Trainer(TrainingSet.of(toy, ["y"])), grid[:1], str(tmp_path))[grid[0]] < resumed[grid[0]]
+    assert resumed == pytest.approx(search(training, grid).cv_auc)
+    assert search(TrainingSet.of(toy, ["y"]), grid[:1], str(tmp_path)).cv_auc[grid[0]] < resumed[grid[0]]
 
 
 def test_no_label_reaches_a_prior_history_score_of_its_own_day_or_before(spark, tmp_path):
@@ -189,9 +192,10 @@ def test_tuning_refits_and_saves_the_best_setting(spark, results, matrix, out):
     assert best.test_auc.item() >= rank_auc(matrix.delayed, matrix.stop_hour_avg_delay) - 0.02
     assert_holds_out(best, matrix.delayed, 1 / 5)
 
-    document = json.loads((out / "tuned" / models.MODEL / models.IMPORTANCE).read_text())
+    saved = DelayModel.load(spark, str(out / "tuned" / models.MODEL))
+    document = json.loads(Path(saved.path(models.IMPORTANCE)).read_text())
     assert (document["auc_score"], document["best_params"]["n_estimators"]) == (best.test_auc.item(), best.trees.item())
-    assert DelayModel.load(spark, str(out / "tuned" / models.MODEL)).features == list(FULL_FEATURES)
+    assert saved.features == list(FULL_FEATURES)
 
 
 def test_importance_is_ranked_and_published(results, out):
@@ -199,9 +203,8 @@ def test_importance_is_ranked_and_published(results, out):
     assert set(ranking.feature) == set(FULL_FEATURES) and list(ranking["rank"]) == list(range(1, 24))
     assert ranking.importance.sum() == pytest.approx(1) and "stop hour avg delay" in list(ranking.label[:5])
     assert (ranking.in_report.sum(), ranking.in_chart.sum()) == (20, 10)
-    folder = out / "importance"
-    published, saved = (folder / name / models.IMPORTANCE for name in (models.PUBLISHED, models.MODEL))
-    assert published.read_bytes() == saved.read_bytes()
+    published, saved = sorted((out / "importance").rglob(models.IMPORTANCE))
+    assert published.parent.name == models.PUBLISHED and published.read_bytes() == saved.read_bytes()
 
 
 def test_classifiers_are_compared_on_the_same_half(results, small_dir):

@@ -9,9 +9,10 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+import socket
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import TypeVar
@@ -38,13 +39,25 @@ BLOCK_ROWS = 1 << 15
 STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # A task should be neither trivial nor too large to cache.
-_MIN_TASK_ROWS = 10_000
+_MIN_TASK_ROWS = 7_000
 _MAX_TASK_ROWS = 2_000_000
 
 # No task, nor the driver, receives the sums of more tasks than this.
 _FAN_IN = 64
 
 
+def _prepare_for_short_tasks() -> None:
+    """Spare this Python worker two waits that each take longer than a small pass.
+
+    It would hold back the last packet of every answer for 40 ms, and look through all its libraries for garbage.
+    """
+    if gc.get_freeze_count() < len(sys.modules):
+        for connection in (found for found in gc.get_objects() if type(found) is socket.socket):
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, True)
+        gc.freeze()
+
+
 @dataclass(frozen=True)
 class Blocks:
     """The blocks of a training set, and the bins of their codes."""
@@ -59,9 +72,7 @@ class Blocks:
         bins = self.bins
 
         def build() -> Kernel:
-            # A worker collects its garbage after each task, and looking through its libraries takes longer than a pass.
-            if gc.get_freeze_count() < len(sys.modules):
-                gc.freeze()
+            _prepare_for_short_tasks()
             return kind(bins)
 
         return self._kernels.get(kind) or self._kernels.setdefault(kind, per_worker(self.spark, build))

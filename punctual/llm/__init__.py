@@ -2,5 +2,6 @@
 
 They take a DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says otherwise,
 a null text counts as empty, ids may be null or repeated, a table without rows gives a result without rows,
-and further columns never get in the way, whatever their names.
+and further columns never get in the way, whatever their names. A text is never cut short: one of many
+megabytes gets a slice to itself, and its task needs memory in proportion to it.
 """

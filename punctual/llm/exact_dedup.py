@@ -82,7 +82,7 @@ def find_copies(
     Texts are copies if their bytes are equal after ``normalise``; the digest is of those bytes. Null counts
     as empty, and all empty texts are copies. The largest doc_id of a group stays, and a null one only if
     there is no other. Repeated rows each count towards the group and share one decision. Fewer ``bits``
-    make smaller filters and more comparisons, but never a different result.
+    make smaller filters and more comparisons, but never a different result. Very long texts are compared whole.
     """
     rows = docs.select(key_of(docs).alias("key"), text_of(docs).alias("text"))
     normalised = normalise(F.col("text")).cast("binary").alias("bytes")

@@ -136,7 +136,7 @@ def resample_by_importance(
 
     Null labels and ids are ignored, and of contradicting labels the lower counts. Without both labels,
     the default selects everything. A null or empty text has log weight 0. Repeated rows get the same
-    draw, and rows that tie with the k-th are all selected.
+    draw, and rows that tie with the k-th are all selected. All words of a very long text count.
     """
     with working_tables(docs.sparkSession) as keep:
         known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))

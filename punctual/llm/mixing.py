@@ -132,6 +132,7 @@ def count_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A source misses its target by at most half a document. A null text has size 0, and a source without
     words is not taken. Rows without a source are one source. Repeated rows each count, and are drawn
     together like one document. The result depends on the seed, and not on the order or partitioning of rows.
+    A very long text is taken whole or not at all.
     """
     sized = _sized(docs, recipe.seed)
     rows = sized.join(_plan(sized, recipe), "origin")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 import os
 import re
@@ -182,3 +183,74 @@ def ppm_bits(followers: dict[bytes, Counter], text: str, order: int) -> float:
         else:
             bits += math.log2(256 - len(excluded))
     return bits
+
+
+def exact_copies(docs: Docs) -> list[tuple]:
+    """Per row: doc_id, keep_id, group_size, kept and the digest."""
+    groups = defaultdict(list)
+    for doc_id, text in docs:
+        groups[(text or "").encode().lower()].append(doc_id)
+    return [
+        (doc_id, keep, len(ids), doc_id == keep, hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for keep in [max(set(ids) - {None}, default=None)]
+        for doc_id in ids
+    ]
+
+
+def without_boilerplate(rows: list[tuple], min_sites: int) -> list[tuple]:
+    """From rows of (doc_id, text, source): doc_id, the text that is left and the number of lines removed."""
+    sites = defaultdict(set)
+    for _, text, source in rows:
+        for line in filter(None, (line.strip(" \t\r") for line in (text or "").split("\n"))):
+            sites[line].add(source)
+    results = []
+    for doc_id, text, _ in rows:
+        left = [line for line in (text or "").split("\n") if len(sites[line.strip(" \t\r")]) < min_sites]
+        results.append((doc_id, text and "\n".join(left), (text or "").count("\n") + 1 - len(left)))
+    return results
+
+
+def mix_targets(rows: list[tuple], scale: float = 1.5, max_epochs: int = 2) -> dict:
+    """Each source's words under the weights 3, 1, 2, by handing out the excess again and again."""
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
+    weights, targets = dict(zip(ordered, [3, 1, 2] * len(ordered))), dict.fromkeys(ordered, 0.0)
+    excess = scale * sizes.total()
+    while excess > 0 and weights:
+        level, excess = excess / sum(weights.values()), 0
+        for source in list(weights):
+            targets[source] += level * weights[source]
+            if targets[source] > (cap := max_epochs * sizes[source]):
+                excess, targets[source] = excess + targets[source] - cap, cap
+                del weights[source]
+    return targets
+
+
+def _shape(word: bytes, before: bytes | None) -> tuple:
+    classes = re.sub(b"[0-9]", b"0", re.sub(b"[A-Z]", b"A", re.sub(b"[a-z\x80-\xff]", b"a", word)))
+    return word == before, classes[0], classes[-2:][0], classes[-1]
+
+
+def importance_weights(docs: Docs, good: set[int], passage_words: int = 128) -> list[float]:
+    """Each row's log weight from the n-grams themselves, as if no two shared a bucket."""
+    grams = []
+    for _, text in docs:
+        words = (text or "").encode().split()
+        shapes = list(map(_shape, words, [None, *words]))
+        # The pair that a text's first word ends is that word alone.
+        grams.append([*words, *words[:1], *zip(words, words[1:]), *zip([None, *shapes], shapes)])
+    raw = Counter(gram for own in grams for gram in own)
+    target = Counter(gram for (doc_id, _), own in zip(docs, grams) if doc_id in good for gram in own)
+    share = target.total() / raw.total()
+    sums = [sum(math.log((target[gram] + 10) / (raw[gram] * share + 10)) for gram in own) for own in grams]
+    return [total * passage_words / max(len(own) / 3, passage_words) for total, own in zip(sums, grams)]
+
+
+def likeness(one: str, other: str) -> float:
+    """The share of two texts of short sentences that lies in those they have in common."""
+    sentences = [Counter(re.findall(r"[^.!?\n]*[.!?]*[ \t\r]*\n?", text)) for text in (one, other)]
+    common = sum(map(len, (sentences[0] & sentences[1]).elements()))
+    return 2 * common / (len(one) + len(other)) if one or other else 1.0

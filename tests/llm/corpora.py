@@ -30,6 +30,15 @@ def passage(seed: object, words: int) -> str:
     return " ".join(prose(seed, words))
 
 
+def templated(count: int) -> list[str]:
+    """Pages of 150 words that differ only in every tenth, which has four values. Most pairs are half alike."""
+    chance, words = random.Random(count), prose("template", 150)
+    return [
+        " ".join(f"{word}{chance.randrange(4)}" if at % 10 == 5 else word for at, word in enumerate(words))
+        for _ in range(count)
+    ]
+
+
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """A documents table from (doc_id, text) or (doc_id, text, source)."""
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)

@@ -1,5 +1,7 @@
 """Importance resampling keeps what looks like the target."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from punctual.llm.corpus import read_documents, read_labels
 from punctual.llm.importance import fit_log_ratios, keep_resampled, log_weights, ngram_buckets, resample_by_importance
+from tests.llm.brute_force import importance_weights
 from tests.llm.corpora import bag, documents, passage
 
 LABELS = "doc_id bigint, quality int"
@@ -44,6 +47,26 @@ def test_the_top_k_of_the_gumbel_noised_weights_are_drawn(spark):
     assert (drawn.draw.mean(), drawn.draw.std()) == pytest.approx((np.euler_gamma, np.pi / 6**0.5), abs=0.08)
 
 
+def test_weights_and_selection_equal_those_from_unhashed_n_grams(spark):
+    chance, kinds = random.Random(0), [["The", "tram", "is", "late,", "naïvely."], ["BUY!!", "now", "99", "tram"]]
+    rows = [(n, " ".join(chance.choices(kinds[n % 3 == 0], k=100 + 3 * n))) for n in range(60)]
+    rows += [rows[1], (None, "is late,"), (70, None), (71, "")]
+    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(30)]
+    drawn = resample_by_importance(documents(spark, rows), spark.createDataFrame(labels, LABELS), bits=20).collect()
+
+    weights = importance_weights(rows, {doc_id for doc_id, quality in labels if quality})
+    wanted = {doc_id: weight for (doc_id, _), weight in zip(rows, weights)}
+    assert {row.doc_id: row.log_weight for row in drawn} == pytest.approx(wanted)
+    bad, good = ([wanted[doc_id] for doc_id, own in labels if own == quality] for quality in (0, 1))
+    k = sum(weight > (max(bad) + min(good) - 32) / 2 for weight in weights)
+    assert [row.selected for row in sorted(drawn, key=lambda row: -row.draw)] == [True] * k + [False] * 20
+
+
+def test_rows_that_tie_at_the_cut_are_all_selected(spark):
+    docs = documents(spark, [(doc_id, "same") for doc_id in range(5)] * 2)
+    assert resample_by_importance(docs, spark.createDataFrame([], LABELS), k=3).where("selected").count() == 4
+
+
 def test_odd_rows(spark, odd_docs):
     given = [(7, 1), (-8, 1), (2**62 + 1, 1), (2**62 + 2, 1), (2**62 + 2, 0), (None, 0), (4, None), (99, 0)]
     drawn = resample_by_importance(odd_docs, spark.createDataFrame(given, LABELS), max_labels=3)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from punctual.llm.jobs import RECIPE, source_mix
 from punctual.llm.mixing import Recipe, count_copies, fill_targets, mix_documents, named_weights, repeating_weights
-from tests.llm.brute_force import words_of
-from tests.llm.corpora import ODD_DOCS, bag, documents, passage
+from tests.llm.brute_force import mix_targets, words_of
+from tests.llm.corpora import ODD_DOCS, ODD_ROWS, bag, documents, passage
 from tests.support import by_key, final_plan, settings
 
 SOURCES = [("a", 10, 4.0), ("b", 60, 1.0), ("c", 130, 1.0), ("d", 0, 9.0), ("e", 100, None)]
@@ -43,6 +43,7 @@ def test_sources_meet_their_targets_in_any_partitioning(spark):
 def test_odd_rows(odd_docs, no_docs):
     counted, mixed = count_copies(odd_docs, RECIPE), mix_documents(odd_docs, RECIPE)
     assert set(bag(counted, "doc_id", "size")) == {(doc_id, len(words_of(text))) for doc_id, text in ODD_DOCS}
+    assert by_key(counted, "source", "target") == pytest.approx(mix_targets(ODD_ROWS))
     repeated = counted.select("doc_id", "source", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     assert mixed.columns == odd_docs.columns and bag(mixed, "doc_id", "source") == bag(repeated, "doc_id", "source")
     assert not bag(mix_documents(no_docs, RECIPE))
@@ -55,6 +56,8 @@ def test_the_job(spark, tiny_dir, tiny_docs):
     assert mix["size"].tolist() == [len(words_of(text)) for _, text in tiny_docs]
     assert (mix.taken <= 2 * mix["size"]).all()
     sources = mix.groupby("source").agg({"target": "first", "source_size": "first", "taken": "sum", "size": "max"})
+    rows = [(*doc, source) for doc, source in zip(tiny_docs, mix.source)]
+    assert sources.target.to_dict() == pytest.approx(mix_targets(rows))
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
     levels = sources.target / ([3, 1, 2] * len(sources))[: len(sources)]

@@ -22,10 +22,10 @@ from punctual.llm.arrays import as_lists, scramble
 from punctual.llm.shingles import ShingleSets
 from punctual.operators.joins import join_summary
 
-LABELS = "array<struct<region: bigint, path: int>>"
+LABELS = "array<struct<region: bigint, path: bigint>>"
 
 # Below its region, a label has this many further values of one byte each, its path.
-_PATH_DEPTH = 4
+_PATH_DEPTH = 8
 _CROWDED_PARTNERS = 2
 
 
@@ -55,7 +55,7 @@ class Forest:
         regions = scramble(np.tile(np.arange(self.trees, dtype=np.uint64), count))
         for level in range(self.min_depth):
             regions = scramble(regions + values[:, level])
-        paths = scramble(values[:, self.min_depth :]).astype(np.uint8, order="C").view(">i4").ravel().astype(np.int32)
+        paths = scramble(values[:, self.min_depth :]).astype(np.uint8, order="C").view(">i8").ravel().astype(np.int64)
         labels = pa.StructArray.from_arrays([regions.view(np.int64), paths], ["region", "path"])
         return as_lists(labels, np.arange(count + 1) * self.trees)
 
@@ -102,7 +102,7 @@ def _neighbours(entries: pa.RecordBatch, leaf_size: int, percent: int) -> pa.Rec
 
     def common_prefix(gap: int) -> np.ndarray:
         """With the entry ``gap`` places on: 0 in another region, else 1 and the equal values of the path."""
-        differences = (path[gap:] ^ path[:-gap]).view(np.uint32)
+        differences = (path[gap:] ^ path[:-gap]).view(np.uint64)
         equal_values = sum(differences >> 8 * level == 0 for level in range(_PATH_DEPTH))
         return (region[gap:] == region[:-gap]) * (1 + equal_values)
 

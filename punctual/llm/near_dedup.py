@@ -80,7 +80,9 @@ def _link(docs: DataFrame, nodes: DataFrame, length: int, percent: int, forest:
         index = materialize(prefix_filter.contested(index, components))
         components = extended(components, prefix_filter.leader_pairs(index), doubtful)
         index = materialize(prefix_filter.contested(index, components))
-        components = extended(components, prefix_filter.remaining_pairs(index, doubtful, length, percent), doubtful)
+        if index.count():
+            pairs = materialize(prefix_filter.remaining_pairs(index, doubtful, length, percent))
+            components = extended(components, pairs, doubtful)
     return components
 
 
@@ -94,7 +96,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest doc_id that links lead to, and that document is kept.
 
     A text without words, or null, has no shingles and no links. A null id is kept only if its component
-    has no other. Repeated rows share one decision; rows that only share an id are separate documents.
+    has no other. Repeated rows share one decision; rows that only share an id are separate documents. A very
+    long text is compared whole, which takes its task some hundred bytes a word.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import quotient
+from punctual.llm import tiles
 from punctual.llm.arrays import as_lists
 from punctual.llm.batches import map_rows
 from punctual.llm.components import with_component
@@ -53,9 +54,10 @@ def contested(index: DataFrame, components: DataFrame) -> DataFrame:
         F.max(F.struct(spare.alias("spare"), "node", "size", "reach", "component")).alias("leader"),
         F.min(F.when(spare >= 0, F.col("size"))).alias("smallest_host"),
         (F.min("component") != F.max("component")).alias("divided"),
+        F.count("*").alias("holders"),
     )
     joined = join_summary(entries, shingles.where("divided"), "shingle", "inner")
-    return joined.where(F.col("reach") >= F.col("smallest_host")).select(*_ENTRY, "component", "leader")
+    return joined.where(F.col("reach") >= F.col("smallest_host")).select(*_ENTRY, "component", "leader", "holders")
 
 
 def _may_join(one: Column, other: Column) -> Column:
@@ -73,29 +75,12 @@ def leader_pairs(entries: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(entries: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Every pair of nodes in different components that no exact bound rules out.
-
-    One of the two is a stray, outside its leader's component, so the members of a settled group are
-    never tried against each other.
-    """
+    """Every pair of nodes in different components that no exact bound rules out."""
 
     def parities(column: pa.Array) -> list:
         rows = ShingleSets.of(column, length).parities(_PARITY_WORDS)
         return [as_lists(rows.ravel(), np.arange(len(rows) + 1) * _PARITY_WORDS)]
 
-    stray, host = F.col("component") != F.col("leader.component"), F.col("reach") >= F.col("size")
-    with_strays = entries.where(stray).select("shingle").distinct()
-    entries = materialize(join_summary(entries, with_strays, "shingle", "left_semi"))
-    bits = map_rows(texts.join(entries.select("node").distinct(), "node"), ["text"], parities, "bits array<bigint>")
-    entries = materialize(entries.join(bits, "node"))
-
-    def side(name: str, condition: Column) -> DataFrame:
-        described = F.struct("node", "size", "reach", "component", "bits")
-        return entries.where(condition).select("shingle", described.alias(name))
-
-    one, other = F.col("one"), F.col("other")
-    differing = sum(F.bit_count(one.bits[word].bitwiseXOR(other.bits[word])) for word in range(_PARITY_WORDS))
-    close = (100 + percent) * differing <= (100 - percent) * (one.size + other.size)
-    met = side("one", host & stray).join(side("other", ~stray), "shingle")
-    met = met.unionByName(side("one", host).join(side("other", stray), "shingle"))
-    return _pairs(met.where((one.size <= other.size) & _may_join(one, other) & close), one.node, other.node)
+    members = materialize(tiles.pooled(entries))
+    bits = map_rows(texts.join(members.select("node").distinct(), "node"), ["text"], parities, "bits array<bigint>")
+    return tiles.close_pairs(tiles.in_tiles(members, tiles.BLOCK_NODES).join(bits, "node"), percent)

@@ -26,7 +26,17 @@ from punctual.llm.corpus import read_tokenizer_file
 # The split pattern that goes with the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
+# The letters and numbers that were added after Unicode 16. To tiktoken they are neither.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_CODE_POINTS) + "]"
+
+_MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 24, *(1 << bits for bits in range(5, 14)))
 _NO_RANK = HashTable.MISSING
 
 # Larger than usual, because a piece is merged only once per slice.
@@ -63,7 +73,8 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. There are no special tokens, and null is empty."""
-        pieces = [self._pattern.findall(text or "") for text in texts.to_pylist()]
+        texts = texts.fill_null("")
+        pieces = list(map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist()))
         distinct = pa.array(list(chain.from_iterable(pieces)), pa.large_binary()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(distinct.dictionary)
         which = distinct.indices.to_numpy()
@@ -81,6 +92,11 @@ class ByteBpe:
         buffers = [pa.py_buffer(part) for part in (valid, offsets[id_offsets], data)]
         return pa.Array.from_buffers(pa.large_binary(), len(token_ids), buffers)
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text)
+        return [text[slice(*piece.span())] for piece in self._pattern.finditer(regex.sub(_NEWER, "\ufffd", text))]
+
     @staticmethod
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.astype(np.uint64) << 32 | right.astype(np.uint64)
@@ -165,7 +181,7 @@ def load_vocabulary(
 def encode_documents(
     docs: DataFrame, vocabulary: Callable[[], ByteBpe], carry: Sequence[str] = ("doc_id",), verify: bool = False
 ) -> DataFrame:
-    """The ``carry`` columns and the ``token_ids`` of every row's whole text, without a shuffle.
+    """The ``carry`` columns and the ``token_ids`` of every row's whole text, however long, without a shuffle.
 
     With ``verify``, the ids are decoded again, and ``round_trip`` says whether that gave the text back.
     A null or empty text has no ids. Rows are independent, so repeated rows stay repeated.

@@ -2,7 +2,8 @@
 
 The root covers sections, a section covers paragraphs (lines), and a paragraph covers sentences, so that an
 edit can be placed even within a text of one paragraph. A section ends at a blank line, or after a paragraph
-whose hash says so. Boundaries thus depend on content alone, and an insertion leaves later sections intact.
+whose hash says so, and a very long sentence is cut likewise. Boundaries thus depend on content alone, and an
+insertion leaves later sections intact.
 """
 
 from __future__ import annotations
@@ -12,21 +13,30 @@ import struct
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
+from functools import cache
 from hashlib import blake2s
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from punctual.llm.arrays import scramble
 from punctual.llm.batches import map_rows
 
 _DIGEST_BYTES = 16
 _LEVELS = 4
 _MEAN_SECTION_PARAGRAPHS = 4
+_LONG_SENTENCE = 512
+_MEAN_CLAUSE = 128
+
+# What ends a sentence in the Latin, Arabic, Devanagari, Chinese and Japanese scripts.
+_MARKS = ".!?؟।。！？"
 
 # A sentence with its closing marks, blanks and line feed. Sentences cover a text without gaps.
-_SENTENCE = re.compile(r"(?s:(?=.))[^.!?\n]*[.!?]*[ \t\r]*\n?")
+_SENTENCE = re.compile(rf"(?s:(?=.))[^{_MARKS}\n]*[{_MARKS}]*[ \t\r]*\n?")
 
 _FINGERPRINT = "struct<root: string, tree: binary>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -85,6 +95,8 @@ class MerkleTree(NamedTuple):
     def of(cls, text: str) -> MerkleTree:
         """Hash a whole text."""
         parts = _SENTENCE.findall(text)
+        if max(map(len, parts), default=0) > _LONG_SENTENCE:
+            parts = [clause for part in parts for clause in _clauses(part)]
         sentences = Level([_digest(b"s" + part.encode()) for part in parts], [0, *accumulate(map(len, parts))])
         paragraphs = sentences.parents(b"p", [count for count, part in enumerate(parts, 1) if part[-1] == "\n"])
         closing = [
@@ -136,6 +148,16 @@ class MerkleTree(NamedTuple):
         return Comparison(self.root == later.root, 1 - changed / max(self.length + later.length, 1), removed, added)
 
 
+def _clauses(sentence: str) -> list[str]:
+    """A very long sentence, cut wherever the hash of the last six code points says so."""
+    if len(sentence) <= _LONG_SENTENCE:
+        return [sentence]
+    codes = np.frombuffer(sentence[:-1].encode("utf-32-le"), "<u4").astype(np.uint64)
+    triples = scramble(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])
+    cuts = np.flatnonzero((3 * triples[:-3] + triples[3:]) % _MEAN_CLAUSE == 1) + 6
+    return [sentence[start:end] for start, end in pairwise([0, *cuts.tolist(), len(sentence)])]
+
+
 def _digest(content: bytes) -> bytes:
     return blake2s(content).digest()[:_DIGEST_BYTES]
 
@@ -150,14 +172,20 @@ def fingerprint_texts(
 ) -> DataFrame:
     """The ``carry`` columns and, for each text column, ``<name>_fingerprint``: its ``root`` and packed ``tree``.
 
-    A null text has the fingerprint of the empty one. Rows are independent, so repeated rows stay repeated.
+    A null text has the fingerprint of the empty one, and a very long text is hashed whole. Rows are
+    independent, so repeated rows stay repeated. A text that recurs within a slice of rows is hashed once.
     """
 
-    def fingerprints(column: pa.Array) -> list[tuple[str, bytes]]:
-        return [(tree.root, tree.to_bytes()) for tree in (MerkleTree.of(text or "") for text in column.to_pylist())]
+    def fingerprints(*columns: pa.Array) -> list[list[tuple[str, bytes]]]:
+        @cache
+        def fingerprint(text: str) -> tuple[str, bytes]:
+            tree = MerkleTree.of(text)
+            return tree.root, tree.to_bytes()
+
+        return [[fingerprint(text or "") for text in column.to_pylist()] for column in columns]
 
     schema = ", ".join(f"`{name}_fingerprint` {_FINGERPRINT}" for name in texts)
-    return map_rows(rows.select(*carry, *texts), texts, lambda *columns: map(fingerprints, columns), schema)
+    return map_rows(rows.select(*carry, *texts), texts, fingerprints, schema)
 
 
 def compare_trees(rows: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:
@@ -174,3 +202,21 @@ def compare_trees(rows: DataFrame, earlier: str, later: Sequence[str]) -> DataFr
         return list(zip(*results))
 
     return map_rows(rows, [earlier, *later], compare, ", ".join(f"`{name}` {_COMPARISON}" for name in later))
+
+
+def compare_texts(rows: DataFrame, others: Sequence[str], carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``carry`` columns, the ``fingerprint`` of each row's ``text``, and how its other texts differ from that.
+
+    For each of the ``others`` there is ``<name>_fingerprint``, the likeness ``near_<name>``, and the first code point
+    of ``text`` that it lacks, ``<name>_differs_at``. Odd rows are treated as in ``fingerprint_texts``.
+    """
+    names = ["text", *others]
+    trees = {name: F.col(f"{name}_fingerprint").tree for name in names}
+    roots = {f"{name}_fingerprint": F.col(f"{name}_fingerprint").root for name in names}
+    return compare_trees(fingerprint_texts(rows, names, carry).withColumns(trees | roots), "text", others).select(
+        *carry,
+        F.col("text_fingerprint").alias("fingerprint"),
+        *[f"{name}_fingerprint" for name in others],
+        *[F.col(name).likeness.alias(f"near_{name}") for name in others],
+        *[F.get(F.col(name).removed, 0).start.alias(f"{name}_differs_at") for name in others],
+    )

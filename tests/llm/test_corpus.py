@@ -26,3 +26,21 @@ def test_findings_too_many_for_memory_take_a_join_that_spills(spark, monkeypatch
     joined = corpus.join_by_key(rows, rows.where("key.doc_id < 200").select("key"))
     assert join in final_plan(joined)
     assert bag(joined, "key.doc_id") == {(doc_id,): 1 for doc_id in range(200)}
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[], [(5, "only")], [(2**62 + 1, "d"), (-3, None), (2**62, "c"), (7, "")], [(n * n, f"t{n}") for n in range(50)]],
+    ids=["none", "one", "odd", "many"],
+)
+def test_successors_cross_ranges_and_wrap_around(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS next", "1 AS range")
+    ordered = [(doc_id, text or "") for doc_id, text in sorted(rows)]
+    expected = [(*own, following[1]) for own, following in zip(ordered, ordered[1:] + ordered[:1])]
+    assert sorted(corpus.with_next_text(docs).collect()) == expected
+
+
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    docs = spark.createDataFrame([(None, "n"), (1, "b"), (1, "a"), (1, "a"), (2, "c")], "doc_id long, text string")
+    found = sorted(corpus.with_next_text(docs).select("text", "next").collect())
+    assert found == [("a", "a"), ("a", "b"), ("b", "c"), ("c", "a"), ("n", "a")]

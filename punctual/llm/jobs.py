@@ -76,7 +76,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice, and report what each document loses."""
+    """Cut every string of 400 bytes that occurs twice, and give each document's losses and remaining ``text``.
+
+    What is left of a character that a cut fell into reads as U+FFFD there. The digest is of the bytes themselves.
+    """
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -84,6 +87,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.col("removed").alias("spans"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.kernels import per_worker
@@ -133,22 +133,24 @@ def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFram
     return reduce(DataFrame.unionByName, settled, materialize(dealt.mapInArrow(sort, schema)))
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> tuple[list, list]:
-    """For each text, its sorted spans joined where they touch, and the bytes outside them."""
-    all_removed, all_kept = [], []
-    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-        removed, kept, reached = [], [], 0
-        for span in own or ():
-            if removed and span["start"] <= reached:
-                start = removed.pop()[0]
+def _maximal(spans: pa.ListArray) -> list[list]:
+    """Each text's sorted spans, joined where they touch."""
+    all_joined = []
+    for own in spans.to_pylist():
+        all_joined.append(joined := own[:1])
+        for span in own[1:]:
+            if span["start"] <= joined[-1]["end"]:
+                joined[-1]["end"] = max(joined[-1]["end"], span["end"])
             else:
-                start = span["start"]
-                kept.append(text[reached:start])
-            reached = max(reached, span["end"])
-            removed.append((start, reached))
-        all_removed.append(removed)
-        all_kept.append(b"".join([*kept, text[reached:]]))
-    return all_removed, all_kept
+                joined.append(span)
+    return [all_joined]
+
+
+def _outside(data: Column, spans: Column) -> Column:
+    """The bytes between ascending spans. Only strings can be joined, and a cast to one changes no byte."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+    return F.array_join(gaps, "").cast("binary")
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -158,6 +160,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, bucket_bytes: int = BUCK
     another. All occurrences go, overlapping ones too, and a cut may fall within a character. Spans are
     maximal, ascending and exclude their end. Null counts as empty, and shorter texts stay whole. Repeated
     rows are copies of each other; rows that only share an id, or have none, are separate documents.
+    A very long text is searched whole, its windows by many tasks.
     ``bucket_bytes`` bounds what is sorted as one bucket and does not change the result.
     """
     if width < 1:
@@ -165,7 +168,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, bucket_bytes: int = BUCK
     texts = docs.select(key_of(docs).alias("key"), text_of(docs).cast("binary").alias("bytes"))
     with working_tables(docs.sparkSession) as keep:
         spans = _repeated_spans(texts, width, bucket_bytes).groupBy("key")
-        spans = keep(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    rows = join_by_key(texts, spans, "left")
-    rows = rows.select("key.doc_id", F.length("bytes").cast("bigint").alias("n_bytes"), "bytes", "spans")
-    return map_rows(rows, ["bytes", "spans"], _cut, f"removed {_SPANS}, kept binary")
+        spans = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        spans = keep(map_rows(spans, ["spans"], _maximal, f"removed {_SPANS}"))
+    data, removed = F.col("bytes"), F.col("removed")
+    return join_by_key(texts, spans, "left").select(
+        "key.doc_id",
+        F.length(data).cast("bigint").alias("n_bytes"),
+        F.coalesce(removed, F.array()).alias("removed"),
+        F.coalesce(_outside(data, removed), data).alias("kept"),
+    )

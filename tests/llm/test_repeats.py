@@ -66,8 +66,14 @@ def test_odd_rows(odd_docs, no_docs):
     assert not bag(remove_repeats(no_docs))
 
 
+def test_a_cut_may_fall_within_a_character(spark):
+    rows = [(1, "é-abc-é"), (2, "©-abc-è")]
+    assert bag(remove_repeats(documents(spark, rows), width=4)) == Counter(without_repeats(rows, 4))
+
+
 def test_the_job(spark, tiny_dir, tiny_docs):
     assert bag(repeated_passages(spark, tiny_dir)) == Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans), spans, kept.decode(errors="replace"))
         for doc_id, size, spans, kept in without_repeats(tiny_docs, 400)
     )

@@ -17,6 +17,7 @@ from punctual.sources.files import materialize
 
 MIN_SITES = 10
 SKETCH_BITS = 12
+DOCUMENT_BYTES = 400
 
 # An estimate is trusted beyond this many standard errors from the threshold.
 _TRUSTED_ERRORS = 6
@@ -24,11 +25,16 @@ _BLANKS = " \t\r"
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """The ``key``, hashed ``site``, ``line_no`` and ``line_hash`` of every line that is not blank."""
+    """The ``key``, hashed ``site``, ``line_no`` and ``line_hash`` of every line that is not blank.
+
+    ``n_lines`` counts those of its text, which has ``n_bytes``.
+    """
     hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(_BLANKS))))
-    rows = docs.select(key_of(docs).alias("key"), F.xxhash64(docs[site]).alias("site"), hashes.alias("hashes"))
-    lines = rows.select("key", "site", F.posexplode_outer("hashes").alias("line_no", "line_hash"))
-    return lines.where(F.col("line_hash") != F.xxhash64(F.lit("")))
+    blank, columns = F.xxhash64(F.lit("")), (key_of(docs), F.xxhash64(docs[site]), F.octet_length("text"), hashes)
+    rows = docs.select(*columns).toDF("key", "site", "n_bytes", "hashes")
+    rows = rows.withColumn("n_lines", F.size(F.array_remove("hashes", blank)))
+    lines = rows.select("*", F.posexplode_outer("hashes").alias("line_no", "line_hash")).drop("hashes")
+    return lines.where(F.col("line_hash") != blank)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -44,12 +50,22 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return spread.where(certain).unionByName(counted.where(sites >= min_sites)).select("line_hash")
 
 
-def _cleared(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
+def _but_for_one_copy(removals: DataFrame, least_bytes: int) -> DataFrame:
+    """The removals without that of the lowest doc_id of each long text that would lose every line."""
+    emptied = removals.where((F.size("removed") == F.col("n_lines")) & (F.col("n_bytes") >= least_bytes))
+    spared = emptied.groupBy("key.text_hash").agg(F.min("key.doc_id").alias("doc_id"))
+    return removals.join(spared.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_anti")
+
+
+def _cleared(docs: DataFrame, site: str, min_sites: int, sketch_bits: int, spared_bytes: int | None) -> DataFrame:
     """Each ``row`` as a struct with its new text, and the number of lines that it ``lost``."""
     with working_tables(docs.sparkSession) as keep:
         lines = materialize(_lines(docs, site))
         found = lines.join(materialize(widespread_lines(lines, min_sites, sketch_bits)), "line_hash", "left_semi")
-        removals = keep(found.groupBy("key").agg(F.collect_set("line_no").alias("removed")))
+        removals = found.groupBy("key", "n_bytes", "n_lines").agg(F.collect_set("line_no").alias("removed"))
+        if spared_bytes is not None:
+            removals = _but_for_one_copy(materialize(removals), spared_bytes)
+        removals = keep(removals.select("key", "removed"))
 
     touched = F.isnotnull("removed")
     rows = join_by_key(packed(docs), removals, "left")
@@ -68,13 +84,19 @@ def remove_boilerplate(
     ``n_lines_removed`` is added, or replaces a column of that name. Lines end at line feeds and are
     compared by a 64-bit hash, without the blanks around them. Blank lines always stay. A null text stays
     null, and a text of nothing but boilerplate becomes empty. All rows without a site count as one site,
-    and repeated rows add no site.
+    and repeated rows add no site. All lines of a very long text count.
     """
     row = F.col("row").withField("n_lines_removed", F.col("lost"))
-    return _cleared(docs, site, min_sites, sketch_bits).select(row.alias("row")).select("row.*")
+    return _cleared(docs, site, min_sites, sketch_bits, None).select(row.alias("row")).select("row.*")
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Like ``remove_boilerplate``, but it adds no column, and rows that it leaves blank go too."""
-    rows = _cleared(docs, site, min_sites, SKETCH_BITS)
+def drop_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, document_bytes: int | None = DOCUMENT_BYTES
+) -> DataFrame:
+    """Like ``remove_boilerplate``, but it adds no column, and rows that it leaves blank go too.
+
+    A text of at least ``document_bytes`` whose every line is widespread is not boilerplate, but a document that
+    was widely copied. Its lowest doc_id stays as it is, so that the corpus keeps one copy. None spares nothing.
+    """
+    rows = _cleared(docs, site, min_sites, SKETCH_BITS, document_bytes)
     return rows.where((F.col("lost") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")

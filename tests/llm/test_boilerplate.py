@@ -9,7 +9,8 @@ from punctual.llm.boilerplate import drop_boilerplate, remove_boilerplate, wides
 from punctual.llm.corpus import read_documents
 from punctual.llm.jobs import texts_without_boilerplate
 from punctual.llm.jobs_sql import TEXTS_WITHOUT_BOILERPLATE
-from tests.llm.corpora import bag, documents, passage
+from tests.llm.brute_force import without_boilerplate
+from tests.llm.corpora import ODD_ROWS, bag, documents, passage
 
 ROWS = [
     (1, "Menu\nours\n\nMenu\nfirst", "a"),
@@ -37,7 +38,10 @@ def test_coarse_sketches_still_give_the_exact_cut(spark):
 def test_odd_rows(odd_docs, no_docs):
     assert bag(remove_boilerplate(odd_docs, min_sites=3)) == bag(odd_docs.withColumn("n_lines_removed", F.lit(0)))
     shared = F.col("text").eqNullSafe(passage("shared", 120))
-    assert bag(drop_boilerplate(odd_docs, min_sites=2)) == bag(odd_docs.where(~shared))
+    cleared = bag(remove_boilerplate(odd_docs, min_sites=2), "doc_id", "text", "n_lines_removed")
+    assert cleared == Counter(without_boilerplate(ODD_ROWS, 2))
+    assert bag(drop_boilerplate(odd_docs, min_sites=2, document_bytes=None)) == bag(odd_docs.where(~shared))
+    assert bag(drop_boilerplate(odd_docs, min_sites=2)) == bag(odd_docs.where(~shared | (F.col("doc_id") == -8)))
     assert not bag(remove_boilerplate(no_docs))
 
 
@@ -45,5 +49,6 @@ def test_the_job(spark, small_dir):
     with duckdb.connect() as connection:
         connection.register("documents", read_documents(spark, small_dir).toArrow())
         wanted = Counter(connection.sql(TEXTS_WITHOUT_BOILERPLATE).fetchall())
-    assert any(removed for _, _, removed in wanted)
+    rows = read_documents(spark, small_dir).select("doc_id", "text", "source").collect()
+    assert any(removed for _, _, removed in wanted) and wanted == Counter(without_boilerplate(rows, 10))
     assert bag(texts_without_boilerplate(spark, small_dir)) == wanted

@@ -15,6 +15,7 @@ CLEAN = {doc_id: passage(doc_id, 150) for doc_id in range(100, 220)}
 # Spoiled on purpose.
 JUNK = {doc_id: " ".join(word.upper() + "!!" for word in prose(doc_id, 150)) for doc_id in range(300, 330)}
 NEAR_COPIES = {400: CLEAN[100] + " more", 401: "so " + CLEAN[100], 402: CLEAN[101]}
+SYNDICATED = dict.fromkeys(range(600, 612), passage("syndicated", 150))
 WITH_FOOTER = {doc_id: f"{CLEAN[doc_id]}\n{FOOTER}" for doc_id in range(200, 220)} | {500: FOOTER}
 
 
@@ -27,7 +28,7 @@ def write_corpus(spark, folder, docs, labels):
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
     """The data folder, the output folder and the columns of a run over planted and odd rows."""
-    texts, folder = CLEAN | JUNK | NEAR_COPIES | WITH_FOOTER, tmp_path_factory.mktemp("corpus")
+    texts, folder = CLEAN | JUNK | NEAR_COPIES | SYNDICATED | WITH_FOOTER, tmp_path_factory.mktemp("corpus")
     rows = [(doc_id, text, f"site{doc_id % 12}") for doc_id, text in texts.items()]
     docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in [*CLEAN, *JUNK][::2]] + [(2**62 + 1, 1)]
@@ -49,11 +50,12 @@ def test_all_stages_but_the_last_keep_the_columns(finished, stored):
 
 
 def test_junk_goes(stored):
-    assert ids(stored["quality"]) == Counter([*CLEAN, *NEAR_COPIES, 500, *(row[0] for row in ODD_ROWS)])
+    assert ids(stored["quality"]) == Counter([*CLEAN, *NEAR_COPIES, *SYNDICATED, 500, *(row[0] for row in ODD_ROWS)])
 
 
-def test_the_footer_goes(stored):
-    assert ids(stored["quality"]) - ids(stored["line_dedup"]) == {500: 1}
+def test_the_footer_goes_and_one_copy_of_a_document_on_twelve_sites_stays(stored):
+    assert ids(stored["quality"]) - ids(stored["line_dedup"]) == Counter([500, *range(601, 612)])
+    assert by_key(stored["near_dedup"], "doc_id", "text")[600] == SYNDICATED[600]
     texts = by_key(stored["line_dedup"], "doc_id", "text", "n_chars")
     assert all(texts[doc_id] == (text, len(text)) for doc_id, text in CLEAN.items())
 

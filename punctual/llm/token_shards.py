@@ -2,7 +2,9 @@
 
 Each file holds one range of doc_ids in ascending order. The table ``manifest`` lists the files and is written
 last. Every attempt of a task writes a file of its own, and only the attempt that Spark commits is listed, so
-lost or speculative tasks cannot damage the result. Files are opened through ``pyarrow.fs``.
+lost or speculative tasks cannot damage the result. Writing to the folder again adds files and a new version of the
+manifest, so the old corpus can be read until the new one is whole. Files that the live manifest does not list can
+go under your own retention rule. Files are opened through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from punctual.llm.corpus import part_count, range_number, range_starts
 from punctual.llm.seekable import NULL_ID, Frame, ShardReader, ShardWriter
 from punctual.llm.tokenizing import Encoder
 from punctual.sources import files
+from punctual.sources.versions import current_version, new_version
 
 # Writers and readers hold a file's seek table, so a larger corpus gets more files rather than larger ones.
 SHARD_DOCUMENTS = 500_000
@@ -62,7 +65,7 @@ def write_token_shards(
     level: int = 3,
     shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
-    """Write the ids of every row's whole text, followed by ``end_id``, to a new folder. Returns the manifest.
+    """Write the ids of every row's whole text, however long, followed by ``end_id``. Returns the manifest.
 
     There are at most ``shards`` files: by default one per shuffle partition, or more where a file would
     hold over ``shard_documents``. Only compressed frames are shuffled. A null or empty text is just the
@@ -93,15 +96,16 @@ def write_token_shards(
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     listed = ordered.mapInArrow(write, _SHARD_COLUMNS).withColumn("start", start)
-    listed.write.options(**files.MARK_SUCCESS).parquet(files.join_path(folder, _MANIFEST))
+    with new_version(spark, files.join_path(folder, _MANIFEST)) as manifest:
+        listed.write.options(**files.UNMARKED).parquet(manifest)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: ``shard``, ``file``, ``first_id``, ``n_documents``, ``n_tokens``, and the ids before it, ``start``."""
-    manifest = files.join_path(folder, _MANIFEST)
-    if not files.exists(spark, files.join_path(manifest, files.SUCCESS_MARKER)):
-        raise files.MissingInputError(f"The token files are missing or unfinished: expected {manifest}")
+    address = files.join_path(folder, _MANIFEST)
+    if not (manifest := current_version(spark, address)):
+        raise files.MissingInputError(f"The token files are missing or unfinished: expected {address}")
     return spark.read.schema(f"{_SHARD_COLUMNS}, start bigint").parquet(manifest)
 
 

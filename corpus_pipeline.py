@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 
 Every stage takes all that the one before it kept. All but the last return the columns that they were given,
-further ones included. A table without rows passes through every stage.
+further ones included. A table without rows passes through every stage, and every stage works on whole
+texts, also those of many megabytes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep the documents that importance resampling draws towards those labelled good.
 
     A null or empty text is evidence of nothing and has the neutral weight. Repeated rows stay or go together.
+    A very long text weighs what its average passage does.
     """
     return keep_resampled(docs, read_labels(spark, sf_dir))
 
@@ -35,7 +37,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def clear_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and the documents that had nothing else.
 
-    ``n_chars`` is counted anew. Texts that were null or empty before stay as they are, as do repeated rows.
+    Of a whole document that so many have copied, however long, one copy stays. ``n_chars`` is counted anew.
+    Texts that were null or empty before stay as they are, as do repeated rows.
     """
     return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -43,7 +46,7 @@ def clear_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest doc_id of each group of documents that share 80% of their five-word shingles.
 
-    Texts without words are in no group and stay. Of repeated rows one stays.
+    Texts without words are in no group and stay. Of repeated rows one stays. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs)
 
@@ -51,7 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row no, one or two times, so that the sources get their target weights.
 
-    Rows without a source are one source, and a null text has no words.
+    Rows without a source are one source, and a null text has no words. A very long text is taken whole.
     """
     return mix_documents(docs, RECIPE)
 
@@ -59,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeated or not: its id, language, source, ``token_ids`` and ``n_tokens``.
 
-    ``round_trip`` says that decoding the ids gave the text back. A null text has no tokens.
+    ``round_trip`` says that decoding the ids gave the text back. A null text has no tokens, and a very long
+    one has all of them.
     """
     vocabulary = load_vocabulary(spark, BYTE_VOCABULARY)
     encoded = encode_documents(docs, vocabulary, ["doc_id", "lang", "source"], verify=True)

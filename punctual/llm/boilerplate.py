@@ -67,11 +67,13 @@ def _cleared(docs: DataFrame, site: str, min_sites: int, sketch_bits: int, spare
             removals = _but_for_one_copy(materialize(removals), spared_bytes)
         removals = keep(removals.select("key", "removed"))
 
-    touched = F.isnotnull("removed")
-    rows = join_by_key(packed(docs), removals, "left")
-    rows = rows.withColumn("lines", F.when(touched, F.split("row.text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    text = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
+    def staying(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(numbers, lambda line_no: lines[line_no]), "\n")
+
+    # As a column, the split would be inlined into a caller's filter and done again for every line.
+    text = F.transform(F.array(F.split("row.text", "\n")), staying)[0]
+    rows, touched = join_by_key(packed(docs), removals, "left"), F.isnotnull("removed")
     row = F.col("row").withField("text", F.when(touched, text).otherwise(F.col("row.text")))
     return rows.select(row.alias("row"), F.when(touched, F.size("removed")).otherwise(0).cast("bigint").alias("lost"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from punctual.functions.numbers import ratio_or_zero, total
 from punctual.learning.matrix import LABEL
 from punctual.learning.models import PROBABILITY
+from punctual.operators.ordered import scan_in_pieces, sum_before
 
 DECISION_THRESHOLD = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -63,9 +64,24 @@ def class_report(counts: DataFrame) -> DataFrame:
     )
 
 
-def model_auc(scored: DataFrame, score: str = PROBABILITY) -> float:
-    """The exact ROC AUC of a column of scores, by a distributed sort of them. Ties count half."""
-    return BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol=score, numBins=0).evaluate(scored)
+def model_auc(scored: DataFrame) -> float:
+    """The exact ROC AUC of ``delay_probability``, by a distributed sort of the scores."""
+    return BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol=PROBABILITY, numBins=0).evaluate(scored)
+
+
+def exact_aucs(scored: DataFrame, scores: Sequence[str]) -> dict[str, float]:
+    """The ROC AUC of each column of scores, ties counting half; none unless the rows have both classes.
+
+    The pairs are counted in whole numbers, so columns that rank alike get the very same value in any partitioning.
+    """
+    label, on_time = F.col(LABEL), F.col("negatives")
+    counts = scored.unpivot(LABEL, list(scores), "name", "score").groupBy("name", "score").agg(
+        F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")
+    )
+    ranked = scan_in_pieces(counts, ["name"], ["score"], {"beaten": sum_before(on_time)})
+    half_wins = F.col("positives").cast("decimal(18)") * (2 * F.col("beaten") + on_time).cast("decimal(19)")
+    sums = ranked.groupBy("name").agg(F.sum(half_wins), F.sum("positives"), F.sum(on_time)).collect()
+    return {name: int(won) / (2 * late * punctual) for name, won, late, punctual in sums if late and punctual}
 
 
 def score_histogram(scored: DataFrame, percent: Column, *keys: Column | str) -> DataFrame:

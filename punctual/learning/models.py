@@ -101,7 +101,8 @@ class DelayModel:
         with new_version(spark, address) as folder:
             files.write_bytes(spark, files.join_path(folder, TREES), nodes.getvalue().to_pybytes())
             for name, content in {_INPUTS: inputs, **(documents or {})}.items():
-                files.write_text(spark, files.join_path(folder, name), json.dumps(content, indent=2, default=str) + "\n")
+                text = json.dumps(content, indent=2, default=str)
+                files.write_text(spark, files.join_path(folder, name), text + "\n")
             for name, rows in (tables or {}).items():
                 rows.write.parquet(files.join_path(folder, name))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.learning.boosting import QUICK_BOOSTING, Boosting
-from punctual.learning.evaluation import model_auc
+from punctual.learning.evaluation import exact_aucs
 from punctual.learning.matrix import BASIC_FEATURES, LABEL, TrainingSet, to_matrix
 from punctual.learning.models import DelayModel, require_model
 from punctual.plans.features import basic_features
@@ -63,12 +63,12 @@ def promote_model(features: DataFrame, candidate_dir: str, live_dir: str) -> Pro
     folders = {"incumbent": current_version(spark, live_dir), "candidate": require_model(spark, candidate_dir)}
     models = {name: DelayModel.read(spark, folder) for name, folder in folders.items() if folder}
     for name, model in models.items():
-        scored = model.score(with_saved_rates(scored, model), name)
+        seen = with_saved_rates(scored.withColumn("_row", F.struct("*")), model)
+        scored = model.score(seen, name).select("_row.*", name)
     with files.scratch_scope(spark):
-        scored = files.materialize(scored.select(LABEL, *models))
-        decidable = scored.select(LABEL).distinct().count() == 2
-        incumbent, candidate = (model_auc(scored, name) if decidable and name in models else None for name in folders)
-    promotion = Promotion(incumbent, candidate, "incumbent" not in models or (decidable and candidate > incumbent))
+        aucs = exact_aucs(scored, list(models))
+    better = "incumbent" not in models or (bool(aucs) and aucs["candidate"] > aucs["incumbent"])
+    promotion = Promotion(aucs.get("incumbent"), aucs.get("candidate"), better)
     if promotion.promoted:
         install_model(spark, folders["candidate"], live_dir)
     log.info("%s against %s: %s", candidate_dir, live_dir, promotion)

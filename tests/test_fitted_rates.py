@@ -5,9 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from punctual.functions.numbers import SEED, random_bits
+from punctual.learning.boosting import Boosting
 from punctual.operators.history import RATE_KEYS, FittedRates
 from punctual.plans import datasets, models
+from punctual.plans.features import full_features
+from punctual.plans.promotions import promote_model
+from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, rank_auc
 
 
@@ -18,7 +24,8 @@ def trained(spark, small_dir, tmp_path_factory):
 
 
 def test_each_row_has_the_rates_of_the_training_rows_outside_its_fold(spark, small_dir, trained):
-    assert_same_rows(trained[0].select("visit_id", "delayed", "split", "fold"), datasets.stratified_split(spark, small_dir))
+    split = datasets.stratified_split(spark, small_dir)
+    assert_same_rows(trained[0].select(split.columns), split)
     rows = trained[0].toPandas().fillna({"fold": -1})
     for fold, own in rows.groupby("fold"):
         history = rows[(rows.split == "train") & (rows.fold != fold)]
@@ -35,6 +42,29 @@ def test_flipping_a_fold_s_labels_and_the_held_out_ones_changes_no_rate_in_that_
     assert_same_rows(*(rows.where("fold = 1").select("visit_id", *RATE_KEYS) for rows in (again, trained[0])))
 
 
+def test_flipping_held_out_labels_in_the_log_changes_no_rate_of_the_job(spark, odd_dir, tmp_path):
+    def rates(folder):
+        return models.train_leak_free_model(spark, folder, boosting=Boosting(1, 1, 0.3)).drop("delay_probability")
+
+    # The split stays as it is if as many of each class are flipped, and none whose ticket is near the cut.
+    before, tables = rates(odd_dir), odd_tables()
+    held_out = before.where("split = 'test'").orderBy(random_bits("split", SEED, "visit_id")).toPandas()
+    chosen = set(held_out.groupby("delayed").head(20).visit_id)
+    for visit in tables["stop_visits"]:
+        if visit["visit_id"] in chosen:
+            visit["delay_minutes"] = 0 if visit["delay_minutes"] > 5 else 60
+    after = rates(write_tables(tmp_path, **tables))
+    assert after.exceptAll(before).count() == 40
+    assert_same_rows(after.drop("delayed"), before.drop("delayed"))
+
+
+def test_a_promotion_judges_and_installs_the_model_with_its_rates(spark, small_dir, trained, tmp_path):
+    held_out = full_features(Tables(spark, small_dir)).join(trained[0].where("split = 'test'"), "visit_id", "left_semi")
+    held_out, auc = held_out.checkpoint(), trained[1].read_report(models.MODEL)["auc"]
+    *_, against_itself = (promote_model(held_out, trained[1].path(models.MODEL), str(tmp_path)) for _ in range(2))
+    assert against_itself == pytest.approx((auc, auc, False))
+
+
 def test_held_out_rows_are_scored_by_the_saved_model_with_its_saved_rates(spark, small_dir, trained):
     rows, workspace = trained[0].toPandas().set_index("visit_id"), trained[1]
     assert (rows.delay_probability.notna() == (rows.split == "test")).all()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -31,10 +32,20 @@ _GRIDS = {"short": SHORT_GRID, "full": FULL_GRID}
 _LIVE_TABLES = {table.name: table for table in (EnrichedVisits, RouteHourDelays, LatestVisits, RunStates, VisitScores)}
 
 
+def _argument(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in (("model_dir", args.model), ("grid", _GRIDS.get(args.tune))) if value}
+    options.update(args.set)
     if unknown := options.keys() - parameters.keys():
         raise SystemExit(f"error: {args.job} takes no {' or '.join(sorted(unknown))}")
     stores = "out_dir" in parameters
@@ -99,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see 'list'")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
     run.add_argument("--tune", choices=_GRIDS, help="the grid of settings to search")
+    run.add_argument("--set", type=_argument, action="append", default=[], help="a further argument, as NAME=VALUE")
     run.set_defaults(action=_run_job)
 
     flow = command("flow", "run the stages of a flow", needs_out=True)

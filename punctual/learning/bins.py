@@ -35,9 +35,11 @@ def threshold_splits(rows: DataFrame, means: Mapping[str, float], max_bins: int
     way, and one that parts them from all values. Those come later, so that they win only on evidence.
     """
     steps = max_bins * _QUANTILES_PER_BIN
-    shares = f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})"
+    # A thousand literals for each feature would take longer to plan than the pass takes to run.
+    shares = f"cast(split('{' '.join(str(step / steps) for step in range(steps + 1))}', ' ') AS array<double>)"
     values = [f"nanvl(double(`{name}`), NULL)" for name in means]
-    found = rows.selectExpr(*[f"struct(percentile_approx({v}, {shares}), any({v} IS NULL))" for v in values]).first()
+    summaries = [f"struct(percentile_approx({v}, {shares}, {2 * steps}), any({v} IS NULL)) AS summary" for v in values]
+    found = rows.selectExpr(*summaries).first()
 
     splits = []
     for (name, mean), (quantiles, has_nulls) in zip(means.items(), found):

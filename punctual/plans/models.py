@@ -157,14 +157,16 @@ def training_facts(spark: SparkSession, model_dir: str) -> dict[str, object]:
     return json.loads(files.read_text(spark, files.join_path(require_model(spark, model_dir), TRAINING)))
 
 
-def tune(workspace: Workspace, table: DataFrame, features: Sequence[str], grid: Sequence[Boosting]) -> DataFrame:
+def tune(
+    workspace: Workspace, table: DataFrame, features: Sequence[str], grid: Sequence[Boosting], exact: bool = False
+) -> DataFrame:
     """Search a grid on the balanced training rows of a feature table, and make the winner the workspace's model.
 
     Returns one row per setting with its ``cv_auc``; the best one also has its held-out results. A search that
     was interrupted goes on from the scores that it left in the workspace.
     """
     training, held_out = hold_out(table, features)
-    balanced = balance(training)
+    balanced = balance(training, exact=exact)
     cv_auc, best, model = search(balanced, grid, workspace.path(SEARCH))
     facts = {"fitted_rows": balanced.size, "settings_tried": len(cv_auc)}
     result = _release(workspace, MODEL, model, best, held_out, facts)
@@ -203,13 +205,18 @@ def _held_out_scores(model: DelayModel, held_out: DataFrame) -> DataFrame:
 
 
 def train_delay_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Sequence[Boosting] = FULL_GRID
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[Boosting] = FULL_GRID,
+    exact: bool = False,
 ) -> DataFrame:
     """Tune boosted trees on the full features, then refit, evaluate and save the best setting.
 
-    Run again with the same ``out_dir``, an interrupted search fits only what it had not finished.
+    Run again with the same ``out_dir``, an interrupted search fits only what it had not finished. With ``exact``,
+    the classes are balanced towards exactly the nearest neighbours.
     """
-    return tune(Workspace(spark, out_dir), full_features(Tables(spark, data_dir)), FULL_FEATURES, grid)
+    return tune(Workspace(spark, out_dir), full_features(Tables(spark, data_dir)), FULL_FEATURES, grid, exact)
 
 
 def train_leak_free_model(

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.numbers import quotient
 from punctual.llm.corpus import UNDETERMINED
 from punctual.llm.frequent_phrases import count_frequent_phrases
 from punctual.operators.joins import join_summary
+from punctual.operators.ordered import with_position
+from punctual.sources.files import materialize
 
 SCORE_SCALE = 1_000_000
 
@@ -54,20 +54,19 @@ def _at_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
 def rank_collocations(counts: DataFrame, top: int = 2000, absorbed_percent: int = 50) -> DataFrame:
     """The result of ``find_collocations`` from a table of ``count_frequent_phrases``.
 
-    A language may hold most of the phrases, so the best of many random shares of them are found first.
+    A language may hold most of the phrases, so they are ranked by a distributed sort rather than by a window.
     """
     phrases = counts.where(F.col("phrase").contains(" ")).withColumnRenamed("occurrences", "a")
     candidates = phrases.withColumn("words", F.split("phrase", " "))
-    ranked = _at_weakest_cut(_standing_alone(candidates, absorbed_percent), counts)
+    scored = materialize(_at_weakest_cut(_standing_alone(candidates, absorbed_percent), counts))
 
-    share = F.pmod(F.xxhash64("phrase"), F.lit(math.isqrt(counts.count() // top) + 1))
-    for group in (["lang", share], ["lang"]):
-        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = ranked.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    descending = {"minus_score": -F.col("score"), "minus_a": -F.col("a")}
+    placed = with_position(scored.withColumns(descending), [*descending, "phrase"], "place", within=["lang"])
+    ranked = placed.where(F.col("place") < top).withColumn("rank", F.col("place") + 1)
 
     sizes = counts.where(F.col("phrase") == "").select("lang", F.col("occurrences").alias("n"))
     sized = join_summary(ranked, sizes, "lang", "inner")
-    return sized.select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    return sized.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def find_collocations(

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from punctual.sources import files
 
+# Output of many files takes turns between two folders, and one small file names the side that is live.
+SIDES = ("a", "b")
+
 _BUFFER_BYTES = 1 << 20
 
 

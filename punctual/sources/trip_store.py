@@ -4,6 +4,9 @@ Both are bucketed tables of the session's catalog, with the same buckets by ``tr
 order. Their layout is also kept beside the files, so a later session can register them without a metastore. A
 trip with more visits than a bucket should hold is kept apart, in ranges of the same order, or else one task
 would have to read all of it.
+
+The tables lie on one of the folder's two *sides*, which the layout names. New ones are written to the other side
+and go live when the layout is replaced, in one step. Whoever still reads the old ones has until the next write.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from punctual.operators.ordered import Groups
 from punctual.operators.runs import RUN, STOP_ORDER
 from punctual.session import shuffle_partitions
 from punctual.sources import files
+from punctual.sources.staging import SIDES, replace_text
 
 BUCKET_ROWS = 8_000_000
 
@@ -36,16 +40,17 @@ class TripStore:
     spark: SparkSession
     folder: str
 
-    def _path(self, name: str) -> str:
-        return files.join_path(self.folder, name)
+    def _location(self, side: str, name: str) -> str:
+        """The catalog would look for a relative path in its warehouse."""
+        system, location = files.locate(self.spark, files.join_path(self.folder, side, name))
+        return system.makeQualified(location).toString()
 
-    def _table_name(self, name: str) -> str:
-        place = hashlib.sha256(files.as_uri(self.spark, self.folder).encode()).hexdigest()[:16]
-        return f"punctual_{name}_{place}"
+    def _table_name(self, side: str, name: str) -> str:
+        return f"punctual_{name}_{hashlib.sha256(self._location(side, name).encode()).hexdigest()[:16]}"
 
     @classmethod
     def replace(cls, folder: str, visits: DataFrame, trips: DataFrame, bucket_rows: int = BUCKET_ROWS) -> TripStore:
-        """Store both tables whole, in place of what the folder held. Until that is done it cannot be read."""
+        """Store both tables whole. The folder gives the old ones until that is done, so they may be an input."""
         store, spark, rows = cls(visits.sparkSession, folder), visits.sparkSession, visits.count()
         most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         buckets = min(max(shuffle_partitions(spark), math.ceil(rows / bucket_rows)), most_buckets)
@@ -55,35 +60,31 @@ class TripStore:
             heavy, light = (visits.join(heavy_trips, "trip_id", how) for how in ("left_semi", "left_anti"))
             heavy, visits = heavy.select(*visits.columns), light.select(*visits.columns)
 
-        files.write_text(spark, store._path(_LAYOUT), "")
+        listing = files.join_path(folder, _LAYOUT)
+        live = store._layout["side"] if files.exists(spark, listing) else None
+        side = next(side for side in SIDES if side != live)
         in_order = heavy.repartitionByRange(*_ORDERS["visits"]).sortWithinPartitions(*_ORDERS["visits"])
-        in_order.write.mode("overwrite").parquet(store._path(_HEAVY))
+        in_order.write.mode("overwrite").parquet(store._location(side, _HEAVY))
         tables = {"visits": visits, "trips": trips}
         for name, table in tables.items():
             # Dealt as the buckets are, each task writes one file.
             writer = table.repartition(buckets, "trip_id").write.bucketBy(buckets, "trip_id").sortBy(*_ORDERS[name])
-            writer.saveAsTable(store._table_name(name), "parquet", "overwrite", path=store._location(name))
-        layout = {"buckets": buckets, "schemas": {name: table.schema.toDDL() for name, table in tables.items()}}
-        files.write_text(spark, store._path(_LAYOUT), json.dumps(layout) + "\n")
-        return store
-
-    def _location(self, name: str) -> str:
-        """The catalog would look for a relative path in its warehouse."""
-        system, location = files.locate(self.spark, self._path(name))
-        return system.makeQualified(location).toString()
+            writer.saveAsTable(store._table_name(side, name), "parquet", "overwrite", path=store._location(side, name))
+        schemas = {name: table.schema.toDDL() for name, table in tables.items()}
+        replace_text(spark, listing, json.dumps({"side": side, "buckets": buckets, "schemas": schemas}))
+        return cls(spark, folder)
 
     @cached_property
     def _layout(self) -> dict:
-        path = self._path(_LAYOUT)
-        text = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
-        if not text.endswith("\n"):
+        path = files.join_path(self.folder, _LAYOUT)
+        if not files.exists(self.spark, path):
             raise files.MissingInputError(f"The stored visits are missing or unfinished: expected {path}")
-        return json.loads(text)
+        return json.loads(files.read_text(self.spark, path))
 
     def _registered(self, name: str, order: Sequence[str]) -> DataFrame:
         """Another session may have stored the table since, so its entry is made anew. That touches no file."""
-        table, location = self._table_name(name), json.dumps(self._location(name), ensure_ascii=False)
-        schema, buckets = self._layout["schemas"][name], self._layout["buckets"]
+        side, schema, buckets = self._layout["side"], self._layout["schemas"][name], self._layout["buckets"]
+        table, location = self._table_name(side, name), json.dumps(self._location(side, name), ensure_ascii=False)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY (trip_id) "
@@ -104,4 +105,5 @@ class TripStore:
     @cached_property
     def heavy_visits(self) -> DataFrame:
         """The visits of the trips that are too large for a bucket. There are usually none."""
-        return self.spark.read.schema(self._layout["schemas"]["visits"]).parquet(self._path(_HEAVY))
+        reader = self.spark.read.schema(self._layout["schemas"]["visits"])
+        return reader.parquet(self._location(self._layout["side"], _HEAVY))

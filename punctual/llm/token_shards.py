@@ -31,6 +31,7 @@ from punctual.sources.versions import current_version, new_version
 # Writers and readers hold a file's seek table, so a larger corpus gets more files rather than larger ones.
 SHARD_DOCUMENTS = 500_000
 
+_REQUEST_IDS = 500_000
 _MANIFEST = "manifest"
 _SHARD_COLUMNS = "shard bigint, file string, first_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
@@ -130,6 +131,15 @@ def _read_file(uri: str, name: str, start: int, wanted: np.ndarray | None) -> It
             )
 
 
+def _requests(wanted: DataFrame, starts: list[int]) -> DataFrame:
+    """The distinct wanted ``ids`` by ``shard``. Unknown ids can be any number, so they come in bounded pieces."""
+    ids = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+    ids = ids.withColumn("shard", range_number(F.col("doc_id"), starts))
+    sizes = ids.groupBy("shard").agg(F.ceil(F.count("*") / _REQUEST_IDS).alias("pieces"))
+    pieces = ids.join(sizes, "shard").groupBy("shard", F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece"))
+    return pieces.agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+
+
 def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """The documents in a folder: ``doc_id``, ``start``, ``n_tokens`` and ``token_bytes``.
 
@@ -146,9 +156,7 @@ def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None
 
     starts = sorted(manifest.select("first_id").toArrow()["first_id"].to_pylist())
     if wanted is None:
-        tasks = manifest.withColumn("ids", F.lit(None).cast("array<bigint>"))
+        tasks, task = manifest.withColumn("ids", F.lit(None).cast("array<bigint>")), F.col("shard")
     else:
-        doc_id = F.col("doc_id").cast("bigint")
-        requests = wanted.groupBy(range_number(doc_id, starts).alias("shard"))
-        tasks = manifest.join(requests.agg(F.sort_array(F.collect_set(doc_id)).alias("ids")), "shard")
-    return tasks.repartitionById(max(len(starts), 1), F.col("shard").cast("int")).mapInArrow(read, _DOCUMENT_COLUMNS)
+        tasks, task = manifest.join(_requests(wanted, starts), "shard"), F.col("shard") + F.col("piece")
+    return tasks.repartitionById(max(len(starts), 1), task.cast("int")).mapInArrow(read, _DOCUMENT_COLUMNS)

@@ -76,6 +76,38 @@ def split_inputs(features: Sequence[str], categories: Sequence[str] = ()) -> lis
     return [F.col(name).cast("string" if name in categories else "double") for name in (*features, *categories)]
 
 
+def as_sets(flags: np.ndarray) -> np.ndarray:
+    """Each line of flags as a set of bits, in words of 64."""
+    sets = np.zeros((len(flags), flags.shape[1] // 64 + 1), np.uint64)
+    packed = np.packbits(flags, axis=1)
+    sets.view(np.uint8)[:, : packed.shape[1]] = packed
+    return sets
+
+
+class Cells(NamedTuple):
+    """A line of cells for each ``dense`` feature. The others mostly have code 0, whose sum no split needs."""
+
+    dense: np.ndarray
+    sparse_rows: np.ndarray
+    sparse: np.ndarray
+
+    def tally(self, histograms: np.ndarray, nodes: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+        """Add the amount of each of some distinct rows to the histogram of its node."""
+        sums, origins = histograms.ravel(), nodes * histograms.shape[1]
+        np.add.at(sums, origins, amounts)
+        for line in self.dense:
+            cells = line.take(rows)
+            cells += origins
+            np.add.at(sums, cells, amounts)
+
+        places = np.full(self.dense.shape[1], -1)
+        places[rows] = np.arange(len(rows))
+        places = places.take(self.sparse_rows)
+        present = np.flatnonzero(places >= 0)
+        places = places.take(present)
+        np.add.at(sums, origins.take(places) + self.sparse.take(present), amounts.take(places))
+
+
 class Bins:
     """Numbers the stretches between each feature's thresholds from 0, with one more code for null.
 
@@ -116,16 +148,18 @@ class Bins:
 
     def right_rows(self, codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """For some splits, by number, the rows that each sends right as a set of bits."""
-        values = codes[self._column[splits]]
-        return np.packbits((values >= self._low[splits, None]) & (values <= self._high[splits, None]), axis=1)
-
-    def tally(self, histograms: np.ndarray, nodes: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> None:
-        """Add each row's amount to its node's histogram. No split needs the sums of code 0, which may be skipped."""
-        cells, origins = histograms.ravel(), nodes * self.histogram_size
-        np.add.at(cells, origins, amounts)
-        for start, line in zip(self._starts, codes):
-            rows = np.flatnonzero(line != 0) if 2 * np.count_nonzero(line) < len(line) else slice(None)
-            np.add.at(cells[start:], origins[rows] + line[rows], amounts[rows])
+        values = codes.take(self._column[splits], axis=0)
+        # Codes are unsigned, so those below the range wrap around to above it.
+        values -= self._low[splits, None]
+        return as_sets(values <= (self._high - self._low)[splits, None])
+
+    def cells(self, codes: np.ndarray) -> Cells:
+        """Where in a histogram the rows of a block count."""
+        is_sparse = np.array([3 * np.count_nonzero(line) < len(line) for line in codes], bool)
+        starts, sparse = self._starts[:-1], codes[is_sparse]
+        features, rows = np.divmod(np.flatnonzero(sparse != 0), codes.shape[1])
+        dense = codes[~is_sparse] + starts[~is_sparse, None]
+        return Cells(dense, rows, sparse[features, rows] + starts[is_sparse][features])
 
     def right_sums(self, histograms: np.ndarray) -> np.ndarray:
         """For each histogram and split, the sum that goes right."""

@@ -21,7 +21,7 @@ import numpy as np
 from punctual.functions.numbers import SEED
 from punctual.learning.bins import Bins
 from punctual.learning.blocks import STORAGE, Block, Blocks, sum_over
-from punctual.learning.trees import LEAF, NODE, Trees, all_rows, descend, leaf_values, logistic, members
+from punctual.learning.trees import LEAF, NODE, Trees, by_path, logistic, row_paths
 from punctual.sources import files
 
 MAX_DEPTH = 16
@@ -40,6 +40,8 @@ _CHECKPOINT_TREES = 8
 # So many sums are searched for splits at a time, which keeps them in the processor's cache.
 _SEARCHED_CELLS = 8000
 
+_UNWANTED = -1
+
 _Item = tuple[Block, np.ndarray]
 
 
@@ -81,31 +83,30 @@ class Fit(NamedTuple):
 
 
 class _Kernel(NamedTuple):
-    """The work on one block and its margins. ``learns`` says which fits learn from it, and so have a line there."""
+    """The work on one block and its margins, which have a line for each fit that does not hold the block out."""
 
     bins: Bins
 
     def add_histograms(
         self, sums: np.ndarray, item: _Item, held_out: np.ndarray, shares: np.ndarray, shuffler: int,
-        splits: Sequence[np.ndarray], wanted: np.ndarray,
+        splits: Sequence[np.ndarray], lines: np.ndarray,
     ) -> None:
         (fold, codes, labels, tickets), margins = item
-        learns = held_out != fold
-        sampled = np.packbits((tickets * shuffler >> 11) / 2**53 < (shares * learns)[:, None], axis=1)
-        *_, (fits, sets) = descend(self.bins, codes, sampled, splits)
-        line_starts = (learns.cumsum() - 1)[fits[wanted]] * len(labels)
-        for nodes, rows in members(sets[wanted]):
-            derivatives = _derivatives(margins.take(line_starts[nodes] + rows), labels.take(rows))
-            self.bins.tally(sums, nodes, codes.take(rows, axis=1), derivatives)
+        draws, cells = (tickets * shuffler >> 11) / 2**53, self.bins.cells(codes)
+        paths = row_paths(self.bins, codes, len(held_out), splits)
+        targets = by_path(splits, [*(np.full(len(level), _UNWANTED) for level in splits), lines])
+        for fit, own in zip(np.flatnonzero(held_out != fold), margins):
+            nodes = targets[fit].take(paths[fit])
+            rows = np.flatnonzero((nodes != _UNWANTED) & (draws < shares[fit]))
+            cells.tally(sums, nodes.take(rows), rows, _derivatives(own.take(rows), labels.take(rows)))
 
     def advanced(
         self, item: _Item, held_out: np.ndarray, splits: Sequence[np.ndarray], values: Sequence[np.ndarray]
     ) -> _Item:
-        (fold, codes, labels, _), margins = item[0], item[1].copy()
-        learns = held_out != fold
-        line_starts, sets = (learns.cumsum() - 1) * len(labels), all_rows(len(learns), len(labels))
-        for fits, rows, amounts in leaf_values(self.bins, codes, sets * learns[:, None], splits, values):
-            margins.ravel()[line_starts[fits] + rows] += amounts
+        (fold, codes, *_), margins = item[0], item[1].copy()
+        leaves, paths = by_path(splits, values), row_paths(self.bins, codes, len(held_out), splits)
+        for fit, own in zip(np.flatnonzero(held_out != fold), margins):
+            own += leaves[fit].take(paths[fit])
         return item[0], margins
 
 
@@ -122,7 +123,9 @@ class _Margins:
     def histograms(self, splits: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
         """One pass for the next tree: the histograms of the ``wanted`` nodes on the level below ``splits``."""
         shuffler = random.Random(f"{SEED}:{self._trees}").getrandbits(64) | 1
-        kernel, request = self._kernel, (self._held_out, self._shares, shuffler, splits, wanted)
+        lines = np.full(2 * np.count_nonzero(splits[-1] != LEAF) if splits else len(self._held_out), _UNWANTED)
+        lines[wanted] = np.arange(len(wanted))
+        kernel, request = self._kernel, (self._held_out, self._shares, shuffler, splits, lines)
         shape = len(wanted), self._width
         found = sum_over(self._rdd, lambda sums, item: kernel().add_histograms(sums, item, *request), shape, complex)
         if not splits:
@@ -152,9 +155,9 @@ class _Margins:
 
 
 def _derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    chances, both = logistic(margins), np.empty((len(labels), 2))
-    both[:, 0], both[:, 1] = chances - labels, chances * (1 - chances)
-    return (both + _ROUNDER - _ROUNDER).view(complex).ravel()
+    chances, both = logistic(margins), np.empty(len(labels), complex)
+    both.real, both.imag = chances - labels + _ROUNDER - _ROUNDER, chances * (1 - chances) + _ROUNDER - _ROUNDER
+    return both
 
 
 def _purity(sums: np.ndarray) -> np.ndarray:
@@ -191,7 +194,6 @@ def _grow(margins: _Margins, bins: Bins, settings: Sequence[Boosting]) -> tuple[
         levels.append((level, owners))
         may_split = depths[owners] > len(splits)
         if not may_split.any():
-            splits.append(level["split"].copy())
             break
         if splits:
             lighter = np.arange(0, len(sums), 2) + (sums.imag[1::2] < sums.imag[0::2])
@@ -206,7 +208,7 @@ def _grow(margins: _Margins, bins: Bins, settings: Sequence[Boosting]) -> tuple[
         numbers = np.add.outer(2 * numbers[parents], [0, 1]).ravel()
         sums = np.stack([histograms[:, 0] - right, right], axis=1).ravel()
 
-    margins.add_trees(splits, [level["leaf_value"].copy() for level, _ in levels])
+    margins.add_trees(splits[: len(levels) - 1], [level["leaf_value"].copy() for level, _ in levels])
     nodes, owners = map(np.concatenate, zip(*levels))
     return nodes, owners
 

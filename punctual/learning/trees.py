@@ -1,18 +1,21 @@
 """Many decision trees at once: sending a block of rows down them, and their nodes as a table.
 
 Trees are laid out by level. The children of a level's k-th splitting node are nodes 2k and 2k + 1 of the next,
-whichever tree they belong to. The rows at a node are a set of bits, so a split costs one AND per eight rows.
+whichever tree they belong to. The rows at a node are a set of bits, so a split costs one AND per 64 rows.
+
+A *path* has a binary digit for each level below the root, 1 for right. Below a leaf it goes on with zeros.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from punctual.learning.bins import Bins, Split
+from punctual.learning.bins import Bins, Split, as_sets
 
 LEAF = -1
 
@@ -26,59 +29,47 @@ NODE = np.dtype(
 
 _SPLIT_SCHEMA = pa.schema(zip(Split._fields, (pa.string(), pa.float64(), pa.bool_(), pa.string())))
 
-# Working arrays of this length stay in the processor's cache.
-_CHUNK = 1 << 15
-
 
 def logistic(margins: np.ndarray) -> np.ndarray:
     """Log odds as probabilities."""
     return 1 / (1 + np.exp(np.minimum(-margins, 700)))
 
 
-def all_rows(trees: int, rows: int) -> np.ndarray:
-    """For the root of each tree, the set of all rows."""
-    return np.tile(np.packbits(np.ones(rows, bool)), (trees, 1))
-
-
 def descend(
-    bins: Bins, codes: np.ndarray, sets: np.ndarray, splits: Sequence[np.ndarray]
+    bins: Bins, codes: np.ndarray, trees: int, splits: Sequence[np.ndarray]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the roots' ``sets`` down to the level below the last ``splits``: each node's root and its set of rows."""
+    """From the roots down to the level below the last ``splits``: each node's root and its set of rows."""
     used = np.unique(np.concatenate([[LEAF], *splits]))[1:]
-    right_rows, roots = bins.right_rows(codes, used), np.arange(len(sets))
+    right_rows, roots = bins.right_rows(codes, used), np.arange(trees)
+    sets = as_sets(np.ones((1, codes.shape[1]), bool)).repeat(trees, axis=0)
     for level in splits:
         yield roots, sets
         parents = np.flatnonzero(level != LEAF)
-        roots, sets = roots[parents.repeat(2)], sets[parents.repeat(2)]
-        sets[1::2] &= right_rows[np.searchsorted(used, level[parents])]
+        roots, sets = roots[parents.repeat(2)], sets.take(parents.repeat(2), axis=0)
+        sets[1::2] &= right_rows.take(np.searchsorted(used, level[parents]), axis=0)
         sets[0::2] ^= sets[1::2]
     yield roots, sets
 
 
-def set_sizes(sets: np.ndarray) -> np.ndarray:
-    """The number of rows in each set."""
-    return np.bitwise_count(sets).sum(axis=1, dtype=np.int64)
-
-
-def members(sets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of a set's number and a row in it, a bounded number of them at a time."""
-    sizes, width = set_sizes(sets), 8 * sets.shape[1]
-    filled = np.flatnonzero(sizes)
-    chunks = np.cumsum(sizes[filled] + width // 32) // _CHUNK
-    for nodes in np.split(filled, np.flatnonzero(np.diff(chunks)) + 1):
-        places = np.flatnonzero(np.unpackbits(sets[nodes]).view(bool))
-        lines = places // width
-        yield nodes[lines], places - lines * width
+def row_paths(bins: Bins, codes: np.ndarray, trees: int, splits: Sequence[np.ndarray]) -> np.ndarray:
+    """For each tree and row, the path to the level below the last ``splits``."""
+    paths = np.zeros((trees, codes.shape[1]), np.min_scalar_type(2 ** len(splits) - 1))
+    for roots, sets in islice(descend(bins, codes, trees, splits), 1, None):
+        growing, firsts = np.unique(roots[1::2], return_index=True)
+        went_right = np.bitwise_or.reduceat(sets[1::2], firsts)
+        paths += paths
+        paths[growing] |= np.unpackbits(went_right.view(np.uint8), axis=1, count=codes.shape[1])
+    return paths
 
 
-def leaf_values(
-    bins: Bins, codes: np.ndarray, sets: np.ndarray, splits: Sequence[np.ndarray], values: Sequence[np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each root and each row in its set: the root, the row and the value of the leaf that the row reaches."""
-    for (roots, rows), level, own in zip(descend(bins, codes, sets, splits), splits, values):
-        leaves = np.flatnonzero(level == LEAF)
-        for leaf, row in members(rows[leaves]):
-            yield roots[leaves][leaf], row, own[leaves][leaf]
+def by_path(splits: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> np.ndarray:
+    """For each tree and path, the value of the last node on it. ``values`` has one more level than ``splits``."""
+    table, places = np.zeros((len(values[0]), 2 ** len(splits)), values[0].dtype), np.arange(len(values[0]))
+    table[:, 0] = values[0]
+    for depth, (level, own) in enumerate(zip(splits, values[1:], strict=True), 1):
+        places = np.add.outer(2 * places[level != LEAF], [0, 1]).ravel()
+        table.ravel()[places << len(splits) - depth] = own
+    return table
 
 
 class Trees(NamedTuple):
@@ -123,12 +114,13 @@ class Trees(NamedTuple):
 
     def margins(self, codes: np.ndarray) -> np.ndarray:
         """Each row's log odds: the sum of its leaves, in an order that does not depend on the other rows."""
-        total, roots = np.zeros(codes.shape[1]), all_rows(len(self.levels[0]), codes.shape[1])
-        for _, rows, values in leaf_values(self.bins, codes, roots, self._field("split"), self._field("leaf_value")):
-            np.add.at(total, rows, values)
+        total, splits = np.zeros(codes.shape[1]), self._field("split")[:-1]
+        leaves = by_path(splits, self._field("leaf_value"))
+        for values, paths in zip(leaves, row_paths(self.bins, codes, len(leaves), splits)):
+            total += values.take(paths)
         return total
 
     def visits(self, codes: np.ndarray) -> np.ndarray:
         """How many of the rows reach each node, level by level."""
-        levels = descend(self.bins, codes, all_rows(len(self.levels[0]), codes.shape[1]), self._field("split"))
-        return np.concatenate([set_sizes(sets) for _, sets in levels])
+        levels = descend(self.bins, codes, len(self.levels[0]), self._field("split"))
+        return np.concatenate([np.bitwise_count(sets).sum(axis=1, dtype=np.int64) for _, sets in levels])

@@ -91,6 +91,16 @@ def test_a_label_that_only_an_absent_value_explains_is_learned(spark, tmp_path):
     assert ((scores.delay_probability > 0.5) == scores.delayed).all()
 
 
+def test_trees_whose_paths_need_more_than_a_byte_also_split_on_rare_values(spark):
+    columns = "pmod(hash(id, 1), 30) x", "pmod(hash(id, 2), 30) y", "if(id % 9 = 0, id % 4, 0) rare"
+    visits = spark.range(1024).selectExpr("id AS visit_id", "pmod(hash(id), 2) AS delayed", *columns)
+    setting = Boosting(trees=2, max_depth=11, learning_rate=0.3)
+    model = DelayModel.fit(TrainingSet.of(visits, ["x", "y", "rare"]), setting)
+    nodes, rows = model.trees.to_table().to_pandas(), model.score(visits).toPandas()
+    assert nodes.node_no.max() >= 2**11 and "rare" in set(nodes.feature)
+    np.testing.assert_allclose(rows.delay_probability, assert_grown_by_the_rules(nodes, rows, setting))
+
+
 def test_the_stored_trees_of_real_visits(spark, tiny_dir, tmp_path):
     setting = Boosting(trees=10, max_depth=7, learning_rate=0.3)
     nodes = models.train_null_aware_trees(spark, tiny_dir, str(tmp_path), setting).toArrow().to_pandas()

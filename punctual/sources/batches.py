@@ -6,6 +6,9 @@ batch again does nothing and an unfinished one is replaced, so replays and resta
 A batch also records which folders hold each date, so the next one opens only those of the dates that it
 touches, and in them only those dates' weeks. A date that has spread over too many folders is gathered into the
 next batch's. What a batch reads and writes thus depends on its own dates, not on how many batches came before.
+
+A writer frees the weeks that it wrote itself once they are superseded and readers have had some batches to finish,
+so a stream's files do not grow with its age. What an earlier writer left is never removed.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from punctual.sources import files
 BATCH = "batch_id"
 FOLDERS_PER_DATE = 8
 
+# Rows that were read from a table stay readable while it gets this many more batches.
+GRACE_BATCHES = 32
+
 _DAY = "stored_day"
 _WEEK = "stored_week"
 _FOLDER = "stored_in"
@@ -44,6 +50,8 @@ class AppendTable:
         self.path = path
         self.dated_by = dated_by
         self._written: int | None = None
+        self._own_weeks: dict[str, Callable[[], None]] = {}
+        self._unused_for: dict[str, int] = {}
 
     def last_batch(self) -> int | None:
         """The latest finished batch. The writer knows it, so only its first batch lists the folders."""
@@ -91,6 +99,9 @@ class AppendTable:
     def _folder(self, batch_id: int) -> str:
         return files.join_path(self.path, f"batch-{batch_id:08d}")
 
+    def _weeks(self, places: Iterable[tuple[int, int]]) -> set[str]:
+        return {files.join_path(self._folder(folder), f"{_WEEK}={day // 7}") for day, folder in places}
+
     def _index(self) -> Index:
         if (last := self.last_batch()) is None:
             return {}
@@ -106,8 +117,7 @@ class AppendTable:
         schema = StructType.fromJson(json.loads(described))
         if not places:
             return self.spark.createDataFrame([], schema).limit(0)
-        weeks = {files.join_path(self._folder(folder), f"{_WEEK}={day // 7}") for day, folder in places}
-        stored = self.spark.read.schema(schema).parquet(*weeks)
+        stored = self.spark.read.schema(schema).parquet(*self._weeks(places))
         wanted_days = ", ".join({str(day) for day, _ in places})
         wanted_places = ", ".join(f"{(day << 40) + folder}L" for day, folder in places)
         return stored.where(f"{_DAY} IN ({wanted_days}) AND (bigint({_DAY}) << 40) + {_FOLDER} IN ({wanted_places})")
@@ -120,9 +130,8 @@ class AppendTable:
             rows = self._resolve(rows.unionByName(self._versions(scattered))).select(*rows.columns)
             rows = rows.withColumn(_FOLDER, F.lit(batch_id).cast("bigint"))
             index |= {day: [] for day in scattered}
-        options = {"partitionOverwriteMode": "static", **files.UNMARKED}
         weekly = rows.withColumn(_WEEK, F.floor(F.col(_DAY) / 7)).sortWithinPartitions(_WEEK, _DAY)
-        weekly.write.mode("overwrite").options(**options).partitionBy(_WEEK).parquet(folder)
+        self._own_weeks |= files.write_partitions(weekly, folder, _WEEK)
         files.write_text(self.spark, files.join_path(folder, _SCHEMA), rows.schema.json())
 
         for day in self._days(self.spark.read.schema(rows.schema).parquet(folder)):
@@ -130,6 +139,14 @@ class AppendTable:
         files.write_text(self.spark, files.join_path(folder, _INDEX), json.dumps(sorted(index.items())))
         files.mark_finished(self.spark, folder)
         self._written = batch_id
+        self._free_superseded(index)
+
+    def _free_superseded(self, index: Index) -> None:
+        in_use = self._weeks((day, folder) for day, folders in index.items() for folder in folders)
+        self._unused_for = {week: self._unused_for.get(week, 0) + 1 for week in self._own_weeks.keys() - in_use}
+        for week, batches in self._unused_for.items():
+            if batches > GRACE_BATCHES:
+                self._own_weeks.pop(week)()
 
 
 class UpsertTable(AppendTable):

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark import RDD
@@ -131,6 +132,14 @@ def new_entry(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         raise
 
 
+def write_partitions(rows: DataFrame, folder: str, column: str) -> dict[str, Callable[[], None]]:
+    """Write an unfinished Parquet table. Returns each subfolder that this made, with a function that removes it."""
+    spark, writer = rows.sparkSession, rows.write.mode("overwrite").partitionBy(column)
+    writer.options(partitionOverwriteMode="static", **UNMARKED).parquet(folder)
+    made = [join_path(folder, name) for name in children(spark, folder) if name.startswith(f"{column}=")]
+    return {path: partial(_remove_scratch, spark, [path]) for path in made}
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave the marker that says a folder is complete."""
     write_text(spark, join_path(folder, SUCCESS_MARKER), "")

@@ -145,6 +145,26 @@ def test_upserts_ignore_unfinished_and_repeated_batches_and_survive_compaction(s
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch-00000003"}
 
 
+def test_a_writer_frees_what_it_has_superseded_but_nothing_of_an_earlier_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("punctual.sources.batches.FOLDERS_PER_DATE", 2)
+    monkeypatch.setattr("punctual.sources.batches.GRACE_BATCHES", 2)
+    busy, quiet = dt.date(2025, 3, 3), dt.date(2025, 1, 6)
+    earlier, table = (UpsertTable(spark, str(tmp_path), ["day"], "day") for _ in range(2))
+
+    def put(writer, batch_id, *days):
+        writer.put(batch_id, spark.createDataFrame([(day, batch_id) for day in days], "day date, version int"))
+
+    put(earlier, 0, busy)
+    put(table, 1, busy, quiet)
+    snapshot = table.read()
+    for batch_id in range(2, 7):
+        put(table, batch_id, busy)
+        if batch_id == 3:
+            assert by_key(snapshot, "day", "version") == {busy: 1, quiet: 1}
+    assert by_key(table.read(), "day", "version") == {busy: 6, quiet: 1}
+    assert sorted(int(week.parent.name[-1]) for week in tmp_path.glob("batch-*/stored_week=*")) == [0, 1, 4, 5, 6]
+
+
 @pytest.mark.parametrize("name", ["backfill_weather_archive", "refresh_stop_hour_history"])
 def test_merging_again_changes_nothing(spark, odd_dir, tmp_path, name):
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import importlib
 import importlib.util
 import json
@@ -82,7 +83,8 @@ def geojson_collection(folder: Path) -> dict:
     """A collection's listed parts, joined and parsed. They must be all the visible files on their side, in order."""
     parts = [folder / part for part in json.loads((folder / "_parts.json").read_text())]
     assert parts == sorted((path for path in parts[0].parent.rglob("[!._]*") if path.is_file()), key=str)
-    return json.loads("".join(part.read_text(encoding="utf-8") for part in parts))
+    texts = [gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes() for part in parts]
+    return json.loads("".join(text.decode("utf-8") for text in texts))
 
 
 def contents(folder: Path) -> dict[Path, bytes]:

@@ -23,12 +23,12 @@ ADDRESS = maps.address(maps.MONTHLY_MAP)
 STUMPS = Boosting(trees=2, max_depth=1, learning_rate=0.3)
 
 
-def publish(spark, out, stops, probability="0.5D"):
+def publish(spark, out, stops, probability="0.5D", gzipped=False):
     points = spark.range(*stops, numPartitions=4).selectExpr(
         "id AS stop_id", "'May' AS date", "8 AS hour", "'Ünï \"}' AS stop_name", "1D AS stop_lon", "2D AS stop_lat",
         f"{probability} AS delay_probability",
     )
-    write_collection(points, map_feature(points), ["stop_id"], str(out / ADDRESS), ["May"])
+    write_collection(points, map_feature(points), ["stop_id"], str(out / ADDRESS), ["May"], gzipped=gzipped)
     (out / PUBLISHED / IMPORTANCE).write_text(json.dumps({"features": [], "stops": stops}))
     return str(out / ADDRESS)
 
@@ -79,6 +79,22 @@ def test_a_site_that_only_hadoop_can_reach(spark, tmp_path):
         assert json.loads((tmp_path / "site" / ADDRESS).read_bytes()) == geojson_collection(tmp_path / "out" / ADDRESS)
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_gzipped_parts_are_released_as_one_plain_file(spark, tmp_path, mounted):
+    if not mounted:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.gzipped.link./www", tmp_path.as_uri())
+    site = str(tmp_path / "site") if mounted else "viewfs://gzipped/www/site"
+    sites.release_map(spark, publish(spark, tmp_path / "packed", (0, 300), gzipped=True), site)
+    publish(spark, tmp_path / "plain", (0, 300))
+    assert json.loads((tmp_path / "site" / ADDRESS).read_bytes()) == geojson_collection(tmp_path / "plain" / ADDRESS)
+
+    before, part = contents(tmp_path / "site"), Path(collection_parts(spark, str(tmp_path / "packed" / ADDRESS))[2])
+    part.write_bytes(part.read_bytes()[:-30])
+    with pytest.raises(Exception, match="EOF|Checksum"):
+        sites.release_map(spark, str(tmp_path / "packed" / ADDRESS), site)
+    assert contents(tmp_path / "site") == before
+
+
 def test_markers_are_compared_between_readings_of_the_site(spark, tmp_path):
     def reading(*shown):
         sites.release_map(spark, publish(spark, tmp_path, *shown), str(tmp_path / "site"))

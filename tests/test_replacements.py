@@ -3,6 +3,7 @@
 import json
 import threading
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -117,6 +118,13 @@ def test_the_release_job_reports_against_what_the_site_served(spark, odd_dir, tm
     assert dict(changes.collect()) == {"added": len(served["features"]), "removed": 2}
 
 
+def test_a_release_needs_little_room_besides_the_released_file(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "new_folder", lambda *_: str(tmp_path / "scratch" / uuid4().hex))
+    sites.release_monthly_map(spark, odd_dir, str(tmp_path))
+    assert not list((tmp_path / "scratch").iterdir())
+    assert sum(map(len, contents(tmp_path).values())) < 1.25 * (tmp_path / sites.SITE / ADDRESS).stat().st_size
+
+
 @pytest.fixture(scope="module")
 def visits(spark):
     """``strong`` tells much about the label, and ``weak`` little."""

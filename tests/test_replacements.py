@@ -110,6 +110,13 @@ def test_markers_are_compared_between_readings_of_the_site(spark, tmp_path):
     }
 
 
+def test_a_reading_of_the_site_is_kept_in_a_fraction_of_the_file_s_size(spark, tmp_path, monkeypatch):
+    served = Path(sites.release_map(spark, publish(spark, tmp_path, (0, 20_000)), str(tmp_path / "site")))
+    monkeypatch.setattr(files, "new_folder", lambda *_: str(tmp_path / "scratch" / uuid4().hex))
+    assert sites.live_markers(spark, str(tmp_path / "site")).count() == 20_000
+    assert 0 < 30 * sum(map(len, contents(tmp_path / "scratch").values())) < served.stat().st_size
+
+
 def test_the_release_job_reports_against_what_the_site_served(spark, odd_dir, tmp_path):
     sites.release_map(spark, publish(spark, tmp_path / "earlier", (-9, -7)), str(tmp_path / sites.SITE))
     changes = sites.release_monthly_map(spark, odd_dir, str(tmp_path)).groupBy("change").count()

@@ -9,7 +9,7 @@ import pytest
 
 from punctual.learning import blocks as block_module
 from punctual.learning import boosting
-from punctual.learning.bins import Bins, threshold_splits
+from punctual.learning.bins import Bins, Bundles, threshold_splits
 from punctual.learning.blocks import as_blocks
 from punctual.learning.boosting import Boosting, Fit, boost
 from punctual.learning.matrix import TrainingSet
@@ -143,3 +143,18 @@ def test_the_trees_do_not_depend_on_the_tasks_or_on_their_caches(spark, training
     for name, value in {"_MIN_TASK_ROWS": 300, "_FAN_IN": 2}.items():
         monkeypatch.setattr(block_module, name, value)
     assert grown() == undisturbed
+
+
+@pytest.mark.parametrize(("limit", "additions"), [(1, 7), (34, 5), (4096, 3)])
+def test_bundled_features_take_fewer_additions_to_the_same_histograms(limit, additions):
+    rng, widths = np.random.default_rng(2), [3, 34, 3, 5000, 14, 34, 3]
+    codes = np.array([rng.integers(0, width, 900) for width in widths], np.uint16)
+    nodes, amounts = rng.integers(0, 4, 900), rng.integers(-9, 9, 900) + 1j
+    bundles = Bundles(widths, limit)
+    sums, cells = np.zeros((4, bundles.size), complex), bundles.cells(codes)
+    bundles.tally(sums, nodes, cells, amounts)
+    assert len(cells) == additions
+    for node, histogram in enumerate(bundles.histograms(sums)):
+        own = amounts * (nodes == node)
+        by_code = [[0, *(np.arange(1, width)[:, None] == line) @ own] for line, width in zip(codes, widths)]
+        np.testing.assert_array_equal(histogram, np.concatenate([[own.sum()], *by_code]))

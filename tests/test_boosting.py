@@ -158,3 +158,15 @@ def test_bundled_features_take_fewer_additions_to_the_same_histograms(limit, add
         own = amounts * (nodes == node)
         by_code = [[0, *(np.arange(1, width)[:, None] == line) @ own] for line, width in zip(codes, widths)]
         np.testing.assert_array_equal(histogram, np.concatenate([[own.sum()], *by_code]))
+
+
+def test_large_training_sets_fill_whole_waves_of_tasks():
+    sizes = 0, 35_000, 3_000_000, 26_000_000, 50_000_000
+    assert [block_module._tasks_per_fold(rows, folds=1, cores=12) for rows in sizes] == [1, 3, 12, 24, 36]
+
+
+@pytest.mark.parametrize("subsample", [0.8, 1.0])
+def test_passes_carry_tickets_only_for_a_subsample(training, subsample):
+    with as_blocks(training, Bins([])) as blocks:
+        (*_, tickets), _ = boosting._Margins(blocks, [Fit(replace(SETTING, subsample=subsample))])._rdd.first()
+    assert (tickets is None) == (subsample == 1)

@@ -16,7 +16,7 @@ from punctual.learning.matrix import TrainingSet
 from punctual.learning.models import DelayModel
 from punctual.learning.tuning import boosting_grid, search
 from punctual.plans import datasets, models
-from tests.support import rank_auc
+from tests.support import rank_auc, shuffled_bytes
 
 FEATURES = ["x", "y", "absent"]
 SETTING = Boosting(trees=4, max_depth=3, learning_rate=0.3, min_child_weight=8)
@@ -170,3 +170,15 @@ def test_passes_carry_tickets_only_for_a_subsample(training, subsample):
     with as_blocks(training, Bins([])) as blocks:
         (*_, tickets), _ = boosting._Margins(blocks, [Fit(replace(SETTING, subsample=subsample))])._rdd.first()
     assert (tickets is None) == (subsample == 1)
+
+
+def test_training_rows_are_shuffled_as_one_byte_per_feature(spark, monkeypatch):
+    names = [f"x{number}" for number in range(20)]
+    values = [f"double(hash(id, '{name}')) AS {name}" for name in names]
+    rows = spark.range(40_000).selectExpr("id AS visit_id", "int(id % 2) AS delayed", *values)
+    wide, dealt, deal = TrainingSet.of(rows, names), [], type(rows).repartitionById
+    monkeypatch.setattr(type(rows), "repartitionById", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    with as_blocks(wide, Bins(threshold_splits(rows, wide.feature_means))) as blocks:
+        tickets = np.concatenate([block[3] for block in blocks.rdd.collect()])
+    assert len(tickets) == len(set(tickets)) == wide.size
+    assert 0 < sum(shuffled_bytes(dealt[0])) < 2 * len(names) * wide.size

@@ -109,8 +109,11 @@ class FittedRates:
         """Add or replace both rates; null where no training row has the same keys.
 
         The training rows themselves should get them ``out_of_fold``, so that no label of a fold reaches it.
+        Rows without a ``fold`` then still get those of all training rows.
         """
-        rate = F.get("_rates.without_fold", "fold") if out_of_fold else F.col("_rates.rate")
+        rate = F.col("_rates.rate")
+        if out_of_fold:
+            rate = F.when(F.isnull("fold"), rate).otherwise(F.get("_rates.without_fold", "fold"))
         for name, keys in RATE_KEYS.items():
             rates = self.tables[name].select(*keys, F.struct("rate", "without_fold").alias("_rates"))
             visits = visits.drop(name).join(rates, keys, "left").withColumn(name, rate).drop("_rates")

@@ -159,3 +159,11 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
 
         assert main(["follow", "latest_visits", "--landing", landing, *places]) == 0
         assert (tmp_path / "out" / "latest_visits" / "batch-00000000" / "_SUCCESS").exists()
+
+
+def test_the_weather_stays_out_of_the_feature_stage_s_shuffles(spark, odd_dir, tmp_path, monkeypatch):
+    carried, build, workspace = set(), flows.with_service_features, Workspace(spark, tmp_path)
+    monkeypatch.setattr(flows, "with_service_features", lambda *args: carried.update(args[0].columns) or build(*args))
+    flows.feature_flow(Tables(spark, odd_dir), workspace).run()
+    assert "visit_id" in carried and not carried & {"temp", "precip", "wind_speed", "conditions", "month"}
+    assert_same_rows(workspace.read(features.FEATURES), sql_rows(features_sql.BUILD_ADVANCED_FEATURES, odd_dir))

@@ -118,7 +118,7 @@ def _load_feeds(data: Tables, workspace: Workspace) -> None:
 def _store_feed_features(data: Tables, workspace: Workspace) -> None:
     stored = read_feed(workspace)
     stops, routes, trips = (
-        _within_feed(first_per_key(stored_table(stored, table), ["feed_id", name], ["line_no"]))
+        _within_feed(files.materialize(first_per_key(stored_table(stored, table), ["feed_id", name], ["line_no"])))
         for table, name in _ID_COLUMNS.items()
     )
     order = ["trip_id", "stop_sequence", "line_no"]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctual.operators.joins import as_lookup
 from punctual.operators.visits import delay_rate
 from punctual.sources.files import materialize
 
@@ -42,7 +43,13 @@ def _counts(
     stop_hours = counts.where("NOT of_trip").drop("trip_id", "of_trip")
     if per_stop is not None:
         stop_hours = stop_hours.join(per_stop, "stop_id", "left")
-    return [("route", ["route_id"], routes.hint("rebalance")), ("stop_hour", _STOP_HOUR, stop_hours)]
+    return [("route", ["route_id"], routes), ("stop_hour", _STOP_HOUR, stop_hours)]
+
+
+def _with_rates(visits: DataFrame, rates: DataFrame, keys: list[str]) -> DataFrame:
+    """Routes are few, so their rates are worked out first and, if they fit, sent to the visits."""
+    rates = rates.drop("visits", "delayed_visits")
+    return visits.join(as_lookup(materialize(rates)) if "route_id" in keys else rates, keys, "left")
 
 
 def with_delay_history(
@@ -57,8 +64,7 @@ def with_delay_history(
     The columns of ``per_stop``, a table by ``stop_id``, are added as well; the history must then include the visits.
     """
     for prefix, keys, counts in _counts(history, trips, per_stop):
-        rates = counts.withColumn(f"{prefix}_avg_delay", delay_rate()).drop("visits", "delayed_visits")
-        visits = visits.join(rates, keys, "left")
+        visits = _with_rates(visits, counts.withColumn(f"{prefix}_avg_delay", delay_rate()), keys)
     return visits
 
 
@@ -75,8 +81,7 @@ def with_prior_delay_history(
         seen = F.sum("visits").over(earlier_days)
         rate = F.try_divide(F.sum("delayed_visits").over(earlier_days), seen)
         rates = counts.withColumns({f"{prefix}_visits": seen, f"{prefix}_avg_delay": rate})
-        visits = visits.join(rates.drop("visits", "delayed_visits"), [*keys, "service_date"], "left")
-        visits = visits.fillna({f"{prefix}_visits": 0})
+        visits = _with_rates(visits, rates, [*keys, "service_date"]).fillna({f"{prefix}_visits": 0})
     return visits
 
 

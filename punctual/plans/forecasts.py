@@ -83,7 +83,7 @@ def forecast_next_day_delays(
     day = data.visits.agg(F.date_add(F.max("service_date"), 1)).first()[0]
     calls = with_hour(data.stop_times.select(*SCHEDULE_ORDER).distinct())
     calls = calls.withColumns({"service_date": F.lit(day).cast("date"), "visit_id": F.struct(*SCHEDULE_ORDER[2:])})
-    features = _along_trips(files.materialize(calls), data.stops, data.transfers, data.trips)
+    features = _along_trips(files.materialize(calls), data.stops.drop("stop_name"), data.transfers, data.trips)
     features = with_delay_history(features, labelled(data.visits), data.trips)
     scored = DelayModel.load(spark, location).score(with_condition_flags(with_city_weather(features, data.weather)))
     forecast = scored.where(F.lit(learned and day is not None)).select(

@@ -44,7 +44,8 @@ class Deliveries:
             if count and not paths:
                 return count
             visits = self._read_files(paths)
-            parts = REPLAY_BATCHES * max(1, visits.rdd.getNumPartitions() // REPLAY_BATCHES)
+            # Each batch gets as many files as the log has splits, so that it keeps as many cores busy.
+            parts = REPLAY_BATCHES * max(1, visits.rdd.getNumPartitions())
             if not known.subtract(listing).isEmpty():
                 visits = visits.join(self.read(*range(count)), "visit_id", "left_anti")
             listing.write.mode("overwrite").parquet(self._folder("files", count))

@@ -22,7 +22,7 @@ from punctual.operators.network import with_hub_flag, with_trip
 from punctual.operators.runs import RUN, run_states
 from punctual.operators.visits import before_midnight, clocked, labelled
 from punctual.operators.weather import with_city_weather, with_nearest_weather
-from punctual.sources.batches import AppendTable, UpsertTable
+from punctual.sources.batches import BATCH, AppendTable, UpsertTable
 from punctual.sources.files import MissingInputError, exists, materialize, scratch_scope
 from punctual.sources.tables import Tables
 from punctual.sources.workspace import Workspace
@@ -178,7 +178,9 @@ class _RunTable(UpsertedTable):
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.log.put(batch_id, batch)
-        self.table.put(batch_id, self._compute(self.log.touched_by(arrived, RUN)))
+        # Only visits of other batches have to be matched with the runs, so the new ones are not shuffled for that.
+        others = self.log.touched_by(arrived, RUN).where(F.col(BATCH) != batch_id).drop(BATCH)
+        self.table.put(batch_id, self._compute(arrived.dropna(subset=list(RUN)).unionByName(others)))
 
     @abstractmethod
     def _compute(self, visits: DataFrame) -> DataFrame:
@@ -213,7 +215,7 @@ class VisitScores(_RunTable):
 
     def _compute(self, visits: DataFrame) -> DataFrame:
         runs = materialize(visits)
-        spatial = with_spatial_features(runs, self.data.stops, self.data.transfers)
+        spatial = with_spatial_features(runs, self.data.stops.drop("stop_name"), self.data.transfers)
         scored = self.model.score(with_nearest_weather(spatial, self.data.weather, dates=runs))
         return scored.select(
             "visit_id", "service_date", "stop_id", "hour", "delayed", "upstream_delay", "segment_length", PROBABILITY

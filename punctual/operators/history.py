@@ -49,7 +49,9 @@ def _counts(
 def _with_rates(visits: DataFrame, rates: DataFrame, keys: list[str]) -> DataFrame:
     """Routes are few, so their rates are worked out first and, if they fit, sent to the visits."""
     rates = rates.drop("visits", "delayed_visits")
-    return visits.join(as_lookup(materialize(rates)) if "route_id" in keys else rates, keys, "left")
+    if "route_id" in keys:
+        rates = as_lookup(materialize(rates) if "service_date" in keys else rates.hint("rebalance"))
+    return visits.join(rates, keys, "left")
 
 
 def with_delay_history(

@@ -37,7 +37,9 @@ def test_the_ways_to_some_nodes_find_the_rows_of_a_whole_descent():
     splits, nodes = [np.array([1, LEAF, 6]), np.array([5, LEAF, 0, 2])], np.array([1, 4, 5])
     *_, (roots, sets) = descend(bins, codes, 3, splits)
     ways = Ways(splits, nodes)
-    rows, numbers = members(ways.sets(bins, codes))
+    np.testing.assert_array_equal(ways.sets(bins, codes), sets[nodes])
+    # Only the nodes of one tree, here the last two, are disjoint.
+    rows, numbers = members(ways.sets(bins, codes)[1:])
     expected = [np.flatnonzero(np.unpackbits(own.view(np.uint8))).tolist() for own in sets[nodes]]
-    assert [rows[numbers == number].tolist() for number in range(len(nodes))] == expected
+    assert [rows[numbers == number].tolist() for number in range(2)] == expected[1:]
     assert ways.roots.tolist() == roots[nodes].tolist()
